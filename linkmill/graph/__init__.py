@@ -1,5 +1,6 @@
 """Link graph algorithms as iterated joins and aggregations.
 
-The state of an iteration is a work table in the shared folder, so plans stay short and a lost
-executor costs part of one iteration.
+An iteration reads its predecessor exactly once, so several of them make one plan in which the edges
+are shuffled once and each iteration adds a single stage. After every few iterations the state goes
+to a work table in the shared folder, which keeps plans short and bounds what a lost executor costs.
 """

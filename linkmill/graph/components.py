@@ -6,7 +6,9 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkmill.graph.graph import Graph, lower_labels, spread_least_label, until_stable
+from linkmill.graph.graph import Graph
+from linkmill.graph.iteration import chained, least_label_step, until_stable
+from linkmill.operators.skew import look_up
 from linkmill.storage.workspace import WorkTable, materialize
 
 _LEAST_LABEL = -(2**63)
@@ -15,22 +17,28 @@ _LEAST_LABEL = -(2**63)
 def connected_components(graph: Graph) -> DataFrame:
     """``name``, ``component`` and ``component_size``, ignoring the direction of edges.
 
-    A component is named after its smallest member. Labels travel along edges, and, as in the
-    algorithm of Shiloach and Vishkin, a vertex also passes news to the vertex that it followed so
-    far and adopts the label of the one it follows now. A long chain thus takes a logarithmic
-    number of iterations.
+    A component is named after its smallest member. Labels travel along edges. Between such runs,
+    as in the algorithm of Shiloach and Vishkin, a vertex also tells its former leader of its new
+    label and adopts the label of its present leader, so a long chain takes few iterations.
     """
-    both_ways = graph.with_edges(graph.edges.select("src", "dst").union(graph.reversed().edges))
+    spread = chained(least_label_step(graph.undirected().with_loops(), kept=["former"]))
 
-    def step(state: DataFrame) -> DataFrame:
-        fallen = state.where("changed")
-        to_neighbours = both_ways.send(fallen.select("id", "label"))
-        to_former_leader = fallen.selectExpr("before AS id", "label")
+    def job(state: DataFrame) -> DataFrame:
+        to_former = state.where("label < former").selectExpr("former AS id", "label")
         leaders = state.where("label < id").selectExpr("id AS label", "label AS leaders_label")
-        from_leader = graph.look_up_vertex(state, leaders, "label").select("id", "leaders_label")
-        return lower_labels(state, to_neighbours.union(to_former_leader).union(from_leader))
+        from_leader = look_up(state, leaders, "label").select("id", "leaders_label")
+        own = state.selectExpr("id", "label", "label AS former", "changed")
+        return spread(
+            own.unionByName(to_former.union(from_leader), allowMissingColumns=True)
+            .groupBy("id")
+            .agg(
+                F.expr("min(label) AS label"),
+                F.expr("min(former) AS former"),
+                F.expr("bool_or(changed) OR min(label) < min(former) AS changed"),
+            )
+        )
 
-    labels = until_stable(graph.vertices.selectExpr("id", "id AS label", "id AS before"), step)
+    labels = until_stable(graph.vertices.selectExpr("id", "id AS label", "id AS former"), job)
     return graph.describe_groups(labels.selectExpr("id", "label AS component"), "component")
 
 
@@ -68,12 +76,12 @@ def _least_labels_both_ways(graph: Graph, seeds: DataFrame) -> DataFrame:
     # A reversed copy of the graph under complemented ids lets one set of iterations do both.
     mirrored = replace(
         graph,
-        edges=graph.edges.selectExpr("stack(2, src, dst, ~dst, ~src) AS (src, dst)"),
+        edges=graph.with_loops().edges.selectExpr("stack(2, src, dst, ~dst, ~src) AS (src, dst)"),
         hubs=[*graph.hubs, *(~hub for hub in graph.hubs)],
     )
     both_seeds = seeds.selectExpr("explode(array(id, ~id)) AS id", "label")
     return (
-        spread_least_label(mirrored, both_seeds)
+        until_stable(both_seeds, chained(least_label_step(mirrored)))
         .selectExpr("greatest(id, ~id) AS vertex", "id >= 0 AS is_forward", "label")
         .groupBy(F.col("vertex").alias("id"))
         .agg(
@@ -101,8 +109,8 @@ def _split_until_strong(graph: Graph, reach: DataFrame) -> DataFrame:
                 labels = unsettled.selectExpr("id", f"struct(ancestor, descendant) AS at_{end}")
                 edges = graph.attach(edges, labels, end)
             edges = edges.where("at_src = at_dst").select("src", "dst")
-            rest = graph.with_edges(edge_table.store(edges, n_edges=F.count("*")))
-            if not edge_table.metrics["n_edges"]:
+            rest = graph.with_edges(edge_table.store(edges))
+            if rest.edges.isEmpty():
                 break
             # Hashing one 64-bit number is a bijection, so no two vertices get the same label.
             seeds = rest.edges.selectExpr("src AS id", "xxhash64(src) AS label").distinct()
@@ -110,6 +118,6 @@ def _split_until_strong(graph: Graph, reach: DataFrame) -> DataFrame:
 
     members = materialize(reduce(DataFrame.union, settled))
     smallest = members.groupBy("ancestor").agg(F.min("id").alias("component"))
-    on_cycles = graph.look_up_vertex(members, smallest, "ancestor")
+    on_cycles = look_up(members, smallest, "ancestor")
     everyone = graph.vertices.join(on_cycles, "id", "left")
     return materialize(everyone.selectExpr("id", "coalesce(component, id) AS component"))

@@ -7,11 +7,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkmill.graph.graph import Graph
+from linkmill.graph.iteration import chained, repeat, until_stable
 from linkmill.operators.frames import most_frequent
-from linkmill.storage.workspace import WorkTable, materialize
-
-# Iterations that run as one job and so share one shuffle of the edges.
-_ITERATIONS_PER_JOB = 5
+from linkmill.storage.workspace import materialize
 
 
 def triangles(graph: Graph) -> DataFrame:
@@ -54,19 +52,18 @@ def core_numbers(graph: Graph) -> DataFrame:
     """
     graph = graph.undirected()
     degrees = graph.out_degrees()
-    table, total = WorkTable(degrees.sparkSession), F.sum("level")
+    running = "sum(count) OVER (PARTITION BY id ORDER BY level DESC) AS at_or_above"
     h_index = F.expr("max(least(level, at_or_above)) AS level")
 
-    levels, total_before = table.store(degrees.toDF("id", "level"), total=total), None
-    while table.metrics["total"] != total_before:
-        total_before = table.metrics["total"]
-        for _ in range(_ITERATIONS_PER_JOB):
-            # The window sees a vertex's distinct levels, fewer than 2 sqrt(m), not its neighbours.
-            histogram = graph.send(levels).groupBy("id", "level").count()
-            running = "sum(count) OVER (PARTITION BY id ORDER BY level DESC) AS at_or_above"
-            levels = histogram.selectExpr("*", running).groupBy("id").agg(h_index)
-        levels = table.store(levels, total=total)
-    cores = degrees.join(levels, "id")
+    def step(levels: DataFrame) -> DataFrame:
+        # The window sees a vertex's distinct levels, fewer than 2 sqrt(m), not its neighbours.
+        return _tally(graph, levels, "level").selectExpr("*", running).groupBy("id").agg(h_index)
+
+    def job(state: DataFrame) -> DataFrame:
+        levels = chained(step)(state).join(state.selectExpr("id", "level AS before"), "id")
+        return levels.selectExpr("id", "level", "level < before AS changed")
+
+    cores = degrees.join(until_stable(degrees.toDF("id", "level"), job), "id")
     return graph.named(
         cores.selectExpr("id", "out_degree AS n_neighbours", "int(level) AS core_number")
     )
@@ -78,13 +75,18 @@ def communities(graph: Graph, iterations: int = 10) -> DataFrame:
     Each vertex starts under its own name and then takes the commonest label among its neighbours
     and itself, the smallest on ties.
     """
-    loops = graph.vertices.selectExpr("id AS src", "id AS dst")
-    voters = graph.with_edges(graph.undirected().edges.union(loops))
-    table = WorkTable(loops.sparkSession)
+    voters = graph.undirected().with_loops()
     winner = most_frequent("community", "count").alias("community")
-    labels = graph.vertices.selectExpr("id", "id AS community")
-    for remaining in reversed(range(iterations)):
-        labels = voters.send(labels).groupBy("id", "community").count().groupBy("id").agg(winner)
-        if remaining % _ITERATIONS_PER_JOB == 0:
-            labels = table.store(labels)
+
+    def step(labels: DataFrame) -> DataFrame:
+        return _tally(voters, labels, "community").groupBy("id").agg(winner)
+
+    labels = repeat(graph.vertices.selectExpr("id", "id AS community"), step, iterations)
     return graph.describe_groups(labels, "community")
+
+
+def _tally(graph: Graph, state: DataFrame, column: str) -> DataFrame:
+    """Per ``id``, the ``count`` of its neighbours that have each value of ``column``."""
+    values = graph.send(state, column)
+    # Without hubs one shuffle serves this and the next step; a hub's values must be counted first.
+    return (values if graph.hubs else values.repartition("id")).groupBy("id", column).count()

@@ -1,6 +1,6 @@
-"""A stored graph with numbered vertices, and the steps that algorithms on it are made of."""
+"""A stored graph with numbered vertices."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from linkmill.functions.literals import sql_in
 from linkmill.operators.frames import with_sort_key
-from linkmill.operators.skew import hot_keys, hot_size, look_up
+from linkmill.operators.skew import hot_keys, look_up
 from linkmill.storage.workspace import WorkTable, materialize
 
 
@@ -16,37 +16,28 @@ from linkmill.storage.workspace import WorkTable, materialize
 class Graph:
     """``vertices`` has ``id``, ``name`` and ``degree``; ``edges`` has ``src``, ``dst`` and more.
 
-    Ids rise with the names, so the smallest id stands for the smallest name. ``hubs`` are the few
-    vertices with so many edges that joins spread those over all tasks.
+    Ids are not negative and rise with the names, so the smallest id stands for the smallest name.
+    ``hubs`` are the few vertices with so many edges that joins spread those over all tasks.
     """
 
     vertices: DataFrame
     edges: DataFrame
-    n_vertices: int
     hubs: Sequence[int]
 
     @classmethod
     def from_edges(cls, named_edges: DataFrame) -> "Graph":
-        """Build from distinct rows of ``source`` and ``target``; other columns stay on the edge."""
-        spark = named_edges.sparkSession
-        with WorkTable(spark) as edge_table:
-            named = edge_table.store(named_edges, n_edges=F.count("*"))
-            ends = named.selectExpr("explode(array(source, target)) AS name")
+        """Build from distinct rows of a ``source`` and another ``target``, and any more columns."""
+        with WorkTable(named_edges.sparkSession) as work_table:
+            edges = work_table.store(named_edges)
+            ends = edges.selectExpr("explode(array(source, target)) AS name")
             degrees = ends.groupBy("name").agg(F.count("*").alias("degree"))
-            vertex_table = WorkTable(spark)
-            vertices = vertex_table.store(
-                with_sort_key(degrees, ["name"], "id"),
-                n_vertices=F.count("*"),
-                hubs=F.collect_set(
-                    F.when(F.col("degree") > hot_size(edge_table.metrics["n_edges"]), F.col("id"))
-                ),
-            )
-            hubs = vertex_table.metrics["hubs"]
-            hub_names = _names_of(vertices, hubs)
+            vertices = materialize(with_sort_key(degrees, ["name"], "id"))
+            hub_names = hot_keys(ends, "name")
+            hubs = vertices.where(sql_in("name", hub_names)).collect() if hub_names else []
             for name, end in ("source", "src"), ("target", "dst"):
                 ids = vertices.selectExpr(f"name AS {name}", f"id AS {end}")
-                named = look_up(named, ids, name, hot=hub_names).drop(name)
-            return cls(vertices, materialize(named), vertex_table.metrics["n_vertices"], hubs)
+                edges = look_up(edges, ids, name, hot=hub_names).drop(name)
+            return cls(vertices, materialize(edges), [hub.id for hub in hubs])
 
     def with_edges(self, edges: DataFrame) -> "Graph":
         return replace(self, edges=edges)
@@ -59,19 +50,27 @@ class Graph:
         both = self.edges.selectExpr("stack(2, src, dst, dst, src) AS (src, dst)")
         return self.with_edges(materialize(both.distinct()))
 
+    def with_loops(self) -> "Graph":
+        """The graph with an edge from each vertex to itself, over which it keeps its own state."""
+        loops = self.vertices.selectExpr("id AS src", "id AS dst")
+        return self.with_edges(self.edges.select("src", "dst").union(loops))
+
     def out_degrees(self) -> DataFrame:
         """``id`` and ``out_degree`` of the vertices that have outgoing edges."""
         return self.edges.groupBy("src").count().toDF("id", "out_degree")
 
-    def attach(self, rows: DataFrame, state: DataFrame, end: str) -> DataFrame:
-        """Join the ``state`` of the vertex in column ``end`` to each row; others drop out."""
-        return look_up(rows, state.withColumnRenamed("id", end), end, hot=self.hubs)
+    def attach(self, rows: DataFrame, state: DataFrame, end: str, how: str = "inner") -> DataFrame:
+        """Join to each row the ``state`` of the vertex in its column ``end``."""
+        # State has one row per vertex and is spread evenly; hashing it saves sorting the edges.
+        per_vertex = state.withColumnRenamed("id", end).hint("shuffle_hash")
+        return look_up(rows, per_vertex, end, how, hot=self.hubs)
+
+    def send(self, state: DataFrame, *message: str, when: str = "true") -> DataFrame:
+        """One message for each edge whose source has ``state``, with the receiver as ``id``.
 
-    def send(self, state: DataFrame) -> DataFrame:
-        """Copy each row of ``state`` along its vertex's edges; ``id`` becomes the receiver."""
-        return self.attach(self.edges, state, "src").selectExpr(
-            *("dst AS id" if name == "id" else name for name in state.columns)
-        )
+        ``message`` and the condition ``when`` are SQL over the columns of state and edge.
+        """
+        return self.attach(self.edges, state, "src").where(when).selectExpr("dst AS id", *message)
 
     def ids_of(self, names: DataFrame) -> DataFrame:
         """The ``id`` of those names, given as one column, that are vertices."""
@@ -81,62 +80,16 @@ class Graph:
         """One row for every vertex: its ``name``, then its ``state`` or nulls."""
         return self.vertices.select("id", "name").join(state, "id", "left").drop("id")
 
-    def look_up_vertex(
-        self, state: DataFrame, table: DataFrame, key: str, how: str = "inner"
-    ) -> DataFrame:
-        """Join stored per-vertex ``state`` on a column in which most vertices may agree."""
-        return look_up(state, table, key, how, hot=hot_keys(state, key, self.n_vertices))
-
     def describe_groups(self, state: DataFrame, label: str) -> DataFrame:
         """Name the vertices and the vertex ids in column ``label``, and add ``<label>_size``."""
         sizes = state.groupBy(F.col(label).alias("id")).count().join(self.vertices, "id")
         groups = sizes.selectExpr(f"id AS {label}", "name AS group_name", f"count AS {label}_size")
-        described = self.look_up_vertex(state, groups, label).drop(label)
+        described = look_up(state, groups, label).drop(label)
         return self.named(described.withColumnRenamed("group_name", label))
 
 
-def _names_of(vertices: DataFrame, ids: Sequence[int]) -> list[str]:
-    return [row.name for row in vertices.where(sql_in("id", ids)).collect()] if ids else []
-
-
 def domain_graph(links: DataFrame) -> Graph:
-    """The graph of registered domains. An edge is ``followed`` unless all its links say nofollow."""
+    """The graph of registered domains. An edge is ``followed`` unless all its links say not to."""
     ends = links.selectExpr("source_domain AS source", "target_domain AS target", "nofollow")
     followed = F.expr("bool_or(NOT nofollow) AS followed")
     return Graph.from_edges(ends.groupBy("source", "target").agg(followed))
-
-
-def until_stable(state: DataFrame, step: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Apply ``step`` until it marks no row as ``changed``. There is no limit on iterations."""
-    table = WorkTable(state.sparkSession)
-    n_changed = F.expr("count_if(changed)")
-    state = state.withColumn("changed", F.lit(True))
-    while True:
-        state = table.store(step(state), n_changed=n_changed)
-        if not table.metrics["n_changed"]:
-            return state.drop("changed")
-
-
-def lower_labels(state: DataFrame, offers: DataFrame) -> DataFrame:
-    """Give each ``id`` the least of its ``label`` and its offers, keeping the old as ``before``."""
-    own = state.selectExpr("id", "label", "label AS before")
-    return (
-        own.unionByName(offers, allowMissingColumns=True)
-        .groupBy("id")
-        .agg(F.expr("min(label) AS label"), F.expr("min(before) AS before"))
-        .selectExpr("*", "label IS DISTINCT FROM before AS changed")
-    )
-
-
-def spread_least_label(graph: Graph, seeds: DataFrame, passed_on: str = "label") -> DataFrame:
-    """The least ``label`` that reaches each ``id`` from the ``seeds`` along directed paths.
-
-    ``passed_on`` is the SQL for what a label becomes across one edge. Only vertices whose label
-    has just fallen send, so late iterations touch few edges. Unreached vertices have no row.
-    """
-
-    def step(state: DataFrame) -> DataFrame:
-        fallen = state.where("changed").selectExpr("id", f"{passed_on} AS label")
-        return lower_labels(state, graph.send(fallen)).drop("before")
-
-    return until_stable(seeds, step)

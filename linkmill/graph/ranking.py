@@ -1,12 +1,19 @@
 """Scores that flow along links: PageRank, TrustRank and HITS."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkmill.graph.graph import Graph
-from linkmill.storage.workspace import WorkTable
+from linkmill.graph.iteration import repeat
+from linkmill.operators import skew
+from linkmill.storage.workspace import WorkTable, materialize
+
+# An extra vertex, whose score is the share of surfers who start afresh in the next iteration.
+_RESTART = -1
 
-# HITS needs no value from one iteration to plan the next, so several of them share one job.
+# Unscaled HITS scores grow at most by the number of edges per iteration, so a few cannot overflow.
 _HITS_ITERATIONS_PER_JOB = 3
 
 
@@ -18,44 +25,46 @@ def pagerank(graph: Graph, damping: float = 0.85, iterations: int = 20) -> DataF
 def trustrank(
     graph: Graph, trusted: DataFrame, damping: float = 0.85, iterations: int = 20
 ) -> DataFrame:
-    """PageRank whose surfer always restarts at one of the ``trusted`` names.
+    """PageRank whose surfers always start at one of the ``trusted`` names.
 
     Vertices that no trusted one reaches score 0; without trusted vertices all do.
     """
-    return _random_surfer(graph, graph.ids_of(trusted), damping, iterations)
+    return _random_surfer(graph, materialize(graph.ids_of(trusted)), damping, iterations)
 
 
 def _random_surfer(graph: Graph, starts: DataFrame, damping: float, iterations: int) -> DataFrame:
-    """Power iteration. A surfer who stops, or finds no edge, goes on from a random start."""
-    table = WorkTable(starts.sparkSession)
-    vertices = (
-        graph.vertices.select("id")
-        .join(graph.out_degrees(), "id", "left")
-        .join(starts.selectExpr("id", "true AS is_start"), "id", "left")
+    """Power iteration. A surfer who stops, or is at a dead end, goes on from a random start.
+
+    Summing the dead ends' scores would take a job per iteration. Instead, whatever moves to a dead
+    end is also reported to the restart vertex, which thus holds that sum when it is needed.
+    """
+    spark, degrees = starts.sparkSession, materialize(graph.out_degrees())
+    start_degrees = starts.join(degrees, "id", "left")
+    n_starts, n_live = start_degrees.selectExpr("count(*)", "count(out_degree)").first()
+    if not n_starts:
+        return graph.vertices.selectExpr("name", "0D AS score")
+
+    follow = graph.attach(graph.edges, degrees, "src")
+    follow = follow.selectExpr("src", "dst", f"{damping!r}D / out_degree AS weight")
+    moves = materialize(follow.union(starts.selectExpr(f"{_RESTART}L", "id", f"1D / {n_starts}")))
+    reports = (
+        graph.attach(moves, degrees, "dst", "left_anti")
+        .union(spark.sql(f"SELECT {_RESTART}L, {_RESTART}L, 0D"))
+        .groupBy("src")
+        .agg(F.expr(f"{_RESTART}L AS dst"), F.expr(f"{damping!r}D * sum(weight) AS weight"))
     )
-    state = table.store(
-        vertices,
-        n_starts=F.expr("count(is_start)"),
-        n_stuck=F.expr("count_if(is_start AND out_degree IS NULL)"),
+    hubs = [*graph.hubs, _RESTART] if n_starts > skew.MIN_HOT_ROWS else graph.hubs
+    flow = replace(graph, edges=moves.union(materialize(reports)), hubs=hubs)
+    score = F.expr(f"sum(share) + if(id = {_RESTART}, {1 - damping!r}D, 0D) AS score")
+
+    def step(scores: DataFrame) -> DataFrame:
+        return flow.send(scores, "score * weight AS share").groupBy("id").agg(score)
+
+    restarting = 1 - damping * n_live / n_starts
+    first = starts.selectExpr("id", f"1D / {n_starts} AS score").union(
+        spark.sql(f"SELECT {_RESTART}L, {restarting!r}D")
     )
-    n_starts = max(table.metrics["n_starts"], 1)
-    state = state.selectExpr("*", f"if(is_start, {1 / n_starts!r}D, 0D) AS score")
-    stuck = table.metrics["n_stuck"] / n_starts
-
-    totals = [F.expr(f"max({name}) AS {name}") for name in ("out_degree", "is_start")]
-    totals.append(F.expr("sum(share) AS received"))
-    stuck_score = F.expr("coalesce(sum(if(out_degree IS NULL, score, 0D)), 0D)")
-    for _ in range(iterations):
-        shares = graph.send(state.selectExpr("id", "score / out_degree AS share"))
-        own = state.selectExpr("id", "out_degree", "is_start", "0D AS share")
-        restart = (1 - damping + damping * stuck) / n_starts
-        score = f"{damping!r}D * received + if(is_start, {restart!r}D, 0D) AS score"
-        summed = own.unionByName(shares, allowMissingColumns=True).groupBy("id").agg(*totals)
-        state = table.store(
-            summed.selectExpr("id", "out_degree", "is_start", score), stuck=stuck_score
-        )
-        stuck = table.metrics["stuck"]
-    return graph.named(state.select("id", "score"))
+    return graph.named(repeat(first, step, iterations)).fillna(0.0)
 
 
 def hubs_and_authorities(listings: DataFrame, iterations: int = 10) -> DataFrame:
@@ -66,14 +75,13 @@ def hubs_and_authorities(listings: DataFrame, iterations: int = 10) -> DataFrame
     graph = Graph.from_edges(
         listings.selectExpr("'hub:' || owner AS source", "'authority:' || item AS target")
     )
-    total = F.expr("sum(score)")
+    total = F.expr("sum(score) AS score")
 
     def passed(along: Graph, scores: DataFrame) -> DataFrame:
-        return along.send(scores).groupBy("id").agg(total.alias("score"))
+        return along.send(scores, "score").groupBy("id").agg(total)
 
-    def scaled(table: WorkTable, scores: DataFrame) -> DataFrame:
-        stored = table.store(scores, total=total)
-        return stored.withColumn("score", F.col("score") / (table.metrics["total"] or 1.0))
+    def scaled(stored: DataFrame) -> DataFrame:
+        return stored.withColumn("score", F.col("score") / (stored.agg(total).first().score or 1.0))
 
     # Scaling commutes with the sums, so it is enough to scale whatever gets stored.
     table, back = WorkTable(listings.sparkSession), graph.reversed()
@@ -81,9 +89,10 @@ def hubs_and_authorities(listings: DataFrame, iterations: int = 10) -> DataFrame
     for remaining in reversed(range(iterations)):
         authorities = passed(graph, hubs)
         if remaining % _HITS_ITERATIONS_PER_JOB == 0:
-            authorities = scaled(table, authorities)
+            authorities = scaled(table.store(authorities))
         hubs = passed(back, authorities)
-    scores = scaled(WorkTable(listings.sparkSession), hubs).union(authorities)
-    return graph.named(scores).selectExpr(
-        "substring_index(name, ':', 1) AS kind", "substr(name, instr(name, ':') + 1) AS node", "score"
+    return graph.named(scaled(materialize(hubs)).union(authorities)).selectExpr(
+        "substring_index(name, ':', 1) AS kind",
+        "substr(name, instr(name, ':') + 1) AS node",
+        "score",
     )

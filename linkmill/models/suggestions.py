@@ -21,6 +21,9 @@ _EDGE = ["source_domain", "target_domain"]
 # What a link from any site adds to a target's score, where one from the audience adds 1 more.
 _SMOOTHING = 0.1
 
+# The counts of a smaller audience would be mostly chance.
+_MIN_SITES_PER_AUDIENCE = 40
+
 # The places of a ranking that one row walks through; a site with many links takes many rows.
 _STRIDE = 4096
 
@@ -30,10 +33,12 @@ class SuggestionModel(NamedTuple):
     rankings: DataFrame  # place, target_domain; one run of places per audience, best first
 
 
-def fit_suggestions(edges: DataFrame, n_audiences: int = 8) -> SuggestionModel:
+def fit_suggestions(edges: DataFrame, max_audiences: int = 8) -> SuggestionModel:
     """Learn from a stored table of distinct edges. One audience gives the most-linked baseline."""
+    sites = edges.select("source_domain").distinct()
+    n_audiences = max(1, min(max_audiences, sites.count() // _MIN_SITES_PER_AUDIENCE))
     if n_audiences == 1:
-        audiences = edges.select("source_domain").distinct().withColumn("audience", F.lit(0))
+        audiences = sites.withColumn("audience", F.lit(0))
     else:
         weighted = edges.withColumn("weight", F.lit(1.0))
         audiences = cluster_by_direction(weighted, *_EDGE, n_audiences)
@@ -100,7 +105,7 @@ def train_suggestions(links: DataFrame, test_release: str | None, folder: str) -
         **{name: write_table(rows, join(folder, "model", name)) for name, rows in tables.items()}
     )
     suggestions = materialize(suggest(model, known))
-    baseline = suggest(fit_suggestions(known, n_audiences=1), known)
+    baseline = suggest(fit_suggestions(known, max_audiences=1), known)
     write_quality(
         links.sparkSession,
         folder,

@@ -1,5 +1,7 @@
 """Word vectors from anchors: words are alike if they are used for the same target domains."""
 
+import math
+
 from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,13 +10,13 @@ from linkmill.models.neighbours import nearest_neighbours
 from linkmill.operators.frames import with_position
 from linkmill.operators.skew import hot_keys, look_up
 from linkmill.reports.anchors import anchor_words
-from linkmill.storage.workspace import WorkTable, materialize, write_table
+from linkmill.storage.workspace import materialize, write_table
 
 # ALS works in blocks, each of which one task holds in memory.
 _CELLS_PER_BLOCK = 2_000_000
 
 
-def learn_word_vectors(links: DataFrame, rank: int = 16, min_targets: int = 3) -> DataFrame:
+def learn_word_vectors(links: DataFrame, max_rank: int = 16, min_targets: int = 3) -> DataFrame:
     """``word`` and its unit ``vector``, for each word used for at least ``min_targets`` domains.
 
     The matrix of words by target domains is factorised by implicit-feedback ALS, which, unlike
@@ -26,13 +28,15 @@ def learn_word_vectors(links: DataFrame, rank: int = 16, min_targets: int = 3) -
     targets = with_position(terms.select("target_domain").distinct(), ["target_domain"], "item")
     for numbers, key in (vocabulary, "word"), (targets, "target_domain"):
         cells = look_up(cells, numbers, key, hot=hot_keys(terms, key))
-    table = WorkTable(links.sparkSession)
-    cells = table.store(cells.selectExpr("user", "item", "log1p(tf) AS rating"), n=F.count("*"))
-    if not table.metrics["n"]:
+    cells = materialize(cells.selectExpr("user", "item", "log1p(tf) AS rating"))
+    n_cells = cells.count()
+    if not n_cells:
         return vocabulary.selectExpr("word", "array(0D) AS vector")
 
+    # With nearly as many dimensions as words, each word would get a direction to itself.
+    rank = min(max_rank, math.isqrt(vocabulary.count()))
     als = ALS(rank=rank, maxIter=6, implicitPrefs=True, alpha=10.0, regParam=0.1, seed=1)
-    model = als.setNumBlocks(table.metrics["n"] // _CELLS_PER_BLOCK + 2).fit(cells)
+    model = als.setNumBlocks(n_cells // _CELLS_PER_BLOCK + 2).fit(cells)
     return (
         model.userFactors.toDF("user", "factors")
         .join(vocabulary, "user")

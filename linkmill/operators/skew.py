@@ -7,31 +7,25 @@ from pyspark.sql import functions as F
 
 from linkmill.functions.literals import sql_in
 from linkmill.session import shuffle_partitions
+from linkmill.storage.workspace import estimated_bytes
 
-# A key is hot if it holds more rows than this and more than the share below, which also bounds the
-# number of hot keys.
+# A key is hot if it holds more than MIN_HOT_ROWS and more than one in MAX_HOT_KEYS of all rows.
+# Tables below MIN_SKEWED_BYTES are not searched: one task could take all of such a table.
 MIN_HOT_ROWS = 200_000
 MAX_HOT_KEYS = 1_000
+MIN_SKEWED_BYTES = 4 << 20
 
-# The rows of one group that are paired with each other in one task.
-_TILE_SIZE = 512
+# The members of one group that are paired with each other in one go.
+TILE_SIZE = 512
 
 
-def hot_keys(rows: DataFrame, key: str, n_rows: int | None = None) -> list:
-    """The values of ``key`` with too many rows for one task.
-
-    ``rows`` should be a stored table. Passing its size, or a bound on it, saves counting it.
-    """
-    n_rows = rows.count() if n_rows is None else n_rows
-    if n_rows <= MIN_HOT_ROWS:
+def hot_keys(rows: DataFrame, key: str) -> list:
+    """The values of ``key`` with too many rows for one task. ``rows`` should be a stored table."""
+    if estimated_bytes(rows) < MIN_SKEWED_BYTES:
         return []
+    hot_size = max(MIN_HOT_ROWS, rows.count() // MAX_HOT_KEYS)
     sizes = rows.where(F.isnotnull(key)).groupBy(key).count()
-    return [row[0] for row in sizes.where(F.col("count") > hot_size(n_rows)).collect()]
-
-
-def hot_size(n_rows: int) -> int:
-    """The size above which a key among ``n_rows`` rows is hot."""
-    return max(MIN_HOT_ROWS, n_rows // MAX_HOT_KEYS)
+    return [row[0] for row in sizes.where(F.col("count") > hot_size).collect()]
 
 
 def look_up(
@@ -61,7 +55,7 @@ def pairs_in_groups(rows: DataFrame, group: str, member: str) -> DataFrame:
     chunks is a tile of its own, so the pairs of a large group are made by many tasks.
     """
     sizes = rows.groupBy(group).count().where("count > 1")
-    n_chunks = F.ceil(F.col("count") / _TILE_SIZE).cast("int")
+    n_chunks = F.ceil(F.col("count") / TILE_SIZE).cast("int")
     chunks = (
         look_up(rows.select(group, member), sizes, group)
         .groupBy(group, n_chunks.alias("n_chunks"), F.pmod(F.hash(member), n_chunks).alias("chunk"))

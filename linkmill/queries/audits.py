@@ -9,7 +9,7 @@ from linkmill.queries.warehouse import Warehouse, output_folder
 from linkmill.reports import crawl
 from linkmill.sinks.quarantine import quarantine_segments, read_quarantine
 from linkmill.sources.wat import audit_files
-from linkmill.storage.workspace import write_table
+from linkmill.storage.workspace import WorkTable, write_table
 
 
 def wat_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -20,7 +20,9 @@ def wat_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def wat_bad_records(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Quarantine the unusable metadata records with their bodies, and list them with reasons."""
     quarantine = output_folder(spark, output, "bad-records")
-    quarantine_segments(bad_records(Warehouse(spark, data_dir).records()), quarantine)
+    with WorkTable(spark) as work_table:
+        bad = work_table.store(bad_records(Warehouse(spark, data_dir).records()))
+        quarantine_segments(bad, quarantine)
     return read_quarantine(spark, quarantine).drop("body")
 
 

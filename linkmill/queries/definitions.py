@@ -37,3 +37,8 @@ def self_contained(statement: str) -> str:
 def definition(name: str) -> str:
     """A query that gives the rows of the ready-made query ``name``."""
     return self_contained(_statements()[name])
+
+
+def defined_names() -> set[str]:
+    """The names of all statements: those of queries, and those of the steps they share."""
+    return set(_statements())

@@ -85,13 +85,10 @@ def follow_chains(steps: DataFrame) -> DataFrame:
     one row; what is open after a pass that closed none runs into a cycle.
     """
     table = WorkTable(steps.sparkSession)
-    n_open = F.expr("count_if(is_open)")
-    chains = table.store(
-        steps.selectExpr("url", "location", "1L AS hops", "true AS is_open"), n_open=n_open
-    )
+    chains = table.store(steps.selectExpr("url", "location", "1L AS hops", "true AS is_open"))
     open_before = None
-    while table.metrics["n_open"] not in (0, open_before):
-        open_before = table.metrics["n_open"]
+    while (n_open := chains.where("is_open").count()) not in (0, open_before):
+        open_before = n_open
         onward = chains.selectExpr("url AS location", "struct(location, hops, is_open) AS onward")
         advanced = look_up(chains.where("is_open"), onward, "location", "left").selectExpr(
             "url",
@@ -99,7 +96,7 @@ def follow_chains(steps: DataFrame) -> DataFrame:
             "hops + coalesce(onward.hops, 0) AS hops",
             "coalesce(onward.is_open, false) AS is_open",
         )
-        chains = table.store(advanced.unionByName(chains.where("NOT is_open")), n_open=n_open)
+        chains = table.store(advanced.unionByName(chains.where("NOT is_open")))
     return chains.selectExpr(
         "url",
         "if(is_open, NULL, location) AS final_url",

@@ -1,5 +1,6 @@
 """A Spark session with the settings that suit these jobs."""
 
+import os
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
@@ -22,6 +23,13 @@ RECOMMENDED_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# On one machine, folders are quick to list and checksum files only double the work of writing.
+LOCAL_SETTINGS = {
+    "spark.sql.shuffle.partitions": str(os.cpu_count()),
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "10000",
+    "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+}
+
 
 def build_session(
     app_name: str = "linkmill",
@@ -29,10 +37,15 @@ def build_session(
     settings: Mapping[str, str] | None = None,
 ) -> SparkSession:
     """Get or create a session. Without ``master`` the one given to spark-submit is used."""
-    builder = SparkSession.builder.appName(app_name)
+    builder = SparkSession.builder.appName(app_name).config(map=RECOMMENDED_SETTINGS)
     if master:
-        builder = builder.master(master)
-    return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
+        builder = builder.master(master).config(map=LOCAL_SETTINGS if is_local(master) else {})
+    return builder.config(map=dict(settings or {})).getOrCreate()
+
+
+def is_local(master: str) -> bool:
+    """Whether the master URL means a single JVM."""
+    return master.partition("[")[0] == "local"
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

@@ -14,6 +14,7 @@ from urllib.parse import quote, unquote
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linkmill.session import shuffle_partitions
 from linkmill.storage.files import Files, base_name, join, sibling
 from linkmill.storage.workspace import unique_name
 
@@ -84,13 +85,16 @@ def write_by_segment(
     """Write ``columns`` to one folder per ``segment_id``, each file sorted by ``sort_by``.
 
     All of ``segments`` get a folder, even without rows. With a ``batch_id`` the files go to
-    ``<segment>/batch-<id>``, so that a stream can add to a segment. Rebalancing gives a small
-    segment one file and splits a large one over many tasks.
+    ``<segment>/batch-<id>``, so that a stream can add to a segment.
+
+    The rows are spread over the tasks by range, which gives a small segment few files and splits a
+    large one over many tasks. Finding the ranges reads ``rows`` a second time.
     """
     files = Files(rows.sparkSession, root)
+    within_segment = sort_by or [F.spark_partition_id()]
     arranged = (
         rows.withColumn("segment", F.col("segment_id"))
-        .hint("rebalance", "segment")
+        .repartitionByRange(shuffle_partitions(rows.sparkSession), "segment", *within_segment)
         .sortWithinPartitions("segment", *sort_by)
         .select("segment", *columns)
     )

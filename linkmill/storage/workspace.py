@@ -9,8 +9,9 @@ import tempfile
 import uuid
 from functools import cache
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
+from linkmill.session import is_local
 from linkmill.storage.files import Files, join
 
 
@@ -20,7 +21,7 @@ def shared_root(spark: SparkSession) -> str:
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if root:
         return root
-    if context.master.partition("[")[0] != "local":
+    if not is_local(context.master):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="linkmill-"))
     return context.getCheckpointDir()
@@ -62,19 +63,11 @@ class WorkTable:
     def __init__(self, spark: SparkSession):
         self._files, self._scratch = _scratch(spark)
         self._path: str | None = None
-        self.metrics: dict = {}
 
-    def store(self, rows: DataFrame, **metrics: Column) -> DataFrame:
-        """Write ``rows`` and return a scan of them.
-
-        The aggregates in ``metrics`` are taken in the same pass and left in ``self.metrics``.
-        """
-        observation = Observation()
-        if metrics:
-            rows = rows.observe(observation, *(agg.alias(name) for name, agg in metrics.items()))
+    def store(self, rows: DataFrame) -> DataFrame:
+        """Write ``rows`` and return a scan of them."""
         path = join(self._scratch, unique_name("table"))
         stored = write_table(rows, path)
-        self.metrics = observation.get if metrics else {}
         self.free()
         self._path = path
         return stored
@@ -94,3 +87,11 @@ class WorkTable:
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, for a plan that reads them several times."""
     return WorkTable(rows.sparkSession).store(rows)
+
+
+def estimated_bytes(rows: DataFrame) -> int:
+    """The optimiser's estimate of the size of ``rows``, which takes no job.
+
+    It is about right for a scan of a stored table, and far too high after a join.
+    """
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
