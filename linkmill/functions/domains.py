@@ -8,7 +8,7 @@ import re
 from collections import defaultdict
 from collections.abc import Iterable
 from dataclasses import dataclass
-from itertools import takewhile
+from itertools import chain, takewhile
 from typing import NamedTuple
 
 from pyspark.sql import Column
@@ -65,6 +65,8 @@ class SuffixRules:
         by_shape.pop(_Shape(False, 1, ()), None)
 
         cases = [f"WHEN {_is_address_sql(name)} THEN {name}"]
+        if shortcut := _no_rule_applies_sql(name, chain.from_iterable(by_shape.values())):
+            cases.append(f"WHEN {shortcut} THEN {_tail_sql(name, 2)}")
         for shape, patterns in sorted(by_shape.items(), reverse=True):
             n_kept = shape.n_labels if shape.is_exception else shape.n_labels + 1
             cases.append(f"WHEN {_match_sql(name, shape, patterns)} THEN {_tail_sql(name, n_kept)}")
@@ -81,6 +83,15 @@ def _is_address_sql(name: str) -> str:
     return f"startswith({name}, '[') OR ({is_ipv4})"
 
 
+def _no_rule_applies_sql(name: str, patterns: Iterable[str]) -> str | None:
+    """A test that spares most names all other lookups: no rule ends in their last two labels."""
+    endings = sorted({".".join(pattern.split(".")[-2:]) for pattern in patterns})
+    if any("." not in ending or ending.endswith("*") for ending in endings):
+        return None
+    wildcarded = [ending.removeprefix("*.") for ending in endings if ending.startswith("*.")]
+    return f"NOT ({sql_in(_tail_sql(name, 2), endings)} OR {sql_in(_tail_sql(name, 1), wildcarded)})"
+
+
 def _match_sql(name: str, shape: _Shape, patterns: list[str]) -> str:
     """Test the name's last labels, with ``*`` put where the shape has one, against the patterns."""
     if not shape.wildcards:

@@ -8,7 +8,7 @@ WAT_FOLDER = "wat"
 WAT_FILES = "*.wat.gz"
 
 _SEGMENT_URI = r"(?s)segments/(.+)/"
-_WAT_PATH = r"segments/([^/]+)/wat/[^/]*\.wat\.gz\z"
+_WAT_PATH = r"segments/([^/]+)/wat/[^/]+\.wat\.gz\z"
 _WARC_PATH = r"^(crawl-data/[^/]+/segments/([^/]+))/warc/([^/]+)\.warc\.gz\z"
 
 

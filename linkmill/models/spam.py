@@ -10,6 +10,7 @@ from linkmill.functions.text import ANCHOR_KINDS, anchor_kind, words
 from linkmill.models.training import (
     area_under_roc,
     fit_binary,
+    in_fixed_order,
     positive_probability,
     save_model,
     write_quality,
@@ -84,7 +85,7 @@ def train_spam_model(links: DataFrame, labels: DataFrame, folder: str) -> DataFr
             RandomForestClassifier(numTrees=60, maxDepth=6, minInstancesPerNode=3, seed=1),
         ]
     )
-    examples = materialize(features.join(known, "domain_name").orderBy("domain_name"))
+    examples = in_fixed_order(materialize(features.join(known, "domain_name")), "domain_name")
     model = fit_binary(pipeline, examples, blank=dict.fromkeys(_FEATURES, F.lit(0.0)))
     save_model(model, folder)
 

@@ -21,6 +21,13 @@ from linkmill.storage.workspace import WorkTable, materialize
 MAX_FEATURES = 1 << 18
 
 _SEEDS = range(5)
+_EXAMPLES_PER_TASK = 20_000
+
+
+def in_fixed_order(stored: DataFrame, *key: str) -> DataFrame:
+    """Lay rows out by their content alone, so that seeded training gives the same model again."""
+    n_tasks = stored.count() // _EXAMPLES_PER_TASK + 2
+    return stored.repartition(n_tasks, *key).sortWithinPartitions(*key)
 
 
 def sparse_vectors(rows: DataFrame, key: str, index: Column, size: int) -> DataFrame:
@@ -47,10 +54,11 @@ def cluster_by_direction(rows: DataFrame, key: str, feature: str, k: int) -> Dat
     numbered = look_up(rows, features, feature)
     with WorkTable(rows.sparkSession) as table:
         vectors = table.store(sparse_vectors(numbered, key, F.col("feature_no"), size))
+        ordered = in_fixed_order(vectors, key)
         # Now and then a cluster runs empty; another start mends that.
         for seed in _SEEDS:
             k_means = KMeans(k=k, distanceMeasure="cosine", maxIter=50, seed=seed)
-            model = k_means.setPredictionCol("cluster_id").fit(vectors)
+            model = k_means.setPredictionCol("cluster_id").fit(ordered)
             if sum(map(bool, model.summary.clusterSizes)) == len(model.clusterCenters()):
                 break
         return materialize(model.transform(vectors).select(key, "cluster_id"))

@@ -19,11 +19,14 @@ def parse_count_lines(lines: DataFrame, wide: bool = False) -> DataFrame:
     ``n`` is null for a bad line: one without a tab, or whose count is not a plain 32-bit integer.
     In a segment's file a greater number is a sign of corruption; totals need ``wide`` for 64 bits.
     """
-    count = F.substring_index("line", "\t", -1)
-    is_plain = F.col("line").contains("\t") & count.rlike(r"^[+-]?[0-9]+\z")
-    number = count.try_cast("bigint" if wide else "int").cast("bigint")
-    parsed = evaluate_once(lines, "n", F.when(is_plain, number))
-    return parsed.withColumn("key", F.left("line", F.length("line") - F.length(count) - 1))
+    key_length = F.length("line") - F.length(F.substring_index("line", "\t", -1)) - 1
+    return evaluate_once(lines, "n", _count(wide)).withColumn("key", F.left("line", key_length))
+
+
+def _count(wide: bool) -> Column:
+    text = F.substring_index("line", "\t", -1)
+    is_plain = F.col("line").contains("\t") & text.rlike(r"^[+-]?[0-9]+\z")
+    return F.when(is_plain, text.try_cast("bigint" if wide else "int").cast("bigint"))
 
 
 def good_counts(lines: DataFrame, wide: bool = False) -> DataFrame:
@@ -34,8 +37,7 @@ def good_counts(lines: DataFrame, wide: bool = False) -> DataFrame:
 def bad_count_lines(lines: DataFrame, wide: bool = False) -> DataFrame:
     """The bad lines, each with its ``reason``: ``no_tab`` or ``bad_count``."""
     reason = F.when(F.col("line").contains("\t"), "bad_count").otherwise("no_tab")
-    bad = parse_count_lines(lines, wide).where("n IS NULL")
-    return bad.drop("key", "n").withColumn("reason", reason)
+    return lines.where(_count(wide).isNull()).withColumn("reason", reason)
 
 
 def above(rows: DataFrame, column: str, threshold: int) -> DataFrame:

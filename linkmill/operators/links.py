@@ -27,17 +27,16 @@ class LinkPageRule:
     keywords: tuple[str, ...] = ("resources", "links")
     min_external: int = 5
 
+    def __post_init__(self):
+        if self.min_external < 1:
+            raise ValueError("a link page needs at least one external link")
+
     def has_keyword(self, url: Column | str) -> Column:
         """Whether path or query hold a keyword, in any case and even inside a word."""
         path_query = F.lower(url_path_query(url))
         found = (path_query.contains(keyword.lower()) for keyword in self.keywords)
         return reduce(operator.or_, found, F.lit(False))
 
-    def holds(self) -> Column:
-        """The rule as a test on the rows of ``with_external_links``."""
-        enough = F.size("external") >= self.min_external
-        return F.col("is_page") & enough & self.has_keyword("source_url")
-
 
 DEFAULT_LINK_PAGE_RULE = LinkPageRule()
 
@@ -62,6 +61,12 @@ def with_registered_domain(
     return evaluate_once(named, domain, rules.domain_of(domain))
 
 
+def _with_source_domain(pages: DataFrame, rules: SuffixRules) -> DataFrame:
+    if "source_domain" in pages.columns:
+        return pages
+    return with_registered_domain(pages, "source_host", "source_domain", rules)
+
+
 def _link_elements(pages: DataFrame) -> DataFrame:
     return pages.selectExpr("*", "posexplode(links) AS (link_pos, link)").drop("links")
 
@@ -84,11 +89,26 @@ def external_links(pages: DataFrame, rules: SuffixRules) -> DataFrame:
     Beside the page's columns a row has ``source_domain``, ``link_pos``, ``target_url``,
     ``target_host``, ``target_domain``, ``nofollow`` and ``anchor``, which is null without text.
     """
-    sources = with_registered_domain(pages, "source_host", "source_domain", rules)
-    links = _link_elements(sources).where(_is_absolute_hyperlink(F.col("link")))
+    return _keep_external(_link_elements(_with_source_domain(pages, rules)), rules, F.lit(False))
+
+
+def records_and_links(records: DataFrame, rules: SuffixRules) -> DataFrame:
+    """The rows of ``external_links``, plus one for each record itself, with a null ``link_pos``.
+
+    With this a single pass can count both records and links.
+    """
+    elements = _with_source_domain(records, rules).selectExpr(
+        "*", "posexplode(concat(array(NULL), coalesce(links, array()))) AS (link_pos, link)"
+    )
+    elements = elements.withColumn("link_pos", F.expr("nullif(link_pos, 0) - 1")).drop("links")
+    return _keep_external(elements, rules, F.isnull("link_pos"))
+
+
+def _keep_external(elements: DataFrame, rules: SuffixRules, keep_anyway: Column) -> DataFrame:
+    links = elements.where(keep_anyway | _is_absolute_hyperlink(F.col("link")))
     links = links.withColumns(_link_columns()).drop("link")
     links = with_registered_domain(links, "target_host", "target_domain", rules)
-    return links.where("target_domain != source_domain")
+    return links.where(keep_anyway | F.expr("target_domain != source_domain"))
 
 
 @cache
@@ -119,7 +139,7 @@ def with_external_links(pages: DataFrame, rules: SuffixRules) -> DataFrame:
     empty for a page without such links and for a record that is no page.
     """
     steps = _array_steps()
-    rows = with_registered_domain(pages, "source_host", "source_domain", rules)
+    rows = _with_source_domain(pages, rules)
     rows = rows.withColumn("external", steps["absolute"]).withColumn("domains", steps["names"])
     rows = rows.withColumn("domains", rules.domains_of("domains"))
     return evaluate_once(rows, "external", steps["external"]).drop("domains")
@@ -141,12 +161,6 @@ def _array_steps() -> dict[str, Column]:
     }
 
 
-@cache
-def page_anchors() -> Column:
-    """The anchors of a row of ``with_external_links``, one for each link that has a text."""
-    return F.transform(F.array_compact("external.text"), normalize_anchor)
-
-
 def page_link_counts(
     pages: DataFrame, rules: SuffixRules, rule: LinkPageRule = DEFAULT_LINK_PAGE_RULE
 ) -> DataFrame:
@@ -173,10 +187,29 @@ def link_pages(
     return candidates.where(F.size("external") >= rule.min_external)
 
 
+def mark_link_pages(
+    records: DataFrame, rules: SuffixRules, rule: LinkPageRule = DEFAULT_LINK_PAGE_RULE
+) -> DataFrame:
+    """Keep every parsed record, and add ``is_link_page``.
+
+    Only the links of pages with a keyword are looked at, so only those have any in ``external``.
+    """
+    candidates = records.withColumns(
+        {
+            "all_links": F.col("links"),
+            "links": F.when(rule.has_keyword("source_url"), F.col("links")),
+        }
+    )
+    marked = with_external_links(candidates, rules).withColumns(
+        {"links": F.col("all_links"), "is_link_page": F.size("external") >= rule.min_external}
+    )
+    return marked.drop("all_links")
+
+
 def link_outcomes(pages: DataFrame, rules: SuffixRules) -> DataFrame:
     """One row per element of each page's link array, with what anchor counting makes of it."""
     link = F.col("link")
-    links = _link_elements(with_registered_domain(pages, "source_host", "source_domain", rules))
+    links = _link_elements(_with_source_domain(pages, rules))
     links = links.withColumn("host", F.when(_is_absolute_hyperlink(link), url_host(link["url"])))
     links = with_registered_domain(links, "host", "target_domain", rules)
     outcome = (

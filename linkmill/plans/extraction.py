@@ -1,31 +1,21 @@
 """Per-segment extraction of anchor counts and link pages.
 
 Reading and parsing the crawl is by far the greatest cost, so a run does it exactly once, for any
-number of segments and outputs. That pass needs no shuffle and leaves a narrow digest of each
-record in a work table. Outputs, quarantine and statistics all come from the digest.
+number of segments and outputs. That pass needs no shuffle and leaves a narrow digest of the
+records in a work table. Outputs, quarantine and statistics all come from the digest.
 """
 
-import operator
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
-from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkmill.errors import BadInputError
 from linkmill.functions.domains import SuffixRules
 from linkmill.operators.counts import NO_THRESHOLD, above, good_counts, host_anchor_key, split_key
-from linkmill.operators.frames import collect_small
-from linkmill.operators.links import (
-    DEFAULT_LINK_PAGE_RULE,
-    LinkPageRule,
-    page_anchors,
-    with_external_links,
-)
-from linkmill.operators.records import parse_records
-from linkmill.operators.segments import MAX_SEGMENTS
+from linkmill.operators.digest import SegmentStats, digest_records, rejects_in, segment_stats
+from linkmill.operators.links import DEFAULT_LINK_PAGE_RULE, LinkPageRule
 from linkmill.sinks.lines import count_line, on_one_line
 from linkmill.sinks.publish import IfExists, refuse_existing_segments, write_by_segment
 from linkmill.sinks.quarantine import quarantine_batch, quarantine_of, quarantine_segments
@@ -43,15 +33,9 @@ class AnchorOutput:
     by_host: bool = False
     threshold: int = NO_THRESHOLD
 
-    def needs_links(self) -> Column:
-        return F.lit(True)
-
-    def digest(self) -> dict[str, Column]:
-        return {"host": F.col("source_host"), "anchors": page_anchors()}
-
     def write(self, digest: DataFrame, **placement) -> None:
         keys = ["host", "anchor"] if self.by_host else ["anchor"]
-        links = digest.withColumn("anchor", F.explode("anchors"))
+        links = digest.where("anchor IS NOT NULL")
         counts = links.groupBy("segment_id", *keys).agg(F.count("*").alias("n"))
         key = host_anchor_key(on_one_line("host"), "anchor") if self.by_host else F.col("anchor")
         lines = above(counts, "n", self.threshold).withColumn("key", key)
@@ -84,17 +68,9 @@ class LinkPageOutput:
     root: str
     rule: LinkPageRule = DEFAULT_LINK_PAGE_RULE
 
-    def needs_links(self) -> Column:
-        return self.rule.has_keyword("source_url")
-
-    def digest(self) -> dict[str, Column]:
-        return {"link_page": F.when(self.rule.holds(), on_one_line("source_url"))}
-
     def write(self, digest: DataFrame, **placement) -> None:
-        found = digest.where("link_page IS NOT NULL")
-        write_by_segment(
-            found, self.root, ["link_page"], format="text", compression="deflate", **placement
-        )
+        found, line = digest.where("link_page IS NOT NULL"), on_one_line("link_page")
+        write_by_segment(found, self.root, [line], format="text", compression="deflate", **placement)
 
     def read(self, spark: SparkSession, pattern: str = "*") -> DataFrame:
         """What the files hold: ``segment_id`` and ``url``."""
@@ -112,12 +88,6 @@ class LinkPageOutput:
 Output = AnchorOutput | LinkPageOutput
 
 
-class SegmentStats(NamedTuple):
-    n_records: int
-    n_bad_records: int
-    n_damaged_files: int
-
-
 def extract_segments(
     spark: SparkSession,
     segment_paths: str | Sequence[str],
@@ -154,13 +124,15 @@ def extract(
     damaged files go to the quarantine, by default that of the first output. With ``strict`` they
     fail the run before anything is written. Returns the statistics by segment id.
     """
-    if len({type(output) for output in outputs}) != len(outputs):
+    kinds = {type(output): output for output in outputs}
+    if len(kinds) != len(outputs):
         raise ValueError("a run writes at most one output of each kind")
+    rule = kinds[LinkPageOutput].rule if LinkPageOutput in kinds else None
     spark = records.sparkSession
     quarantine = quarantine or quarantine_of(outputs[0].root)
     with WorkTable(spark) as work_table:
-        digest = work_table.store(digest_records(records, rules, outputs))
-        stats = _segment_stats(digest)
+        digest = work_table.store(digest_records(records, rules, AnchorOutput in kinds, rule))
+        stats = segment_stats(digest)
         bad = rejects_in(digest)
         has_bad = any(each.n_bad_records or each.n_damaged_files for each in stats.values())
         if strict and has_bad:
@@ -178,34 +150,3 @@ def extract(
         for output in outputs:
             output.write(digest, segments=segments, if_exists=if_exists, batch_id=batch_id)
     return stats
-
-
-def digest_records(records: DataFrame, rules: SuffixRules, outputs: Sequence[Output]) -> DataFrame:
-    """One narrow row per record or damaged file, with all that the outputs need from it."""
-    damage = F.col("damage") if "damage" in records.columns else F.lit(None).cast("string")
-    needed = reduce(operator.or_, (output.needs_links() for output in outputs))
-    parsed = parse_records(records).withColumns(
-        {"links": F.when(needed, F.col("links")), "reason": F.coalesce(damage, "reason")}
-    )
-    bad = F.expr("if(reason IS NULL, NULL, struct(record_id, segment_id, file_path, reason, body))")
-    return with_external_links(parsed, rules).select(
-        "segment_id",
-        damage.isNull().alias("is_record"),
-        bad.alias("bad"),
-        *(column.alias(name) for output in outputs for name, column in output.digest().items()),
-    )
-
-
-def rejects_in(digest: DataFrame) -> DataFrame:
-    """The bad records and damaged files of a digest, as the quarantine stores them."""
-    return digest.where("bad IS NOT NULL").select("bad.*")
-
-
-def _segment_stats(digest: DataFrame) -> dict[str, SegmentStats]:
-    counts = digest.groupBy("segment_id").agg(
-        F.expr("count_if(is_record)"),
-        F.expr("count_if(is_record AND bad.reason IS NOT NULL)"),
-        F.expr("count_if(NOT is_record)"),
-    )
-    rows = collect_small(counts, MAX_SEGMENTS, "segments")
-    return {segment_id: SegmentStats(*figures) for segment_id, *figures in rows}

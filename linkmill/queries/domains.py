@@ -34,6 +34,11 @@ def domain_backlinks(spark: SparkSession, data_dir: str) -> DataFrame:
     return backlinks.domain_backlinks(Warehouse(spark, data_dir).links())
 
 
+def backlink_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The referring domains that each domain gained in each release."""
+    return backlinks.backlink_growth(Warehouse(spark, data_dir).links())
+
+
 def reciprocal_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pairs of domains that link to each other, the mark of link exchanges."""
     return backlinks.reciprocal_links(Warehouse(spark, data_dir).links())

@@ -116,3 +116,9 @@ def resolve_redirects(spark: SparkSession, data_dir: str) -> DataFrame:
     """The end of each redirect chain, so that links can be credited to the final URL."""
     warehouse = Warehouse(spark, data_dir)
     return history.resolve_redirects(warehouse.pages(), warehouse.rules())
+
+
+def inherited_anchors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The anchors that each URL inherits from the URLs that redirect to it."""
+    warehouse = Warehouse(spark, data_dir)
+    return history.inherited_anchors(warehouse.pages(), warehouse.rules())

@@ -11,11 +11,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkmill.functions.domains import SuffixRules
-from linkmill.functions.text import ANCHOR_KINDS, anchor_kind, normalize_anchor, words
+from linkmill.functions.text import ANCHOR_KINDS, anchor_kind, words
 from linkmill.functions.urls import without_fragment
 from linkmill.operators.counts import NO_THRESHOLD, above, anchor_of_key, total_counts
 from linkmill.operators.frames import in_rank_order, most_frequent, top_per_group
-from linkmill.operators.links import with_external_links, with_text, with_words
+from linkmill.operators.links import records_and_links, with_text, with_words
 from linkmill.operators.skew import look_up
 from linkmill.storage.workspace import materialize
 
@@ -164,22 +164,15 @@ def sitewide_anchors(
 ) -> DataFrame:
     """The links, by target domain and anchor, that stand on ``min_share`` of a host's URLs."""
     # Every page also gives one row without a link, under which all URLs of its host are counted.
-    elements = with_external_links(pages, rules).selectExpr(
-        "source_host", "source_url", "explode(concat(external, array(NULL))) AS link"
-    )
     spread = materialize(
-        elements.where("link IS NULL OR link.text IS NOT NULL")
-        .groupBy(
-            "source_host",
-            F.col("link.domain").alias("target_domain"),
-            normalize_anchor("link.text").alias("anchor"),
-        )
+        records_and_links(pages, rules)
+        .groupBy("source_host", "target_domain", "anchor")
         .agg(F.count_distinct("source_url").alias("n_urls"))
         .where(F.col("n_urls") >= min_host_urls * min_share)
     )
     hosts = spread.where(F.isnull("target_domain") & (F.col("n_urls") >= min_host_urls))
     repeated = look_up(
-        spread.where("target_domain IS NOT NULL"),
+        spread.where("anchor IS NOT NULL"),
         hosts.selectExpr("source_host", "n_urls AS host_urls"),
         "source_host",
     )

@@ -2,7 +2,7 @@
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from linkmill.functions.urls import canonical_host, ipv4_subnet
@@ -65,6 +65,20 @@ def domain_backlinks(links: DataFrame) -> DataFrame:
     return per_target.join(subnets, "target_domain")
 
 
+def backlink_growth(links: DataFrame) -> DataFrame:
+    """Per target domain and release: referring domains that are new, and all of them so far.
+
+    A sudden jump in ``n_new`` is the mark of a link buying campaign.
+    """
+    first_links = links.groupBy("target_domain", "source_domain").agg(
+        F.min("release_id").alias("release_id")
+    )
+    gains = first_links.groupBy("target_domain", "release_id").agg(F.count("*").alias("n_new"))
+    # The window holds one row per release, however popular the domain is.
+    so_far = Window.partitionBy("target_domain").orderBy("release_id")
+    return gains.withColumn("n_so_far", F.sum("n_new").over(so_far))
+
+
 class HostGraph(NamedTuple):
     vertices: DataFrame  # id, host
     edges: DataFrame  # source_host, target_host, source_id, target_id, n_links

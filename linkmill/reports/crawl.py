@@ -11,8 +11,8 @@ from linkmill.functions.paths import segment_of_warc_path, wat_path_of
 from linkmill.operators.links import (
     DEFAULT_LINK_PAGE_RULE,
     LinkPageRule,
-    page_anchors,
-    with_external_links,
+    mark_link_pages,
+    records_and_links,
 )
 from linkmill.operators.records import parse_records
 from linkmill.operators.releases import at_every_grain
@@ -91,27 +91,21 @@ def crawl_rollup(
     records: DataFrame, rules: SuffixRules, rule: LinkPageRule = DEFAULT_LINK_PAGE_RULE
 ) -> DataFrame:
     """Records, pages, links and exact distinct hosts and anchors per segment, release and in all."""
-    # A record gives one row for itself, at position 0, and one for each of its distinct anchors.
-    anchors = F.array_prepend(F.array_distinct(page_anchors()), F.lit(None).cast("string"))
-    counts = {
-        "n_records": F.lit(1),
-        "n_pages": F.col("is_page").cast("int"),
-        "n_external": F.size("external"),
-        "n_link_pages": rule.holds().cast("int"),
+    rows = records_and_links(mark_link_pages(parse_records(records), rules, rule), rules)
+    counted = {
+        "n_records": "link_pos IS NULL",
+        "n_pages": "link_pos IS NULL AND is_page",
+        "n_external": "link_pos IS NOT NULL",
+        "n_link_pages": "link_pos IS NULL AND is_link_page",
     }
-    figures = F.struct("source_host", *(value.alias(name) for name, value in counts.items()))
-    rows = (
-        with_external_links(parse_records(records), rules)
-        .select("release_id", "segment_id", figures.alias("figures"), anchors.alias("anchors"))
-        .selectExpr("*", "posexplode(anchors) AS (position, anchor)")
-        .withColumn("figures", F.expr("if(position = 0, figures, NULL)"))
-        .select("release_id", "segment_id", "anchor", "figures.*")
+    # Records are grouped by host and links by anchor, which leaves one row per distinct value.
+    host = F.expr("if(link_pos IS NULL, source_host, NULL) AS host")
+    per_value = rows.groupBy("release_id", "segment_id", host, "anchor").agg(
+        *(F.expr(f"count_if({condition}) AS {name}") for name, condition in counted.items())
     )
-    sums = [F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in counts]
-    per_value = rows.groupBy("release_id", "segment_id", "source_host", "anchor").agg(*sums)
     return at_every_grain(
         materialize(per_value),
-        *sums,
-        F.count_distinct("source_host").alias("n_hosts"),
+        *(F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in counted),
+        F.count_distinct("host").alias("n_hosts"),
         F.count_distinct("anchor").alias("n_anchors"),
     )

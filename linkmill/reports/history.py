@@ -3,14 +3,20 @@
 ``pages`` are rows of ``operators.records.pages``.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkmill.functions.domains import SuffixRules
+from linkmill.functions.text import normalize_anchor
 from linkmill.functions.urls import is_valid_url
 from linkmill.operators.fetches import FETCH_ORDER, latest_fetch
 from linkmill.operators.frames import with_position
-from linkmill.operators.links import DEFAULT_LINK_PAGE_RULE, LinkPageRule, with_external_links
+from linkmill.operators.links import (
+    DEFAULT_LINK_PAGE_RULE,
+    LinkPageRule,
+    mark_link_pages,
+    with_external_links,
+)
 from linkmill.operators.skew import look_up
 from linkmill.storage.workspace import WorkTable, materialize
 
@@ -40,9 +46,8 @@ def broken_links(
     pages: DataFrame, rules: SuffixRules, rule: LinkPageRule = DEFAULT_LINK_PAGE_RULE
 ) -> DataFrame:
     """The links on current link pages whose target's newest fetch has a status of 400 or more."""
-    candidates = pages.withColumn("links", F.when(rule.has_keyword("source_url"), F.col("links")))
-    fetches = with_external_links(candidates, rules).withColumn(
-        "targets", F.when(rule.holds(), F.array_distinct("external.url"))
+    fetches = mark_link_pages(pages, rules, rule).withColumn(
+        "targets", F.when(F.col("is_link_page"), F.array_distinct("external.url"))
     )
     current = materialize(
         latest_fetch(fetches, ["http_status", "targets"]).where(
@@ -60,23 +65,42 @@ def broken_links(
 
 def resolve_redirects(pages: DataFrame, rules: SuffixRules) -> DataFrame:
     """For each URL whose newest fetch redirects: where the chain ends, and the links it has."""
-    redirects = F.col("http_status").between(300, 399) & is_valid_url("location")
-    fetches = materialize(
-        with_external_links(pages, rules).select(
-            "source_url",
-            *FETCH_ORDER,
-            F.when(redirects, F.col("location")).alias("location"),
-            F.col("external.url").alias("targets"),
-        )
-    )
-    steps = latest_fetch(fetches, ["location"]).where("location IS NOT NULL")
-    chains = follow_chains(steps.selectExpr("source_url AS url", "location"))
+    fetches = _fetches_with(pages, rules, F.col("external.url").alias("targets"))
     links = fetches.selectExpr("explode(targets) AS url").groupBy("url").count()
-    return chains.join(links, "url", "left").selectExpr(
-        "url", "final_url", "hops", "is_loop", "coalesce(count, 0) AS n_links"
+    counted = _redirect_chains(fetches).join(links, "url", "left")
+    return counted.selectExpr("url", "final_url", "hops", "is_loop", "coalesce(count, 0) AS n_links")
+
+
+def inherited_anchors(pages: DataFrame, rules: SuffixRules) -> DataFrame:
+    """The anchors that reach each ``final_url`` through redirects, with their links and hosts."""
+    fetches = _fetches_with(pages, rules, F.col("source_host"), F.col("external"))
+    ends = _redirect_chains(fetches).where("NOT is_loop").select("url", "final_url")
+    uses = materialize(
+        fetches.select("source_host", F.inline("external"))
+        .where("text IS NOT NULL")
+        .groupBy("url", "source_host", normalize_anchor("text").alias("anchor"))
+        .count()
+    )
+    return (
+        look_up(uses, ends, "url")
+        .groupBy("final_url", "anchor")
+        .agg(F.sum("count").alias("n_links"), F.count_distinct("source_host").alias("n_hosts"))
     )
 
 
+def _fetches_with(pages: DataFrame, rules: SuffixRules, *columns: Column) -> DataFrame:
+    """Store each fetch with ``columns`` and the ``location`` that it redirects to, if any."""
+    redirects = F.col("http_status").between(300, 399) & is_valid_url("location")
+    location = F.when(redirects, F.col("location")).alias("location")
+    fetches = with_external_links(pages, rules)
+    return materialize(fetches.select("source_url", *FETCH_ORDER, location, *columns))
+
+
+def _redirect_chains(fetches: DataFrame) -> DataFrame:
+    steps = latest_fetch(fetches, ["location"]).where("location IS NOT NULL")
+    return follow_chains(steps.selectExpr("source_url AS url", "location"))
+
+
 def follow_chains(steps: DataFrame) -> DataFrame:
     """Follow ``url`` to ``location``, one row per URL, giving ``final_url``, ``hops``, ``is_loop``.
 

@@ -16,11 +16,13 @@ from pyspark.sql import functions as F
 
 from linkmill.session import shuffle_partitions
 from linkmill.storage.files import Files, base_name, join, sibling
-from linkmill.storage.workspace import unique_name
+from linkmill.storage.workspace import estimated_bytes, unique_name
 
 # What to do about output that is already there. ``keep`` suits a repeat of the very same work.
 IfExists = Literal["error", "replace", "keep"]
 
+_BYTES_PER_WRITER = 16 << 20
+
 
 def folder_name(segment_id: str) -> str:
     """The id itself, percent-encoded where it would not make one visible folder."""
@@ -94,7 +96,7 @@ def write_by_segment(
     within_segment = sort_by or [F.spark_partition_id()]
     arranged = (
         rows.withColumn("segment", F.col("segment_id"))
-        .repartitionByRange(shuffle_partitions(rows.sparkSession), "segment", *within_segment)
+        .repartitionByRange(_writer_tasks(rows), "segment", *within_segment)
         .sortWithinPartitions("segment", *sort_by)
         .select("segment", *columns)
     )
@@ -117,3 +119,10 @@ def write_by_segment(
                 files.make_folder(target)
                 target = join(target, f"batch-{batch_id}")
             publish(files, folder, target, if_exists)
+
+
+def _writer_tasks(rows: DataFrame) -> int:
+    """At least one task per core, as creating files takes time however small they are."""
+    spark = rows.sparkSession
+    wanted = max(spark.sparkContext.defaultParallelism, estimated_bytes(rows) // _BYTES_PER_WRITER)
+    return min(wanted, shuffle_partitions(spark))

@@ -3,6 +3,7 @@
 from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from linkmill.sinks.publish import new_output, write_by_segment
 from linkmill.storage.files import Files, join, literal
@@ -34,7 +35,10 @@ def quarantine_batch(bad: DataFrame, folder: str, batch_id: int) -> None:
 
 
 def read_quarantine(
-    spark: SparkSession, folder: str, schema: str = BAD_RECORDS, without_batch: int | None = None
+    spark: SparkSession,
+    folder: str,
+    schema: StructType | str = BAD_RECORDS,
+    without_batch: int | None = None,
 ) -> DataFrame:
     """The rows of a quarantine; none if nothing was ever put there."""
     names = set(Files(spark, folder).names_in(folder)) - {f"batch-{without_batch}"}

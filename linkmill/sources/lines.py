@@ -7,9 +7,6 @@ from linkmill.operators.frames import text_frame
 from linkmill.sources.watching import FILES_PER_BATCH, file_watcher
 from linkmill.storage.files import Files, join, literal
 
-# Output files lie in their segment's folder, or one level lower where a stream wrote them.
-_SEGMENT_FOLDER = r"/([^/]+)(?:/batch-[0-9]+)?/[^/]+\z"
-
 
 def read_lines(spark: SparkSession, pattern: str) -> DataFrame:
     """``segment_id``, ``file_name`` and ``line`` of the files and folders matching ``pattern``.
@@ -45,11 +42,19 @@ def read_list(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _with_origin(text: DataFrame) -> DataFrame:
-    folder = F.regexp_extract("_metadata.file_path", _SEGMENT_FOLDER, 1)
+    # These run for every line, so the usual path needs neither a regex nor decoding.
+    parent = "substring_index(substring_index(_metadata.file_path, '/', -2), '/', 1)"
+    above_parent = "substring_index(substring_index(path, '/', -3), '/', 1)"
+    # A stream writes one level below the segment's folder.
+    is_batch = "startswith(folder, 'batch-') AND folder RLIKE '^batch-[0-9]+$'"
     # The id is percent-encoded in the folder's name, and that name once more in the file's URI.
-    segment_id = F.coalesce(F.try_url_decode(F.try_url_decode(folder)), folder)
-    return text.select(
-        segment_id.alias("segment_id"),
-        F.col("_metadata.file_name").alias("file_name"),
-        F.col("value").alias("line"),
+    decoded = "coalesce(try_url_decode(try_url_decode(folder)), folder)"
+    return (
+        text.selectExpr("value AS line", "_metadata.file_path AS path", f"{parent} AS folder")
+        .withColumn("folder", F.expr(f"if({is_batch}, {above_parent}, folder)"))
+        .selectExpr(
+            f"if(contains(folder, '%'), {decoded}, folder) AS segment_id",
+            "substring_index(path, '/', -1) AS file_name",
+            "line",
+        )
     )

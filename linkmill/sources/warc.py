@@ -3,6 +3,7 @@
 import re
 import zlib
 from collections.abc import Iterator
+from typing import NamedTuple
 
 _GZIP_FORMAT = 16 + zlib.MAX_WBITS
 _STORED_STEP = 1 << 13
@@ -18,45 +19,52 @@ class DamagedFile(Exception):
     """The file is not sound. Its one argument is ``empty``, ``bad_gzip`` or ``bad_record``."""
 
 
-def record_blocks(stored: memoryview) -> Iterator[tuple[list[bytes], list[bytes]]]:
-    """Yield the headers and bodies of a file's records, a few megabytes at a time.
+class Block(NamedTuple):
+    """Consecutive records."""
+
+    headers: list[bytes]
+    bodies: list[bytearray]
+
+
+def record_blocks(stored: memoryview) -> Iterator[Block]:
+    """Yield a file's records, a few megabytes at a time.
 
     Raises ``DamagedFile`` on reaching damage, which may be after some blocks were yielded.
     """
     if not len(stored):
         raise DamagedFile("empty")
-    pieces = _unpacked_pieces(stored)
-    rest = b""
+    pieces, pending = _unpacked_pieces(stored), bytearray()
     for piece in pieces:
-        headers, bodies, rest = _cut_records(rest + piece)
-        if rest is None:
+        pending += piece
+        block = _take_records(pending)
+        if block is None:
             # Broken compression further on would be the cause, so it is the better report.
             for _ in pieces:
                 pass
-            raise DamagedFile("bad_record")
-        yield headers, bodies
-    if rest:
+            break
+        yield block
+    if pending:
         raise DamagedFile("bad_record")
 
 
-def _cut_records(data: bytes) -> tuple[list[bytes], list[bytes], bytes | None]:
-    """The whole records in ``data`` and the bytes after them; None if those cannot be a record."""
-    headers, bodies, start = [], [], 0
+def _take_records(data: bytearray) -> Block | None:
+    """Take the whole records off the front of ``data``. None if what follows cannot be a record."""
+    block, start = Block([], []), 0
     while header := _HEADER.match(data, start):
         length = _CONTENT_LENGTH.search(data, start, header.end())
         if not length:
-            return headers, bodies, None
+            return None
         end = header.end() + int(length[1])
         if end + len(_BLANK_LINE) > len(data):
-            return headers, bodies, data[start:]
+            break
         if not data.startswith(_BLANK_LINE, end):
-            return headers, bodies, None
-        headers.append(header[0])
-        bodies.append(data[header.end() : end])
+            return None
+        block.headers.append(header[0])
+        block.bodies.append(data[header.end() : end])
         start = end + len(_BLANK_LINE)
-    rest = data[start:]
-    is_unfinished = _VERSION_LINE.startswith(rest[: len(_VERSION_LINE)]) and _BLANK_LINE not in rest
-    return headers, bodies, rest if is_unfinished else None
+    del data[:start]
+    may_become_header = _VERSION_LINE.startswith(data[: len(_VERSION_LINE)])
+    return block if header or (may_become_header and _BLANK_LINE not in data) else None
 
 
 def _unpacked_pieces(stored: memoryview) -> Iterator[bytes]:

@@ -20,7 +20,7 @@ from linkmill.functions.paths import (
     segment_of_wat_path,
 )
 from linkmill.operators.frames import text_frame
-from linkmill.sources.warc import DamagedFile, record_blocks
+from linkmill.sources.warc import Block, DamagedFile, record_blocks
 from linkmill.sources.watching import FILES_PER_BATCH, file_watcher
 from linkmill.storage.files import Files, join, literal, sibling
 
@@ -55,23 +55,17 @@ def require_segments(spark: SparkSession, patterns: str | Sequence[str]) -> list
 
 def read_wat_files(spark: SparkSession, segment_folders: Sequence[str]) -> DataFrame:
     """``file_path``, ``landed_at`` and ``file_bytes`` of the WAT files in existing folders."""
-    stored = _read_binary(spark, segment_folders).selectExpr(*_AS_WAT_FILES)
-    return stored.unionByName(empty_wat_files(spark, segment_folders))
+    folders = [join(literal(folder), WAT_FOLDER) for folder in segment_folders]
+    stored = spark.read.format("binaryFile").load(folders, pathGlobFilter=WAT_FILES)
+    return stored.selectExpr(*_AS_WAT_FILES).unionByName(empty_wat_files(spark, segment_folders))
 
 
 def empty_wat_files(spark: SparkSession, segment_folders: Sequence[str]) -> DataFrame:
     """The rows of ``read_wat_files`` for files of zero bytes, which Spark's readers skip."""
-    listed = [
-        path
-        for folder in segment_folders
-        for path in Files(spark, folder).glob(join(literal(folder), WAT_FOLDER, WAT_FILES))
-    ]
-    filled = _read_binary(spark, segment_folders).select("path")
-    return (
-        text_frame(spark, path=listed)
-        .join(filled, "path", "left_anti")
-        .selectExpr("path AS file_path", "timestamp(NULL) AS landed_at", "X'' AS file_bytes")
-    )
+    patterns = (join(literal(folder), WAT_FOLDER, WAT_FILES) for folder in segment_folders)
+    paths = [path for pattern in patterns for path in Files(spark, pattern).empty_files(pattern)]
+    empty = text_frame(spark, file_path=paths).coalesce(1)
+    return empty.selectExpr("file_path", "timestamp(NULL) AS landed_at", "X'' AS file_bytes")
 
 
 def watch_wat_files(
@@ -123,11 +117,6 @@ def audit_files(files: DataFrame) -> DataFrame:
     return audited.select("file_path", "status", "size_bytes", "n_records")
 
 
-def _read_binary(spark: SparkSession, segment_folders: Sequence[str]) -> DataFrame:
-    folders = [join(literal(folder), WAT_FOLDER) for folder in segment_folders]
-    return spark.read.format("binaryFile").load(folders, pathGlobFilter=WAT_FILES)
-
-
 def _header_value(name: str) -> Column:
     pattern = rf"\n(?i:{name}):[ \t]*+((?:[^\r]*[^\r \t])?)"
     return F.get(F.regexp_extract_all(F.col("header").cast("string"), F.lit(pattern), 1), 0)
@@ -155,7 +144,7 @@ def _unpack_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
                 yield pa.record_batch(columns, names=names)
 
 
-def _sound_blocks(stored: memoryview) -> Iterator[tuple[list[bytes], list[bytes]]]:
+def _sound_blocks(stored: memoryview) -> Iterator[Block]:
     """Check the whole file before any of its records is handed on."""
     held = []
     for number, block in enumerate(record_blocks(stored)):

@@ -2,6 +2,7 @@
 
 import re
 
+from py4j.java_collections import JavaArray
 from pyspark.sql import SparkSession
 
 
@@ -25,6 +26,10 @@ def literal(path: str) -> str:
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
 
 
+def _is_hidden(path: str) -> bool:
+    return base_name(path).startswith(("_", "."))
+
+
 class Files:
     """The Hadoop file system that holds ``location``, with paths as plain strings."""
 
@@ -42,13 +47,16 @@ class Files:
 
     def glob(self, pattern: str) -> list[str]:
         """The matching paths, except hidden ones, whose names start with ``_`` or ``.``."""
-        matches = self._fs.globStatus(self._path(pattern))
-        if not matches:
-            return []
-        # Joining the paths in the JVM saves one call for each of them.
-        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(matches)
-        joined = getattr(self._jvm, "scala.Predef").genericWrapArray(paths).mkString("\0")
-        return [path for path in joined.split("\0") if not base_name(path).startswith(("_", "."))]
+        return [path for path in self._paths(self._matches(pattern)) if not _is_hidden(path)]
+
+    def empty_files(self, pattern: str) -> list[str]:
+        """Those paths of ``glob`` that are files of zero bytes."""
+        matches = self._matches(pattern)
+        return [
+            path
+            for path, status in zip(self._paths(matches), self._strings(matches), strict=True)
+            if "; isDirectory=false; length=0;" in status and not _is_hidden(path)
+        ]
 
     def names_in(self, folder: str) -> list[str]:
         """The names in ``folder``, except hidden ones; none if it does not exist."""
@@ -91,3 +99,16 @@ class Files:
     def discard_at_exit(self, path: str) -> None:
         """Like ``discard``, when the application ends."""
         self._fs.deleteOnExit(self._path(path))
+
+    def _matches(self, pattern: str) -> JavaArray | None:
+        return self._fs.globStatus(self._path(pattern))
+
+    def _paths(self, statuses: JavaArray | None) -> list[str]:
+        file_util = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil")
+        return self._strings(file_util.stat2Paths(statuses))
+
+    def _strings(self, array: JavaArray | None) -> list[str]:
+        """The elements as text, fetched from the JVM in one call instead of one call each."""
+        if not array:
+            return []
+        return getattr(self._jvm, "scala.Predef").genericWrapArray(array).mkString("\0").split("\0")

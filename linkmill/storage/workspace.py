@@ -7,13 +7,15 @@ when it really is small.
 
 import tempfile
 import uuid
-from functools import cache
 
+from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 
 from linkmill.session import is_local
 from linkmill.storage.files import Files, join
 
+_scratch_folders: dict[tuple[SparkContext, str], tuple[Files, str]] = {}
+
 
 def shared_root(spark: SparkSession) -> str:
     """The cluster's shared folder. Only a single-machine session may do without the setting."""
@@ -37,14 +39,16 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return join(shared_root(spark), "linkmill", unique_name(label))
 
 
-@cache
 def _scratch(spark: SparkSession) -> tuple[Files, str]:
-    """This session's own folder for work tables, which goes when the application ends."""
-    folder = new_folder(spark, "scratch")
-    files = Files(spark, folder)
-    files.make_folder(folder)
-    files.discard_at_exit(folder)
-    return files, folder
+    """The application's own folder for work tables, which goes when the application ends."""
+    key = spark.sparkContext, shared_root(spark)
+    if key not in _scratch_folders:
+        folder = new_folder(spark, "scratch")
+        files = Files(spark, folder)
+        files.make_folder(folder)
+        files.discard_at_exit(folder)
+        _scratch_folders[key] = files, folder
+    return _scratch_folders[key]
 
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:

@@ -105,12 +105,14 @@ class HourlyYieldStream:
     ) -> StreamingQuery:
         # Cutting epoch seconds keeps the hours in UTC, whatever the session's time zone.
         seconds = F.unix_seconds("warc_date")
+        has_enough = F.size("external") >= self.rule.min_external
+        is_link_page = has_enough & self.rule.has_keyword("source_url")
         yields = with_external_links(parse_records(records), rules).select(
             "record_id",
             F.timestamp_seconds(seconds - F.pmod(seconds, 3600)).alias("hour_start"),
             F.lit(1).alias("n_records"),
             F.col("is_page").cast("int").alias("n_pages"),
-            self.rule.holds().cast("int").alias("n_link_pages"),
+            is_link_page.cast("int").alias("n_link_pages"),
             F.isnotnull("reason").cast("int").alias("n_bad"),
             F.size("external").alias("n_external"),
         )

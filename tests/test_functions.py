@@ -110,6 +110,11 @@ def test_wildcard_needs_a_label_to_match(spark):
     assert domains(spark, rules, ["nodes.host.test"]) == {"nodes.host.test": "host.test"}
 
 
+@pytest.mark.parametrize("rule", ["*.test", "b.*", "*.*"])
+def test_wildcards_in_the_last_two_labels(spark, rule):
+    assert domains(spark, SuffixRules.parse([rule]), ["x.a.b.test"]) == {"x.a.b.test": "a.b.test"}
+
+
 def test_suffix_list_file_with_and_without_hosting_services(spark, tmp_path):
     path = str(put(tmp_path / "list.dat", "test\r\n// ===BEGIN PRIVATE DOMAINS===\npages.test\n"))
     assert suffixes.read_suffix_list(spark, path).rules == {"test", "pages.test"}

@@ -5,8 +5,9 @@ from types import SimpleNamespace
 
 import pytest
 
+from linkmill.operators.digest import digest_records
+from linkmill.operators.links import LinkPageRule
 from linkmill.operators.segments import in_segments
-from linkmill.plans.extraction import AnchorOutput, LinkPageOutput, digest_records
 from linkmill.queries.catalog import all_queries
 from linkmill.queries.warehouse import Warehouse
 from linkmill.storage.workspace import materialize, shared_root
@@ -52,8 +53,7 @@ def test_top_lists_are_cut_before_the_shuffle(spark, data_dir, plan_of):
 def test_extraction_reads_only_its_segments_and_does_not_shuffle(spark, data_dir, plan_of):
     warehouse = Warehouse(spark, data_dir)
     records = warehouse.records().where(in_segments(["1.4", "1.40"]))
-    outputs = [AnchorOutput("unused"), LinkPageOutput("unused")]
-    plan = plan_of(digest_records(records, warehouse.rules(), outputs))
+    plan = plan_of(digest_records(records, warehouse.rules(), True, LinkPageRule()))
     assert "In(segment_id, [1.4,1.40])" in plan
     assert plan.count("from_json(") == 1 and "Exchange" not in operators(plan)
 
