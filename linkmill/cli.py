@@ -52,9 +52,8 @@ def _segment_list(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _extract(spark: SparkSession, args: argparse.Namespace) -> None:
     """Write anchor counts, link pages or both for each of the given segments."""
-    stats = extract_segments(
-        spark, args.segments, _rules(spark, args), _outputs(args, args.threshold), strict=args.strict
-    )
+    rules, outputs = _rules(spark, args), _outputs(args, args.threshold)
+    stats = extract_segments(spark, args.segments, rules, outputs, strict=args.strict)
     for segment_id, figures in sorted(stats.items()):
         print(segment_id, *(f"{name}={n}" for name, n in figures._asdict().items()), sep="\t")
 
@@ -118,7 +117,9 @@ def _intake(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load WAT files into a wat_records table for the ready-made queries."""
-    ingest_records(spark, args.segments, args.table, relative_to=args.crawl_root, strict=args.strict)
+    ingest_records(
+        spark, args.segments, args.table, relative_to=args.crawl_root, strict=args.strict
+    )
     print(f"{damaged_files(spark, args.table).count()} damaged files")
 
 

@@ -89,7 +89,8 @@ def _no_rule_applies_sql(name: str, patterns: Iterable[str]) -> str | None:
     if any("." not in ending or ending.endswith("*") for ending in endings):
         return None
     wildcarded = [ending.removeprefix("*.") for ending in endings if ending.startswith("*.")]
-    return f"NOT ({sql_in(_tail_sql(name, 2), endings)} OR {sql_in(_tail_sql(name, 1), wildcarded)})"
+    last_two, last = _tail_sql(name, 2), _tail_sql(name, 1)
+    return f"NOT ({sql_in(last_two, endings)} OR {sql_in(last, wildcarded)})"
 
 
 def _match_sql(name: str, shape: _Shape, patterns: list[str]) -> str:

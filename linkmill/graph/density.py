@@ -25,7 +25,8 @@ def triangles(graph: Graph) -> DataFrame:
     for end in "src", "dst":
         edges = graph.attach(edges, degrees.toDF("id", f"{end}_degree"), end)
     upward = edges.selectExpr(
-        "if(src_degree <= dst_degree, src, dst) AS id", "if(src_degree <= dst_degree, dst, src) AS up"
+        "if(src_degree <= dst_degree, src, dst) AS id",
+        "if(src_degree <= dst_degree, dst, src) AS up",
     )
     lists = materialize(upward.groupBy("id").agg(F.collect_list("up").alias("higher")))
 

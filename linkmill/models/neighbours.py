@@ -25,7 +25,7 @@ _TOLERANCE = 1e-6
 
 
 def nearest_neighbours(vectors: DataFrame, k: int) -> DataFrame:
-    """``name``, ``rank_no``, ``neighbour`` and ``similarity`` for stored ``name`` and ``vector``."""
+    """``rank_no``, ``neighbour`` and ``similarity`` for each stored ``name`` and ``vector``."""
     n_cells = min(math.isqrt(vectors.count()) // 4 + 1, _MAX_CELLS)
     sample = vectors.orderBy(F.xxhash64("name"), "name").limit(n_cells).collect()
     centres = np.array([row.vector for row in sample])
@@ -87,10 +87,14 @@ def _search(seekers: DataFrame, members: DataFrame, k: int) -> DataFrame:
     # The grid has one row per cell, of which there are at most ``_MAX_CELLS``.
     grid = F.broadcast(n_chunks(seekers, "n_rows").join(n_chunks(members, "n_columns"), "cell"))
     left = seekers.join(grid, "cell").selectExpr(
-        *seekers.columns, "pmod(hash(name), n_rows) AS i", "explode(sequence(0, n_columns - 1)) AS j"
+        *seekers.columns,
+        "pmod(hash(name), n_rows) AS i",
+        "explode(sequence(0, n_columns - 1)) AS j",
     )
     right = members.join(grid, "cell").selectExpr(
-        *members.columns, "explode(sequence(0, n_rows - 1)) AS i", "pmod(hash(name), n_columns) AS j"
+        *members.columns,
+        "explode(sequence(0, n_rows - 1)) AS i",
+        "pmod(hash(name), n_columns) AS j",
     )
     # Fresh column identities let Spark tell the two sides apart when they are the same table.
     right = right.toDF(*right.columns)

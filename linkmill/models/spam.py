@@ -58,9 +58,9 @@ def domain_features(links: DataFrame) -> DataFrame:
         .groupBy("domain_name", "neighbour")
         .agg(F.max("inward").alias("inward"), F.max("outward").alias("outward"))
     )
-    # Fixed precision hides the order of summation, so equal input gives equal trees.
+    # Single precision hides the order of summation, so equal input gives equal trees.
     return neighbours.groupBy("domain_name").agg(
-        *(F.expr(f"double(float(coalesce({sql}, -1))) AS {name}") for name, sql in _FEATURES.items())
+        *(F.expr(f"float(coalesce({sql}, -1)) AS {name}") for name, sql in _FEATURES.items())
     )
 
 

@@ -70,11 +70,8 @@ def suggest(model: SuggestionModel, edges: DataFrame, k: int = 10) -> DataFrame:
         .selectExpr("source_domain", "last", f"explode(sequence(first, last, {_STRIDE})) AS start")
         .repartition("source_domain", "start")
     )
-    places = materialize(
-        walks.selectExpr(
-            "source_domain", f"explode(sequence(start, least(start + {_STRIDE - 1}, last))) AS place"
-        )
-    )
+    stride = f"sequence(start, least(start + {_STRIDE - 1}, last))"
+    places = materialize(walks.selectExpr("source_domain", f"explode({stride}) AS place"))
     candidates = (
         look_up(places, model.rankings, "place")
         .where("source_domain != target_domain")

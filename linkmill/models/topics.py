@@ -44,7 +44,8 @@ def train_topic_model(links: DataFrame, labels: DataFrame, folder: str) -> DataF
     topics = StringIndexer(inputCol="topic", outputCol="label").fit(examples)
     if topics.labels:
         names = IndexToString(inputCol="prediction", outputCol="predicted_topic")
-        stages = [NaiveBayes(smoothing=0.1), names.setLabels(topics.labels)]
+        # The complement form does not favour the topics that happen to have most examples.
+        stages = [NaiveBayes(modelType="complement"), names.setLabels(topics.labels)]
         model = Pipeline(stages=stages).fit(topics.transform(examples))
         save_model(model, folder)
         predicted = materialize(model.transform(vectors).select("target_domain", "predicted_topic"))

@@ -31,7 +31,7 @@ def in_fixed_order(stored: DataFrame, *key: str) -> DataFrame:
 
 
 def sparse_vectors(rows: DataFrame, key: str, index: Column, size: int) -> DataFrame:
-    """``key`` and ``features``: a vector with the sum of ``weight`` at ``index`` modulo ``size``."""
+    """``key`` and ``features``: a vector that sums ``weight`` at ``index`` modulo ``size``."""
     cells = rows.groupBy(key, F.pmod(index, size).cast("int").alias("index")).agg(
         F.sum("weight").cast("double").alias("weight")
     )

@@ -32,6 +32,11 @@ _STANDARD_JSON = {
 
 _IS_METADATA = "record_type = 'metadata'"
 
+# A page's body holds the string "response". However that is cased or escaped, its end shows one of
+# these, which spares the parser most of the other two records that each fetch leaves.
+_RESPONSE_ENDINGS = ('se"', 'SE"', 'Se"', 'sE"', r"\u00")
+_MAY_BE_PAGE = " OR ".join(f"contains(body, r'{ending}')" for ending in _RESPONSE_ENDINGS)
+
 
 def parse_records(records: DataFrame) -> DataFrame:
     """Parse each record's body once and keep every row.
@@ -53,7 +58,8 @@ def parse_records(records: DataFrame) -> DataFrame:
 
 def pages(records: DataFrame) -> DataFrame:
     """The records that describe a fetched page, whatever its status; see ``parse_records``."""
-    return parse_records(records.where(_IS_METADATA)).where("is_page").drop("body", "reason")
+    candidates = records.where(f"{_IS_METADATA} AND ({_MAY_BE_PAGE})")
+    return parse_records(candidates).where("is_page").drop("body", "reason")
 
 
 def bad_records(records: DataFrame) -> DataFrame:

@@ -137,7 +137,7 @@ class Backlog:
             for uri in uris
         ]
         self.ledger.log(self.mode, attempts)
-        log.info("%s mode: %d segments done, %d failed", self.mode, len(done), len(wave) - len(done))
+        log.info("%s mode: %d of a wave of %d segments done", self.mode, len(done), len(wave))
         return attempts
 
     def _isolate_failure(self, wave: Wave) -> list[Attempt]:

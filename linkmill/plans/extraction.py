@@ -70,7 +70,9 @@ class LinkPageOutput:
 
     def write(self, digest: DataFrame, **placement) -> None:
         found, line = digest.where("link_page IS NOT NULL"), on_one_line("link_page")
-        write_by_segment(found, self.root, [line], format="text", compression="deflate", **placement)
+        write_by_segment(
+            found, self.root, [line], format="text", compression="deflate", **placement
+        )
 
     def read(self, spark: SparkSession, pattern: str = "*") -> DataFrame:
         """What the files hold: ``segment_id`` and ``url``."""

@@ -29,9 +29,11 @@ def self_contained(statement: str) -> str:
         unvisited += [other for other in needs[name] if other not in needs]
     if not needs:
         return statement
-    in_order = TopologicalSorter(needs).static_order()
-    definitions = ",\n".join(f"{name} AS MATERIALIZED (\n{_statements()[name]})" for name in in_order)
-    return f"WITH {definitions}\nSELECT * FROM (\n{statement})"
+    steps = ",\n".join(
+        f"{name} AS MATERIALIZED (\n{_statements()[name]})"
+        for name in TopologicalSorter(needs).static_order()
+    )
+    return f"WITH {steps}\nSELECT * FROM (\n{statement})"
 
 
 def definition(name: str) -> str:

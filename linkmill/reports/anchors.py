@@ -76,7 +76,7 @@ def anchor_trends(links: DataFrame, releases: Sequence[str], min_hosts: int = 2)
 
 
 def target_anchor_profile(links: DataFrame, k: int = 10) -> DataFrame:
-    """The ``k`` anchors by which most domains refer to each target, and their share of its links."""
+    """The ``k`` anchors by which most domains refer to each target, with their link share."""
     usage = materialize(
         with_text(links)
         .groupBy("target_domain", "anchor")

@@ -41,7 +41,7 @@ def release_completeness(
 
 
 def manifest_reconciliation(manifest_lines: DataFrame, records: DataFrame) -> DataFrame:
-    """The files of loaded segments as ``loaded``, ``missing`` or ``unlisted``, with their copies."""
+    """Each file of a loaded segment as ``loaded``, ``missing`` or ``unlisted``, and its rows."""
     loaded = records.groupBy("file_path").agg(
         F.count_distinct("record_id").alias("n_records"), F.count("*").alias("n_rows")
     )
@@ -72,10 +72,8 @@ def ledger_output_audit(ledger: DataFrame, outputs: Mapping[str, DataFrame]) ->
     """
     key = ["segment_id", "run_mode"]
     logged = ledger.groupBy(*key).agg(F.bool_or(F.col("status") == "done").alias("is_done"))
-    lines = reduce(
-        DataFrame.unionByName,
-        (rows.select("segment_id", F.lit(mode).alias("run_mode")) for mode, rows in outputs.items()),
-    )
+    per_mode = (rows.select("segment_id", F.lit(mode)) for mode, rows in outputs.items())
+    lines = reduce(DataFrame.union, per_mode).toDF(*key)
     has_output = F.isnotnull("count")
     verdict = (
         F.when(F.isnull("is_done"), "unlogged")
@@ -90,7 +88,7 @@ def ledger_output_audit(ledger: DataFrame, outputs: Mapping[str, DataFrame]) ->
 def crawl_rollup(
     records: DataFrame, rules: SuffixRules, rule: LinkPageRule = DEFAULT_LINK_PAGE_RULE
 ) -> DataFrame:
-    """Records, pages, links and exact distinct hosts and anchors per segment, release and in all."""
+    """Records, pages, links, distinct hosts and anchors: per segment, per release and in all."""
     rows = records_and_links(mark_link_pages(parse_records(records), rules, rule), rules)
     counted = {
         "n_records": "link_pos IS NULL",

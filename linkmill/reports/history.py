@@ -67,8 +67,8 @@ def resolve_redirects(pages: DataFrame, rules: SuffixRules) -> DataFrame:
     """For each URL whose newest fetch redirects: where the chain ends, and the links it has."""
     fetches = _fetches_with(pages, rules, F.col("external.url").alias("targets"))
     links = fetches.selectExpr("explode(targets) AS url").groupBy("url").count()
-    counted = _redirect_chains(fetches).join(links, "url", "left")
-    return counted.selectExpr("url", "final_url", "hops", "is_loop", "coalesce(count, 0) AS n_links")
+    counted = _redirect_chains(fetches).join(links.toDF("url", "n_links"), "url", "left")
+    return counted.fillna(0, ["n_links"])
 
 
 def inherited_anchors(pages: DataFrame, rules: SuffixRules) -> DataFrame:

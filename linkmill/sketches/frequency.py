@@ -43,7 +43,7 @@ def frequent_anchors(links: DataFrame, one_in: int = 1000) -> DataFrame:
 def outlink_quantiles(
     page_counts: DataFrame, percentiles: Sequence[int] = PERCENTILES, accuracy: int = 2000
 ) -> DataFrame:
-    """Percentiles of ``n_external`` per release and ``has_keyword``, within 1 / accuracy in rank."""
+    """Percentiles of ``n_external`` by release and ``has_keyword``, to 1 / accuracy in rank."""
     values = F.percentile_approx("n_external", [pct / 100 for pct in percentiles], accuracy)
     return (
         page_counts.groupBy("release_id", "has_keyword")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from linkmill.functions.domains import SuffixRules
+from linkmill.operators.counts import NO_THRESHOLD
 from linkmill.plans.extraction import AnchorOutput, Output, extract
 from linkmill.sinks.quarantine import quarantine_of, read_quarantine
 from linkmill.sources.wat import empty_wat_files, find_segments, unpack, watch_wat_files
@@ -31,6 +32,8 @@ def start_intake(
     A batch adds the folder ``<root>/<segment id>/batch-<n>`` to every segment it touches, in the
     format of batch extraction. Progress and quarantine are kept with the first output.
     """
+    if any(isinstance(each, AnchorOutput) and each.threshold != NO_THRESHOLD for each in outputs):
+        raise ValueError("a batch holds only part of a count; apply the threshold when aggregating")
     quarantine = quarantine_of(outputs[0].root)
 
     def handle_batch(files: DataFrame, batch_id: int) -> None:

@@ -91,7 +91,8 @@ def test_a_stopped_run_goes_on_where_it_ended(spark, tmp_path, backlog):
     Path(backlog.stop_marker).unlink()
     assert [attempt.segment_id for attempt in backlog.run(listed)] == ["1", "absent", None]
     assert backlog.run(listed) == []
-    assert outcomes(backlog) == [(None, "failed"), ("1", "done"), ("2", "done"), ("absent", "failed")]
+    logged = [(None, "failed"), ("1", "done"), ("2", "done"), ("absent", "failed")]
+    assert outcomes(backlog) == logged
     assert visible_names(tmp_path / "out") == ["1", "2"]
 
 

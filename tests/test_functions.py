@@ -34,8 +34,9 @@ def test_valid_urls_split_into_host_and_path(spark):
         " \thttp://x.test \n": ("x.test", ""),
         "http://x.test/a\nb\u00a0": ("x.test", "/a\nb\u00a0"),
     }
-    parts = apply(spark, lambda url: F.struct(urls.url_host(url), urls.url_path_query(url)), expected)
-    assert parts == expected
+    hosts = apply(spark, urls.url_host, expected)
+    rests = apply(spark, urls.url_path_query, expected)
+    assert {url: (hosts[url], rests[url]) for url in expected} == expected
     assert all(apply(spark, urls.is_valid_url, expected).values())
 
 

@@ -1,4 +1,4 @@
-"""Models on made-up links with a planted pattern: held-out quality, saving and odd training sets."""
+"""Models on made-up links with a planted pattern: quality, saving and odd training sets."""
 
 import random
 

@@ -56,7 +56,7 @@ def test_domain_pagerank(spark, data_dir, edges):
 
 
 def test_domain_trustrank(spark, data_dir, sql, edges, trusted):
-    used = sql("SELECT DISTINCT source_domain, target_domain FROM outbound_links WHERE NOT nofollow")
+    used = set(sql("SELECT source_domain, target_domain FROM outbound_links WHERE NOT nofollow"))
     expected = brute_force.surfer_scores(brute_force.vertices(edges), used, trusted)
     assert_same_rows(domains.domain_trustrank(spark, data_dir), expected)
 

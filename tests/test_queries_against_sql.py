@@ -5,8 +5,14 @@ import pytest
 from linkmill.queries.catalog import all_queries
 from linkmill.queries.definitions import defined_names, definition
 from tests.compare import assert_matches_sql
+from tests.odd_rows import write_odd_warehouse
+
+
+@pytest.fixture(scope="module")
+def tables(data_dir, tmp_path_factory) -> str:
+    return write_odd_warehouse(data_dir, tmp_path_factory.mktemp("odd-warehouse"))
 
 
 @pytest.mark.parametrize("name", sorted(all_queries().keys() & defined_names()))
-def test_query_matches_its_definition(spark, data_dir, name):
-    assert_matches_sql(all_queries()[name](spark, data_dir), data_dir, definition(name))
+def test_query_matches_its_definition(spark, tables, name):
+    assert_matches_sql(all_queries()[name](spark, tables), tables, definition(name))

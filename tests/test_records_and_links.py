@@ -22,6 +22,7 @@ def test_each_record_is_a_page_or_bad_or_skipped(spark):
         GOOD: "page",
         f" \n{GOOD}\r\n": "page",
         GOOD.replace("response", "RESPONS\\u0045").replace("/", "\\/"): "page",
+        **{GOOD.replace("response", "Respon" + end): "page" for end in ("SE", "Se", "sE")},
         '{"x": 1, "x": 2, ' + GOOD[1:]: "page",
         header_only(WARC_Type="response", WARC_Target_URI="ftp://a.test"): "page",
         document("http://a.test/", links="no array"): "page",
@@ -36,9 +37,11 @@ def test_each_record_is_a_page_or_bad_or_skipped(spark):
         document("dns:a.test", kind="request"): None,
         **dict.fromkeys([header_only(), document(None), document(" \t")], None),
     }
-    parsed = parse_records(records_frame(spark, map(record, expected)))
+    records = records_frame(spark, map(record, expected))
+    parsed = parse_records(records)
     verdicts = parsed.selectExpr("body", "coalesce(reason, if(is_page, 'page', NULL))")
     assert dict(verdicts.collect()) == expected
+    assert pages(records).count() == list(expected.values()).count("page")
 
 
 def test_only_metadata_records_are_read(spark):
@@ -49,7 +52,8 @@ def test_only_metadata_records_are_read(spark):
 
 def test_status_has_three_digits(spark):
     statuses = {"a": "404", "b": 301, "c": "20", "d": "2000", "e": "OK", "f": None}
-    found = pages(records_frame(spark, [page(f"http://{h}", status=s) for h, s in statuses.items()]))
+    fetches = [page(f"http://{host}", status=status) for host, status in statuses.items()]
+    found = pages(records_frame(spark, fetches))
     expected = {**dict.fromkeys(statuses), "a": 404, "b": 301}
     assert dict(found.select("source_host", "http_status").collect()) == expected
 
