@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from linkmill.functions.literals import sql_in
 from linkmill.session import shuffle_partitions
-from linkmill.storage.workspace import estimated_bytes
+from linkmill.storage.workspace import estimated_bytes, materialize
 
 # A key is hot if it holds more than MIN_HOT_ROWS and more than one in MAX_HOT_KEYS of all rows.
 # Tables below MIN_SKEWED_BYTES are not searched: one task could take all of such a table.
@@ -15,7 +15,7 @@ MIN_HOT_ROWS = 200_000
 MAX_HOT_KEYS = 1_000
 MIN_SKEWED_BYTES = 4 << 20
 
-# The members of one group that are paired with each other in one go.
+# Where a join multiplies rows, a key's rows are cut into chunks of about this many.
 TILE_SIZE = 512
 
 
@@ -47,6 +47,23 @@ def look_up(
     return salted.join(copied, [key, "salt"], how).drop("salt")
 
 
+def fan_out(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    """An inner join to a stored ``table`` that may have very many distinct rows per key.
+
+    The output of such a key can be huge although its input is small, so each key's rows in the
+    table are cut into chunks that different tasks take.
+    """
+    n_chunks = _chunks_per_key(table, key).drop("count")
+    chunked = look_up(table, n_chunks, key).withColumn(
+        "chunk", F.pmod(F.hash(*table.columns), F.col("n_chunks"))
+    )
+    copied = look_up(materialize(rows), n_chunks, key).selectExpr(
+        "*", "explode(sequence(0, n_chunks - 1)) AS chunk"
+    )
+    spread = copied.repartition(shuffle_partitions(rows.sparkSession), key, "n_chunks", "chunk")
+    return spread.join(chunked, [key, "n_chunks", "chunk"]).drop("n_chunks", "chunk")
+
+
 def pairs_in_groups(rows: DataFrame, group: str, member: str) -> DataFrame:
     """``group``, ``a`` and ``b`` for the members ``a < b`` that share a group.
 
@@ -54,11 +71,10 @@ def pairs_in_groups(rows: DataFrame, group: str, member: str) -> DataFrame:
     be a stored table without repeats. A group is cut into chunks of bounded size and each pair of
     chunks is a tile of its own, so the pairs of a large group are made by many tasks.
     """
-    sizes = rows.groupBy(group).count().where("count > 1")
-    n_chunks = F.ceil(F.col("count") / TILE_SIZE).cast("int")
+    sizes = _chunks_per_key(rows, group).where("count > 1")
     chunks = (
         look_up(rows.select(group, member), sizes, group)
-        .groupBy(group, n_chunks.alias("n_chunks"), F.pmod(F.hash(member), n_chunks).alias("chunk"))
+        .groupBy(group, "n_chunks", F.pmod(F.hash(member), F.col("n_chunks")).alias("chunk"))
         .agg(F.collect_list(member).alias("members"))
     )
 
@@ -78,3 +94,8 @@ def pairs_in_groups(rows: DataFrame, group: str, member: str) -> DataFrame:
         .where("x < y OR NOT is_diagonal")
         .selectExpr(group, "least(x, y) AS a", "greatest(x, y) AS b")
     )
+
+
+def _chunks_per_key(rows: DataFrame, key: str) -> DataFrame:
+    n_chunks = F.ceil(F.col("count") / TILE_SIZE).cast("int")
+    return rows.groupBy(key).count().withColumn("n_chunks", n_chunks)

@@ -28,7 +28,7 @@ def approx_frequent_anchors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_outlink_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Percentiles of external links per page, to judge the minimum for link pages."""
+    """Percentiles of external links per page, to choose the minimum for link pages."""
     return frequency.outlink_quantiles(Warehouse(spark, data_dir).page_counts())
 
 

@@ -3,6 +3,9 @@
 Spark lists the files and spreads them over tasks. It has no gunzip function, so a small Arrow
 helper unpacks each file and cuts it into records; headers and JSON are read in the JVM.
 
+A DataFrame of files has ``file_path``, ``landed_at`` and ``file_bytes``, like the ``wat_files``
+table. Where the bytes are null, the column ``stored_at`` says where a task can fetch them.
+
 A file counts as a whole or not at all. A damaged one gives a single row that names the ``damage``
 and holds no record, so that one pass yields both the records and the report.
 """
@@ -13,30 +16,25 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkmill.functions.paths import (
-    WAT_FILES,
-    WAT_FOLDER,
-    release_of_wat_path,
-    segment_of_wat_path,
-)
+from linkmill.functions.paths import WAT_FILES, WAT_FOLDER, release_of_wat_path, segment_of_wat_path
 from linkmill.operators.frames import text_frame
 from linkmill.sources.warc import Block, DamagedFile, record_blocks
 from linkmill.sources.watching import FILES_PER_BATCH, file_watcher
+from linkmill.storage.direct import can_read_directly, read_bytes
 from linkmill.storage.files import Files, join, literal, sibling
 
 _BINARY_FILES = "path string, modificationTime timestamp, length bigint, content binary"
-_AS_WAT_FILES = ("path AS file_path", "modificationTime AS landed_at", "content AS file_bytes")
 
 _PER_FILE = "file_path string, release_id string, segment_id string, landed_at timestamp"
 _PER_RECORD = "damage string, header binary, body binary"
 
 # Blocks of about 4 MB that a task holds while it checks a file. A longer file is checked first
 # and then unpacked a second time.
-_MAX_HELD_BLOCKS = 64
+_MAX_HELD_BLOCKS = 16
 
 
 def find_segments(spark: SparkSession, pattern: str) -> list[str]:
-    """The matching folders ``segments/<id>`` that have a ``wat`` folder."""
+    """The matching folders ``segments/<id>`` that have a ``wat`` folder, as qualified paths."""
     wat_folders = Files(spark, pattern).glob(join(pattern, WAT_FOLDER))
     folders = (folder.rpartition("/")[0] for folder in wat_folders)
     return [folder for folder in folders if sibling(folder, "").endswith("segments/")]
@@ -54,18 +52,21 @@ def require_segments(spark: SparkSession, patterns: str | Sequence[str]) -> list
 
 
 def read_wat_files(spark: SparkSession, segment_folders: Sequence[str]) -> DataFrame:
-    """``file_path``, ``landed_at`` and ``file_bytes`` of the WAT files in existing folders."""
+    """The WAT files in folders that ``find_segments`` gave."""
     folders = [join(literal(folder), WAT_FOLDER) for folder in segment_folders]
-    stored = spark.read.format("binaryFile").load(folders, pathGlobFilter=WAT_FILES)
-    return stored.selectExpr(*_AS_WAT_FILES).unionByName(empty_wat_files(spark, segment_folders))
+    listed = spark.read.format("binaryFile").load(folders, pathGlobFilter=WAT_FILES)
+    direct = all(can_read_directly(spark, folder) for folder in segment_folders)
+    return _as_wat_files(listed, direct).unionByName(empty_wat_files(spark, segment_folders))
 
 
 def empty_wat_files(spark: SparkSession, segment_folders: Sequence[str]) -> DataFrame:
     """The rows of ``read_wat_files`` for files of zero bytes, which Spark's readers skip."""
     patterns = (join(literal(folder), WAT_FOLDER, WAT_FILES) for folder in segment_folders)
     paths = [path for pattern in patterns for path in Files(spark, pattern).empty_files(pattern)]
-    empty = text_frame(spark, file_path=paths).coalesce(1)
-    return empty.selectExpr("file_path", "timestamp(NULL) AS landed_at", "X'' AS file_bytes")
+    listed = text_frame(spark, path=paths).selectExpr(
+        "path", "timestamp(NULL) AS modificationTime", "X'' AS content"
+    )
+    return _as_wat_files(listed.coalesce(1), direct=False)
 
 
 def watch_wat_files(
@@ -73,8 +74,9 @@ def watch_wat_files(
 ) -> DataFrame:
     """A stream of the WAT files that land in segment folders, except those of zero bytes."""
     reader = file_watcher(spark, files_per_batch).format("binaryFile").schema(_BINARY_FILES)
-    files = reader.load(join(segment_pattern, WAT_FOLDER), pathGlobFilter=WAT_FILES)
-    return files.selectExpr(*_AS_WAT_FILES)
+    listed = reader.load(join(segment_pattern, WAT_FOLDER), pathGlobFilter=WAT_FILES)
+    direct = can_read_directly(spark, Files(spark, segment_pattern).qualified(segment_pattern))
+    return _as_wat_files(listed, direct)
 
 
 def unpack(files: DataFrame) -> DataFrame:
@@ -88,6 +90,7 @@ def unpack(files: DataFrame) -> DataFrame:
         release_of_wat_path("file_path").alias("release_id"),
         segment_of_wat_path("file_path").alias("segment_id"),
         "landed_at",
+        _stored_at(files),
         "file_bytes",
     ).where("segment_id IS NOT NULL")
     return located.mapInArrow(_unpack_batches, f"{_PER_FILE}, {_PER_RECORD}").select(
@@ -105,16 +108,28 @@ def unpack(files: DataFrame) -> DataFrame:
 
 
 def audit_files(files: DataFrame) -> DataFrame:
-    """The ``status``, ``size_bytes`` and ``n_records`` of each file; no record leaves its task."""
-    is_read = segment_of_wat_path("file_path").isNotNull()
-    sized = files.select(
-        "file_path",
-        F.length("file_bytes").cast("bigint").alias("size_bytes"),
-        F.when(is_read, F.col("file_bytes")).alias("file_bytes"),
+    """The ``status``, ``size_bytes`` and ``n_records`` of each file; no record leaves its task.
+
+    The status is ``ok``, ``ignored`` for a path that ``unpack`` does not read, or the damage.
+    """
+    is_read = segment_of_wat_path("file_path").isNotNull().alias("is_read")
+    return files.select("file_path", is_read, _stored_at(files), "file_bytes").mapInArrow(
+        _audit_batches, "file_path string, status string, size_bytes bigint, n_records bigint"
+    )
+
+
+def _as_wat_files(listed: DataFrame, direct: bool) -> DataFrame:
+    stored_at, content = ("path", "binary(NULL)") if direct else ("string(NULL)", "content")
+    return listed.selectExpr(
+        "path AS file_path",
+        "modificationTime AS landed_at",
+        f"{stored_at} AS stored_at",
+        f"{content} AS file_bytes",
     )
-    schema = "file_path string, size_bytes bigint, status string, n_records bigint"
-    audited = sized.mapInArrow(_audit_batches, schema)
-    return audited.select("file_path", "status", "size_bytes", "n_records")
+
+
+def _stored_at(files: DataFrame) -> Column:
+    return F.expr("stored_at" if "stored_at" in files.columns else "string(NULL) AS stored_at")
 
 
 def _header_value(name: str) -> Column:
@@ -127,13 +142,18 @@ def _utc_instant(text: Column) -> Column:
     return F.regexp_extract(text, instant, 0).try_cast("timestamp")
 
 
+def _contents(batch: pa.RecordBatch) -> Iterator[memoryview]:
+    for path, content in zip(batch["stored_at"], batch["file_bytes"], strict=True):
+        yield memoryview(content.as_buffer()) if content.is_valid else read_bytes(path.as_py())
+
+
 def _unpack_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        origins = batch.drop_columns("file_bytes")
+        origins = batch.drop_columns(["stored_at", "file_bytes"])
         names = [*origins.schema.names, "damage", "header", "body"]
-        for index, stored in enumerate(batch["file_bytes"]):
+        for index, stored in enumerate(_contents(batch)):
             try:
-                damage, blocks = None, _sound_blocks(memoryview(stored.as_buffer()))
+                damage, blocks = None, _sound_blocks(stored)
             except DamagedFile as error:
                 damage, blocks = str(error), [([None], [None])]
             origin = [column[index] for column in origins.columns]
@@ -157,19 +177,17 @@ def _sound_blocks(stored: memoryview) -> Iterator[Block]:
 
 def _audit_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        findings = [_audit(stored) for stored in batch["file_bytes"]]
-        yield (
-            batch.drop_columns("file_bytes")
-            .append_column("status", pa.array([status for status, _ in findings], pa.string()))
-            .append_column("n_records", pa.array([n for _, n in findings], pa.int64()))
+        files = zip(batch["file_path"], batch["is_read"], _contents(batch), strict=True)
+        yield pa.RecordBatch.from_pylist(
+            [_audit(path.as_py(), is_read.as_py(), stored) for path, is_read, stored in files]
         )
 
 
-def _audit(stored: pa.Scalar) -> tuple[str, int]:
-    if not stored.is_valid:
-        return "ignored", 0
-    try:
-        blocks = record_blocks(memoryview(stored.as_buffer()))
-        return "ok", sum(len(headers) for headers, _ in blocks)
-    except DamagedFile as error:
-        return str(error), 0
+def _audit(path: str, is_read: bool, stored: memoryview) -> dict:
+    status, n_records = "ignored", 0
+    if is_read:
+        try:
+            status, n_records = "ok", sum(len(block.headers) for block in record_blocks(stored))
+        except DamagedFile as error:
+            status = str(error)
+    return {"file_path": path, "status": status, "size_bytes": len(stored), "n_records": n_records}

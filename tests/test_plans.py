@@ -60,7 +60,12 @@ def test_extraction_reads_only_its_segments_and_does_not_shuffle(spark, data_dir
 
 def test_work_tables_lie_in_the_shared_folder(spark):
     files = materialize(spark.range(3)).inputFiles()
-    assert files and all(spark.conf.get("spark.checkpoint.dir") in path for path in files)
+    assert files and all(shared_root(spark) in path for path in files)
+
+
+def test_the_cluster_names_the_shared_folder():
+    session = SimpleNamespace(sparkContext=None, conf={"spark.checkpoint.dir": "hdfs:///work"})
+    assert shared_root(session) == "hdfs:///work"
 
 
 def test_a_cluster_without_a_shared_folder_is_refused():

@@ -11,6 +11,7 @@ from linkmill.errors import BadInputError
 from linkmill.plans.ingest import damaged_files, ingest_records
 from linkmill.sources import warc, wat
 from linkmill.sources.tables import SCHEMAS
+from linkmill.storage.direct import DIRECT_READS_SETTING
 from tests.builders import START, frame, put_wat, warc_record, wat_bytes
 from tests.compare import assert_same_rows
 
@@ -91,8 +92,16 @@ def test_headers_are_null_if_absent_or_unreadable(spark):
     )
 
 
+@pytest.fixture(params=["true", "false"])
+def either_reader(spark, request):
+    spark.conf.set(DIRECT_READS_SETTING, request.param)
+    yield
+    spark.conf.unset(DIRECT_READS_SETTING)
+
+
+@pytest.mark.usefixtures("either_reader")
 def test_ingest_reads_folders_and_reports_damage(spark, tmp_path):
-    crawl, table = tmp_path / "my crawl", str(tmp_path / "records")
+    crawl, table = tmp_path / "my crawl 100%", str(tmp_path / "records")
     folders = [put_wat(crawl, "1.4", wat_bytes("a")), put_wat(crawl, "1.40", wat_bytes("b"))]
     put_wat(crawl, "1.4", b"", "empty.wat.gz")
     put_wat(crawl, "1.4", SOUND[:-1], "cut.wat.gz")
