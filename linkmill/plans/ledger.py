@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkmill.operators.frames import text_frame
+from linkmill.sinks.publish import staging_folder
 from linkmill.sources.tables import SCHEMAS
-from linkmill.storage.files import Files
+from linkmill.storage.files import Files, join
 
 _SCHEMA = SCHEMAS["segment_status"] + ", segment_uri string, error string"
 
@@ -38,7 +39,12 @@ class Ledger:
 
     def append(self, rows: DataFrame) -> None:
         """Add rows, for example the ``segment_status`` history that a new ledger starts from."""
-        rows.hint("rebalance").write.mode("append").parquet(self.path)
+        # Spark's append mode shares one temporary folder, so two runs at once would collide.
+        files = Files(self.spark, self.path)
+        with staging_folder(files, self.path) as staging:
+            rows.hint("rebalance").write.parquet(staging)
+            for name in files.names_in(staging):
+                files.move(join(staging, name), join(self.path, name))
 
     def log(self, mode: str, attempts: Sequence[Attempt]) -> None:
         self.append(

@@ -10,7 +10,7 @@ A file counts as a whole or not at all. A damaged one gives a single row that na
 and holds no record, so that one pass yields both the records and the report.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from linkmill.functions.paths import WAT_FILES, WAT_FOLDER, release_of_wat_path, segment_of_wat_path
 from linkmill.operators.frames import text_frame
-from linkmill.sources.warc import Block, DamagedFile, record_blocks
+from linkmill.sources.warc import DamagedFile, record_blocks
 from linkmill.sources.watching import FILES_PER_BATCH, file_watcher
 from linkmill.storage.direct import can_read_directly, read_bytes
 from linkmill.storage.files import Files, join, literal, sibling
@@ -27,10 +27,7 @@ _BINARY_FILES = "path string, modificationTime timestamp, length bigint, content
 
 _PER_FILE = "file_path string, release_id string, segment_id string, landed_at timestamp"
 _PER_RECORD = "damage string, header binary, body binary"
-
-# Blocks of about 4 MB that a task holds while it checks a file. A longer file is checked first
-# and then unpacked a second time.
-_MAX_HELD_BLOCKS = 16
+_BLOCK = pa.schema({"header": pa.binary(), "body": pa.binary()})
 
 
 def find_segments(spark: SparkSession, pattern: str) -> list[str]:
@@ -155,24 +152,26 @@ def _unpack_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
             try:
                 damage, blocks = None, _sound_blocks(stored)
             except DamagedFile as error:
-                damage, blocks = str(error), [([None], [None])]
+                damage, blocks = str(error), [pa.record_batch([[None], [None]], _BLOCK)]
             origin = [column[index] for column in origins.columns]
             origin.append(pa.scalar(damage, pa.string()))
-            for headers, bodies in blocks:
-                columns = [pa.repeat(value, len(headers)) for value in origin]
-                columns += [pa.array(headers, pa.binary()), pa.array(bodies, pa.binary())]
-                yield pa.record_batch(columns, names=names)
-
-
-def _sound_blocks(stored: memoryview) -> Iterator[Block]:
-    """Check the whole file before any of its records is handed on."""
-    held = []
-    for number, block in enumerate(record_blocks(stored)):
-        if number < _MAX_HELD_BLOCKS:
-            held.append(block)
-        else:
-            held.clear()
-    return iter(held) if held else record_blocks(stored)
+            for block in blocks:
+                repeated = [pa.repeat(value, block.num_rows) for value in origin]
+                yield pa.record_batch(repeated + block.columns, names)
+
+
+def _sound_blocks(stored: memoryview) -> Iterable[pa.RecordBatch]:
+    """Check the whole file before any of its records is handed on.
+
+    Until then the records wait in zstd blocks, which are smaller than the gzip file and many times
+    quicker to unpack than it would be to read the file again.
+    """
+    held = pa.BufferOutputStream()
+    compressed = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
+    with pa.ipc.new_stream(held, _BLOCK, options=compressed) as writer:
+        for block in record_blocks(stored):
+            writer.write_batch(pa.record_batch([block.headers, block.bodies], _BLOCK))
+    return pa.ipc.open_stream(held.getvalue(), options=pa.ipc.IpcReadOptions(use_threads=False))
 
 
 def _audit_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

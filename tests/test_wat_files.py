@@ -66,9 +66,8 @@ def test_damaged_files_give_no_records(spark):
     )
 
 
-def test_a_file_too_long_to_hold_is_still_all_or_nothing(spark, monkeypatch):
+def test_a_file_of_many_blocks_is_still_all_or_nothing(spark, monkeypatch):
     monkeypatch.setattr(warc, "_UNPACKED_STEP", 100)
-    monkeypatch.setattr(wat, "_MAX_HELD_BLOCKS", 2)
     long_file = wat_bytes(*map(str, range(20)))
     unpacked = wat.unpack(files_frame(spark, {"whole": long_file, "cut": long_file[:-1]}))
     expected = [(str(i), None) for i in range(20)] + [(None, "bad_gzip")]
