@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from linkmill.models.training import cluster_by_direction, write_quality
 from linkmill.operators.frames import top_per_group, with_position
 from linkmill.operators.skew import look_up
+from linkmill.session import run_together
 from linkmill.storage.files import join
 from linkmill.storage.workspace import materialize, write_table
 
@@ -97,16 +98,23 @@ def train_suggestions(links: DataFrame, test_release: str | None, folder: str) -
     is_test = (F.col("release_id") == F.lit(test_release)).alias("is_test")
     edges = materialize(links.select(*_EDGE, is_test).distinct())
     known, later = edges.where("NOT is_test").drop("is_test"), edges.where("is_test")
-    tables = fit_suggestions(known)._asdict()
-    model = SuggestionModel(
-        **{name: write_table(rows, join(folder, "model", name)) for name, rows in tables.items()}
-    )
-    suggestions = materialize(suggest(model, known))
-    baseline = suggest(fit_suggestions(known, max_audiences=1), known)
-    write_quality(
+
+    def tried_out(model: SuggestionModel) -> tuple[DataFrame, int]:
+        suggestions = materialize(suggest(model, known))
+        return suggestions, suggestions.join(later, _EDGE).count()
+
+    (suggestions, hits), (_, most_linked_hits) = run_together(
         links.sparkSession,
-        folder,
-        hits=suggestions.join(later, _EDGE).count(),
-        most_linked_hits=baseline.join(later, _EDGE).count(),
+        [
+            lambda: tried_out(_saved(fit_suggestions(known), folder)),
+            lambda: tried_out(fit_suggestions(known, max_audiences=1)),
+        ],
     )
+    write_quality(links.sparkSession, folder, hits=hits, most_linked_hits=most_linked_hits)
     return suggestions
+
+
+def _saved(model: SuggestionModel, folder: str) -> SuggestionModel:
+    return SuggestionModel(
+        *(write_table(rows, join(folder, "model", name)) for name, rows in model._asdict().items())
+    )

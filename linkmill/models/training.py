@@ -21,7 +21,7 @@ from linkmill.storage.workspace import WorkTable, materialize
 MAX_FEATURES = 1 << 18
 
 _SEEDS = range(5)
-_EXAMPLES_PER_TASK = 20_000
+_EXAMPLES_PER_TASK = 200_000
 
 
 def in_fixed_order(stored: DataFrame, *key: str) -> DataFrame:

@@ -10,6 +10,7 @@ from linkmill.functions.urls import url_path_query
 from linkmill.models.training import (
     area_under_roc,
     fit_binary,
+    in_fixed_order,
     positive_probability,
     save_model,
     write_quality,
@@ -73,7 +74,7 @@ def train_url_model(
         ]
     )
     blank = {"tokens": F.array().cast("array<string>"), "count": F.lit(1)}
-    model = fit_binary(pipeline, materialize(examples), blank)
+    model = fit_binary(pipeline, in_fixed_order(materialize(examples), "tokens", "label"), blank)
     save_model(model, folder)
 
     known_urls = training.select("source_url").distinct()

@@ -14,18 +14,23 @@ from linkmill.storage.workspace import estimated_bytes, materialize
 MIN_HOT_ROWS = 200_000
 MAX_HOT_KEYS = 1_000
 MIN_SKEWED_BYTES = 4 << 20
+_PROBES_PER_HOT_KEY = 1_000
 
 # Where a join multiplies rows, a key's rows are cut into chunks of about this many.
 TILE_SIZE = 512
 
 
 def hot_keys(rows: DataFrame, key: str) -> list:
-    """The values of ``key`` with too many rows for one task. ``rows`` should be a stored table."""
+    """The values of ``key`` with too many rows for one task. ``rows`` should be a stored table.
+
+    The sizes are estimated, which is enough: they decide where rows are joined, never whether.
+    """
     if estimated_bytes(rows) < MIN_SKEWED_BYTES:
         return []
     hot_size = max(MIN_HOT_ROWS, rows.count() // MAX_HOT_KEYS)
-    sizes = rows.where(F.isnotnull(key)).groupBy(key).count()
-    return [row[0] for row in sizes.where(F.col("count") > hot_size).collect()]
+    share = min(1.0, _PROBES_PER_HOT_KEY / hot_size)
+    sizes = rows.select(key).sample(share, seed=0).dropna().groupBy(key).count()
+    return [row[0] for row in sizes.where(F.col("count") > hot_size * share).collect()]
 
 
 def look_up(

@@ -7,6 +7,7 @@ records in a work table. Outputs, quarantine and statistics all come from the di
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +17,7 @@ from linkmill.functions.domains import SuffixRules
 from linkmill.operators.counts import NO_THRESHOLD, above, good_counts, host_anchor_key, split_key
 from linkmill.operators.digest import SegmentStats, digest_records, rejects_in, segment_stats
 from linkmill.operators.links import DEFAULT_LINK_PAGE_RULE, LinkPageRule
+from linkmill.session import run_together
 from linkmill.sinks.lines import count_line, on_one_line
 from linkmill.sinks.publish import IfExists, refuse_existing_segments, write_by_segment
 from linkmill.sinks.quarantine import quarantine_batch, quarantine_of, quarantine_segments
@@ -145,10 +147,11 @@ def extract(
         if if_exists == "error":
             for output in outputs:
                 refuse_existing_segments(spark, output.root, segments)
+        placement = {"segments": segments, "if_exists": if_exists, "batch_id": batch_id}
+        writes = [partial(output.write, digest, **placement) for output in outputs]
         if batch_id is not None:
-            quarantine_batch(bad, quarantine, batch_id)
+            writes.append(partial(quarantine_batch, bad, quarantine, batch_id))
         elif has_bad or Files(spark, quarantine).exists(quarantine):
-            quarantine_segments(bad, quarantine, segments)
-        for output in outputs:
-            output.write(digest, segments=segments, if_exists=if_exists, batch_id=batch_id)
+            writes.append(partial(quarantine_segments, bad, quarantine, segments))
+        run_together(spark, writes)
     return stats

@@ -11,6 +11,7 @@ from linkmill.plans.backlog import Backlog, records_in_table
 from linkmill.plans.extraction import AnchorOutput, LinkPageOutput, Output, extract
 from linkmill.plans.ledger import Attempt, Ledger, attempt_rows
 from linkmill.queries.warehouse import Warehouse, output_folder
+from linkmill.session import run_together
 from linkmill.sinks.quarantine import read_quarantine
 from linkmill.storage.files import join
 
@@ -75,11 +76,10 @@ def retry_failed_segments(
     """Extract again, in each mode, the segments that have failed and never succeeded."""
     backlogs = _backlogs(Warehouse(spark, data_dir), output)
     failures = failed_segments(backlogs["anchor"].ledger.read()).drop("segment_uri")
+    retried = run_together(spark, [backlog.retry_failed for backlog in backlogs.values()])
     outcomes = (
-        _report(backlog, backlog.retry_failed()).select(
-            "segment_id", "run_mode", "status", "n_lines"
-        )
-        for backlog in backlogs.values()
+        _report(backlog, attempts).select("segment_id", "run_mode", "status", "n_lines")
+        for backlog, attempts in zip(backlogs.values(), retried, strict=True)
     )
     return failures.join(reduce(DataFrame.union, outcomes), ["segment_id", "run_mode"])
 

@@ -1,8 +1,10 @@
 """A Spark session with the settings that suit these jobs."""
 
 import os
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 # Results never depend on these settings; speed does.
@@ -54,3 +56,13 @@ def is_local(master: str) -> bool:
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks to use for a stage whose work is far greater than its input."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def run_together(spark: SparkSession, actions: Sequence[Callable[[], object]]) -> list:
+    """Run independent Spark actions side by side and return their results.
+
+    All of them have ended when this returns, or raises the error of the first that failed.
+    """
+    with ThreadPoolExecutor(max(len(actions), 1)) as pool:
+        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    return [future.result() for future in futures]

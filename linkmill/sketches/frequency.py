@@ -29,7 +29,8 @@ def frequent_anchors(links: DataFrame, one_in: int = 1000) -> DataFrame:
             F.count("*").alias("n_links"),
         )
     )
-    merged = summaries.agg(
+    # With a grouping key, a task without input yields no summary; Spark cannot merge an empty one.
+    merged = summaries.groupBy(F.lit(True)).agg(
         F.expr(f"approx_top_k_combine(summary, {n_counters}) AS summary"),
         F.sum("n_links").alias("n_links"),
     )

@@ -129,7 +129,7 @@ def test_oversized_suffix_list_is_refused(spark, tmp_path, monkeypatch):
 
 
 def test_constants_survive_quoting(spark):
-    awkward = ["it's", "back\\slash", "${spark.app.name}", "100%_", "tab\there"]
+    awkward = ["it's", "back\\slash", "${spark.app.name}", "100%_", "\t\n\0", "-- /*", "🔗"]
     found = apply(spark, lambda _: F.expr(sql_in("value", awkward)), [*awkward, "other"])
     assert found == {**dict.fromkeys(awkward, True), "other": False}
 

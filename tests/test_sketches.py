@@ -1,5 +1,6 @@
 """Sketches keep their error bounds on inputs large enough to make them approximate."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from linkmill.sketches import distinct, frequency, membership
@@ -24,7 +25,8 @@ def test_stored_sketches_count_shared_values_once(spark, tmp_path):
         "if(id < 45000, '', NULL) AS anchor",
     )
     stored = write_table(distinct.segment_sketches(links), f"{tmp_path}/sketches")
-    rows = {row[:3]: row[3:] for row in distinct.estimate_distincts(stored).collect()}
+    with_idle_tasks = stored.repartition(6)
+    rows = {row[:3]: row[3:] for row in distinct.estimate_distincts(with_idle_tasks).collect()}
     truth = {
         ("segment", "R1", "0"): (45_000, 1, 1),
         ("segment", "R1", "1"): (45_000, 1, 0),
@@ -46,6 +48,13 @@ def test_frequent_anchors_stand_out_from_a_long_tail(spark):
     assert 0 <= estimates[""] - 100_000 < 150 and 0 <= estimates["just frequent"] - 301 < 150
 
 
+@pytest.mark.usefixtures("as_if_large")
+@pytest.mark.parametrize("n_links", [0, 2])
+def test_frequent_anchors_with_idle_tasks(spark, n_links):
+    links = spark.range(n_links, numPartitions=1).selectExpr("string(id) AS anchor")
+    assert dict(frequency.frequent_anchors(links).collect()) == {str(i): 1 for i in range(n_links)}
+
+
 def test_quantiles_are_close_in_rank(spark):
     counts = spark.range(100_000).selectExpr(
         "'R1' AS release_id", "true AS has_keyword", "id * 7919 % 100000 AS n_external"
