@@ -113,6 +113,8 @@ class Backlog:
         return self.ledger.read().where(F.col("run_mode") == self.mode)
 
     def _work_through(self, entries: DataFrame) -> list[Attempt]:
+        # The folder is there from the start, for the stop marker and for readers.
+        Files(self.ledger.spark, self.output_root).make_folder(self.output_root)
         uris = defaultdict(list)
         for entry in collect_small(entries, MAX_SEGMENTS, "segments"):
             uris[entry.segment_id].append(entry.segment_uri)

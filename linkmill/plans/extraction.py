@@ -21,9 +21,9 @@ from linkmill.session import run_together
 from linkmill.sinks.lines import count_line, on_one_line
 from linkmill.sinks.publish import IfExists, refuse_existing_segments, write_by_segment
 from linkmill.sinks.quarantine import quarantine_batch, quarantine_of, quarantine_segments
-from linkmill.sources.lines import read_segment_outputs
+from linkmill.sources.lines import read_lines
 from linkmill.sources.wat import read_wat_files, require_segments, unpack
-from linkmill.storage.files import Files, base_name
+from linkmill.storage.files import Files, base_name, literal
 from linkmill.storage.workspace import WorkTable
 
 
@@ -51,9 +51,9 @@ class AnchorOutput:
             **placement,
         )
 
-    def read(self, spark: SparkSession, pattern: str = "*") -> DataFrame:
+    def read(self, spark: SparkSession) -> DataFrame:
         """What the files hold: ``segment_id``, ``host`` if tracked, ``anchor`` and ``n``."""
-        lines = read_segment_outputs(spark, self.root, pattern)
+        lines = read_lines(spark, literal(self.root))
         counts = good_counts(lines, wide=True).select("segment_id", "key", "n")
         return split_key(counts) if self.by_host else counts.withColumnRenamed("key", "anchor")
 
@@ -76,9 +76,9 @@ class LinkPageOutput:
             found, self.root, [line], format="text", compression="deflate", **placement
         )
 
-    def read(self, spark: SparkSession, pattern: str = "*") -> DataFrame:
+    def read(self, spark: SparkSession) -> DataFrame:
         """What the files hold: ``segment_id`` and ``url``."""
-        lines = read_segment_outputs(spark, self.root, pattern)
+        lines = read_lines(spark, literal(self.root))
         return lines.selectExpr("segment_id", "line AS url")
 
     def sizes(self, spark: SparkSession) -> DataFrame:

@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from linkmill.errors import BadInputError
 from linkmill.sinks.publish import new_output
+from linkmill.sinks.quarantine import quarantine_of
 from linkmill.sources.tables import SCHEMAS
 from linkmill.sources.wat import read_wat_files, require_segments, unpack
 from linkmill.storage.files import Files, join, sibling
 
-_DAMAGE_REPORT = "_damaged_files"
+_DAMAGE_REPORT = "damaged-files"
 
 
 def ingest_records(
@@ -45,7 +46,8 @@ def ingest_records(
         files.make_folder(records)
         files.make_folder(damage)
         files.move(records, staged)
-        files.move(damage, join(staged, _DAMAGE_REPORT))
+        files.make_folder(quarantine_of(staged))
+        files.move(damage, join(quarantine_of(staged), _DAMAGE_REPORT))
         if strict and (example := damaged_files(spark, staged).first()):
             raise BadInputError(f"{example.damage}: {example.file_path}")
     return spark.read.schema(SCHEMAS["wat_records"]).parquet(table)
@@ -54,4 +56,4 @@ def ingest_records(
 def damaged_files(spark: SparkSession, table: str) -> DataFrame:
     """The files that ``ingest_records`` left out of ``table``, and their ``damage``."""
     reader = spark.read.schema("file_path string, segment_id string, damage string")
-    return reader.parquet(join(table, _DAMAGE_REPORT))
+    return reader.parquet(join(quarantine_of(table), _DAMAGE_REPORT))

@@ -15,7 +15,7 @@ from linkmill.plans.backlog import Backlog, records_in_files
 from linkmill.plans.ledger import Ledger
 from linkmill.plans.segment_list import build_segment_list
 from linkmill.sources.lines import read_list
-from linkmill.storage.files import Files, join, literal
+from linkmill.storage.files import join, literal
 
 
 def run_workflow(
@@ -51,7 +51,7 @@ def run_workflow(
     if backlog.is_stopped():
         return None
 
-    extracted = _segment_folders(spark, per_segment)
+    extracted = literal(per_segment)
     if mode == "link":
         aggregate_link_pages(spark, extracted, result, num_files=num_files, if_exists="replace")
         return read_urls(spark, result)
@@ -65,10 +65,3 @@ def run_workflow(
         if_exists="replace",
     )
     return read_counts(spark, result).toDF("anchor", "n_hosts")
-
-
-def _segment_folders(spark: SparkSession, root: str) -> str:
-    """A pattern for the folders in ``root``; the empty root itself if no segment had records."""
-    files = Files(spark, root)
-    files.make_folder(root)
-    return join(literal(root), "*") if files.names_in(root) else literal(root)

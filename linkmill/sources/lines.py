@@ -3,28 +3,19 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkmill.operators.frames import text_frame
 from linkmill.sources.watching import FILES_PER_BATCH, file_watcher
-from linkmill.storage.files import Files, join, literal
+from linkmill.storage.files import Files, literal
 
 
 def read_lines(spark: SparkSession, pattern: str) -> DataFrame:
-    """``segment_id``, ``file_name`` and ``line`` of the files and folders matching ``pattern``.
+    """``segment_id``, ``file_name`` and ``line`` of the files in and below ``pattern``.
 
-    Hidden matches, such as a quarantine beside the segment folders, are left out.
+    Hidden files and folders, such as a quarantine beside the segment folders, are left out.
     """
     paths = Files(spark, pattern).glob(pattern)
     if not paths:
         raise FileNotFoundError(f"nothing matches {pattern}")
-    return _with_origin(spark.read.text([literal(path) for path in paths]))
-
-
-def read_segment_outputs(spark: SparkSession, root: str, pattern: str = "*") -> DataFrame:
-    """Like ``read_lines`` for the segment folders in ``root``, of which there may be none yet."""
-    try:
-        return read_lines(spark, join(literal(root), pattern))
-    except FileNotFoundError:
-        return text_frame(spark, segment_id=[], file_name=[], line=[])
+    return _with_origin(spark.read.text(list(map(literal, paths)), recursiveFileLookup=True))
 
 
 def watch_lines(

@@ -14,9 +14,6 @@ from linkmill.sources.wat import empty_wat_files, find_segments, unpack, watch_w
 from linkmill.sources.watching import FILES_PER_BATCH
 from linkmill.streaming.batches import start
 
-# Matches the folders of all batches of all segments below an output root.
-ALL_BATCHES = "[^_.]*/batch-*"
-
 
 def start_intake(
     spark: SparkSession,
@@ -30,7 +27,8 @@ def start_intake(
     """Watch the segment folders that match ``segment_pattern`` and extract each new file once.
 
     A batch adds the folder ``<root>/<segment id>/batch-<n>`` to every segment it touches, in the
-    format of batch extraction. Progress and quarantine are kept with the first output.
+    format of batch extraction. Progress and quarantine are kept with the first output. Files must
+    land whole, as they do by a rename or in an object store.
     """
     if any(isinstance(each, AnchorOutput) and each.threshold != NO_THRESHOLD for each in outputs):
         raise ValueError("a batch holds only part of a count; apply the threshold when aggregating")
@@ -47,7 +45,7 @@ def start_intake(
 
 def read_intake_counts(spark: SparkSession, output: AnchorOutput) -> DataFrame:
     """Each segment's anchor counts over all batches so far."""
-    counts = output.read(spark, ALL_BATCHES)
+    counts = output.read(spark)
     return counts.groupBy(*counts.drop("n").columns).agg(F.sum("n").alias("n"))
 
 
