@@ -1,7 +1,6 @@
 """The command line: one subcommand for each job."""
 
 import argparse
-import inspect
 import logging
 import sys
 from collections.abc import Callable, Sequence
@@ -20,7 +19,7 @@ from linkmill.plans.ingest import damaged_files, ingest_records
 from linkmill.plans.ledger import Ledger
 from linkmill.plans.segment_list import build_segment_list
 from linkmill.plans.workflow import run_workflow
-from linkmill.queries.catalog import all_queries
+from linkmill.queries.catalog import all_queries, run_query
 from linkmill.session import build_session
 from linkmill.sources.lines import read_list
 from linkmill.sources.suffixes import read_suffix_list
@@ -125,9 +124,7 @@ def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a ready-made query on the warehouse tables."""
-    query = all_queries()[args.name]
-    stores = "output" in inspect.signature(query).parameters
-    result = query(spark, args.data_dir, args.store) if stores else query(spark, args.data_dir)
+    result = run_query(args.name, spark, args.data_dir, args.store)
     if args.result:
         result.write.parquet(args.result)
     else:

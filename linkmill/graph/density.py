@@ -52,19 +52,17 @@ def core_numbers(graph: Graph) -> DataFrame:
     (Montresor, De Pellegrini and Miorandi, 2013).
     """
     graph = graph.undirected()
-    degrees = graph.out_degrees()
-    running = "sum(count) OVER (PARTITION BY id ORDER BY level DESC) AS at_or_above"
-    h_index = F.expr("max(least(level, at_or_above)) AS level")
+    looped, degrees = graph.with_loops(), graph.out_degrees()
+    running = "sum(if(is_own, 0, count)) OVER (PARTITION BY id ORDER BY level DESC) AS at_or_above"
+    h_index = F.expr("max(least(level, at_or_above))")
+    results = h_index.alias("level"), (h_index < F.expr("max_by(level, is_own)")).alias("changed")
 
     def step(levels: DataFrame) -> DataFrame:
         # The window sees a vertex's distinct levels, fewer than 2 sqrt(m), not its neighbours.
-        return _tally(graph, levels, "level").selectExpr("*", running).groupBy("id").agg(h_index)
+        histogram = _tally(looped, levels, "level", "src = dst AS is_own")
+        return histogram.selectExpr("*", running).groupBy("id").agg(*results)
 
-    def job(state: DataFrame) -> DataFrame:
-        levels = chained(step)(state).join(state.selectExpr("id", "level AS before"), "id")
-        return levels.selectExpr("id", "level", "level < before AS changed")
-
-    cores = degrees.join(until_stable(degrees.toDF("id", "level"), job), "id")
+    cores = degrees.join(until_stable(degrees.toDF("id", "level"), chained(step)), "id")
     return graph.named(
         cores.selectExpr("id", "out_degree AS n_neighbours", "int(level) AS core_number")
     )
@@ -86,8 +84,9 @@ def communities(graph: Graph, iterations: int = 10) -> DataFrame:
     return graph.describe_groups(labels, "community")
 
 
-def _tally(graph: Graph, state: DataFrame, column: str) -> DataFrame:
-    """Per ``id``, the ``count`` of its neighbours that have each value of ``column``."""
-    values = graph.send(state, column)
+def _tally(graph: Graph, state: DataFrame, *message: str) -> DataFrame:
+    """Per ``id``, the ``count`` of its neighbours that send each distinct ``message``."""
+    received = graph.send(state, *message)
     # Without hubs one shuffle serves this and the next step; a hub's values must be counted first.
-    return (values if graph.hubs else values.repartition("id")).groupBy("id", column).count()
+    placed = received if graph.hubs else received.repartition("id")
+    return placed.groupBy(*received.columns).count()

@@ -4,7 +4,7 @@ import inspect
 from collections.abc import Callable, Sequence
 from types import ModuleType
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from linkmill.queries import (
     anchors,
@@ -29,3 +29,12 @@ def all_queries(modules: Sequence[ModuleType] = _MODULES) -> dict[str, Callable[
         for name, function in inspect.getmembers(module, inspect.isfunction)
         if function.__module__ == module.__name__ and not name.startswith("_")
     }
+
+
+def run_query(
+    name: str, spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Run a query by name. ``output`` matters only to those that store something."""
+    query = all_queries()[name]
+    stores = "output" in inspect.signature(query).parameters
+    return query(spark, data_dir, output) if stores else query(spark, data_dir)

@@ -6,6 +6,7 @@ import pytest
 
 from linkmill.operators import skew
 from linkmill.session import build_session
+from tests.odd_rows import write_odd_warehouse
 
 
 @pytest.fixture(scope="session")
@@ -24,8 +25,10 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def data_dir() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], os.environ.get("TEST_SCALE", "sf0.01"))
+def data_dir(spark, tmp_path_factory) -> str:
+    """The chosen sample warehouse, with odd rows added."""
+    sample = os.path.join(os.environ["TEST_DATA_DIR"], os.environ.get("TEST_SCALE", "sf0.01"))
+    return write_odd_warehouse(sample, tmp_path_factory.mktemp("warehouse"))
 
 
 @pytest.fixture

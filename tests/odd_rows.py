@@ -8,7 +8,17 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 from linkmill.sources.tables import SCHEMAS
-from tests.builders import START, SUFFIX_LINES, arrow_table, document, link, page, record
+from tests.builders import (
+    START,
+    SUFFIX_LINES,
+    arrow_table,
+    document,
+    link,
+    page,
+    record,
+    warc_record,
+    wat_bytes,
+)
 
 HOSTS = [
     *("odd.test", "ODD.test.", "www.odd.test:", "u@blog.odd.test:80", "other.co.test", "co.test"),
@@ -57,9 +67,15 @@ def _odd_rows(rng: random.Random) -> dict[str, list]:
     bodies = [None, "[]", "{}", document("http://odd.test/") + "}", document(" ", kind=None)]
     without_pages = [record(body, release="ODD-2", segment="7.5") for body in bodies]
     count_lines = [f"{key}\t{count}" for key in KEYS for count in COUNTS] + KEYS
+    sound = wat_bytes(*(each["body"] for each in fetches[:60]), warc_record("inner").decode(), "")
+    files = {"7.4/wat/a": sound, "7.4/wat/b": sound[:-1], "7.4/wat/c": b"", "7.40/wat/a": sound}
     listed = ["7.4/", "7.40/", "7.5/", "7.4/wat/", "7.6/", "/"]
     return {
         "wat_records": fetches + fetches[:40] + without_pages,
+        "wat_files": [
+            (f"crawl-data/ODD-1/segments/{name}.wat.gz", START, content)
+            for name, content in files.items()
+        ],
         "anchor_lines": lines(count_lines * 2),
         "host_anchor_lines": lines(count_lines * 2),
         "link_page_lines": lines(url() for _ in range(60)),

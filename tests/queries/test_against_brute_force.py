@@ -8,7 +8,6 @@ from statistics import mean
 import pytest
 
 from linkmill.models.training import read_quality
-from linkmill.queries import audits, domains, estimates, link_pages, models
 from linkmill.queries.definitions import self_contained
 from tests import brute_force
 from tests.compare import assert_same_rows, duckdb_table, rows_of
@@ -30,66 +29,65 @@ def trusted(sql, edges):
     return picked & set(brute_force.vertices(edges))
 
 
-def test_wat_file_audit(spark, data_dir, sql):
+def test_wat_file_audit(result, sql):
     expected = []
     for path, stored in sql("SELECT file_path, file_bytes FROM wat_files"):
         status, records = brute_force.read_wat_file(path, stored)
         expected.append((path, status, len(stored), len(records)))
-    assert_same_rows(audits.wat_file_audit(spark, data_dir), expected)
+    assert_same_rows(result, expected)
 
 
-def test_host_link_graph(spark, data_dir, sql, tmp_path):
-    graph = domains.host_link_graph(spark, data_dir, str(tmp_path))
+def test_host_link_graph(spark, result, output, sql):
     ends = ", ".join(rf"regexp_replace(lower({e}_host), '\.$', '')" for e in ("source", "target"))
     expected = sql(f"SELECT {ends}, count(*) FROM outbound_links GROUP BY ALL")
-    ids = {host: number for number, host in spark.read.parquet(f"{tmp_path}/vertices").collect()}
+    ids = {host: number for number, host in spark.read.parquet(f"{output}/vertices").collect()}
     assert sorted(ids.values()) == list(range(len({host for row in expected for host in row[:2]})))
-    assert_same_rows(graph, [(a, b, ids[a], ids[b], n) for a, b, n in expected])
-    stored_edges = spark.read.parquet(f"{tmp_path}/edges")
+    assert_same_rows(result, [(a, b, ids[a], ids[b], n) for a, b, n in expected])
+    stored_edges = spark.read.parquet(f"{output}/edges")
     assert_same_rows(stored_edges, [(ids[a], ids[b], n) for a, b, n in expected])
 
 
-def test_domain_pagerank(spark, data_dir, edges):
+def test_domain_pagerank(result, edges):
     names = set(brute_force.vertices(edges))
     expected = brute_force.surfer_scores(names, edges, names)
-    assert_same_rows(domains.domain_pagerank(spark, data_dir), expected)
+    assert_same_rows(result, expected)
 
 
-def test_domain_trustrank(spark, data_dir, sql, edges, trusted):
+def test_domain_trustrank(result, sql, edges, trusted):
     used = set(sql("SELECT source_domain, target_domain FROM outbound_links WHERE NOT nofollow"))
     expected = brute_force.surfer_scores(brute_force.vertices(edges), used, trusted)
-    assert_same_rows(domains.domain_trustrank(spark, data_dir), expected)
+    assert_same_rows(result, expected)
 
 
-def test_trusted_link_distance(spark, data_dir, edges, trusted):
+def test_trusted_link_distance(result, edges, trusted):
     expected = brute_force.nearest_origins(edges, trusted)
-    assert_same_rows(domains.trusted_link_distance(spark, data_dir), expected)
+    assert_same_rows(result, expected)
 
 
-def test_link_page_hits(spark, data_dir, sql):
+def test_link_page_hits(result, sql):
     listings = sql("SELECT DISTINCT source_url, target_domain FROM link_page_links")
-    assert_same_rows(link_pages.link_page_hits(spark, data_dir), brute_force.hits(listings))
+    assert_same_rows(result, brute_force.hits(listings))
 
 
 @pytest.mark.parametrize(
-    ("query", "algorithm"),
+    ("name", "algorithm"),
     [
-        (domains.domain_components, brute_force.components),
-        (domains.domain_strong_components, brute_force.strong_components),
-        (domains.domain_core_numbers, brute_force.core_numbers),
+        ("domain_components", brute_force.components),
+        ("domain_strong_components", brute_force.strong_components),
+        ("domain_core_numbers", brute_force.core_numbers),
     ],
 )
-def test_graph_structure(spark, data_dir, edges, query, algorithm):
-    assert_same_rows(query(spark, data_dir), algorithm(edges))
+def test_graph_structure(result, edges, name, algorithm):
+    assert_same_rows(result, algorithm(edges))
 
 
-def test_domain_communities(spark, data_dir, edges):
+def test_domain_communities(result, edges):
     mutual = set(edges) & set(brute_force.flipped(edges))
-    assert_same_rows(domains.domain_communities(spark, data_dir), brute_force.communities(mutual))
+    assert_same_rows(result, brute_force.communities(mutual))
 
 
-def test_approx_harmonic_centrality(spark, data_dir, edges):
-    found = dict(domains.approx_harmonic_centrality(spark, data_dir).collect())
+def test_approx_harmonic_centrality(result, edges):
+    found = dict(result.collect())
     truth = brute_force.harmonic_centralities(edges)
     assert found.keys() == truth.keys()
     assert all(found[name] > 0 if value else found[name] == 0 for name, value in truth.items())
@@ -97,15 +95,15 @@ def test_approx_harmonic_centrality(spark, data_dir, edges):
     assert mean(close) >= 0.95
 
 
-def test_approx_hosts_per_anchor(spark, data_dir, sql):
-    found = dict(estimates.approx_hosts_per_anchor(spark, data_dir).collect())
+def test_approx_hosts_per_anchor(result, sql):
+    found = dict(result.collect())
     truth = dict(sql("SELECT anchor, count(*) FROM host_anchor_totals GROUP BY anchor"))
     assert found.keys() == truth.keys() and min(found.values()) >= 1
     assert all(abs(found[anchor] - n) <= max(1, 0.05 * n) for anchor, n in truth.items())
 
 
-def test_approx_release_distincts(spark, data_dir, sql):
-    found = rows_of(estimates.approx_release_distincts(spark, data_dir).drop("grain"))
+def test_approx_release_distincts(result, sql):
+    found = rows_of(result.drop("grain"))
     truth = sql(
         """SELECT coalesce(release_id, '*'), coalesce(segment_id, '*'), count(DISTINCT target_url),
                   count(DISTINCT target_domain), count(DISTINCT anchor)
@@ -116,22 +114,22 @@ def test_approx_release_distincts(spark, data_dir, sql):
         assert estimated[2:] == pytest.approx(exact[2:], rel=0.05, abs=2)
 
 
-def test_approx_frequent_anchors(spark, data_dir, sql):
-    found = dict(estimates.approx_frequent_anchors(spark, data_dir).collect())
+def test_approx_frequent_anchors(result, sql):
+    found = dict(result.collect())
     truth = dict(sql("SELECT anchor, sum(n)::BIGINT FROM extract_anchor_counts GROUP BY anchor"))
     slack = sum(truth.values()) / 2000
     assert found.keys() >= {anchor for anchor, n in truth.items() if n >= 2 * slack}
     assert all(truth[anchor] >= slack >= abs(n - truth[anchor]) for anchor, n in found.items())
 
 
-def test_approx_outlink_quantiles(spark, data_dir, sql):
+def test_approx_outlink_quantiles(result, sql):
     groups = sql(
         """SELECT release_id, has_keyword, list(n_external) FROM page_link_counts
            JOIN (SELECT DISTINCT record_id, release_id FROM wat_records) USING (record_id)
            GROUP BY ALL"""
     )
     values = {(release, has_keyword): counts for release, has_keyword, counts in groups}
-    found = estimates.approx_outlink_quantiles(spark, data_dir).collect()
+    found = result.collect()
     assert len(found) == 5 * len(values)
     for release, has_keyword, pct, estimate in found:
         group = values[release, has_keyword]
@@ -140,26 +138,26 @@ def test_approx_outlink_quantiles(spark, data_dir, sql):
         assert sum(n <= estimate for n in group) >= (pct - 0.5) / 100 * len(group) - 1
 
 
-def test_approx_unseen_link_pages(spark, data_dir, sql):
-    found = rows_of(estimates.approx_unseen_link_pages(spark, data_dir))
+def test_approx_unseen_link_pages(result, sql):
+    found = rows_of(result)
     unseen = sql("SELECT url FROM extract_link_pages EXCEPT SELECT line FROM link_page_lines")
     assert set(found) <= set(unseen)
     assert 0 <= len(unseen) - len(found) <= max(3, 0.02 * len(unseen))
 
 
-def test_spam_domain_model(spark, data_dir, sql, edges, tmp_path):
-    scores = dict(models.spam_domain_model(spark, data_dir, str(tmp_path)).collect())
+def test_spam_domain_model(spark, result, output, sql, edges):
+    scores = dict(result.collect())
     assert sorted(scores) == brute_force.vertices(edges)
     assert all(0 <= score <= 1 for score in scores.values())
     rated = sql("SELECT domain_name, is_spam FROM domain_labels WHERE is_holdout")
     held_out = [(scores[name], spam) for name, spam in rated if name in scores and spam is not None]
     area = brute_force.area_under_roc(held_out)
-    assert read_quality(spark, str(tmp_path))["area_under_roc"] == pytest.approx(area)
+    assert read_quality(spark, output)["area_under_roc"] == pytest.approx(area)
     assert area >= 0.75
 
 
-def test_domain_topic_model(spark, data_dir, sql):
-    predicted = dict(models.domain_topic_model(spark, data_dir).collect())
+def test_domain_topic_model(result, sql):
+    predicted = dict(result.collect())
     assert predicted.keys() == {row[0] for row in sql("SELECT * FROM anchor_term_weights")}
     rated = sql("SELECT domain_name, topic FROM domain_labels WHERE is_holdout")
     held_out = {name: topic for name, topic in rated if name in predicted and topic}
@@ -176,13 +174,13 @@ def cosine(a: dict, b: dict) -> float:
     return sum(weight * b.get(word, 0) for word, weight in a.items())
 
 
-def test_domain_anchor_clusters(spark, data_dir, sql):
+def test_domain_anchor_clusters(result, sql):
     weights = defaultdict(dict)
     for name, word, _, df, weight in sql("SELECT * FROM anchor_term_weights"):
         if df >= 2 and weight > 0:
             weights[name][word] = weight
     vectors = {name: unit(vector) for name, vector in weights.items()}
-    cluster_of = dict(models.domain_anchor_clusters(spark, data_dir).collect())
+    cluster_of = dict(result.collect())
     assert cluster_of.keys() == vectors.keys() and set(cluster_of.values()) == set(range(8))
 
     sums = defaultdict(Counter)
@@ -199,32 +197,31 @@ def test_domain_anchor_clusters(spark, data_dir, sql):
 LAST_RELEASE = "(SELECT max(release_id) FROM wat_records)"
 
 
-def test_link_page_url_model(spark, data_dir, sql):
-    scored = models.link_page_url_model(spark, data_dir)
+def test_link_page_url_model(result, sql):
     expected = sql(
         f"""SELECT DISTINCT record_id, source_url, has_keyword, n_external >= 5
             FROM page_link_counts WHERE source_url NOT IN (
                 SELECT source_url FROM fetched_pages WHERE release_id < {LAST_RELEASE})"""
     )
-    assert_same_rows(scored.drop("score"), expected)
-    by_model = brute_force.area_under_roc(rows_of(scored.select("score", "has_many_links")))
-    by_keyword = brute_force.area_under_roc(rows_of(scored.select("has_keyword", "has_many_links")))
+    assert_same_rows(result.drop("score"), expected)
+    by_model = brute_force.area_under_roc(rows_of(result.select("score", "has_many_links")))
+    by_keyword = brute_force.area_under_roc(rows_of(result.select("has_keyword", "has_many_links")))
     assert by_model > by_keyword
 
 
-def test_link_suggestions(spark, data_dir, sql, tmp_path):
+def test_link_suggestions(spark, result, output, sql):
     pairs = "SELECT DISTINCT source_domain, target_domain FROM outbound_links WHERE release_id"
     known, later = set(sql(f"{pairs} < {LAST_RELEASE}")), set(sql(f"{pairs} = {LAST_RELEASE}"))
-    found = rows_of(models.link_suggestions(spark, data_dir, str(tmp_path)))
+    found = rows_of(result)
     sources = sorted({source for source, _ in known})
     assert [row[:2] for row in found] == [(name, i) for name in sources for i in range(1, 11)]
     suggested = {(source, target) for source, _, target in found if source != target} - known
     assert len(suggested) == len(found)
-    quality = read_quality(spark, str(tmp_path))
+    quality = read_quality(spark, output)
     assert quality["hits"] == len(suggested & later) >= 0.9 * quality["most_linked_hits"]
 
 
-def test_related_anchor_words(spark, data_dir, sql):
+def test_related_anchor_words(result, sql):
     topic_of = dict(
         sql(
             """SELECT word, topic FROM anchor_term_weights
@@ -233,6 +230,6 @@ def test_related_anchor_words(spark, data_dir, sql):
                QUALIFY count(*) >= greatest(3, 0.7 * sum(count(*)) OVER (PARTITION BY word))"""
         )
     )
-    related = models.related_anchor_words(spark, data_dir).select("word", "related_word").collect()
+    related = result.select("word", "related_word").collect()
     agree = [topic_of[a] == topic_of[b] for a, b in related if a in topic_of and b in topic_of]
     assert mean(agree) >= 0.8
