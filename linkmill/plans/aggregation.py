@@ -1,5 +1,6 @@
 """Merging the per-segment text outputs into one result."""
 
+from functools import partial
 from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,10 +15,12 @@ from linkmill.operators.counts import (
     hosts_per_anchor,
     total_counts,
 )
+from linkmill.session import run_together
 from linkmill.sinks.lines import count_line, write_sorted_files
 from linkmill.sinks.publish import IfExists, new_output
 from linkmill.sinks.quarantine import quarantine_of
 from linkmill.sources.lines import read_lines
+from linkmill.storage.files import Files, sibling
 
 HostHandling = Literal["keep", "collapse", "count"]
 
@@ -64,9 +67,14 @@ def aggregate_counts(
         if strict and (example := bad.first()):
             origin = f"{example.segment_id}/{example.file_name}"
             raise BadInputError(f"{example.reason}: {example.line!r} in {origin}")
-        write_sorted_files(rows, line, key, staged, num_files)
-        if not strict:
-            bad.hint("rebalance").write.parquet(quarantine_of(staged))
+        write_totals = partial(write_sorted_files, rows, line, key, staged, num_files)
+        if strict:
+            write_totals()
+        else:
+            rejects = sibling(staged, "bad-lines")
+            write_rejects = partial(bad.hint("rebalance").write.parquet, rejects)
+            run_together(spark, [write_totals, write_rejects])
+            Files(spark, staged).move(rejects, quarantine_of(staged))
 
 
 def aggregate_link_pages(

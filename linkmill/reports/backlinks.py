@@ -12,7 +12,7 @@ from linkmill.storage.workspace import materialize
 
 
 def domain_edges(links: DataFrame) -> DataFrame:
-    """One row per source and target domain, with its links, linking URLs and first and last day."""
+    """One row per source and target domain, with its links, linking URLs and span in time."""
     return links.groupBy("source_domain", "target_domain").agg(
         F.count("*").alias("n_links"),
         F.count_distinct("source_url").alias("n_urls"),

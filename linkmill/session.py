@@ -1,4 +1,4 @@
-"""A Spark session with the settings that suit these jobs."""
+"""A Spark session with the settings that suit these jobs, and ways to keep it busy."""
 
 import os
 from collections.abc import Callable, Mapping, Sequence

@@ -7,6 +7,7 @@ until its owner removes it.
 
 import re
 from collections.abc import Collection, Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import Literal
 from urllib.parse import quote, unquote
@@ -23,6 +24,9 @@ IfExists = Literal["error", "replace", "keep"]
 
 _BYTES_PER_WRITER = 16 << 20
 
+# An object store renames by copying, which is too slow to do for one segment at a time.
+_RENAMES_AT_ONCE = 8
+
 
 def folder_name(segment_id: str) -> str:
     """The id itself, percent-encoded where it would not make one visible folder."""
@@ -113,12 +117,16 @@ def write_by_segment(
             files.make_folder(staged[segment_id])
         if if_exists == "error" and batch_id is None:
             refuse_existing_segments(rows.sparkSession, root, staged)
-        for segment_id, folder in staged.items():
+
+        def put_in_place(segment_id: str) -> None:
             target = join(root, folder_name(segment_id))
             if batch_id is not None:
                 files.make_folder(target)
                 target = join(target, f"batch-{batch_id}")
-            publish(files, folder, target, if_exists)
+            publish(files, staged[segment_id], target, if_exists)
+
+        with ThreadPoolExecutor(_RENAMES_AT_ONCE) as pool:
+            list(pool.map(put_in_place, staged))
 
 
 def _writer_tasks(rows: DataFrame) -> int:
