@@ -5,6 +5,7 @@ from datetime import timedelta
 from pathlib import Path
 
 import pyarrow.parquet as pq
+import pytest
 
 from linkmill.plans.extraction import AnchorOutput
 from linkmill.sinks.quarantine import BAD_LINES, read_quarantine
@@ -72,6 +73,11 @@ def test_intake_counts_each_file_once_however_late(spark, tmp_path):
     assert rows_of(damaged) == [("1.4", "empty"), ("1.40", "bad_gzip")]
 
 
+def test_intake_refuses_a_threshold_on_partial_counts(spark, tmp_path):
+    with pytest.raises(ValueError, match="threshold"):
+        start_intake(spark, str(tmp_path), RULES, [AnchorOutput(f"{tmp_path}/out", threshold=5)])
+
+
 def test_totals_include_counts_from_below_the_threshold(spark, tmp_path):
     totals = tables.AnchorTotalsStream(spark, f"{tmp_path}/table")
     put(tmp_path / "in/1/part-0", "a\t3\nb\t5\nmade-up bad line\n")
