@@ -12,6 +12,7 @@ from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 
 from linkmill.session import is_local
+from linkmill.storage.buckets import Buckets
 from linkmill.storage.files import Files, join
 
 _scratch_folders: dict[tuple[SparkContext, str], tuple[Files, str]] = {}
@@ -68,10 +69,10 @@ class WorkTable:
         self._files, self._scratch = _scratch(spark)
         self._path: str | None = None
 
-    def store(self, rows: DataFrame) -> DataFrame:
-        """Write ``rows`` and return a scan of them."""
+    def store(self, rows: DataFrame, buckets: Buckets | None = None) -> DataFrame:
+        """Write ``rows``, in ``buckets`` if they are dealt into such, and return a scan of them."""
         path = join(self._scratch, unique_name("table"))
-        stored = write_table(rows, path)
+        stored = buckets.append(rows, path) if buckets else write_table(rows, path)
         self.free()
         self._path = path
         return stored
