@@ -1,7 +1,5 @@
 """Exact deduplication against a lasting index of all texts seen so far."""
 
-from hashlib import sha256
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,7 +7,8 @@ from linkmill.llm.documents import DOC_ID, TEXT, content_hash, take_documents
 from linkmill.llm.words import SPACE
 from linkmill.operators.skew import look_up
 from linkmill.session import shuffle_partitions
-from linkmill.storage.files import Files, join
+from linkmill.storage.buckets import Buckets
+from linkmill.storage.files import literal
 from linkmill.storage.workspace import materialize
 
 # White space that is not a single space already; leaving those alone saves most replacements.
@@ -30,27 +29,18 @@ class DigestIndex:
     """
 
     def __init__(self, spark: SparkSession, location: str, n_buckets: int | None = None):
-        files, layout = Files(spark, location), join(location, "_buckets")
-        if not files.exists(layout):
-            files.write_text(layout, str(n_buckets or shuffle_partitions(spark)))
-        location = files.qualified(location)
-        self._spark, self._n_buckets = spark, int(files.read_text(layout))
-        self._name = f"digest_index_{sha256(location.encode()).hexdigest()[:32]}"
-        spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self._name} (text_sha256 string, keep_id bigint)"
-            " USING parquet CLUSTERED BY (text_sha256) SORTED BY (text_sha256)"
-            f" INTO {self._n_buckets} BUCKETS LOCATION {{location}}",
-            location=location,
-        )
+        self._spark, self._location = spark, location
+        n_buckets = n_buckets or shuffle_partitions(spark)
+        self._buckets = Buckets.of_store(spark, location, "text_sha256", n_buckets)
 
     def entries(self) -> DataFrame:
-        self._spark.catalog.refreshTable(self._name)
-        return self._spark.table(self._name)
+        schema = "text_sha256 string, keep_id bigint"
+        return self._buckets.read(self._spark, literal(self._location), schema)
 
     def unseen(self, digests: DataFrame) -> DataFrame:
         """The rows whose ``text_sha256`` the index lacks, by a sort-merge anti-join per bucket."""
-        bucketed = digests.repartition(self._n_buckets, "text_sha256")
-        return bucketed.join(self.entries().hint("merge"), "text_sha256", "left_anti")
+        known = self.entries().hint("merge")
+        return self._buckets.deal(digests).join(known, "text_sha256", "left_anti")
 
     def add(self, docs: DataFrame) -> DataFrame:
         """Enter a delivery of ``doc_id`` and ``text``, and say of each row whether it stays.
@@ -70,8 +60,8 @@ class DigestIndex:
         groups = digests.groupBy("text_sha256").agg(
             F.min("doc_id").alias("keep_id"), F.count("*").alias("group_size")
         )
-        self.unseen(groups.drop("group_size")).write.insertInto(self._name)
-        known = groups.drop("keep_id").join(self.entries().hint("merge"), "text_sha256")
+        entries = self._buckets.append(self.unseen(groups.drop("group_size")), self._location)
+        known = groups.drop("keep_id").join(entries.hint("merge"), "text_sha256")
         return look_up(digests, materialize(known), "text_sha256").selectExpr(
             "doc_id",
             "keep_id",

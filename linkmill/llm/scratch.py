@@ -5,6 +5,7 @@ from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from linkmill.session import temporary_setting
 from linkmill.storage.workspace import WorkTable
 
 Store = Callable[[DataFrame], DataFrame]
@@ -19,7 +20,5 @@ def scratch_space(spark: SparkSession) -> Iterator[Store]:
     Within the block, a step's shuffle files go when the step has ended, not at some later garbage
     collection. Nothing needs them again, since each step starts from stored tables.
     """
-    with ExitStack() as cleanup:
-        cleanup.callback(spark.conf.set, _SHUFFLE_CLEANUP, spark.conf.get(_SHUFFLE_CLEANUP))
-        spark.conf.set(_SHUFFLE_CLEANUP, "true")
-        yield lambda rows: cleanup.enter_context(WorkTable(spark)).store(rows)
+    with temporary_setting(spark, _SHUFFLE_CLEANUP, "true"), ExitStack() as tables:
+        yield lambda rows: tables.enter_context(WorkTable(spark)).store(rows)
