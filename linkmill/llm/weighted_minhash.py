@@ -32,17 +32,23 @@ class Similarity:
 
     Two documents of similarity ``s`` share no band with chance ``(1 - s ** band_size) ** n_bands``:
     by default 5e-5 at the threshold and 2e-10 at 0.9.
+
+    Shingles in much less than the share ``smoothing`` of all documents weigh about the same. Without
+    that, the more copies a text had, the less it would weigh against the edits in each copy.
     """
 
     threshold: float = 0.8
     shingle_words: int = 5
     n_bands: int = 25
     band_size: int = 5
+    smoothing: float = 0.01
     seed: int = 0
 
 
 def sketch_documents(docs: DataFrame, similarity: Similarity) -> DataFrame:
-    """Weigh the shingles of every ``text`` by ``tf * (1 + ln((1 + rows) / (1 + df)))``.
+    """Weigh the shingles of every ``text`` by ``tf * (1 + ln((rows + s) / (df + s)))``.
+
+    ``df`` is counted over all rows, and ``s`` is ``1 + smoothing * rows``.
 
     Returns ``doc_id``, ``content_hash``, the total ``weight``, the ``own_weight`` of shingles that
     no other row has, the other ``terms``, the ``bands`` and a ``digest`` of the words. The last
@@ -107,7 +113,8 @@ class _Shingles:
         self.values = np.bincount(self._codes, repeats[self._docs]).astype(np.int64)
 
     def finish(self, totals: np.ndarray) -> dict[str, pa.Array]:
-        rarity = 1 + np.log((1 + self._n_rows) / (1 + totals))
+        added = 1 + self._similarity.smoothing * self._n_rows
+        rarity = 1 + np.log((self._n_rows + added) / (totals + added))
         terms = np.empty(len(self._codes), TERM)
         terms["shingle"] = self.fingerprints[self._codes]
         terms["weight"] = self._frequencies * rarity[self._codes]
