@@ -21,6 +21,36 @@ SOURCE_WEIGHTS = repeating_weights(5, 2, 1)
 # A fifth of the documents, whose labels are never learned from and so can judge the classifier.
 _IS_HELD_OUT = "crc32(CAST(doc_id AS string)) % 5 = 0"
 
+# What two of the queries return, stated in DuckDB SQL.
+EXACT_COPIES_SQL = r"""
+SELECT doc_id, min(doc_id) OVER same AS keep_id, count(*) OVER same AS group_size,
+       doc_id = keep_id AS kept, text_sha256
+FROM (SELECT doc_id,
+             sha256(regexp_replace(coalesce(text, ''), '[\x20\x09-\x0D]+', ' ', 'g')) AS text_sha256
+      FROM documents)
+WINDOW same AS (PARTITION BY text_sha256)
+"""
+REPEATED_PASSAGES_SQL = r"""
+WITH words AS (
+    SELECT doc_id, unnest(all_words) AS word, generate_subscripts(all_words, 1) AS place
+    FROM (SELECT doc_id, regexp_extract_all(text, '[^\x20\x09-\x0D]+') AS all_words FROM documents)
+), windows AS (
+    SELECT *, string_agg(word, ' ') OVER ahead AS passage, count(*) OVER ahead = 13 AS is_whole
+    FROM words
+    WINDOW ahead AS (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 12 FOLLOWING)
+), repeats AS (
+    SELECT *, is_whole AND min(doc_id) OVER (PARTITION BY passage) < doc_id AS is_repeat
+    FROM windows
+), judged AS (
+    SELECT *, bool_or(is_repeat) OVER (PARTITION BY doc_id ORDER BY place ROWS 12 PRECEDING) AS goes
+    FROM repeats
+)
+SELECT doc_id, count(word) AS n_words, count(*) FILTER (goes) AS n_removed,
+       sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (NOT goes), '')) AS kept_sha256
+FROM documents LEFT JOIN judged USING (doc_id)
+GROUP BY doc_id
+"""
+
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(join(data_dir, f"{name}.parquet"))
@@ -47,9 +77,7 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, the words that repeat 13 in a row of an earlier one, and a hash of the rest."""
     cut = remove_repeated_passages(read_corpus_table(spark, data_dir, "documents"))
-    return cut.selectExpr(
-        "doc_id", "n_words", "n_removed", "sha2(kept_text, 256) AS kept_sha256", "removed"
-    )
+    return cut.selectExpr("doc_id", "n_words", "n_removed", "sha2(kept_text, 256) AS kept_sha256")
 
 
 def token_round_trip(
