@@ -4,7 +4,9 @@ from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from linkmill.functions.json_text import keep_number_spelling, parse_sealed, unseal
 from linkmill.functions.urls import url_host
 from linkmill.operators.frames import evaluate_once
 
@@ -16,20 +18,11 @@ _DOCUMENT = """struct<Envelope: struct<
         `Response-Message`: struct<Status: string>,
         Headers: struct<Location: string>,
         `HTML-Metadata`: struct<
+            Head: struct<Title: string>,
             Links: array<struct<path: string, url: string, text: string, rel: string>>>>>>>"""
 _HEADER = "document.Envelope.`WARC-Header-Metadata`"
 _RESPONSE = "document.Envelope.`Payload-Metadata`.`HTTP-Response-Metadata`"
 
-# Spark stops reading after the first JSON value. Inside this wrapper, text that trails a document
-# is a syntax error like any other.
-_WRAPPER_START, _WRAPPER_END = '{"documents":[', '],"closed":true}'
-_WRAPPED = f"struct<documents: array<{_DOCUMENT}>, closed: boolean, unparsed: string>"
-_STANDARD_JSON = {
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": "unparsed",
-}
-
 _IS_METADATA = "record_type = 'metadata'"
 
 # A page's body holds the string "response". However that is cased or escaped, its end shows one of
@@ -44,14 +37,14 @@ def parse_records(records: DataFrame) -> DataFrame:
     ``records`` needs ``record_type`` and ``body``; other columns pass through. Added are:
 
     - ``is_page``: a metadata record that describes a response from a valid URL;
-    - ``source_url``, ``source_host``, ``ip_address``, ``http_status``, ``location`` and the array
-      ``links``, all null unless the record is a page;
+    - ``source_url``, ``source_host``, ``ip_address``, ``http_status``, ``location``, ``title`` and
+      the array ``links``, all null unless the record is a page;
     - ``reason``: why a metadata record is unusable (``bad_json``, ``no_header``, ``no_type`` or
       ``bad_url``), else null. A record without a target URI is neither a page nor bad.
     """
     steps = _parse_steps()
-    parsed = records.withColumn("document", steps["typed"]).withColumn("document", steps["lenient"])
-    parsed = evaluate_once(parsed, "document", steps["unwrapped"])
+    parsed = records.withColumn("document", steps["sealed"])
+    parsed = evaluate_once(parsed, "document", steps["document"])
     parsed = evaluate_once(parsed, "source_host", steps["host"])
     return parsed.withColumns(_record_columns()).drop("document")
 
@@ -70,17 +63,11 @@ def bad_records(records: DataFrame) -> DataFrame:
 
 @cache
 def _parse_steps() -> dict[str, Column]:
-    wrapped = F.concat(F.lit(_WRAPPER_START), "body", F.lit(_WRAPPER_END))
-    unparsed = F.col("document.unparsed")
-    is_whole = F.col("document.closed") & (F.size("document.documents") == 1)
+    schema = StructType.fromDDL(_DOCUMENT)
+    body = F.when(F.expr(_IS_METADATA), keep_number_spelling(F.col("body"), "text"))
     return {
-        "typed": F.from_json(F.when(F.expr(_IS_METADATA), wrapped), _WRAPPED, _STANDARD_JSON),
-        # The fast typed parser gives up at a value of an unexpected type. Those few documents are
-        # read again as variants, which lose only the faulty value.
-        "lenient": F.when(unparsed.isNull(), F.col("document")).otherwise(
-            F.try_variant_get(F.try_parse_json(unparsed), "$", _WRAPPED)
-        ),
-        "unwrapped": F.when(is_whole, F.get("document.documents", 0)),
+        "sealed": parse_sealed(body, schema),
+        "document": unseal(F.col("document"), schema),
         "host": F.when(
             F.lower(f"{_HEADER}.`WARC-Type`") == "response",
             url_host(f"{_HEADER}.`WARC-Target-URI`"),
@@ -100,6 +87,7 @@ def _record_columns() -> dict[str, Column]:
         "ip_address": F.col(f"{_HEADER}.`WARC-IP-Address`"),
         "http_status": F.when(status.rlike(r"^[0-9]{3}\z"), status.try_cast("int")),
         "location": F.col(f"{_RESPONSE}.Headers.Location"),
+        "title": F.col(f"{_RESPONSE}.`HTML-Metadata`.Head.Title"),
         "links": F.col(f"{_RESPONSE}.`HTML-Metadata`.Links"),
     }
     reason = (

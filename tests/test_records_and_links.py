@@ -30,6 +30,8 @@ def test_each_record_is_a_page_or_bad_or_skipped(spark):
         **dict.fromkeys([GOOD[:-1], GOOD[:90], GOOD + "}", GOOD + " x", GOOD + GOOD], "bad_json"),
         **dict.fromkeys([f"{GOOD},{GOOD}", GOOD + "]}", GOOD + ',"x":1'], "bad_json"),
         **dict.fromkeys([GOOD.replace('"', "'"), '{"x": NaN, ' + GOOD[1:]], "bad_json"),
+        **dict.fromkeys([GOOD + '],"closed":true} junk', GOOD + '],"x":[1'], "bad_json"),
+        json.dumps({"Envelope": json.dumps(json.loads(GOOD)["Envelope"])}): "no_header",
         **dict.fromkeys(["{}", '{"Envelope": 3}', '{"Envelope": {}}'], "no_header"),
         '{"Envelope": {"WARC-Header-Metadata": []}}': "no_header",
         header_only(WARC_Target_URI="http://a.test/"): "no_type",
@@ -66,6 +68,25 @@ def test_a_faulty_link_is_skipped_alone(spark):
     )
 
 
+def test_repeated_keys_and_faulty_links_do_not_spoil_a_page(spark):
+    elements = [json.dumps(link("/in-a-string")), link("/a", '~"é"\\'), link("/b", ["~x"])]
+    body = document("http://a.test/", elements).replace('"Location"', '"C": 1, "C": 2, "Location"')
+    found = links.hyperlinks(pages(records_frame(spark, [record(body)])))
+    assert_same_rows(found.select("link_pos", "link_text"), [(1, '~"é"\\'), (2, '["~x"]')])
+
+
+def test_numbers_keep_their_spelling(spark):
+    numbers = ["1.50", "1e3", "12345678.5", "-0", "-7", "1E+400"]
+    bodies = [
+        document("http://a.test/", [*faulty, link("/a", "?"), link("/b", ": 1.50, ")])
+        .replace('"text": "?"', f'"{key}" : {number}')
+        for number in [*numbers, "01.5"]
+        for key, faulty in [("text", []), ("text", [7]), ("te\\u0078t", [])]
+    ]
+    found = links.hyperlinks(pages(records_frame(spark, map(record, bodies))))
+    assert_same_rows(found.select("link_text"), zip(numbers * 3 + [": 1.50, "] * 18))
+
+
 MIXED_LINKS = [
     (None, "not_hyperlink"),
     ({"path": "IMG@/src", "url": "http://b.test/i.png"}, "not_hyperlink"),
