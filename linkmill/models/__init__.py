@@ -1,5 +1,6 @@
-"""Models learned from links and anchors with Spark ML.
+"""Models learned from links and anchors.
 
+A model with a weight per word or domain is a table and scores by a join, so it can be of any size.
 Each job saves its model and a ``quality.json`` in a folder of its own, and each model can score a
 later crawl from there without training.
 """

@@ -1,8 +1,8 @@
-"""Exact nearest neighbours of unit vectors, without pairing every vector with every other.
+"""Approximate nearest neighbours of unit vectors, in work that grows as n log n.
 
-Vectors are grouped into the cells of their nearest centres. Each first searches its own cell. The
-k-th neighbour found there bounds how far the true ones can be, so the vector then visits just those
-other cells whose border lies within that distance.
+A vector's code tells on which side of some random planes it lies. Sorted by code, near vectors tend
+to stand close together, so each is compared only within its block of consecutive ones. That is
+repeated with other planes, about log2(n) times. Blocks have the same size however the vectors lie.
 """
 
 import math
@@ -12,92 +12,51 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkmill.operators.frames import top_per_group
-from linkmill.storage.workspace import materialize
+from linkmill.operators.frames import top_per_group, with_position
 
-# The centres travel with every task, so their number is bounded.
-_MAX_CELLS = 4096
+BLOCK_SIZE = 512
 
-# A task multiplies about this many seeking vectors with as many members of a cell at a time.
-_TILE_SIZE = 2048
-
-_TOLERANCE = 1e-6
+_CODE_BITS = 48
 
 
 def nearest_neighbours(vectors: DataFrame, k: int) -> DataFrame:
     """``rank_no``, ``neighbour`` and ``similarity`` for each stored ``name`` and ``vector``."""
-    n_cells = min(math.isqrt(vectors.count()) // 4 + 1, _MAX_CELLS)
-    sample = vectors.orderBy(F.xxhash64("name"), "name").limit(n_cells).collect()
-    centres = np.array([row.vector for row in sample])
-
-    @F.pandas_udf("int")
-    def own_cell(vector: pd.Series) -> pd.Series:
-        return pd.Series((np.stack(vector) @ centres.T).argmax(axis=1))
-
-    @F.pandas_udf("array<int>")
-    def cells_in_reach(vector: pd.Series, cell: pd.Series, least: pd.Series) -> pd.Series:
-        rows, own = np.arange(len(cell)), cell.to_numpy()
-        closeness = np.stack(vector) @ centres.T
-        lead = closeness[rows, own][:, None] - closeness
-        # The plane halfway between two centres is ``lead / gap`` away from the vector.
-        gap = _distance(centres[own] @ centres.T)
-        in_reach = lead <= gap * _distance(least.to_numpy())[:, None] + _TOLERANCE
-        in_reach[rows, own] = False
-        return pd.Series([np.flatnonzero(row) for row in in_reach])
-
-    members = materialize(vectors.withColumn("cell", own_cell("vector")))
-    nearby = materialize(_best(_search(members, members, k), k))
-    bounds = nearby.where(F.col("rank_no") == k).select("name", "similarity")
-    further = cells_in_reach("vector", "cell", F.coalesce("similarity", F.lit(-1.0)))
-    visits = members.join(bounds, "name", "left").select("name", "vector", F.explode(further))
-    elsewhere = _search(materialize(visits.toDF(*members.columns)), members, k)
-    return _best(nearby.drop("rank_no").union(elsewhere), k)
 
-
-def _distance(cosine: np.ndarray) -> np.ndarray:
-    return np.sqrt(np.maximum(2 - 2 * cosine, 0))
-
-
-def _best(found: DataFrame, k: int) -> DataFrame:
-    best = top_per_group(found, ["name"], [F.desc("similarity"), "neighbour"], k)
-    return best.select("name", "rank_no", "neighbour", "similarity")
-
-
-def _search(seekers: DataFrame, members: DataFrame, k: int) -> DataFrame:
-    """For each seeker, the ``k`` best members of every tile of its ``cell``."""
-
-    def best_in_tile(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
-        if left.empty or right.empty:
-            return pd.DataFrame()
-        right = right.sort_values("name")
-        cosines = np.stack(left["vector"]) @ np.stack(right["vector"]).T
-        # One more than needed, as a vector may meet itself.
-        best = np.argsort(-cosines, axis=1, kind="stable")[:, : k + 1]
+    def best_in_block(block: pd.DataFrame) -> pd.DataFrame:
+        block = block.sort_values("name")
+        names, points = block["name"].to_numpy(), np.stack(block["vector"])
+        # Rounding makes equal vectors tie wherever they stand in the product.
+        cosines = (points @ points.T).round(12).clip(-1, 1)
+        np.fill_diagonal(cosines, -np.inf)
+        best = np.argsort(-cosines, axis=1)[:, : min(k, len(block) - 1)]
         return pd.DataFrame(
             {
-                "name": np.repeat(left["name"].to_numpy(), best.shape[1]),
-                "neighbour": right["name"].to_numpy()[best].ravel(),
-                "similarity": np.take_along_axis(cosines, best, axis=1).ravel().clip(-1, 1),
+                "name": np.repeat(names, best.shape[1]),
+                "neighbour": names[best].ravel(),
+                "similarity": np.take_along_axis(cosines, best, axis=1).ravel(),
             }
         )
 
-    def n_chunks(rows: DataFrame, name: str) -> DataFrame:
-        return rows.groupBy("cell").agg(F.expr(f"int(ceil(count(*) / {_TILE_SIZE})) AS {name}"))
+    blocks = comparison_blocks(vectors, max(BLOCK_SIZE, 2 * k + 2)).groupBy("order_no", "block")
+    found = blocks.applyInPandas(best_in_block, "name string, neighbour string, similarity double")
+    pairs = found.repartition("name").groupBy("name", "neighbour")
+    distinct = pairs.agg(F.max("similarity").alias("similarity"))
+    best = top_per_group(distinct, ["name"], [F.desc("similarity"), "neighbour"], k)
+    return best.select("name", "rank_no", "neighbour", "similarity")
+
+
+def comparison_blocks(vectors: DataFrame, block_size: int) -> DataFrame:
+    """Each vector with its ``block`` in every ``order_no``."""
+    n_vectors = max(vectors.count(), 1)
+    n_blocks, n_orders = math.ceil(n_vectors / block_size), n_vectors.bit_length()
+
+    @F.pandas_udf("array<bigint>")
+    def codes(vector: pd.Series) -> pd.Series:
+        points = np.stack(vector)
+        planes = np.random.default_rng(0).normal(size=(n_orders, points.shape[1], _CODE_BITS))
+        return pd.Series(list(((points @ planes > 0) @ (1 << np.arange(_CODE_BITS))).T))
 
-    # The grid has one row per cell, of which there are at most ``_MAX_CELLS``.
-    grid = F.broadcast(n_chunks(seekers, "n_rows").join(n_chunks(members, "n_columns"), "cell"))
-    left = seekers.join(grid, "cell").selectExpr(
-        *seekers.columns,
-        "pmod(hash(name), n_rows) AS i",
-        "explode(sequence(0, n_columns - 1)) AS j",
-    )
-    right = members.join(grid, "cell").selectExpr(
-        *members.columns,
-        "explode(sequence(0, n_rows - 1)) AS i",
-        "pmod(hash(name), n_columns) AS j",
-    )
-    # Fresh column identities let Spark tell the two sides apart when they are the same table.
-    right = right.toDF(*right.columns)
-    tiles = left.groupBy("cell", "i", "j").cogroup(right.groupBy("cell", "i", "j"))
-    found = tiles.applyInPandas(best_in_tile, "name string, neighbour string, similarity double")
-    return found.where("name != neighbour")
+    coded = vectors.select("*", F.posexplode(codes("vector")).alias("order_no", "code"))
+    placed = with_position(coded, ["order_no", "code", F.hash("order_no", "name"), "name"], "place")
+    block = f"place % {n_vectors} * {n_blocks} DIV {n_vectors} AS block"
+    return placed.selectExpr("name", "vector", "order_no", block)

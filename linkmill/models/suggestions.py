@@ -10,21 +10,18 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkmill.models.training import cluster_by_direction, write_quality
+from linkmill.models.clustering import cluster_by_direction
+from linkmill.models.training import load_tables, save_tables, write_quality
 from linkmill.operators.frames import top_per_group, with_position
 from linkmill.operators.skew import look_up
 from linkmill.session import run_together
-from linkmill.storage.files import join
-from linkmill.storage.workspace import materialize, write_table
+from linkmill.storage.workspace import materialize
 
 _EDGE = ["source_domain", "target_domain"]
 
 # What a link from any site adds to a target's score, where one from the audience adds 1 more.
 _SMOOTHING = 0.1
 
-# The counts of a smaller audience would be mostly chance.
-_MIN_SITES_PER_AUDIENCE = 40
-
 # The places of a ranking that one row walks through; a site with many links takes many rows.
 _STRIDE = 4096
 
@@ -34,16 +31,10 @@ class SuggestionModel(NamedTuple):
     rankings: DataFrame  # place, target_domain; one run of places per audience, best first
 
 
-def fit_suggestions(edges: DataFrame, max_audiences: int = 8) -> SuggestionModel:
+def fit_suggestions(edges: DataFrame, n_audiences: int = 8) -> SuggestionModel:
     """Learn from a stored table of distinct edges. One audience gives the most-linked baseline."""
-    sites = edges.select("source_domain").distinct()
-    n_audiences = max(1, min(max_audiences, sites.count() // _MIN_SITES_PER_AUDIENCE))
-    if n_audiences == 1:
-        audiences = sites.withColumn("audience", F.lit(0))
-    else:
-        weighted = edges.withColumn("weight", F.lit(1.0))
-        audiences = cluster_by_direction(weighted, *_EDGE, n_audiences)
-        audiences = audiences.toDF("source_domain", "audience")
+    audiences = cluster_by_direction(edges.withColumn("weight", F.lit(1.0)), *_EDGE, n_audiences)
+    audiences = audiences.toDF("source_domain", "audience")
     scores = (f"count_if(audience = {i}) + {_SMOOTHING} * count(*)" for i in range(n_audiences))
     scored = (
         look_up(edges, audiences, "source_domain")
@@ -84,9 +75,7 @@ def suggest(model: SuggestionModel, edges: DataFrame, k: int = 10) -> DataFrame:
 
 def load_suggestions(spark: SparkSession, folder: str) -> SuggestionModel:
     """The model that ``train_suggestions`` saved in ``folder``."""
-    return SuggestionModel(
-        *(spark.read.parquet(join(folder, "model", name)) for name in SuggestionModel._fields)
-    )
+    return load_tables(SuggestionModel, spark, folder)
 
 
 def train_suggestions(links: DataFrame, test_release: str | None, folder: str) -> DataFrame:
@@ -106,15 +95,9 @@ def train_suggestions(links: DataFrame, test_release: str | None, folder: str) -
     (suggestions, hits), (_, most_linked_hits) = run_together(
         links.sparkSession,
         [
-            lambda: tried_out(_saved(fit_suggestions(known), folder)),
-            lambda: tried_out(fit_suggestions(known, max_audiences=1)),
+            lambda: tried_out(save_tables(fit_suggestions(known), folder)),
+            lambda: tried_out(fit_suggestions(known, n_audiences=1)),
         ],
     )
     write_quality(links.sparkSession, folder, hits=hits, most_linked_hits=most_linked_hits)
     return suggestions
-
-
-def _saved(model: SuggestionModel, folder: str) -> SuggestionModel:
-    return SuggestionModel(
-        *(write_table(rows, join(folder, "model", name)) for name, rows in model._asdict().items())
-    )

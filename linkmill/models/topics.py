@@ -1,57 +1,62 @@
 """What a domain is about, judged by the words that other sites use for it."""
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import IndexToString, StringIndexer
-from pyspark.sql import DataFrame
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkmill.models.training import (
-    MAX_FEATURES,
-    cluster_by_direction,
-    save_model,
-    sparse_vectors,
-    write_quality,
-)
-from linkmill.operators.frames import in_rank_order, top_per_group
+from linkmill.models.clustering import cluster_by_direction
+from linkmill.models.training import load_tables, save_tables, write_quality
+from linkmill.operators.frames import collect_small, in_rank_order, text_frame, top_per_group
 from linkmill.operators.skew import look_up
 from linkmill.reports.anchors import anchor_words, term_weights
 from linkmill.storage.workspace import materialize
 
-# Hashed positions per distinct word, which keeps collisions rare.
-_POSITIONS_PER_WORD = 8
+MAX_TOPICS = 1_000
+
+
+class TopicModel(NamedTuple):
+    topics: DataFrame  # topic
+    words: DataFrame  # word, evidence; an array with a number for each topic, in sorted order
+
+
+def fit_topics(examples: DataFrame) -> TopicModel:
+    """Complement naive Bayes from stored rows of ``topic``, ``word`` and ``weight``.
 
+    A word speaks for a topic by being rare in all others. Unlike plain naive Bayes, that does not
+    favour the topics that happen to have the most examples.
+    """
+    totals = collect_small(examples.groupBy("topic").agg(F.sum("weight")), MAX_TOPICS, "topics")
+    smoothed_total = examples.select("word").distinct().count() + sum(row[1] for row in totals)
+    evidence = []
+    for topic, total in sorted(totals):
+        elsewhere = F.sum(F.when(F.col("topic") != topic, F.col("weight")).otherwise(0))
+        evidence.append(F.log((smoothed_total - total) / (elsewhere + 1)))
+    words = examples.groupBy("word").agg(F.array(*evidence).cast("array<double>").alias("evidence"))
+    return TopicModel(text_frame(examples.sparkSession, topic=[row[0] for row in totals]), words)
+
+
+def load_topics(spark: SparkSession, folder: str) -> TopicModel:
+    """The model that ``train_topic_model`` saved in ``folder``."""
+    return load_tables(TopicModel, spark, folder)
 
-def predict_topics(model: PipelineModel, links: DataFrame) -> DataFrame:
+
+def predict_topics(model: TopicModel, links: DataFrame) -> DataFrame:
     """``target_domain`` and ``predicted_topic`` of every domain that has inbound anchor words."""
-    vectors = _word_vectors(anchor_words(links), model.stages[0].numFeatures)
-    return model.transform(vectors).select("target_domain", "predicted_topic")
+    return _predict(model, _weighted_words(links))
 
 
 def train_topic_model(links: DataFrame, labels: DataFrame, folder: str) -> DataFrame:
-    """Learn naive Bayes from the rated domains that are not held out, save it and predict all.
+    """Learn from the rated domains that are not held out, save the model and predict all.
 
-    The quality report has the accuracy on the held-out domains. Without any training domain there
-    is no model, and all predictions are null.
+    The quality report has the accuracy on the held-out domains. Without any training domain all
+    predictions are null.
     """
-    terms = materialize(anchor_words(links))
-    n_words = terms.select("word").distinct().count()
-    size = min(n_words * _POSITIONS_PER_WORD + 1, MAX_FEATURES)
-    vectors = materialize(_word_vectors(terms, size))
+    terms = _weighted_words(links)
     rated = labels.where("topic IS NOT NULL").withColumnRenamed("domain_name", "target_domain")
-    examples = vectors.join(rated.where("NOT is_holdout"), "target_domain")
-
-    topics = StringIndexer(inputCol="topic", outputCol="label").fit(examples)
-    if topics.labels:
-        names = IndexToString(inputCol="prediction", outputCol="predicted_topic")
-        # The complement form does not favour the topics that happen to have most examples.
-        stages = [NaiveBayes(modelType="complement"), names.setLabels(topics.labels)]
-        model = Pipeline(stages=stages).fit(topics.transform(examples))
-        save_model(model, folder)
-        predicted = materialize(model.transform(vectors).select("target_domain", "predicted_topic"))
-    else:
-        predicted = vectors.selectExpr("target_domain", "string(NULL) AS predicted_topic")
-
+    examples = look_up(terms, rated.where("NOT is_holdout"), "target_domain")
+    model = save_tables(fit_topics(materialize(examples.select("topic", "word", "weight"))), folder)
+    predicted = materialize(_predict(model, terms))
     quality = predicted.join(rated.where("is_holdout"), "target_domain").selectExpr(
         "count(*) AS n_held_out", "avg(int(predicted_topic <=> topic)) AS accuracy"
     )
@@ -59,10 +64,20 @@ def train_topic_model(links: DataFrame, labels: DataFrame, folder: str) -> DataF
     return predicted
 
 
-def _word_vectors(terms: DataFrame, size: int) -> DataFrame:
+def _weighted_words(links: DataFrame) -> DataFrame:
     # The logarithm keeps the most-linked domains from speaking for their whole topic.
-    weighted = terms.withColumn("weight", F.log1p("tf"))
-    return sparse_vectors(weighted, "target_domain", F.xxhash64("word"), size)
+    return materialize(anchor_words(links).withColumn("weight", F.log1p("tf")))
+
+
+def _predict(model: TopicModel, terms: DataFrame) -> DataFrame:
+    topics = sorted(row.topic for row in collect_small(model.topics, MAX_TOPICS, "topics"))
+    scores = [
+        F.struct(F.expr(f"round(sum(weight * evidence[{i}]), 9)"), F.lit(topic).alias("topic"))
+        for i, topic in enumerate(topics)
+    ]
+    best = F.array_max(F.array(*scores))["topic"] if topics else F.lit(None).cast("string")
+    scored = look_up(terms, model.words, "word", "left").groupBy("target_domain")
+    return scored.agg(best.alias("predicted_topic"))
 
 
 def cluster_domains(links: DataFrame, summary_table: str, k: int = 8) -> DataFrame:

@@ -1,26 +1,19 @@
-"""What the models share: sparse features, clustering, evaluation and saving."""
+"""What the models share: repeatable fitting, evaluation and saving."""
 
 import json
+from typing import TypeVar
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.clustering import KMeans
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from linkmill.operators.frames import with_position
-from linkmill.operators.skew import look_up
 from linkmill.storage.files import Files, join
-from linkmill.storage.workspace import WorkTable, materialize
+from linkmill.storage.workspace import write_table
 
-# Spark ML holds a model's coefficients in memory. Features beyond this number share positions,
-# which also bounds the vector of a domain however many words or links it has.
-MAX_FEATURES = 1 << 18
+Tables = TypeVar("Tables", bound=tuple)
 
-_SEEDS = range(5)
 _EXAMPLES_PER_TASK = 200_000
 
 
@@ -30,40 +23,6 @@ def in_fixed_order(stored: DataFrame, *key: str) -> DataFrame:
     return stored.repartition(n_tasks, *key).sortWithinPartitions(*key)
 
 
-def sparse_vectors(rows: DataFrame, key: str, index: Column, size: int) -> DataFrame:
-    """``key`` and ``features``: a vector that sums ``weight`` at ``index`` modulo ``size``."""
-    cells = rows.groupBy(key, F.pmod(index, size).cast("int").alias("index")).agg(
-        F.sum("weight").cast("double").alias("weight")
-    )
-    entries = F.sort_array(F.collect_list(F.struct("index", "weight"))).alias("entries")
-    # Reading JSON is the one way to make a sparse vector without leaving the JVM.
-    as_json = F.expr(
-        f"to_json(struct(struct(0 AS type, {size} AS size,"
-        " entries.index AS indices, entries.weight AS values) AS vector))"
-    )
-    vector = F.from_json(as_json, StructType().add("vector", VectorUDT()))["vector"]
-    return cells.groupBy(key).agg(entries).select(key, vector.alias("features"))
-
-
-def cluster_by_direction(rows: DataFrame, key: str, feature: str, k: int) -> DataFrame:
-    """``key`` and ``cluster_id`` by spherical k-means on stored rows with a positive ``weight``."""
-    features = with_position(rows.select(feature).distinct(), [feature], "feature_no")
-    size = min(features.count(), MAX_FEATURES)
-    if not size:
-        return rows.select(key, F.lit(0).alias("cluster_id"))
-    numbered = look_up(rows, features, feature)
-    with WorkTable(rows.sparkSession) as table:
-        vectors = table.store(sparse_vectors(numbered, key, F.col("feature_no"), size))
-        ordered = in_fixed_order(vectors, key)
-        # Now and then a cluster runs empty; another start mends that.
-        for seed in _SEEDS:
-            k_means = KMeans(k=k, distanceMeasure="cosine", maxIter=50, seed=seed)
-            model = k_means.setPredictionCol("cluster_id").fit(ordered)
-            if sum(map(bool, model.summary.clusterSizes)) == len(model.clusterCenters()):
-                break
-        return materialize(model.transform(vectors).select(key, "cluster_id"))
-
-
 def fit_binary(pipeline: Pipeline, examples: DataFrame, blank: dict[str, Column]) -> PipelineModel:
     """Fit on ``examples`` with a ``label`` of 0 or 1.
 
@@ -100,6 +59,16 @@ def load_model(folder: str) -> PipelineModel:
     return PipelineModel.load(join(folder, "model"))
 
 
+def save_tables(model: Tables, folder: str) -> Tables:
+    """Save a model that is a named tuple of DataFrames, and return it as stored."""
+    tables = model._asdict().items()
+    return type(model)(*(write_table(rows, join(folder, "model", name)) for name, rows in tables))
+
+
+def load_tables(kind: type[Tables], spark: SparkSession, folder: str) -> Tables:
+    return kind(*(spark.read.parquet(join(folder, "model", name)) for name in kind._fields))
+
+
 def write_quality(spark: SparkSession, folder: str, **figures) -> None:
     Files(spark, folder).write_text(join(folder, "quality.json"), json.dumps(figures, indent=2))
 

@@ -1,25 +1,23 @@
 """Predicting from a URL alone whether its page has many external links."""
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF
-from pyspark.sql import Column, DataFrame
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkmill.functions.urls import url_path_query
-from linkmill.models.training import (
-    area_under_roc,
-    fit_binary,
-    in_fixed_order,
-    positive_probability,
-    save_model,
-    write_quality,
-)
+from linkmill.models.training import area_under_roc, load_tables, save_tables, write_quality
 from linkmill.operators.links import DEFAULT_LINK_PAGE_RULE
 from linkmill.operators.skew import look_up
 from linkmill.storage.workspace import materialize
 
-_N_FEATURES = 1 << 16
+# A token's share of positive pages is drawn towards the overall share, as by so many more pages.
+_PRIOR_PAGES = 30
+
+
+class UrlModel(NamedTuple):
+    prior: DataFrame  # log_odds; one row
+    tokens: DataFrame  # token, weight; the change in log odds
 
 
 def path_tokens(url: str) -> Column:
@@ -36,10 +34,36 @@ def path_tokens(url: str) -> Column:
     return F.array_union(F.regexp_extract_all(path, F.lit(r"\p{L}+"), 0), marks)
 
 
-def score_urls(model: PipelineModel, rows: DataFrame, url: str = "source_url") -> DataFrame:
+def fit_urls(examples: DataFrame) -> UrlModel:
+    """Naive Bayes from stored rows of ``source_url`` and ``has_many_links``."""
+    prior = examples.selectExpr("(count_if(has_many_links) + 1) / (count(*) + 2) AS share")
+    share = prior.first().share
+    positive = F.count_if("has_many_links") / share + _PRIOR_PAGES
+    negative = F.count_if(~F.col("has_many_links")) / (1 - share) + _PRIOR_PAGES
+    # Decimals add up alike in any order, so equal paths always get equal scores.
+    weight = F.log(positive / negative).cast("decimal(12, 8)").alias("weight")
+    tokens = examples.withColumn("token", F.explode(path_tokens("source_url")))
+    log_odds = prior.selectExpr("ln(share / (1 - share)) AS log_odds")
+    return UrlModel(log_odds, tokens.groupBy("token").agg(weight))
+
+
+def load_url_model(spark: SparkSession, folder: str) -> UrlModel:
+    """The model that ``train_url_model`` saved in ``folder``."""
+    return load_tables(UrlModel, spark, folder)
+
+
+def score_urls(model: UrlModel, rows: DataFrame, url: str = "source_url") -> DataFrame:
     """Add ``score``, the estimated chance that the page at ``url`` has many external links."""
-    scored = model.transform(rows.withColumn("tokens", path_tokens(url)))
-    return scored.select(*rows.columns, positive_probability().alias("score"))
+    # Paths repeat across sites, so each distinct set of tokens is scored once. None holds a "#".
+    described = materialize(rows.withColumn("tokens", F.concat_ws("#", path_tokens(url))))
+    tokens = described.select("tokens").distinct().selectExpr("*", "explode(split(tokens, '#'))")
+    log_odds = F.expr("double(nvl(sum(weight), 0))") + model.prior.first().log_odds
+    scores = (
+        look_up(materialize(tokens.toDF("tokens", "token")), model.tokens, "token", "left")
+        .groupBy("tokens")
+        .agg((1 / (1 + F.exp(-log_odds))).alias("score"))
+    )
+    return look_up(described, scores, "tokens").select(*rows.columns, "score")
 
 
 def train_url_model(
@@ -63,19 +87,7 @@ def train_url_model(
         ).distinct()
     )
     training = fetches.where("NOT is_test")
-    # Paths repeat across sites, so equal examples are trained on once, with a weight.
-    examples = training.groupBy(
-        path_tokens("source_url").alias("tokens"), F.expr("double(has_many_links) AS label")
-    ).count()
-    pipeline = Pipeline(
-        stages=[
-            HashingTF(inputCol="tokens", outputCol="features", numFeatures=_N_FEATURES),
-            LogisticRegression(weightCol="count", regParam=1e-3, standardization=False, maxIter=30),
-        ]
-    )
-    blank = {"tokens": F.array().cast("array<string>"), "count": F.lit(1)}
-    model = fit_binary(pipeline, in_fixed_order(materialize(examples), "tokens", "label"), blank)
-    save_model(model, folder)
+    model = save_tables(fit_urls(training), folder)
 
     known_urls = training.select("source_url").distinct()
     unseen = look_up(fetches.where("is_test"), known_urls, "source_url", "left_anti")

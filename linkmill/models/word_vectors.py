@@ -1,7 +1,5 @@
 """Word vectors from anchors: words are alike if they are used for the same target domains."""
 
-import math
-
 from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,15 +14,14 @@ from linkmill.storage.workspace import materialize, write_table
 _CELLS_PER_BLOCK = 2_000_000
 
 
-def learn_word_vectors(links: DataFrame, max_rank: int = 16, min_targets: int = 3) -> DataFrame:
-    """``word`` and its unit ``vector``, for each word used for at least ``min_targets`` domains.
+def learn_word_vectors(links: DataFrame, rank: int = 16) -> DataFrame:
+    """``word`` and its unit ``vector`` of ``rank`` dimensions, for every word of any anchor.
 
     The matrix of words by target domains is factorised by implicit-feedback ALS, which, unlike
     word2vec, keeps the vocabulary spread over the cluster.
     """
     terms = cells = materialize(anchor_words(links))
-    spread = terms.groupBy("word").count().where(F.col("count") >= min_targets)
-    vocabulary = with_position(spread.select("word"), ["word"], "user")
+    vocabulary = with_position(terms.select("word").distinct(), ["word"], "user")
     targets = with_position(terms.select("target_domain").distinct(), ["target_domain"], "item")
     for numbers, key in (vocabulary, "word"), (targets, "target_domain"):
         cells = look_up(cells, numbers, key, hot=hot_keys(terms, key))
@@ -33,16 +30,16 @@ def learn_word_vectors(links: DataFrame, max_rank: int = 16, min_targets: int =
     if not n_cells:
         return vocabulary.selectExpr("word", "array(0D) AS vector")
 
-    # With nearly as many dimensions as words, each word would get a direction to itself.
-    rank = min(max_rank, math.isqrt(vocabulary.count()))
-    als = ALS(rank=rank, maxIter=6, implicitPrefs=True, alpha=10.0, regParam=0.1, seed=1)
+    # Strong regularisation keeps spare dimensions from giving each word a direction to itself.
+    als = ALS(rank=rank, maxIter=6, implicitPrefs=True, alpha=10.0, regParam=1.0, seed=1)
     model = als.setNumBlocks(n_cells // _CELLS_PER_BLOCK + 2).fit(cells)
+    # The factors of a word that is cut off from all others can shrink to nothing.
+    unit = f"nvl(try_divide(x, length), sqrt(1 / {rank}))"
     return (
         model.userFactors.toDF("user", "factors")
         .join(vocabulary, "user")
-        .selectExpr("*", "sqrt(aggregate(factors, 0D, (total, x) -> total + x * x)) AS length")
-        .where("length > 0")
-        .selectExpr("word", "transform(factors, x -> x / length) AS vector")
+        .selectExpr("*", "aggregate(factors, 0D, (length, x) -> hypot(length, x)) AS length")
+        .selectExpr("word", f"transform(factors, x -> {unit}) AS vector")
     )
 
 

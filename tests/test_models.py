@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from linkmill.models import neighbours, spam, suggestions, topics, url_paths, word_vectors
+from linkmill.models.clustering import cluster_by_direction
 from linkmill.models.training import load_model, read_quality
 from linkmill.sources.tables import SCHEMAS
 from tests.builders import frame
@@ -62,7 +63,8 @@ def test_topic_model_generalises_and_can_be_reloaded(spark, tmp_path, links, lab
     misleading = labels.withColumn("topic", F.expr("if(is_holdout, 'other', topic)"))
     assert_same_rows(topics.train_topic_model(links, misleading, str(tmp_path)), expected)
     assert read_quality(spark, str(tmp_path)) == {"n_held_out": 30, "accuracy": 0.0}
-    assert_same_rows(topics.predict_topics(load_model(str(tmp_path)), links), expected)
+    saved = topics.load_topics(spark, str(tmp_path))
+    assert_same_rows(topics.predict_topics(saved, links), expected)
 
 
 def test_topics_are_null_without_training_rows(tmp_path, links, labels):
@@ -91,7 +93,8 @@ def test_url_model_beats_the_keywords_on_new_urls(spark, tmp_path):
     scored = url_paths.train_url_model(counts, "R2", str(tmp_path))
     quality = {"n_pages": 40, "area_under_roc": 1.0, "keyword_area_under_roc": 0.5}
     assert read_quality(spark, str(tmp_path)) == quality
-    later = url_paths.score_urls(load_model(str(tmp_path)), scored.drop("score"))
+    saved = url_paths.load_url_model(spark, str(tmp_path))
+    later = url_paths.score_urls(saved, scored.drop("score"))
     assert_same_rows(later, rows_of(scored))
 
 
@@ -111,7 +114,7 @@ def test_most_linked_baseline_equals_brute_force(spark, monkeypatch):
     monkeypatch.setattr(suggestions, "_STRIDE", 2)
     edges = [*(("all", t) for t in "abcdef"), ("a", "c"), ("b", "c"), ("b", "e"), ("c", "e")]
     known = frame(spark, "source_domain string, target_domain string", edges)
-    found = suggestions.suggest(suggestions.fit_suggestions(known, max_audiences=1), known, k=4)
+    found = suggestions.suggest(suggestions.fit_suggestions(known, n_audiences=1), known, k=4)
     best = {"a": "ebdf", "b": "adf", "c": "abdf"}
     assert_same_rows(found, [(s, i, t) for s in best for i, t in enumerate(best[s], 1)])
 
@@ -122,16 +125,56 @@ def test_related_words_share_a_topic(tmp_path, links):
     assert sum(row.word[:4] == row.related_word[:4] for row in related) >= 0.95 * len(related)
 
 
-def test_nearest_neighbours_equal_brute_force(spark, monkeypatch):
-    monkeypatch.setattr(neighbours, "_TILE_SIZE", 50)
-    points = np.random.default_rng(2).normal(size=(600, 4))
+def test_a_word_of_a_single_link_has_neighbours_too(spark, tmp_path, links):
+    lone = spark.sql("SELECT 'R1', 'a.test', 'b.test', 'lone', false")
+    related = word_vectors.related_words(links.union(lone), f"{tmp_path}/vectors", k=3)
+    assert related.where("word = 'lone'").count() == 3
+
+
+def unit_vectors(spark, n: int):
+    points = np.random.default_rng(2).normal(size=(n, 16))
     points /= np.linalg.norm(points, axis=1, keepdims=True)
-    cosines = points @ points.T
-    expected = [
-        (str(i), rank, str(j), cosines[i, j])
-        for i in range(len(points))
-        for rank, j in enumerate(np.argsort(-cosines[i])[1:4], 1)
-    ]
     rows = [(str(i), point.tolist()) for i, point in enumerate(points)]
-    vectors = frame(spark, "name string, vector array<double>", rows)
-    assert_same_rows(neighbours.nearest_neighbours(vectors, 3), expected)
+    return points, frame(spark, "name string, vector array<double>", rows)
+
+
+def test_nearest_neighbours_recall_those_of_brute_force(spark):
+    points, vectors = unit_vectors(spark, 4_096)
+    cosines = points @ points.T
+    exact = {(i, j) for i, row in enumerate(np.argsort(-cosines)[:, 1:4]) for j in row}
+    found = rows_of(neighbours.nearest_neighbours(vectors, 3))
+    pairs = [(int(name), int(other)) for name, _, other, _ in found]
+    assert len(pairs) == len(exact) and len(exact.intersection(pairs)) >= 0.95 * len(exact)
+    assert np.allclose([row[3] for row in found], [cosines[pair] for pair in pairs])
+
+
+def test_compared_pairs_grow_almost_linearly_even_among_equal_vectors(spark):
+    def n_pairs(n: int) -> int:
+        hot = F.expr("if(int(name) % 3 = 0, array_repeat(0.25D, 16), vector)")
+        blocks = neighbours.comparison_blocks(unit_vectors(spark, n)[1].withColumn("vector", hot), 64)
+        return sum(row["count"] ** 2 for row in blocks.groupBy("order_no", "block").count().collect())
+
+    assert n_pairs(8_192) < 11 * n_pairs(1_024)
+
+
+def test_no_two_features_are_confused_however_many_there_are(spark):
+    # Eight themes of 40,000 words each, and every word is used by two of its theme's ten sites.
+    cells = spark.range(640_000).selectExpr(
+        "id DIV 80000 * 10 + id * 9 DIV 8 % 10 AS site", "id DIV 2 AS word", "1D AS weight"
+    )
+    cluster_of = dict(cluster_by_direction(cells, "site", "word", 8).collect())
+    sites = np.arange(640_000) // 80_000 * 10 + np.arange(640_000) * 9 // 8 % 10
+    products = np.diag(np.bincount(sites)).astype(float)
+    np.add.at(products, (sites, sites.reshape(-1, 2)[:, ::-1].ravel()), 1)
+    cosines = products / np.sqrt(np.outer(products.diagonal(), products.diagonal()))
+    members = np.eye(8)[[cluster_of[site] for site in range(80)]]
+    to_centres = cosines @ members / np.sqrt((members.T @ cosines @ members).diagonal())
+    assert np.mean(to_centres.max(axis=1) - (to_centres * members).sum(axis=1) <= 0.01) >= 0.95
+
+
+@pytest.mark.parametrize(("k", "n_used"), [(3, 3), (6, 4)])
+def test_empty_clusters_start_anew_while_distinct_vectors_last(spark, k, n_used):
+    rows = [(i, word, weight) for i in range(8) for word, weight in [(-1, 9.0), (i // 2, 4.0)]]
+    cells = frame(spark, "site int, word int, weight double", rows)
+    cluster_of = dict(cluster_by_direction(cells, "site", "word", k).collect())
+    assert len({cluster_of[site] for site in range(0, 8, 2)}) == n_used
