@@ -1,6 +1,7 @@
 """Link graph algorithms as iterated joins and aggregations.
 
-An iteration reads its predecessor exactly once, so several of them make one plan in which the edges
-are shuffled once and each iteration adds a single stage. After every few iterations the state goes
-to a work table in the shared folder, which keeps plans short and bounds what a lost executor costs.
+Where all vertices speak in every iteration, several iterations make one plan in which the edges are
+shuffled once (``iteration``). Where activity dies down, only the changed vertices are joined to
+bucketed edges (``frontier``). Either way the state goes to work tables in the shared folder, which
+keeps plans short and bounds what a lost executor costs.
 """

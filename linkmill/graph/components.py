@@ -6,6 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from linkmill.graph.frontier import least_labels
 from linkmill.graph.graph import Graph
 from linkmill.graph.iteration import chained, least_label_step, until_stable
 from linkmill.operators.skew import look_up
@@ -76,12 +77,12 @@ def _least_labels_both_ways(graph: Graph, seeds: DataFrame) -> DataFrame:
     # A reversed copy of the graph under complemented ids lets one set of iterations do both.
     mirrored = replace(
         graph,
-        edges=graph.with_loops().edges.selectExpr("stack(2, src, dst, ~dst, ~src) AS (src, dst)"),
+        edges=graph.edges.selectExpr("stack(2, src, dst, ~dst, ~src) AS (src, dst)"),
         hubs=[*graph.hubs, *(~hub for hub in graph.hubs)],
     )
     both_seeds = seeds.selectExpr("explode(array(id, ~id)) AS id", "label")
     return (
-        until_stable(both_seeds, chained(least_label_step(mirrored)))
+        least_labels(mirrored, both_seeds)
         .selectExpr("greatest(id, ~id) AS vertex", "id >= 0 AS is_forward", "label")
         .groupBy(F.col("vertex").alias("id"))
         .agg(

@@ -1,47 +1,23 @@
-"""Densely linked regions, the mark of link farms: triangles, cores and communities.
+"""Densely linked regions, the mark of link farms: cores and communities.
 
-All of these ignore the direction of edges.
+Both ignore the direction of edges.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from linkmill.graph.frontier import propagate
 from linkmill.graph.graph import Graph
-from linkmill.graph.iteration import chained, repeat, until_stable
+from linkmill.graph.iteration import repeat
 from linkmill.operators.frames import most_frequent
-from linkmill.storage.workspace import materialize
 
-
-def triangles(graph: Graph) -> DataFrame:
-    """``name``, ``n_neighbours``, ``n_triangles`` and the local clustering ``coefficient``.
-
-    Each vertex lists only its neighbours of higher degree. With ``m`` edges no such list is longer
-    than sqrt(2m), and a hub's is nearly empty. A triangle is found once, by intersecting the lists
-    of its two lower corners; pairs of neighbours are never spelled out.
-    """
-    graph = graph.undirected()
-    degrees = materialize(graph.out_degrees())
-    edges = graph.edges.where("src < dst")
-    for end in "src", "dst":
-        edges = graph.attach(edges, degrees.toDF("id", f"{end}_degree"), end)
-    upward = edges.selectExpr(
-        "if(src_degree <= dst_degree, src, dst) AS id",
-        "if(src_degree <= dst_degree, dst, src) AS up",
-    )
-    lists = materialize(upward.groupBy("id").agg(F.collect_list("up").alias("higher")))
-
-    lower_sides = lists.where("size(higher) > 1").selectExpr("*", "explode(higher) AS middle")
-    closed = graph.attach(lower_sides, lists.toDF("id", "above_middle"), "middle").selectExpr(
-        "id", "middle", "explode(array_intersect(higher, above_middle)) AS top"
-    )
-    corners = closed.selectExpr("explode(array(id, middle, top)) AS id").groupBy("id").count()
-    counted = degrees.join(corners, "id", "left").selectExpr(
-        "id",
-        "out_degree AS n_neighbours",
-        "coalesce(count, 0) AS n_triangles",
-        "coalesce(try_divide(2 * count, out_degree * (out_degree - 1)), 0D) AS coefficient",
-    )
-    return graph.named(counted)
+_MOVED_COUNTS = """map_filter(
+    map_zip_with(counts, moves, (at, n, more) -> nvl(n, 0) + nvl(more, 0)), (at, n) -> n > 0)"""
+_H_INDEX = """aggregate(
+    sort_array(map_entries(counts), false),
+    struct(0L AS n, 0L AS h),
+    (above, at) -> struct(above.n + at.value AS n,
+                          greatest(above.h, least(at.key, above.n + at.value)) AS h)).h"""
 
 
 def core_numbers(graph: Graph) -> DataFrame:
@@ -49,20 +25,32 @@ def core_numbers(graph: Graph) -> DataFrame:
 
     Starting from the degrees, each vertex keeps taking the greatest ``k`` such that ``k`` of its
     neighbours stand at ``k`` or above. The values only fall, and where they stop they are exact
-    (Montresor, De Pellegrini and Miorandi, 2013).
+    (Montresor, De Pellegrini and Miorandi, 2013). A vertex counts its neighbours per level, so only
+    those that move need to speak. With ``m`` edges there are fewer than 2 sqrt(m) distinct degrees.
     """
-    graph = graph.undirected()
-    looped, degrees = graph.with_loops(), graph.out_degrees()
-    running = "sum(if(is_own, 0, count)) OVER (PARTITION BY id ORDER BY level DESC) AS at_or_above"
-    h_index = F.expr("max(least(level, at_or_above))")
-    results = h_index.alias("level"), (h_index < F.expr("max_by(level, is_own)")).alias("changed")
 
-    def step(levels: DataFrame) -> DataFrame:
-        # The window sees a vertex's distinct levels, fewer than 2 sqrt(m), not its neighbours.
-        histogram = _tally(looped, levels, "level", "src = dst AS is_own")
-        return histogram.selectExpr("*", running).groupBy("id").agg(*results)
+    def gather(moves: DataFrame) -> DataFrame:
+        signed = moves.selectExpr("id", "stack(2, level, 1, former, -1) AS (at, n)").dropna()
+        net = signed.groupBy("id", "at").agg(F.sum("n").alias("n"))
+        return net.groupBy("id").agg(F.expr("map_from_entries(collect_list((at, n))) AS moves"))
+
+    def update(met: DataFrame) -> DataFrame:
+        return (
+            met.withColumn("counts", F.expr(f"nvl({_MOVED_COUNTS}, counts)"))
+            .withColumn("former", F.col("level"))
+            .selectExpr("id", "counts", "former", f"if(moves IS NULL, former, {_H_INDEX}) AS level")
+            .selectExpr("*", "level < former AS changed")
+        )
 
-    cores = degrees.join(until_stable(degrees.toDF("id", "level"), chained(step)), "id")
+    graph = graph.undirected()
+    degrees = graph.out_degrees()
+    start = degrees.selectExpr(
+        "id",
+        "CAST(map() AS map<bigint, bigint>) AS counts",
+        "bigint(NULL) AS former",
+        "out_degree AS level",
+    )
+    cores = degrees.join(propagate(graph, start, ["level", "former"], gather, update), "id")
     return graph.named(
         cores.selectExpr("id", "out_degree AS n_neighbours", "int(level) AS core_number")
     )

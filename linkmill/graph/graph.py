@@ -5,12 +5,17 @@ from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, NumericType
 
 from linkmill.functions.literals import sql_in
 from linkmill.operators.frames import with_sort_key
 from linkmill.operators.skew import hot_keys, look_up
+from linkmill.session import shuffle_partitions
 from linkmill.storage.workspace import WorkTable, materialize
 
+# The most vertices per task whose state a join may hold in memory.
+MAX_HASHED_VERTICES = 2_000_000
+
 
 @dataclass(frozen=True)
 class Graph:
@@ -23,6 +28,7 @@ class Graph:
     vertices: DataFrame
     edges: DataFrame
     hubs: Sequence[int]
+    n_vertices: int
 
     @classmethod
     def from_edges(cls, named_edges: DataFrame) -> "Graph":
@@ -37,7 +43,7 @@ class Graph:
             for name, end in ("source", "src"), ("target", "dst"):
                 ids = vertices.selectExpr(f"name AS {name}", f"id AS {end}")
                 edges = look_up(edges, ids, name, hot=hub_names).drop(name)
-            return cls(vertices, materialize(edges), [hub.id for hub in hubs])
+            return cls(vertices, materialize(edges), [hub.id for hub in hubs], vertices.count())
 
     def with_edges(self, edges: DataFrame) -> "Graph":
         return replace(self, edges=edges)
@@ -61,8 +67,12 @@ class Graph:
 
     def attach(self, rows: DataFrame, state: DataFrame, end: str, how: str = "inner") -> DataFrame:
         """Join to each row the ``state`` of the vertex in its column ``end``."""
-        # State has one row per vertex and is spread evenly; hashing it saves sorting the edges.
-        per_vertex = state.withColumnRenamed("id", end).hint("shuffle_hash")
+        per_vertex = state.withColumnRenamed("id", end)
+        n_per_task = self.n_vertices / shuffle_partitions(state.sparkSession)
+        is_narrow = all(isinstance(f.dataType, NumericType | BooleanType) for f in state.schema)
+        # Hashing the state saves sorting the edges, but a hash table cannot spill.
+        if is_narrow and n_per_task <= MAX_HASHED_VERTICES:
+            per_vertex = per_vertex.hint("shuffle_hash")
         return look_up(rows, per_vertex, end, how, hot=self.hubs)
 
     def send(self, state: DataFrame, *message: str, when: str = "true") -> DataFrame:

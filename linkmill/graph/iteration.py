@@ -42,14 +42,14 @@ def until_stable(state: DataFrame, job: Step) -> DataFrame:
             return state.drop("changed")
 
 
-def least_label_step(looped: Graph, passed_on: str = "label", kept: Sequence[str] = ()) -> Step:
+def least_label_step(looped: Graph, kept: Sequence[str] = ()) -> Step:
     """A step in which each vertex takes the least ``label`` among its own and those sent to it.
 
-    ``looped`` comes from ``Graph.with_loops``. ``passed_on`` is the SQL for what a label becomes
-    across an edge, and ``kept`` names further columns of the state. Only vertices whose label has
-    just ``changed`` send, and a vertex gets its first row when a label reaches it.
+    ``looped`` comes from ``Graph.with_loops``. ``kept`` names further columns of the state. Only
+    vertices whose label has just ``changed`` send. Such steps can be chained, but each reads all
+    edges; ``graph.frontier`` suits algorithms that may take many.
     """
-    message = [f"if(src = dst, label, {passed_on}) AS label", "if(src = dst, label, NULL) AS own"]
+    message = ["label", "if(src = dst, label, NULL) AS own"]
     message += [f"if(src = dst, {name}, NULL) AS {name}" for name in kept]
     results = [F.expr(f"min({name}) AS {name}") for name in ("label", *kept)]
     results.append(F.expr("min(label) IS DISTINCT FROM min(own) AS changed"))

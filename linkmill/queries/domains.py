@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from linkmill.graph import components, density, distance, ranking
-from linkmill.graph.graph import Graph
+from linkmill.graph import components, density, distance, ranking, triangles
+from linkmill.graph.graph import Graph, domain_graph
 from linkmill.queries.warehouse import Warehouse, output_folder
 from linkmill.reports import backlinks
 from linkmill.storage.files import join
@@ -52,7 +52,7 @@ def domain_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
 def domain_trustrank(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trust that reaches each domain from the hand-picked ones along followed links."""
     warehouse = Warehouse(spark, data_dir)
-    graph = warehouse.graph()
+    graph = domain_graph(warehouse.links())
     followed = graph.with_edges(graph.edges.where("followed"))
     return ranking.trustrank(followed, warehouse.trusted_domains()).toDF("domain_name", "trust")
 
@@ -82,7 +82,7 @@ def domain_strong_components(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def domain_triangles(spark: SparkSession, data_dir: str) -> DataFrame:
     """How tightly each domain's neighbours link among themselves."""
-    return _by_domain(density.triangles(Warehouse(spark, data_dir).graph()))
+    return _by_domain(triangles.triangles(Warehouse(spark, data_dir).graph()))
 
 
 def domain_core_numbers(spark: SparkSession, data_dir: str) -> DataFrame:

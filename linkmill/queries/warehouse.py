@@ -7,10 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from linkmill.functions.domains import SuffixRules
 from linkmill.graph.graph import Graph, domain_graph
 from linkmill.operators.counts import good_counts
-from linkmill.operators.links import external_links, link_pages, page_link_counts
+from linkmill.operators.links import external_links, link_pages, page_link_counts, records_and_links
 from linkmill.operators.records import pages
 from linkmill.sources.suffixes import suffix_rules
 from linkmill.sources.tables import read_table
+from linkmill.storage.files import Files, join
 from linkmill.storage.workspace import new_folder
 
 # The ready-made queries that have a threshold keep counts strictly above this one.
@@ -39,6 +40,9 @@ class Warehouse:
     def links(self) -> DataFrame:
         return external_links(self.pages(), self.rules())
 
+    def pages_and_links(self) -> DataFrame:
+        return records_and_links(self.pages(), self.rules())
+
     def link_pages(self) -> DataFrame:
         return link_pages(self.pages(), self.rules())
 
@@ -49,6 +53,11 @@ class Warehouse:
         return good_counts(self.table(table))
 
     def graph(self) -> Graph:
+        """The domain graph: from the table ``domain_link_graph`` if there is one, else parsed."""
+        stored = join(self.data_dir, "domain_link_graph.parquet")
+        if Files(self.spark, stored).exists(stored):
+            edges = self.spark.read.parquet(stored).select("source_domain", "target_domain")
+            return Graph.from_edges(edges.toDF("source", "target"))
         return domain_graph(self.links())
 
     def trusted_domains(self) -> DataFrame:

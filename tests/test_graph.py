@@ -1,12 +1,15 @@
 """Graph algorithms against brute force, on a small graph whose hub gets salted."""
 
 import random
+import re
 from itertools import combinations, pairwise
 
 import pytest
 
-from linkmill.graph import components, density, distance, ranking
+from linkmill.graph import components, density, distance, ranking, triangles
 from linkmill.graph.graph import Graph
+from linkmill.queries.warehouse import Warehouse
+from linkmill.storage.workspace import WorkTable
 from tests import brute_force
 from tests.builders import frame
 from tests.compare import assert_same_rows
@@ -47,6 +50,35 @@ def graph(spark, as_if_large, built) -> Graph:
     return built["graph"]
 
 
+@pytest.fixture
+def stored_plans(monkeypatch, capsys) -> list[str]:
+    """The plans of all work tables that are stored from now on."""
+    plans, store = [], WorkTable.store
+
+    def explain_and_store(table, rows, *buckets):
+        rows.explain()
+        plans.append(capsys.readouterr().out)
+        return store(table, rows, *buckets)
+
+    monkeypatch.setattr(WorkTable, "store", explain_and_store)
+    return plans
+
+
+def test_a_step_reads_only_the_frontiers_edges_and_shuffles_none(spark, as_if_large, stored_plans):
+    chain = list(pairwise("abcd"))
+    found = distance.distance_from(graph_of(spark, chain), names_frame(spark, "a"))
+    assert_same_rows(found, brute_force.nearest_origins(chain, ["a"]))
+    steps = [plan for plan in stored_plans if "offer" in plan]
+    assert len(steps) == 4
+    assert all(plan.count("Exchange") == 1 and "SelectedBucketsCount: 1 " in plan for plan in steps)
+
+
+def test_a_stored_graph_spares_the_crawl(spark, tmp_path):
+    edges = frame(spark, "source_domain string, target_domain string", [("a", "b")])
+    edges.write.parquet(f"{tmp_path}/domain_link_graph.parquet")
+    assert_same_rows(Warehouse(spark, str(tmp_path)).graph().vertices.select("name"), zip("ab"))
+
+
 def test_pagerank(graph):
     expected = brute_force.surfer_scores(NAMES, EDGES, NAMES, iterations=7)
     assert_same_rows(ranking.pagerank(graph, iterations=7), expected)
@@ -95,8 +127,10 @@ def test_the_core_need_not_hold_the_best_connected_vertex(spark):
     assert_same_rows(found, brute_force.strong_components(edges))
 
 
-def test_triangles(graph):
-    assert_same_rows(density.triangles(graph), brute_force.triangles(EDGES))
+def test_triangles_spell_out_their_lists_only_after_the_shuffle(graph, stored_plans):
+    assert_same_rows(triangles.triangles(graph), brute_force.triangles(EDGES))
+    join = r"ShuffledHashJoin \[tile.*?Generate explode\(middles"
+    assert "Exchange" not in re.search(join, stored_plans[-1], re.DOTALL)[0]
 
 
 def test_core_numbers(graph):
