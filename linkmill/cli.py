@@ -13,8 +13,8 @@ from linkmill.operators.counts import NO_THRESHOLD
 from linkmill.operators.links import DEFAULT_LINK_PAGE_RULE, LinkPageRule
 from linkmill.operators.segments import MODES
 from linkmill.plans.aggregation import aggregate_counts, aggregate_link_pages
-from linkmill.plans.backlog import Backlog, records_in_files
 from linkmill.plans.extraction import AnchorOutput, LinkPageOutput, Output, extract_segments
+from linkmill.plans.file_backlog import FileBacklog, SegmentFiles
 from linkmill.plans.ingest import damaged_files, ingest_records
 from linkmill.plans.ledger import Ledger
 from linkmill.plans.segment_list import build_segment_list
@@ -78,8 +78,8 @@ def _aggregate_links(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _backlog(spark: SparkSession, args: argparse.Namespace) -> None:
     """Extract the listed segments that the ledger does not have yet."""
-    backlog = Backlog(
-        records_in_files(spark),
+    backlog = FileBacklog(
+        SegmentFiles.at_listed_uris(spark),
         _rules(spark, args),
         Ledger(spark, args.ledger),
         args.output,

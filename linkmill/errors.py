@@ -7,3 +7,7 @@ class BadInputError(ValueError):
 
 class TooManyRowsError(ValueError):
     """A list that is small by nature, such as the suffix rules, exceeded its size bound."""
+
+
+class UnfinishedSegmentsError(RuntimeError):
+    """A workflow published nothing, because segments that it needs ended in an error."""

@@ -7,6 +7,7 @@ forms are unambiguous without quoting.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from linkmill.functions.urls import on_one_line
 from linkmill.operators.frames import evaluate_once
 
 # The threshold that keeps every key.
@@ -51,8 +52,9 @@ def total_counts(counts: DataFrame, threshold: int = NO_THRESHOLD) -> DataFrame:
 
 
 def host_anchor_key(host: Column | str, anchor: Column | str) -> Column:
-    """Pack host and anchor into one key. A stray tab in the host is percent-encoded."""
-    return F.concat(F.replace(host, F.lit("\t"), F.lit("%09")), F.lit("\t"), anchor)
+    """Pack host and anchor into one key. Tabs and line ends in the host are percent-encoded."""
+    spelled = F.replace(on_one_line(host), F.lit("\t"), F.lit("%09"))
+    return F.concat(spelled, F.lit("\t"), anchor)
 
 
 def host_of_key(key: Column | str) -> Column:

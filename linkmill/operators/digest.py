@@ -2,7 +2,7 @@
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkmill.functions.domains import SuffixRules
@@ -22,46 +22,51 @@ class SegmentStats(NamedTuple):
 
 
 def digest_records(
-    records: DataFrame, rules: SuffixRules, anchors: bool, link_pages: LinkPageRule | None = None
+    records: DataFrame,
+    rules: SuffixRules,
+    link_key: Column | None,
+    link_pages: LinkPageRule | None = None,
 ) -> DataFrame:
-    """Narrow rows with a ``segment_id``, from a ``wat_records`` table or ``sources.wat.unpack``.
+    """Counts ``n`` by ``segment_id``, from a ``wat_records`` table or ``sources.wat.unpack``.
 
-    Each record or damaged file has a row with ``is_record``, the struct ``bad`` if it is unusable,
-    and its URL as ``link_page`` if it meets that rule. With ``anchors``, each external link has a
-    further row in which only ``host`` and ``anchor`` are set.
+    Records and damaged files are counted by ``is_record``, the struct ``bad`` if they are unusable,
+    and their URL as ``link_page`` if they meet that rule. External links are counted by ``key``,
+    the value of ``link_key``, if that is given. Each task combines its counts as it parses, so
+    neither single links nor ordinary records are ever shuffled or stored.
     """
     if "damage" not in records.columns:
         records = records.withColumn("damage", F.lit(None).cast("string"))
     # The bodies of good records go at once, so that no later step copies them.
     rows = parse_records(records).withColumn("bad", F.expr(_BAD))
-    per_record = {"is_record": "damage IS NULL", "bad": "bad"}
+    counted_by = {"is_record": F.isnull("damage"), "bad": F.col("bad")}
     if link_pages:
         rows = mark_link_pages(rows, rules, link_pages)
-        per_record["link_page"] = "if(is_link_page, source_url, NULL)"
-    if not anchors:
-        return rows.selectExpr("segment_id", *(f"{v} AS {name}" for name, v in per_record.items()))
-    return records_and_links(rows, rules).selectExpr(
-        "segment_id",
-        *(f"if(link_pos IS NULL, {value}, NULL) AS {name}" for name, value in per_record.items()),
-        "if(link_pos IS NULL, NULL, source_host) AS host",
-        "anchor",
+        counted_by["link_page"] = F.expr("if(is_link_page, source_url, NULL)")
+    if link_key is not None:
+        rows, is_link = records_and_links(rows, rules), F.isnotnull("link_pos")
+        counted_by = {name: F.when(~is_link, value) for name, value in counted_by.items()}
+        counted_by["key"] = F.when(is_link, link_key)
+    return rows.withColumns(counted_by).groupBy("segment_id", *counted_by).agg(
+        F.count("*").alias("n")
     )
 
 
+def one_row_each(counted: DataFrame) -> DataFrame:
+    """Each row of a digest ``n`` times."""
+    return counted.selectExpr("*", "explode(sequence(1, n)) AS copy_no")
+
+
 def rejects_in(digest: DataFrame) -> DataFrame:
     """The bad records and damaged files, as the quarantine stores them."""
-    return digest.where("bad.reason IS NOT NULL").select("bad.*")
+    return one_row_each(digest.where("bad.reason IS NOT NULL")).select("bad.*")
 
 
 def segment_stats(digest: DataFrame) -> dict[str, SegmentStats]:
+    kinds = "is_record", "is_record AND bad.reason IS NOT NULL", "NOT is_record"
     counts = (
         digest.where("is_record IS NOT NULL")
         .groupBy("segment_id")
-        .agg(
-            F.expr("count_if(is_record)"),
-            F.expr("count_if(is_record AND bad.reason IS NOT NULL)"),
-            F.expr("count_if(NOT is_record)"),
-        )
+        .agg(*(F.expr(f"sum(if({kind}, n, 0))") for kind in kinds))
     )
     rows = collect_small(counts, MAX_SEGMENTS, "segments")
     return {segment_id: SegmentStats(*figures) for segment_id, *figures in rows}

@@ -54,6 +54,11 @@ def in_rank_order(value: str) -> Column:
     return F.sort_array(F.collect_list(F.struct("rank_no", value)))[value]
 
 
+def starts_partition() -> Column:
+    """Whether a row is the first of its task."""
+    return F.monotonically_increasing_id() % (1 << _ROW_BITS) == 0
+
+
 def with_sort_key(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
     """Add a unique number that rises with ``order`` but has gaps.
 

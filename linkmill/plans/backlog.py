@@ -2,20 +2,21 @@
 
 Segments are extracted in waves, each a single Spark job that fills the cluster. A wave is logged
 only after its output is in place, so a crash costs one wave at most, and what that wave left
-behind is replaced when it runs again.
+behind is replaced, or set aside if the segment fails, when it runs again.
 """
 
 import logging
 from collections import defaultdict
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from linkmill.functions.domains import SuffixRules
+from linkmill.operators.digest import SegmentStats
 from linkmill.operators.frames import collect_small
 from linkmill.operators.links import DEFAULT_LINK_PAGE_RULE, LinkPageRule
 from linkmill.operators.segments import (
@@ -26,9 +27,9 @@ from linkmill.operators.segments import (
     pending_segments,
 )
 from linkmill.plans.extraction import AnchorOutput, LinkPageOutput, Output, extract
-from linkmill.plans.ledger import Attempt, Ledger
-from linkmill.sources.wat import find_segments, read_wat_files, unpack
-from linkmill.storage.files import Files, base_name, join, literal
+from linkmill.plans.ledger import NO_ID, NOTHING_FOUND, Attempt, Ledger
+from linkmill.sinks.publish import folder_name, set_aside
+from linkmill.storage.files import Files, join
 
 log = logging.getLogger(__name__)
 
@@ -44,20 +45,11 @@ def records_in_table(records: DataFrame) -> RecordSource:
     return lambda wave: records.where(in_segments(wave))
 
 
-def records_in_files(spark: SparkSession, segment_pattern: str | None = None) -> RecordSource:
-    """Take segments from WAT files: at their listed URIs, or by id under ``segment_pattern``."""
-
-    def records_of(wave: Wave) -> DataFrame | None:
-        listed = {literal(uri.rpartition("/")[0]) for uris in wave.values() for uri in uris if uri}
-        folders = {
-            folder
-            for pattern in ([segment_pattern] if segment_pattern else listed)
-            for folder in find_segments(spark, pattern)
-            if base_name(folder) in wave
-        }
-        return unpack(read_wat_files(spark, sorted(folders))) if folders else None
-
-    return records_of
+def entries_by_segment(entries: Iterable[Row]) -> Wave:
+    uris = defaultdict(list)
+    for entry in entries:
+        uris[entry.segment_id].append(entry.segment_uri)
+    return uris
 
 
 @dataclass(frozen=True)
@@ -103,22 +95,28 @@ class Backlog:
 
     def run(self, segment_list: DataFrame) -> list[Attempt]:
         """Extract the pending segments, from the end of the list. Failed ones are not retried."""
-        return self._work_through(self.pending(segment_list).orderBy("run_order"))
+        pending = self.pending(segment_list).orderBy("run_order")
+        return self._work_through(collect_small(pending, MAX_SEGMENTS, "segments"))
 
     def retry_failed(self) -> list[Attempt]:
         """Extract the segments that have failed and never succeeded."""
-        return self._work_through(failed_segments(self._attempts()).orderBy("segment_id"))
+        failed = failed_segments(self._attempts()).orderBy("segment_id")
+        return self._work_through(collect_small(failed, MAX_SEGMENTS, "segments"))
 
     def _attempts(self) -> DataFrame:
         return self.ledger.read().where(F.col("run_mode") == self.mode)
 
-    def _work_through(self, entries: DataFrame) -> list[Attempt]:
+    def _done(self, segment_ids: Collection[str]) -> dict[str, str | None]:
+        """Those of the segments that have ever succeeded, each with the URI under which it did."""
+        if not segment_ids:
+            return {}
+        done = self._attempts().where(in_segments(segment_ids) & (F.col("status") == "done"))
+        return dict(done.groupBy("segment_id").agg(F.max("segment_uri")).collect())
+
+    def _work_through(self, entries: Iterable[Row]) -> list[Attempt]:
         # The folder is there from the start, for the stop marker and for readers.
         Files(self.ledger.spark, self.output_root).make_folder(self.output_root)
-        uris = defaultdict(list)
-        for entry in collect_small(entries, MAX_SEGMENTS, "segments"):
-            uris[entry.segment_id].append(entry.segment_uri)
-        segments, attempts = list(uris.items()), []
+        segments, attempts = list(entries_by_segment(entries).items()), []
         for start in range(0, len(segments), self.segments_per_wave):
             if self.is_stopped():
                 log.info("found %s; %d segments are left", self.stop_marker, len(segments) - start)
@@ -128,18 +126,20 @@ class Backlog:
 
     def _run_wave(self, wave: Wave) -> list[Attempt]:
         try:
-            done, error = self._extract(wave), "no records found"
+            attempts = self._attempt(wave)
         except (Py4JJavaError, PySparkException, OSError) as failure:
             if len(wave) > 1:
                 return self._isolate_failure(wave)
-            done, error = set(), f"{type(failure).__name__}: {failure}"
-        attempts = [
-            Attempt(segment_id, uri, None if segment_id in done else error)
-            for segment_id, uris in wave.items()
-            for uri in uris
-        ]
+            error = f"{type(failure).__name__}: {failure}"
+            attempts = [Attempt(each, uri, error) for each, uris in wave.items() for uri in uris]
+        self._set_aside_leftovers(wave.keys() - {a.segment_id for a in attempts if not a.error})
         self.ledger.log(self.mode, attempts)
-        log.info("%s mode: %d of a wave of %d segments done", self.mode, len(done), len(wave))
+        for failed in (attempt for attempt in attempts if attempt.error):
+            level = logging.WARNING if failed.was_interrupted else logging.INFO
+            name = failed.segment_uri or failed.segment_id
+            log.log(level, "%s mode: %s failed: %.300s", self.mode, name, failed.error)
+        n_done = sum(not attempt.error for attempt in attempts)
+        log.info("%s mode: %d of a wave of %d entries done", self.mode, n_done, len(attempts))
         return attempts
 
     def _isolate_failure(self, wave: Wave) -> list[Attempt]:
@@ -150,11 +150,29 @@ class Backlog:
                 attempts += self._run_wave(dict(half))
         return attempts
 
-    def _extract(self, wave: Wave) -> set[str]:
-        """Write the wave's output and return the ids of the segments that have records."""
-        named = {segment_id: uris for segment_id, uris in wave.items() if segment_id is not None}
-        records = self.source(named) if named else None
+    def _set_aside_leftovers(self, failed: set[str | None]) -> None:
+        """Take what unfinished attempts left of these segments out of aggregation's view."""
+        files = Files(self.ledger.spark, self.output_root)
+        present = set(files.names_in(self.output_root))
+        left = {each for each in failed - {None} if folder_name(each) in present}
+        for segment_id in left - self._done(left).keys():
+            set_aside(files, join(self.output_root, folder_name(segment_id)))
+
+    def _attempt(self, wave: Wave) -> list[Attempt]:
+        stats = self._extract({each: uris for each, uris in wave.items() if each is not None})
+        errors = {each: None for each, figures in stats.items() if figures.n_records}
+        errors[None] = NO_ID
+        return [
+            Attempt(segment_id, uri, errors.get(segment_id, NOTHING_FOUND))
+            for segment_id, uris in wave.items()
+            for uri in uris
+        ]
+
+    def _extract(self, wave: Wave, even_if_empty: bool = False) -> dict[str, SegmentStats]:
+        records = self.source(wave) if wave else None
         if records is None:
-            return set()
-        stats = extract(records, self.rules, [self.output], if_exists="replace")
-        return {segment_id for segment_id, each in stats.items() if each.n_records}
+            return {}
+        wanted = list(wave) if even_if_empty else []
+        return extract(
+            records, self.rules, [self.output], if_exists="replace", even_if_empty=wanted
+        )

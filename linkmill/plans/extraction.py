@@ -1,28 +1,36 @@
 """Per-segment extraction of anchor counts and link pages.
 
 Reading and parsing the crawl is by far the greatest cost, so a run does it exactly once, for any
-number of segments and outputs. That pass needs no shuffle and leaves a narrow digest of the
-records in a work table. Outputs, quarantine and statistics all come from the digest.
+number of segments and outputs. That pass counts as it goes and leaves only the totals, its digest,
+in a work table. Outputs, quarantine and statistics all come from the digest.
 """
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkmill.errors import BadInputError
 from linkmill.functions.domains import SuffixRules
+from linkmill.functions.urls import on_one_line
 from linkmill.operators.counts import NO_THRESHOLD, above, good_counts, host_anchor_key, split_key
-from linkmill.operators.digest import SegmentStats, digest_records, rejects_in, segment_stats
+from linkmill.operators.digest import (
+    SegmentStats,
+    digest_records,
+    one_row_each,
+    rejects_in,
+    segment_stats,
+)
 from linkmill.operators.links import DEFAULT_LINK_PAGE_RULE, LinkPageRule
 from linkmill.session import run_together
-from linkmill.sinks.lines import count_line, on_one_line
+from linkmill.sinks.lines import count_line, write_segment_lines
 from linkmill.sinks.publish import IfExists, refuse_existing_segments, write_by_segment
 from linkmill.sinks.quarantine import quarantine_batch, quarantine_of, quarantine_segments
 from linkmill.sources.lines import read_lines
-from linkmill.sources.wat import read_wat_files, require_segments, unpack
+from linkmill.sources.wat import read_wat_files, unpack
+from linkmill.sources.wat_listing import require_segments
 from linkmill.storage.files import Files, base_name, literal
 from linkmill.storage.workspace import WorkTable
 
@@ -35,21 +43,15 @@ class AnchorOutput:
     by_host: bool = False
     threshold: int = NO_THRESHOLD
 
+    @property
+    def key(self) -> Column:
+        """What an external link is counted under."""
+        return host_anchor_key("source_host", "anchor") if self.by_host else F.col("anchor")
+
     def write(self, digest: DataFrame, **placement) -> None:
-        keys = ["host", "anchor"] if self.by_host else ["anchor"]
-        links = digest.where("anchor IS NOT NULL")
-        counts = links.groupBy("segment_id", *keys).agg(F.count("*").alias("n"))
-        key = host_anchor_key(on_one_line("host"), "anchor") if self.by_host else F.col("anchor")
-        lines = above(counts, "n", self.threshold).withColumn("key", key)
-        write_by_segment(
-            lines,
-            self.root,
-            [count_line("key", "n")],
-            sort_by=["key"],
-            format="text",
-            compression="none",
-            **placement,
-        )
+        counts = digest.where("key IS NOT NULL").select("segment_id", "key", "n")
+        lines = above(counts, "n", self.threshold)
+        write_segment_lines(lines, self.root, count_line("key", "n"), "key", **placement)
 
     def read(self, spark: SparkSession) -> DataFrame:
         """What the files hold: ``segment_id``, ``host`` if tracked, ``anchor`` and ``n``."""
@@ -71,7 +73,8 @@ class LinkPageOutput:
     rule: LinkPageRule = DEFAULT_LINK_PAGE_RULE
 
     def write(self, digest: DataFrame, **placement) -> None:
-        found, line = digest.where("link_page IS NOT NULL"), on_one_line("link_page")
+        counts = digest.where("link_page IS NOT NULL").select("segment_id", "link_page", "n")
+        found, line = one_row_each(counts), on_one_line("link_page")
         write_by_segment(
             found, self.root, [line], format="text", compression="deflate", **placement
         )
@@ -100,12 +103,14 @@ def extract_segments(
     *,
     quarantine: str | None = None,
     strict: bool = False,
+    missing_ok: bool = False,
 ) -> dict[str, SegmentStats]:
     """Run ``extract`` on the WAT files of segment folders, given as paths or patterns.
 
-    If one of the segments already has output, this fails before reading anything.
+    If one of the segments already has output, this fails before reading anything. So does a path
+    without segment folders, unless ``missing_ok``.
     """
-    folders = require_segments(spark, segment_paths)
+    folders = require_segments(spark, segment_paths, missing_ok)
     for output in outputs:
         refuse_existing_segments(spark, output.root, [base_name(folder) for folder in folders])
     records = unpack(read_wat_files(spark, folders))
@@ -121,8 +126,9 @@ def extract(
     strict: bool = False,
     if_exists: IfExists = "error",
     batch_id: int | None = None,
+    even_if_empty: Collection[str] = (),
 ) -> dict[str, SegmentStats]:
-    """Write each output, one of a kind, for every segment that has records.
+    """Write each output, one of a kind, for the segments with records and ``even_if_empty``.
 
     ``records`` is a ``wat_records`` table or the result of ``sources.wat.unpack``. Bad records and
     damaged files go to the quarantine, by default that of the first output. With ``strict`` they
@@ -132,10 +138,11 @@ def extract(
     if len(kinds) != len(outputs):
         raise ValueError("a run writes at most one output of each kind")
     rule = kinds[LinkPageOutput].rule if LinkPageOutput in kinds else None
+    key = kinds[AnchorOutput].key if AnchorOutput in kinds else None
     spark = records.sparkSession
     quarantine = quarantine or quarantine_of(outputs[0].root)
     with WorkTable(spark) as work_table:
-        digest = work_table.store(digest_records(records, rules, AnchorOutput in kinds, rule))
+        digest = work_table.store(digest_records(records, rules, key, rule))
         stats = segment_stats(digest)
         bad = rejects_in(digest)
         has_bad = any(each.n_bad_records or each.n_damaged_files for each in stats.values())
@@ -143,15 +150,16 @@ def extract(
             example = bad.drop("body").first()
             raise BadInputError(f"{example.reason}: {example.file_path} {example.record_id or ''}")
 
-        segments = [segment_id for segment_id, each in stats.items() if each.n_records]
+        segments = {name for name, each in stats.items() if each.n_records} | set(even_if_empty)
+        weights = {name: each.n_records + each.n_damaged_files for name, each in stats.items()}
         if if_exists == "error":
             for output in outputs:
                 refuse_existing_segments(spark, output.root, segments)
         placement = {"segments": segments, "if_exists": if_exists, "batch_id": batch_id}
-        writes = [partial(output.write, digest, **placement) for output in outputs]
+        writes = [partial(output.write, digest, weights=weights, **placement) for output in outputs]
         if batch_id is not None:
             writes.append(partial(quarantine_batch, bad, quarantine, batch_id))
         elif has_bad or Files(spark, quarantine).exists(quarantine):
-            writes.append(partial(quarantine_segments, bad, quarantine, segments))
+            writes.append(partial(quarantine_segments, bad, quarantine, segments, weights))
         run_together(spark, writes)
     return stats

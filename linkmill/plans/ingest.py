@@ -9,7 +9,8 @@ from linkmill.errors import BadInputError
 from linkmill.sinks.publish import new_output
 from linkmill.sinks.quarantine import quarantine_of
 from linkmill.sources.tables import SCHEMAS
-from linkmill.sources.wat import read_wat_files, require_segments, unpack
+from linkmill.sources.wat import read_wat_files, unpack
+from linkmill.sources.wat_listing import require_segments
 from linkmill.storage.files import Files, join, sibling
 
 _DAMAGE_REPORT = "damaged-files"
@@ -22,14 +23,16 @@ def ingest_records(
     *,
     relative_to: str | None = None,
     strict: bool = False,
+    missing_ok: bool = False,
 ) -> DataFrame:
     """Write the records of all sound files in the segment folders as a new table, and scan it.
 
     Damaged files are listed beside the records (see ``damaged_files``), or fail a ``strict`` run.
-    File paths are stored relative to the folder ``relative_to`` if that is given.
+    File paths are stored relative to the folder ``relative_to`` if that is given. A path without
+    segment folders is an error unless ``missing_ok``.
     """
     files = Files(spark, table)
-    wat_files = read_wat_files(spark, require_segments(spark, segment_paths))
+    wat_files = read_wat_files(spark, require_segments(spark, segment_paths, missing_ok))
     if relative_to:
         root = join(Files(spark, relative_to).qualified(relative_to), "")
         path = F.col("file_path")

@@ -3,15 +3,23 @@
 from collections.abc import Sequence
 from typing import NamedTuple
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkmill.operators.frames import text_frame
 from linkmill.sinks.publish import staging_folder
 from linkmill.sources.tables import SCHEMAS
 from linkmill.storage.files import Files, join
 
-_SCHEMA = SCHEMAS["segment_status"] + ", segment_uri string, error string"
+_SCHEMA = (
+    f"{SCHEMAS['segment_status']}, segment_uri string, error string,"
+    " n_files bigint, n_damaged bigint"
+)
+
+# Why an entry fails although nothing went wrong in working on it.
+NO_ID = "the entry has no segment id"
+NOTHING_FOUND = "no records found"
+ALREADY_DONE = "the segment is already done under another URI"
 
 
 class Attempt(NamedTuple):
@@ -20,10 +28,17 @@ class Attempt(NamedTuple):
     segment_id: str | None
     segment_uri: str | None
     error: str | None
+    n_files: int | None = None
+    n_damaged: int | None = None
+
+    @property
+    def was_interrupted(self) -> bool:
+        """Whether reading or writing failed, so that data of the segment may be missing."""
+        return self.error not in (None, NO_ID, NOTHING_FOUND, ALREADY_DONE)
 
 
 class Ledger:
-    """The rows of the ``segment_status`` table, plus the listed URI and the cause of a failure."""
+    """The rows of the ``segment_status`` table, plus the URI, its files and any failure's cause."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
@@ -59,11 +74,8 @@ class Ledger:
 
 def attempt_rows(spark: SparkSession, mode: str, attempts: Sequence[Attempt]) -> DataFrame:
     """The attempts with their ``run_mode`` and their ``status``, ``done`` or ``failed``."""
-    return text_frame(
-        spark,
-        segment_id=[attempt.segment_id for attempt in attempts],
-        segment_uri=[attempt.segment_uri for attempt in attempts],
-        run_mode=[mode] * len(attempts),
-        status=["failed" if attempt.error else "done" for attempt in attempts],
-        error=[attempt.error for attempt in attempts],
-    )
+    kinds = [pa.string()] * 3 + [pa.int64()] * 2
+    schema = pa.schema(zip(Attempt._fields, kinds, strict=True))
+    table = pa.Table.from_pylist([attempt._asdict() for attempt in attempts], schema)
+    status = F.expr("if(error IS NULL, 'done', 'failed')")
+    return spark.createDataFrame(table).withColumns({"run_mode": F.lit(mode), "status": status})

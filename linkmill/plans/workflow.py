@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from linkmill.errors import UnfinishedSegmentsError
 from linkmill.functions.domains import SuffixRules
 from linkmill.operators.counts import NO_THRESHOLD
 from linkmill.operators.links import DEFAULT_LINK_PAGE_RULE, LinkPageRule
@@ -11,7 +12,7 @@ from linkmill.plans.aggregation import (
     read_counts,
     read_urls,
 )
-from linkmill.plans.backlog import Backlog, records_in_files
+from linkmill.plans.file_backlog import FileBacklog, SegmentFiles
 from linkmill.plans.ledger import Ledger
 from linkmill.plans.segment_list import build_segment_list
 from linkmill.sources.lines import read_list
@@ -35,7 +36,11 @@ def run_workflow(
 
     ``crawl_root`` is the bucket or folder that holds ``crawl-data``. ``folder`` receives
     ``segments.txt``, ``ledger``, ``<mode>/segments`` and ``<mode>/result``. Calling again with the
-    same folder skips the segments already tried and takes up those of new manifests.
+    same folder skips the finished segments. It takes up those of new manifests, those whose files
+    have landed since, and those that ended in an error.
+
+    The result is whole or not published: if a segment cannot be read or written, the others are
+    still extracted, and then ``UnfinishedSegmentsError`` names it.
 
     Returns ``anchor`` and ``n_hosts`` in anchor mode and ``url`` in link mode, or None if the stop
     marker ``<mode>/segments/_STOP`` ended the run.
@@ -44,10 +49,14 @@ def run_workflow(
     build_segment_list(spark, manifest_pattern, list_path, prefix=join(crawl_root, ""))
 
     per_segment, result = join(folder, mode, "segments"), join(folder, mode, "result")
-    source = records_in_files(spark, join(literal(crawl_root), "crawl-data/*/segments/*"))
+    source = SegmentFiles.by_id(spark, join(literal(crawl_root), "crawl-data/*/segments/*"))
     ledger = Ledger(spark, join(folder, "ledger"))
-    backlog = Backlog(source, rules, ledger, per_segment, mode, link_page_rule, segments_per_wave)
-    backlog.run(read_list(spark, list_path))
+    backlog = FileBacklog(
+        source, rules, ledger, per_segment, mode, link_page_rule, segments_per_wave
+    )
+    attempts = backlog.catch_up() + backlog.run(read_list(spark, list_path))
+    if unfinished := [f"{a.segment_uri}: {a.error:.300}" for a in attempts if a.was_interrupted]:
+        raise UnfinishedSegmentsError("run again to finish\n" + "\n".join(unfinished))
     if backlog.is_stopped():
         return None
 

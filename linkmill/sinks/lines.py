@@ -5,19 +5,35 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linkmill.sinks.publish import publish, staging_folder
+from linkmill.operators.frames import starts_partition
+from linkmill.sinks.publish import publish, staging_folder, write_by_segment
 from linkmill.storage.files import Files, join, sibling
 
+_BYTE_ORDER_MARK = "\ufeff"
+
 
 def count_line(key: Column | str, count: Column | str) -> Column:
     """``key TAB count``."""
     return F.concat_ws("\t", key, count)
 
 
-def on_one_line(url_text: Column | str) -> Column:
-    """Percent-encode stray line ends in a URL or host, which would break its line in two."""
-    without_cr = F.replace(url_text, F.lit("\r"), F.lit("%0D"))
-    return F.replace(without_cr, F.lit("\n"), F.lit("%0A"))
+def file_line(line: Column, starts_file: Column) -> Column:
+    """``line``, after a byte order mark if it would open a file with that very character.
+
+    Readers drop U+FEFF at the start of a file, so a line keeps its own only behind another.
+    """
+    needs_mark = starts_file & line.startswith(_BYTE_ORDER_MARK)
+    return F.when(needs_mark, F.concat(F.lit(_BYTE_ORDER_MARK), line)).otherwise(line)
+
+
+def write_segment_lines(
+    rows: DataFrame, root: str, line: Column, key: str, compression: str = "none", **placement
+) -> None:
+    """Write text files sorted by ``key`` in a folder per segment; see ``write_by_segment``."""
+    columns = [file_line(line, F.col("starts_file"))]
+    write_by_segment(
+        rows, root, columns, sort_by=[key], format="text", compression=compression, **placement
+    )
 
 
 def write_sorted_files(
@@ -25,7 +41,7 @@ def write_sorted_files(
 ) -> None:
     """Write at most ``num_files`` plain files. Each key is in one file, and each file is sorted."""
     arranged = rows.repartition(num_files, *key).sortWithinPartitions(*key)
-    arranged.select(line).write.text(folder, compression="none")
+    arranged.select(file_line(line, starts_partition())).write.text(folder, compression="none")
 
 
 def write_list(rows: DataFrame, line: str, order: str, path: str) -> None:

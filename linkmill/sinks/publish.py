@@ -6,15 +6,19 @@ until its owner removes it.
 """
 
 import re
-from collections.abc import Collection, Iterator, Sequence
+from collections.abc import Collection, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from itertools import accumulate
 from typing import Literal
 from urllib.parse import quote, unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from linkmill.operators.frames import collect_small
+from linkmill.operators.segments import MAX_SEGMENTS
 from linkmill.session import shuffle_partitions
 from linkmill.storage.files import Files, base_name, join, sibling
 from linkmill.storage.workspace import estimated_bytes, unique_name
@@ -83,6 +87,7 @@ def write_by_segment(
     columns: Sequence[Column | str],
     *,
     segments: Collection[str] = (),
+    weights: Mapping[str, int] | None = None,
     sort_by: Sequence[str] = (),
     batch_id: int | None = None,
     if_exists: IfExists = "error",
@@ -93,17 +98,18 @@ def write_by_segment(
     All of ``segments`` get a folder, even without rows. With a ``batch_id`` the files go to
     ``<segment>/batch-<id>``, so that a stream can add to a segment.
 
-    The rows are spread over the tasks by range, which gives a small segment few files and splits a
-    large one over many tasks. Finding the ranges reads ``rows`` a second time.
+    A small segment gets one file or two, and a large one is split over many tasks. ``weights`` are
+    the relative sizes of the segments; without them the rows are counted in a pass of their own.
+    The ``columns`` of sorted files can tell the first row of each by ``starts_file``.
     """
     files = Files(rows.sparkSession, root)
-    within_segment = sort_by or [F.spark_partition_id()]
-    arranged = (
-        rows.withColumn("segment", F.col("segment_id"))
-        .repartitionByRange(_writer_tasks(rows), "segment", *within_segment)
-        .sortWithinPartitions("segment", *sort_by)
-        .select("segment", *columns)
-    )
+    if weights is None:
+        weights = dict(collect_small(rows.groupBy("segment_id").count(), MAX_SEGMENTS, "segments"))
+    arranged = _deal_to_writers(rows, weights).withColumn("segment", F.col("segment_id"))
+    if sort_by:
+        in_file = Window.partitionBy("segment", "writer").orderBy(*sort_by)
+        arranged = arranged.withColumn("starts_file", F.row_number().over(in_file) == 1)
+    arranged = arranged.sortWithinPartitions("segment", *sort_by).select("segment", *columns)
     with staging_folder(files, root) as staging:
         # A second hidden level keeps these files from readers that watch ``<root>/*``.
         written = join(staging, "_segments")
@@ -129,6 +135,23 @@ def write_by_segment(
             list(pool.map(put_in_place, staged))
 
 
+def _deal_to_writers(rows: DataFrame, weights: Mapping[str, int]) -> DataFrame:
+    """Lay the segments side by side over the tasks, and hash each one's rows over its stretch."""
+    n_writers, total = _writer_tasks(rows), sum(weights.values())
+    widths = [n_writers * weight / total for weight in weights.values()]
+    stretches = {
+        "segment_id": pa.array(list(weights), pa.string()),
+        "stretch_end": pa.array(accumulate(widths), pa.float64()),
+        "stretch_width": pa.array(widths, pa.float64()),
+    }
+    # One row per segment, of which there are MAX_SEGMENTS at most.
+    known = F.broadcast(rows.sparkSession.createDataFrame(pa.table(stretches)).coalesce(1))
+    share = (F.pmod(F.hash(*rows.columns), F.lit(1 << 20)) + 0.5) / (1 << 20)
+    writer = (F.col("stretch_end") - share * F.col("stretch_width")).cast("int")
+    placed = rows.join(known, "segment_id", "left").select(*rows.columns, writer.alias("writer"))
+    return placed.repartitionById(n_writers, "writer")
+
+
 def _writer_tasks(rows: DataFrame) -> int:
     """At least one task per core, as creating files takes time however small they are."""
     spark = rows.sparkSession

@@ -1,6 +1,6 @@
 """Where unusable input is kept for inspection, as Parquet files."""
 
-from collections.abc import Collection
+from collections.abc import Collection, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -18,14 +18,18 @@ def quarantine_of(output: str) -> str:
     return join(output, "_quarantine")
 
 
-def quarantine_segments(bad: DataFrame, folder: str, segments: Collection[str] = ()) -> None:
+def quarantine_segments(
+    bad: DataFrame,
+    folder: str,
+    segments: Collection[str] = (),
+    weights: Mapping[str, int] | None = None,
+) -> None:
     """Store ``bad`` in one folder per segment, in place of that segment's earlier entries.
 
     The earlier entries of ``segments`` are superseded even if those have no bad rows this time.
     """
-    write_by_segment(
-        bad, folder, bad.columns, segments=segments, if_exists="replace", format="parquet"
-    )
+    placement = {"segments": segments, "weights": weights, "if_exists": "replace"}
+    write_by_segment(bad, folder, bad.columns, format="parquet", **placement)
 
 
 def quarantine_batch(bad: DataFrame, folder: str, batch_id: int) -> None:

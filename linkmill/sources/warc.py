@@ -3,9 +3,10 @@
 import re
 import zlib
 from collections.abc import Iterator
-from typing import NamedTuple
+from typing import BinaryIO, NamedTuple
 
 _GZIP_FORMAT = 16 + zlib.MAX_WBITS
+_READ_STEP = 1 << 23
 _STORED_STEP = 1 << 13
 _UNPACKED_STEP = 1 << 22
 
@@ -26,13 +27,11 @@ class Block(NamedTuple):
     bodies: list[bytearray]
 
 
-def record_blocks(stored: memoryview) -> Iterator[Block]:
-    """Yield a file's records, a few megabytes at a time.
+def record_blocks(stored: BinaryIO) -> Iterator[Block]:
+    """Yield the records of an open file from its start, a few megabytes at a time.
 
     Raises ``DamagedFile`` on reaching damage, which may be after some blocks were yielded.
     """
-    if not len(stored):
-        raise DamagedFile("empty")
     pieces, pending = _unpacked_pieces(stored), bytearray()
     for piece in pieces:
         pending += piece
@@ -67,21 +66,28 @@ def _take_records(data: bytearray) -> Block | None:
     return block if header or (may_become_header and _BLANK_LINE not in data) else None
 
 
-def _unpacked_pieces(stored: memoryview) -> Iterator[bytes]:
+def _stored_steps(stored: BinaryIO) -> Iterator[memoryview]:
+    """Large reads suit remote storage, and small steps suit gzip members of a single record."""
+    stored.seek(0)
+    while read := memoryview(stored.read(_READ_STEP)):
+        yield from (read[i : i + _STORED_STEP] for i in range(0, len(read), _STORED_STEP))
+
+
+def _unpacked_pieces(stored: BinaryIO) -> Iterator[bytes]:
     """Unpack all gzip members, checking that each is complete and that nothing else follows."""
-    piece, position = bytearray(), 0
-    while position < len(stored):
-        member = zlib.decompressobj(_GZIP_FORMAT)
-        while not member.eof:
-            step = stored[position : position + _STORED_STEP]
-            if not len(step):
-                raise DamagedFile("bad_gzip")
+    piece, member = bytearray(), None
+    for step in _stored_steps(stored):
+        while step:
+            if member is None or member.eof:
+                member = zlib.decompressobj(_GZIP_FORMAT)
             try:
                 piece += member.decompress(step)
             except zlib.error:
                 raise DamagedFile("bad_gzip") from None
-            position += len(step) - len(member.unused_data)
-            if len(piece) >= _UNPACKED_STEP:
-                yield bytes(piece)
-                piece.clear()
+            step = member.unused_data
+        if len(piece) >= _UNPACKED_STEP:
+            yield bytes(piece)
+            piece.clear()
+    if member is None or not member.eof:
+        raise DamagedFile("bad_gzip" if member else "empty")
     yield bytes(piece)

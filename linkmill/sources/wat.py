@@ -10,18 +10,23 @@ A file counts as a whole or not at all. A damaged one gives a single row that na
 and holds no record, so that one pass yields both the records and the report.
 """
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkmill.functions.paths import WAT_FILES, WAT_FOLDER, release_of_wat_path, segment_of_wat_path
-from linkmill.operators.frames import text_frame
+from linkmill.session import shuffle_partitions
 from linkmill.sources.warc import DamagedFile, record_blocks
+from linkmill.sources.wat_listing import HAS_HIDDEN_NAME, binary_wat_files, list_wat_files
 from linkmill.sources.watching import FILES_PER_BATCH, file_watcher
-from linkmill.storage.direct import can_read_directly, read_bytes
-from linkmill.storage.files import Files, join, literal, sibling
+from linkmill.storage.direct import arrow_location, can_read_directly, storage_settings
+from linkmill.storage.files import Files, join
+
+# The most that a task keeps of one file, compressed, while it checks the rest.
+MAX_HELD_BYTES = 128 << 20
 
 _BINARY_FILES = "path string, modificationTime timestamp, length bigint, content binary"
 
@@ -30,46 +35,26 @@ _PER_RECORD = "damage string, header binary, body binary"
 _BLOCK = pa.schema({"header": pa.binary(), "body": pa.binary()})
 
 
-def find_segments(spark: SparkSession, pattern: str) -> list[str]:
-    """The matching folders ``segments/<id>`` that have a ``wat`` folder, as qualified paths."""
-    wat_folders = Files(spark, pattern).glob(join(pattern, WAT_FOLDER))
-    folders = (folder.rpartition("/")[0] for folder in wat_folders)
-    return [folder for folder in folders if sibling(folder, "").endswith("segments/")]
-
+def read_wat_files(spark: SparkSession, segment_folders: Sequence[str]) -> DataFrame:
+    """All WAT files in folders that ``wat_listing.find_segments`` gave, whatever their names."""
+    if can_read_directly(spark, *segment_folders):
+        return _listed_files(spark, segment_folders, "true").repartition(shuffle_partitions(spark))
+    found = _as_wat_files(binary_wat_files(spark, segment_folders), direct=False)
+    return found.unionByName(overlooked_wat_files(spark, segment_folders))
 
-def require_segments(spark: SparkSession, patterns: str | Sequence[str]) -> list[str]:
-    """Like ``find_segments``, but a path that leads to no segment folder is an error."""
-    found = set()
-    for pattern in [patterns] if isinstance(patterns, str) else patterns:
-        folders = find_segments(spark, pattern)
-        if not folders:
-            raise FileNotFoundError(f"{pattern} matches no folder segments/<id> with WAT files")
-        found.update(folders)
-    return sorted(found)
 
+def overlooked_wat_files(spark: SparkSession, segment_folders: Sequence[str]) -> DataFrame:
+    """The files that Spark's own sources pass over: empty ones and those with hidden names.
 
-def read_wat_files(spark: SparkSession, segment_folders: Sequence[str]) -> DataFrame:
-    """The WAT files in folders that ``find_segments`` gave."""
-    folders = [join(literal(folder), WAT_FOLDER) for folder in segment_folders]
-    listed = spark.read.format("binaryFile").load(folders, pathGlobFilter=WAT_FILES)
-    direct = all(can_read_directly(spark, folder) for folder in segment_folders)
-    return _as_wat_files(listed, direct).unionByName(empty_wat_files(spark, segment_folders))
-
-
-def empty_wat_files(spark: SparkSession, segment_folders: Sequence[str]) -> DataFrame:
-    """The rows of ``read_wat_files`` for files of zero bytes, which Spark's readers skip."""
-    patterns = (join(literal(folder), WAT_FOLDER, WAT_FILES) for folder in segment_folders)
-    paths = [path for pattern in patterns for path in Files(spark, pattern).empty_files(pattern)]
-    listed = text_frame(spark, path=paths).selectExpr(
-        "path", "timestamp(NULL) AS modificationTime", "X'' AS content"
-    )
-    return _as_wat_files(listed.coalesce(1), direct=False)
+    Without direct reads nothing can open the latter, and they count as ``unreadable``.
+    """
+    return _listed_files(spark, segment_folders, f"size_bytes = 0 OR {HAS_HIDDEN_NAME}")
 
 
 def watch_wat_files(
     spark: SparkSession, segment_pattern: str, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
-    """A stream of the WAT files that land in segment folders, except those of zero bytes."""
+    """A stream of the WAT files that land in segment folders, except ``overlooked_wat_files``."""
     reader = file_watcher(spark, files_per_batch).format("binaryFile").schema(_BINARY_FILES)
     listed = reader.load(join(segment_pattern, WAT_FOLDER), pathGlobFilter=WAT_FILES)
     direct = can_read_directly(spark, Files(spark, segment_pattern).qualified(segment_pattern))
@@ -90,7 +75,8 @@ def unpack(files: DataFrame) -> DataFrame:
         _stored_at(files),
         "file_bytes",
     ).where("segment_id IS NOT NULL")
-    return located.mapInArrow(_unpack_batches, f"{_PER_FILE}, {_PER_RECORD}").select(
+    cut = partial(_unpack_batches, storage_settings(files.sparkSession))
+    return located.mapInArrow(cut, f"{_PER_FILE}, {_PER_RECORD}").select(
         _header_value("WARC-Record-ID").alias("record_id"),
         "release_id",
         "segment_id",
@@ -111,7 +97,19 @@ def audit_files(files: DataFrame) -> DataFrame:
     """
     is_read = segment_of_wat_path("file_path").isNotNull().alias("is_read")
     return files.select("file_path", is_read, _stored_at(files), "file_bytes").mapInArrow(
-        _audit_batches, "file_path string, status string, size_bytes bigint, n_records bigint"
+        partial(_audit_batches, storage_settings(files.sparkSession)),
+        "file_path string, status string, size_bytes bigint, n_records bigint",
+    )
+
+
+def _listed_files(spark: SparkSession, segment_folders: Sequence[str], wanted: str) -> DataFrame:
+    stored_at = "file_path" if can_read_directly(spark, *segment_folders) else "string(NULL)"
+    listed = list_wat_files(spark, segment_folders).where(wanted)
+    return listed.selectExpr(
+        "file_path",
+        "landed_at",
+        f"{stored_at} AS stored_at",
+        "if(size_bytes = 0, X'', NULL) AS file_bytes",
     )
 
 
@@ -139,16 +137,32 @@ def _utc_instant(text: Column) -> Column:
     return F.regexp_extract(text, instant, 0).try_cast("timestamp")
 
 
-def _contents(batch: pa.RecordBatch) -> Iterator[memoryview]:
+def _opened(batch: pa.RecordBatch, settings: Mapping[str, str]) -> Iterator[pa.NativeFile | None]:
+    """Each file of the batch in turn, open until the next is asked for."""
     for path, content in zip(batch["stored_at"], batch["file_bytes"], strict=True):
-        yield memoryview(content.as_buffer()) if content.is_valid else read_bytes(path.as_py())
+        if content.is_valid:
+            yield pa.BufferReader(content.as_buffer())
+        elif path.is_valid:
+            file_system, within = arrow_location(path.as_py(), settings)
+            with file_system.open_input_file(within) as stored:
+                yield stored
+        else:
+            yield None
+
+
+def _blocks(stored: pa.NativeFile | None) -> Iterator[pa.RecordBatch]:
+    if stored is None:
+        raise DamagedFile("unreadable")
+    return (pa.record_batch(list(block), _BLOCK) for block in record_blocks(stored))
 
 
-def _unpack_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _unpack_batches(
+    settings: Mapping[str, str], batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         origins = batch.drop_columns(["stored_at", "file_bytes"])
         names = [*origins.schema.names, "damage", "header", "body"]
-        for index, stored in enumerate(_contents(batch)):
+        for index, stored in enumerate(_opened(batch, settings)):
             try:
                 damage, blocks = None, _sound_blocks(stored)
             except DamagedFile as error:
@@ -160,33 +174,38 @@ def _unpack_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
                 yield pa.record_batch(repeated + block.columns, names)
 
 
-def _sound_blocks(stored: memoryview) -> Iterable[pa.RecordBatch]:
+def _sound_blocks(stored: pa.NativeFile | None) -> Iterable[pa.RecordBatch]:
     """Check the whole file before any of its records is handed on.
 
-    Until then the records wait in zstd blocks, which are smaller than the gzip file and many times
-    quicker to unpack than it would be to read the file again.
+    Until then the records wait in zstd blocks, which are many times quicker to unpack than gzip. A
+    file that has too many for that is read a second time.
     """
     held = pa.BufferOutputStream()
     compressed = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
     with pa.ipc.new_stream(held, _BLOCK, options=compressed) as writer:
-        for block in record_blocks(stored):
-            writer.write_batch(pa.record_batch([block.headers, block.bodies], _BLOCK))
+        for block in _blocks(stored):
+            if held.tell() <= MAX_HELD_BYTES:
+                writer.write_batch(block)
+    if held.tell() > MAX_HELD_BYTES:
+        return _blocks(stored)
     return pa.ipc.open_stream(held.getvalue(), options=pa.ipc.IpcReadOptions(use_threads=False))
 
 
-def _audit_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _audit_batches(
+    settings: Mapping[str, str], batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        files = zip(batch["file_path"], batch["is_read"], _contents(batch), strict=True)
+        files = zip(batch["file_path"], batch["is_read"], _opened(batch, settings), strict=True)
         yield pa.RecordBatch.from_pylist(
             [_audit(path.as_py(), is_read.as_py(), stored) for path, is_read, stored in files]
         )
 
 
-def _audit(path: str, is_read: bool, stored: memoryview) -> dict:
-    status, n_records = "ignored", 0
+def _audit(path: str, is_read: bool, stored: pa.NativeFile | None) -> dict:
+    status, n_records, size = "ignored", 0, 0 if stored is None else stored.size()
     if is_read:
         try:
-            status, n_records = "ok", sum(len(block.headers) for block in record_blocks(stored))
+            status, n_records = "ok", sum(map(len, _blocks(stored)))
         except DamagedFile as error:
             status = str(error)
-    return {"file_path": path, "status": status, "size_bytes": len(stored), "n_records": n_records}
+    return {"file_path": path, "status": status, "size_bytes": size, "n_records": n_records}

@@ -1,33 +1,66 @@
-"""Opening files from inside Python tasks, through Arrow's file systems.
+"""Listing and opening files from inside Python tasks, through Arrow's file systems.
 
 Spark's ``binaryFile`` source copies a file's bytes several times on their way to Python, which
-takes gigabytes of heap for one crawl file. A task that opens the file itself holds it once.
+takes gigabytes of heap for one crawl file, and it passes over empty files and hidden names.
 """
 
+import re
+from collections.abc import Mapping
 from urllib.parse import quote
 
-from pyarrow.fs import FileSystem
+from pyarrow import fs
 from pyspark.sql import SparkSession
 
-# Set this to false where only Hadoop's configuration grants access to the files.
+# Set this to false where only Hadoop's own code grants access, as a credential provider may.
 DIRECT_READS_SETTING = "spark.linkmill.directReads"
 
-# Hadoop's URI schemes, and Arrow's for the same storage.
-_ARROW_SCHEMES = {"file": "file", "hdfs": "hdfs", "gs": "gs", "s3": "s3", "s3a": "s3", "s3n": "s3"}
+_S3_SCHEMES = ("s3", "s3a", "s3n")
+_SCHEMES = ("file", "hdfs", "gs", *_S3_SCHEMES)
 
+# Hadoop's settings below ``fs.s3a.``, and Arrow's options for the same.
+_S3_OPTIONS = {
+    "access.key": "access_key",
+    "secret.key": "secret_key",
+    "session.token": "session_token",
+    "assumed.role.arn": "role_arn",
+    "endpoint": "endpoint_override",
+    "endpoint.region": "region",
+}
+_USES_TLS, _PROVIDERS = "connection.ssl.enabled", "aws.credentials.provider"
 
-def can_read_directly(spark: SparkSession, qualified_path: str) -> bool:
+
+def can_read_directly(spark: SparkSession, *qualified_paths: str) -> bool:
     is_allowed = spark.conf.get(DIRECT_READS_SETTING, "true").lower() == "true"
-    return is_allowed and qualified_path.partition(":")[0] in _ARROW_SCHEMES
+    return is_allowed and all(path.partition(":")[0] in _SCHEMES for path in qualified_paths)
+
+
+def storage_settings(spark: SparkSession) -> dict[str, str]:
+    """The session's Hadoop settings that ``arrow_location`` understands."""
+    names = "|".join(map(re.escape, [*_S3_OPTIONS, _USES_TLS, _PROVIDERS]))
+    hadoop = spark._jsparkSession.sessionState().newHadoopConf()
+    return dict(hadoop.getValByRegex(rf"^fs\.s3a\.(bucket\..+\.)?({names})$"))
 
 
-def arrow_location(qualified_path: str) -> tuple[FileSystem, str]:
+def arrow_location(qualified_path: str, settings: Mapping[str, str]) -> tuple[fs.FileSystem, str]:
     """Arrow's file system for a Hadoop path, and the path within it."""
     scheme, _, rest = qualified_path.partition(":")
-    return FileSystem.from_uri(f"{_ARROW_SCHEMES[scheme]}:{quote(rest, safe='/:@')}")
+    if scheme not in _S3_SCHEMES:
+        return fs.FileSystem.from_uri(f"{scheme}:{quote(rest, safe='/:@')}")
+    path = rest.lstrip("/")
+    return fs.S3FileSystem(**s3_options(path.partition("/")[0], settings)), path
+
+
+def s3_options(bucket: str, settings: Mapping[str, str]) -> dict[str, str | bool]:
+    """Arrow's options for a bucket. As in Hadoop, a bucket's own settings come first."""
 
+    def setting(name: str) -> str:
+        return settings.get(f"fs.s3a.bucket.{bucket}.{name}", settings.get(f"fs.s3a.{name}", ""))
 
-def read_bytes(qualified_path: str) -> memoryview:
-    file_system, path = arrow_location(qualified_path)
-    with file_system.open_input_file(path) as stream:
-        return memoryview(stream.read_buffer())
+    options = {option: setting(name) for name, option in _S3_OPTIONS.items() if setting(name)}
+    if setting(_USES_TLS).lower() == "false":
+        options["scheme"] = "http"
+    if "Anonymous" in setting(_PROVIDERS) and "access_key" not in options:
+        options["anonymous"] = True
+    if not options.keys() & {"region", "endpoint_override"}:
+        options["region"] = fs.resolve_s3_region(bucket)
+    return options

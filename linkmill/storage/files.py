@@ -45,18 +45,11 @@ class Files:
         """The absolute form of ``path``, with its scheme."""
         return self._fs.makeQualified(self._path(path)).toString()
 
-    def glob(self, pattern: str) -> list[str]:
-        """The matching paths, except hidden ones, whose names start with ``_`` or ``.``."""
-        return [path for path in self._paths(self._matches(pattern)) if not _is_hidden(path)]
-
-    def empty_files(self, pattern: str) -> list[str]:
-        """Those paths of ``glob`` that are files of zero bytes."""
-        matches = self._matches(pattern)
-        return [
-            path
-            for path, status in zip(self._paths(matches), self._strings(matches), strict=True)
-            if "; isDirectory=false; length=0;" in status and not _is_hidden(path)
-        ]
+    def glob(self, pattern: str, hidden_too: bool = False) -> list[str]:
+        """The matching paths. Hidden ones have names that start with ``_`` or ``.``."""
+        file_util = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil")
+        paths = self._strings(file_util.stat2Paths(self._fs.globStatus(self._path(pattern))))
+        return [path for path in paths if hidden_too or not _is_hidden(path)]
 
     def names_in(self, folder: str) -> list[str]:
         """The names in ``folder``, except hidden ones; none if it does not exist."""
@@ -100,13 +93,6 @@ class Files:
         """Like ``discard``, when the application ends."""
         self._fs.deleteOnExit(self._path(path))
 
-    def _matches(self, pattern: str) -> JavaArray | None:
-        return self._fs.globStatus(self._path(pattern))
-
-    def _paths(self, statuses: JavaArray | None) -> list[str]:
-        file_util = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil")
-        return self._strings(file_util.stat2Paths(statuses))
-
     def _strings(self, array: JavaArray | None) -> list[str]:
         """The elements as text, fetched from the JVM in one call instead of one call each."""
         if not array:

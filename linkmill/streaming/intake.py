@@ -9,9 +9,11 @@ from pyspark.sql.streaming import StreamingQuery
 from linkmill.functions.domains import SuffixRules
 from linkmill.operators.counts import NO_THRESHOLD
 from linkmill.plans.extraction import AnchorOutput, Output, extract
-from linkmill.sinks.quarantine import quarantine_of, read_quarantine
-from linkmill.sources.wat import empty_wat_files, find_segments, unpack, watch_wat_files
+from linkmill.sinks.publish import new_output
+from linkmill.sources.wat import overlooked_wat_files, unpack, watch_wat_files
+from linkmill.sources.wat_listing import find_segments
 from linkmill.sources.watching import FILES_PER_BATCH
+from linkmill.storage.files import Files, join, literal
 from linkmill.streaming.batches import start
 
 
@@ -32,11 +34,11 @@ def start_intake(
     """
     if any(isinstance(each, AnchorOutput) and each.threshold != NO_THRESHOLD for each in outputs):
         raise ValueError("a batch holds only part of a count; apply the threshold when aggregating")
-    quarantine = quarantine_of(outputs[0].root)
+    claims = join(outputs[0].root, "_claims")
 
     def handle_batch(files: DataFrame, batch_id: int) -> None:
-        empty = _new_empty_files(files.sparkSession, segment_pattern, quarantine, batch_id)
-        records = unpack(files.unionByName(empty))
+        overlooked = _claim_overlooked_files(files.sparkSession, segment_pattern, claims, batch_id)
+        records = unpack(files.unionByName(overlooked))
         extract(records, rules, outputs, if_exists="keep", batch_id=batch_id)
 
     landed = watch_wat_files(spark, segment_pattern, files_per_batch)
@@ -49,10 +51,19 @@ def read_intake_counts(spark: SparkSession, output: AnchorOutput) -> DataFrame:
     return counts.groupBy(*counts.drop("n").columns).agg(F.sum("n").alias("n"))
 
 
-def _new_empty_files(
-    spark: SparkSession, segment_pattern: str, quarantine: str, batch_id: int
+def _claim_overlooked_files(
+    spark: SparkSession, segment_pattern: str, claims: str, batch_id: int
 ) -> DataFrame:
-    """The files of zero bytes, which a stream never delivers, that no other batch has reported."""
-    empty = empty_wat_files(spark, find_segments(spark, segment_pattern))
-    reported = read_quarantine(spark, quarantine, without_batch=batch_id).where("reason = 'empty'")
-    return empty.join(reported, "file_path", "left_anti")
+    """The files that a stream never delivers and no other batch has taken. Tasks list them.
+
+    The claim is stored before the files are read, so that a repeated batch takes the same ones.
+    """
+    files, own = Files(spark, claims), join(claims, f"batch-{batch_id}")
+    overlooked = overlooked_wat_files(spark, find_segments(spark, segment_pattern))
+    reader = spark.read.schema(overlooked.schema).option("recursiveFileLookup", True)
+    if not files.exists(own):
+        files.make_folder(claims)
+        unclaimed = overlooked.join(reader.parquet(literal(claims)), "file_path", "left_anti")
+        with new_output(spark, own) as staged:
+            unclaimed.write.parquet(staged)
+    return reader.parquet(literal(own))

@@ -27,6 +27,8 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def data_dir(spark, tmp_path_factory) -> str:
     """The chosen sample warehouse, with odd rows added."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     sample = os.path.join(os.environ["TEST_DATA_DIR"], os.environ.get("TEST_SCALE", "sf0.01"))
     return write_odd_warehouse(sample, tmp_path_factory.mktemp("warehouse"))
 

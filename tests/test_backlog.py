@@ -7,8 +7,10 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from linkmill.errors import UnfinishedSegmentsError
 from linkmill.operators.segments import pending_segments
 from linkmill.plans.backlog import Backlog, records_in_table
+from linkmill.plans.file_backlog import FileBacklog, SegmentFiles
 from linkmill.plans.ledger import Attempt, Ledger
 from linkmill.plans.segment_list import build_segment_list
 from linkmill.plans.workflow import run_workflow
@@ -132,3 +134,58 @@ def test_workflow_takes_up_only_new_segments(spark, tmp_path):
     assert rows_of(run()) == [("text", 2)]
     assert lines_in(tmp_path / "work/anchor/result") == ["text\t2"]
     assert visible_names(tmp_path / "work/anchor/segments/1") == first_output
+
+
+def test_workflow_publishes_nothing_until_every_segment_is_read(spark, tmp_path, monkeypatch):
+    def run():
+        return run_workflow(spark, f"{tmp_path}/paths", str(tmp_path), RULES, f"{tmp_path}/work")
+
+    def put_page(segment: str, host: str):
+        content = wat_bytes(document(f"http://{host}.test/", links_to("x")))
+        put_wat(tmp_path, segment, content, f"{host}.wat.gz")
+
+    def failing(source, wave, read=SegmentFiles.__call__):
+        if "2" in wave:
+            raise OSError("made-up read error")
+        return read(source, wave)
+
+    put_manifest(tmp_path / "paths/0.gz", "1", "2", "late")
+    put_page("1", "a")
+    put_page("2", "b")
+    with monkeypatch.context() as patch, pytest.raises(UnfinishedSegmentsError, match="segments/2/"):
+        patch.setattr(SegmentFiles, "__call__", failing)
+        run()
+    assert visible_names(tmp_path / "work/anchor") == ["segments"]
+
+    put_page("late", "c")
+    put_page("1", "d")
+    assert rows_of(run()) == [("text", 4)]
+
+
+@pytest.mark.parametrize("mode", ["anchor", "link"])
+def test_a_segment_that_fails_again_leaves_no_lines(spark, tmp_path, backlog, mode):
+    backlog = replace(backlog, mode=mode)
+    put(tmp_path / "out/absent/part-0", "a.test\tleftover\t1\n")
+    backlog.ledger.log(mode, [Attempt("absent", uri("absent"), "made-up failure")])
+    assert [bool(attempt.error) for attempt in backlog.retry_failed()] == [True]
+    assert backlog.output.read(spark).isEmpty()
+
+
+def test_listed_uris_are_read_where_they_point(spark, tmp_path):
+    content = wat_bytes(document("http://a.test/", links_to("x")))
+    sound, mirrored = put_wat(tmp_path / "a", "1", content), put_wat(tmp_path / "b", "1", b"")
+    damaged, absent = put_wat(tmp_path / "a", "2", content[:-1]), f"{tmp_path}/c/segments/1/"
+    put(tmp_path / "out/2/part-0", "a.test\tleftover\t1\n")
+    source, ledger = SegmentFiles.at_listed_uris(spark), Ledger(spark, f"{tmp_path}/ledger")
+    backlog = FileBacklog(source, RULES, ledger, f"{tmp_path}/out")
+
+    backlog.run(segment_list(spark, tmp_path, "stray", damaged, sound, absent))
+    longer_list = segment_list(spark, tmp_path, mirrored, "stray", damaged, sound, absent)
+    assert len(backlog.run(longer_list)) == 1 and backlog.run(longer_list) == []
+    assert_same_rows(
+        backlog.report().drop("run_mode", "segment_id"),
+        [
+            *((sound, "done", 1, 0, 1), (damaged, "done", 1, 1, 0), (mirrored, "failed", 1, 1, 0)),
+            *((absent, "failed", 0, 0, 0), ("stray", "failed", 0, 0, 0)),
+        ],
+    )

@@ -3,8 +3,11 @@
 import pytest
 
 from linkmill.errors import BadInputError
+from linkmill.plans.aggregation import aggregate_counts, read_counts
 from linkmill.plans.extraction import AnchorOutput, LinkPageOutput, extract, extract_segments
 from linkmill.sinks.quarantine import read_quarantine
+from linkmill.sources.lines import watch_lines
+from linkmill.streaming.tables import AnchorTotalsStream
 from tests.builders import (
     RULES,
     document,
@@ -84,3 +87,22 @@ def test_awkward_ids_and_urls_cannot_break_the_layout(spark, tmp_path):
     extract(records_frame(spark, fetches), RULES, [anchors, urls])
     assert_same_rows(anchors.read(spark), [(each, "a%09.test", "text", 5) for each in ids])
     assert_same_rows(urls.read(spark), [(each, "http://a\t.test/links%0A") for each in ids])
+
+
+def test_hosts_that_are_spelled_alike_are_one_host(spark, tmp_path):
+    fetches = [page(f"http://a{sign}.test/", links_to("b")) for sign in ("\t", "%09", "\n", "%0A")]
+    anchors = AnchorOutput(str(tmp_path), by_host=True)
+    extract(records_frame(spark, fetches), RULES, [anchors])
+    assert_same_rows(anchors.read(spark).select("host", "n"), [("a%09.test", 2), ("a%0A.test", 2)])
+
+
+def test_a_key_that_starts_like_a_byte_order_mark_survives_every_file(spark, tmp_path):
+    texts = [f"\ufeff{i}" for i in range(20)]
+    fetches = [page("http://a.test/", links_to("b", text=t), segment=s) for t in texts for s in "123"]
+    anchors, expected = AnchorOutput(f"{tmp_path}/a"), [(text, 3) for text in texts]
+    extract(records_frame(spark, fetches), RULES, [anchors])
+    aggregate_counts(spark, anchors.root, f"{tmp_path}/totals", num_files=3)
+    assert_same_rows(read_counts(spark, f"{tmp_path}/totals"), expected)
+    streamed = AnchorTotalsStream(spark, f"{tmp_path}/streamed")
+    streamed.start(watch_lines(spark, f"{anchors.root}/*")).awaitTermination()
+    assert_same_rows(streamed.read(), expected)

@@ -4,13 +4,19 @@ import re
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
 from linkmill.operators.digest import digest_records
 from linkmill.operators.links import LinkPageRule
 from linkmill.operators.segments import in_segments
+from linkmill.plans.upserts import AnchorHosts
 from linkmill.queries.catalog import all_queries
 from linkmill.queries.warehouse import Warehouse
 from linkmill.storage.workspace import materialize, shared_root
+from tests.builders import frame, lines_frame
+
+# What marks the parse that every body goes through. The others are for bodies that it gives up on.
+TYPED_PARSE = "columnNameOfCorruptRecord"
 
 
 @pytest.fixture
@@ -33,7 +39,7 @@ def operators(plan: str) -> list[str]:
 def test_the_crawl_is_scanned_and_parsed_once_in_the_jvm(spark, data_dir, plan_of, name):
     plan = plan_of(all_queries()[name](spark, data_dir))
     assert operators(plan).count("Scan") == 1
-    assert plan.count("from_json(") == 1
+    assert plan.count(TYPED_PARSE) == 1
     assert not [each for each in operators(plan) if re.search("Join|Python|Pandas|Arrow", each)]
     assert "EqualTo(record_type,metadata)" in plan
 
@@ -50,12 +56,24 @@ def test_top_lists_are_cut_before_the_shuffle(spark, data_dir, plan_of):
     assert steps[steps.index("WindowGroupLimit") + 1] == "Exchange"
 
 
-def test_extraction_reads_only_its_segments_and_does_not_shuffle(spark, data_dir, plan_of):
+def test_extraction_reads_only_its_segments_and_combines_before_it_stores(spark, data_dir, plan_of):
     warehouse = Warehouse(spark, data_dir)
     records = warehouse.records().where(in_segments(["1.4", "1.40"]))
-    plan = plan_of(digest_records(records, warehouse.rules(), True, LinkPageRule()))
+    plan = plan_of(digest_records(records, warehouse.rules(), F.col("anchor"), LinkPageRule()))
     assert "In(segment_id, [1.4,1.40])" in plan
-    assert plan.count("from_json(") == 1 and "Exchange" not in operators(plan)
+    steps = operators(plan)
+    assert plan.count(TYPED_PARSE) == steps.count("Exchange") == 1
+    assert steps[steps.index("Exchange") - 1] == "HashAggregate"
+
+
+def test_an_upsert_shuffles_its_batch_and_not_the_store(spark, tmp_path, as_if_large, plan_of):
+    hosts = AnchorHosts(spark, str(tmp_path))
+    for line in "a.test\tx\t1", "b.test\tx\t1":
+        hosts.merge_lines(lines_frame(spark, s=[line]))
+    unseen = hosts.table.unseen(frame(spark, "key string", zip(["a.test\tx", "b.test\tx", "new"])))
+    plan = plan_of(unseen)
+    assert "Bucketed: true" in plan and operators(plan).count("Exchange") == 1
+    assert [row.key for row in unseen.collect()] == ["new"]
 
 
 def test_work_tables_lie_in_the_shared_folder(spark):

@@ -58,6 +58,7 @@ def test_intake_counts_each_file_once_however_late(spark, tmp_path):
 
     put_wat(tmp_path, "1.4", content)
     put_wat(tmp_path, "1.4", b"", "empty.wat.gz")
+    put_wat(tmp_path, "1.4", content, "_hidden.wat.gz")
     run()
     forget_last_commit(tmp_path / "out")
     folder = put_wat(tmp_path, "1.4", content, "late.wat.gz")
@@ -67,7 +68,7 @@ def test_intake_counts_each_file_once_however_late(spark, tmp_path):
     put_wat(tmp_path, "1.40", content, "landing.wat.gz.tmp")
     run()
 
-    expected = [("1.4", "a.test", "text", 4), ("1.40", "a.test", "text", 2)]
+    expected = [("1.4", "a.test", "text", 6), ("1.40", "a.test", "text", 2)]
     assert rows_of(read_intake_counts(spark, output)) == expected
     damaged = read_quarantine(spark, f"{tmp_path}/out/_quarantine").select("segment_id", "reason")
     assert rows_of(damaged) == [("1.4", "empty"), ("1.40", "bad_gzip")]

@@ -1,6 +1,7 @@
 """Reading WAT files. The damaged files are made up."""
 
 import gzip
+from io import BytesIO
 from unittest.mock import patch
 
 import pytest
@@ -11,7 +12,7 @@ from linkmill.errors import BadInputError
 from linkmill.plans.ingest import damaged_files, ingest_records
 from linkmill.sources import warc, wat
 from linkmill.sources.tables import SCHEMAS
-from linkmill.storage.direct import DIRECT_READS_SETTING
+from linkmill.storage.direct import DIRECT_READS_SETTING, arrow_location, storage_settings
 from tests.builders import START, frame, put_wat, warc_record, wat_bytes
 from tests.compare import assert_same_rows
 
@@ -44,7 +45,7 @@ def files_frame(spark, contents: dict[str, bytes]):
 def test_records_survive_any_cut_into_members_and_blocks(bodies, member_size, block_size):
     plain = b"".join(map(warc_record, bodies))
     members = (plain[i : i + member_size] for i in range(0, len(plain) + 1, member_size))
-    stored = memoryview(b"".join(map(gzip.compress, members)))
+    stored = BytesIO(b"".join(map(gzip.compress, members)))
     with patch.object(warc, "_UNPACKED_STEP", block_size):
         assert [body for _, found in warc.record_blocks(stored) for body in found] == bodies
 
@@ -66,7 +67,10 @@ def test_damaged_files_give_no_records(spark):
     )
 
 
-def test_a_file_of_many_blocks_is_still_all_or_nothing(spark, monkeypatch):
+@pytest.mark.parametrize("held_bytes", [wat.MAX_HELD_BYTES, 500])
+def test_a_file_of_many_blocks_is_still_all_or_nothing(spark, monkeypatch, held_bytes):
+    monkeypatch.setattr(wat, "MAX_HELD_BYTES", held_bytes)
+    monkeypatch.setattr(warc, "_STORED_STEP", 100)
     monkeypatch.setattr(warc, "_UNPACKED_STEP", 100)
     long_file = wat_bytes(*map(str, range(20)))
     unpacked = wat.unpack(files_frame(spark, {"whole": long_file, "cut": long_file[:-1]}))
@@ -121,3 +125,32 @@ def test_ingest_reads_folders_and_reports_damage(spark, tmp_path):
         ],
     )
     assert_same_rows(damaged_files(spark, table).select("damage"), [("empty",), ("bad_gzip",)])
+
+
+@pytest.mark.usefixtures("either_reader")
+def test_hidden_names_are_read_or_else_reported(spark, tmp_path):
+    table, names = str(tmp_path / "records"), ["_b.wat.gz", ".c.wat.gz"]
+    folders = [put_wat(tmp_path, "1", wat_bytes(name), name) for name in names]
+    found = ingest_records(spark, folders, table).select("body")
+    expected = names if spark.conf.get(DIRECT_READS_SETTING) == "true" else ["unreadable"] * 2
+    assert_same_rows(found.union(damaged_files(spark, table).select("damage")), zip(expected))
+
+
+def test_a_crawl_without_files_may_give_no_records(spark, tmp_path):
+    records = ingest_records(spark, f"{tmp_path}/segments/*", f"{tmp_path}/t", missing_ok=True)
+    assert records.isEmpty()
+
+
+def test_hadoop_settings_reach_the_direct_reader(spark):
+    # These credentials and addresses are made up, and nothing is contacted.
+    session = spark.newSession()
+    given = {"access.key": "anyone", "secret.key": "made-up", "endpoint.region": "eu-west-1"}
+    given |= {"bucket.crawl.access.key": "reader", "bucket.crawl.endpoint": "store.test:9000"}
+    for name, value in given.items():
+        session.conf.set(f"fs.s3a.{name}", value)
+    file_system, path = arrow_location("s3a://crawl/a b/c.wat.gz", storage_settings(session))
+    (options,) = file_system.__reduce__()[1]
+    assert path == "crawl/a b/c.wat.gz"
+    assert [options[name] for name in ("access_key", "secret_key", "endpoint_override")] == [
+        *("reader", "made-up", "store.test:9000")
+    ]
