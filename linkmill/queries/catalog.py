@@ -15,10 +15,14 @@ from linkmill.queries import (
     link_pages,
     models,
     pages,
+    sites,
     upserts,
 )
 
-_MODULES = (pages, extraction, upserts, audits, anchors, link_pages, domains, estimates, models)
+_MODULES = (
+    *(pages, extraction, upserts, audits),
+    *(anchors, link_pages, sites, domains, estimates, models),
+)
 
 
 def all_queries(modules: Sequence[ModuleType] = _MODULES) -> dict[str, Callable[..., DataFrame]]:

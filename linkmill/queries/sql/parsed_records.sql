@@ -12,5 +12,6 @@ SELECT * EXCLUDE (body, document),
        document ->> '$.Envelope."WARC-Header-Metadata"."WARC-IP-Address"' AS ip_address,
        document -> '$.Envelope."Payload-Metadata"."HTTP-Response-Metadata"' AS response,
        json_extract(response, '$."HTML-Metadata".Links[*]') AS links,
+       response ->> '$."HTML-Metadata".Head.Title' AS title,
        response ->> '$.Headers.Location' AS location
 FROM documents

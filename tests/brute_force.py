@@ -8,6 +8,8 @@ from collections import Counter, defaultdict
 from http.client import parse_headers
 from itertools import combinations
 
+PADDING = "".join(map(chr, range(0x21)))
+
 
 def vertices(edges) -> list:
     return sorted({end for edge in edges for end in edge})
@@ -169,3 +171,39 @@ def read_wat_file(path: str, stored: bytes) -> tuple[str, list[tuple[dict, str]]
         texts = {name: value.encode("latin-1").decode() for name, value in headers.items()}
         records.append((texts, body.decode()))
     return "ok", records
+
+
+def resolve(base: str, reference: str) -> str:
+    """The URL that a link means, by the steps of RFC 3986."""
+    parts = re.compile(r"([^:/?#]+:)?(//[^/?#]*)?([^?#]*)(\?[^#]*)?")
+    old, new = (list(parts.match(url.strip(PADDING)).groups("")) for url in (base, reference))
+    if not any(new[:3]):
+        return "".join(old[:3]) + (new[3] or old[3])
+    if not any(new[:2]):
+        folder = "" if new[2].startswith("/") else old[2].rpartition("/")[0] + "/"
+        new[1:3] = old[1], folder + new[2]
+    path = ""
+    for segment in re.findall("/[^/]*", re.sub(r"(/\.\.?)\Z", r"\1/", new[2])):
+        path = {"/.": path, "/..": path.rpartition("/")[0]}.get(segment, path + segment)
+    return (new[0] or old[0]) + new[1] + path + new[3]
+
+
+def site_audit(live_pages) -> list[tuple]:
+    """Host, path with query, inlinks and click depth from each live page's URL and links."""
+    valid = r"(?i:https?|ftp)://(?:[^/?#@]*@)?(\[[\da-fA-F:.]+]|[^/?#@:[]+)(?::\d*)?(?![^/?#])/?([^#]*)"
+
+    def address(url: str) -> tuple[str, str] | None:
+        found = re.match(valid, url.strip(PADDING))
+        return found and (found[1].lower(), "/" + found[2])
+
+    linkers = {address(url): set() for url, _ in live_pages}
+    for url, links in live_pages:
+        for target in (address(resolve(url, link)) for link in links or ()):
+            if target in linkers and target != address(url) and target[0] == address(url)[0]:
+                linkers[target].add(address(url))
+    depths, reached, depth = {}, {row for row in linkers if row[1] == "/"}, 0
+    while reached:
+        depths |= dict.fromkeys(reached, depth)
+        reached = {row for row in linkers.keys() - depths.keys() if linkers[row] & reached}
+        depth += 1
+    return [(*row, len(linkers[row]), depths.get(row)) for row in linkers]

@@ -3,6 +3,7 @@
 import math
 from collections import Counter, defaultdict
 from functools import cache
+from itertools import islice
 from statistics import mean
 
 import pytest
@@ -217,8 +218,16 @@ def test_link_suggestions(spark, result, output, sql):
     assert [row[:2] for row in found] == [(name, i) for name in sources for i in range(1, 11)]
     suggested = {(source, target) for source, _, target in found if source != target} - known
     assert len(suggested) == len(found)
-    quality = read_quality(spark, output)
-    assert quality["hits"] == len(suggested & later) >= 0.9 * quality["most_linked_hits"]
+    popularity = Counter(target for _, target in known)
+    ranking = sorted(popularity, key=lambda target: (-popularity[target], target.encode()))
+    baseline = {
+        pair
+        for a in sources
+        for pair in islice(((a, b) for b in ranking if a != b and (a, b) not in known), 10)
+    }
+    hits, most_linked_hits = len(suggested & later), len(baseline & later)
+    assert read_quality(spark, output) == {"hits": hits, "most_linked_hits": most_linked_hits}
+    assert hits >= 0.9 * most_linked_hits
 
 
 def test_related_anchor_words(result, sql):
@@ -231,5 +240,16 @@ def test_related_anchor_words(result, sql):
         )
     )
     related = result.select("word", "related_word").collect()
+    vocabulary = sql("SELECT DISTINCT word FROM anchor_term_weights")
+    assert Counter(word for word, _ in related) == {word: 10 for (word,) in vocabulary}
     agree = [topic_of[a] == topic_of[b] for a, b in related if a in topic_of and b in topic_of]
     assert mean(agree) >= 0.8
+
+
+def test_internal_link_audit(result, sql):
+    live = sql(
+        """SELECT page.source_url, list(url) FILTER (path = 'A@/href' AND url IS NOT NULL)
+           FROM latest_fetches AS page LEFT JOIN link_elements USING (row_no)
+           WHERE page.http_status = 200 GROUP BY ALL"""
+    )
+    assert_same_rows(result, brute_force.site_audit(live))
