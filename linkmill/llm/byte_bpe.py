@@ -5,18 +5,21 @@ layout that training jobs map into memory. Nothing is shuffled.
 """
 
 import base64
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
+from itertools import pairwise
 from pathlib import Path
 
 import duckdb
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 
 from linkmill.llm.arrays import offsets, owners, pack, slices, unpack
-from linkmill.llm.documents import DOC_ID, TEXT
+from linkmill.llm.documents import DOC_ID, TEXT, over_all_cores
 from linkmill.llm.pre_tokens import pre_tokenize
 
 # The pre-tokeniser of the GPT-2 family: contractions, letters, digits, other signs, white space.
@@ -24,11 +27,18 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 
 TOKEN_ID = np.dtype("<u4")
 
-# A task works on so many bytes at once, and remembers the ids of words of so many characters.
-SLICE_BYTES = 4 << 20
+# A task works on so many bytes at once, and remembers so many bytes of words and their ids.
+SLICE_BYTES = 6 << 20
 DECODED_SLICE_BYTES = 1 << 19
-REMEMBERED_CHARACTERS = 4_000_000
-LONG_WORD_CHARACTERS = 64
+REMEMBERED_BYTES = 16 << 20
+
+# Words beyond these sizes take shortcuts to the same tokens.
+LONG_WORD_BYTES = 96
+HUGE_WORD_BYTES = 2_048
+_PIECE_BYTES = 16
+
+_ENCODED = "n_tokens bigint, token_ids binary"
+_KNOWN = pa.schema({"word": pa.binary(), "ids": pa.binary()})
 
 # Each step contracts the leftmost pair of least rank in every word. The pair's left row goes, its
 # right row takes over the span, and the row before it learns of its new neighbour.
@@ -160,8 +170,7 @@ class Codec:
 
     def __init__(self, database: duckdb.DuckDBPyConnection, tokens: pa.Table, merges: pa.Table):
         self._database, self._split = database, regex.compile(SPLIT_PATTERN).findall
-        self._known: dict[str, bytes] = {}
-        self._n_remembered = 0
+        self._known = _KNOWN.empty_table()
         database.register("token_rows", tokens)
         database.register("merge_rows", merges)
         database.execute("CREATE TABLE merges AS FROM merge_rows")
@@ -173,14 +182,12 @@ class Codec:
 
     def encode(self, texts: pa.Array) -> pa.Array:
         words = pre_tokenize(texts, self._split)
-        if self._n_remembered > REMEMBERED_CHARACTERS:
-            self._known, self._n_remembered = {}, 0
-        new = set(words.distinct).difference(self._known)
-        self._n_remembered += sum(map(len, new))
-        long = [word for word in new if len(word) > LONG_WORD_CHARACTERS]
-        self._merge(list(new.difference(long)), MERGE_LEFTMOST_PAIR_SQL)
-        self._merge(long, MERGE_EQUAL_PAIRS_SQL)
-        of_words = pa.array([self._known[word] for word in words.distinct], pa.binary())
+        distinct = words.distinct.view(pa.binary())
+        if self._known.nbytes > REMEMBERED_BYTES:
+            self._known = _KNOWN.empty_table()
+        new = distinct.filter(pc.invert(pc.is_in(distinct, self._known["word"])))
+        self._known = pa.concat_tables([self._known, pa.table([new, self._merge(new)], _KNOWN)])
+        of_words = self._known["ids"].take(pc.index_in(distinct, self._known["word"]))
         ids, _ = unpack(of_words.take(words.codes), TOKEN_ID)
         return pack(ids, words.sum_per_text(unpack(of_words, TOKEN_ID)[1]))
 
@@ -195,11 +202,45 @@ class Codec:
             texts += [decoded.get(doc, b"") for doc in range(len(sizes))]
         return pa.array(texts, pa.binary())
 
-    def _merge(self, words: Sequence[str], query: str) -> None:
-        """Run a merging query over a row for each byte of the words, and remember their ids."""
-        if not words:
-            return
-        data, sizes = unpack(pa.array(words, pa.string()), np.uint8)
+    def _merge(self, words: pa.Array, cut_from: float = HUGE_WORD_BYTES) -> pa.Array:
+        ways = (
+            partial(self._run, MERGE_LEFTMOST_PAIR_SQL),
+            partial(self._run, MERGE_EQUAL_PAIRS_SQL),
+            lambda huge: pa.array(map(self._merge_in_pieces, huge.to_pylist()), pa.binary()),
+        )
+        kinds = np.digitize(unpack(words, np.uint8)[1], [LONG_WORD_BYTES, cut_from])
+        ids = pa.nulls(len(words), pa.binary())
+        for kind in np.unique(kinds):
+            chosen = pa.array(kinds == kind)
+            ids = pc.replace_with_mask(ids, chosen, ways[kind](words.filter(chosen)))
+        return ids
+
+    def _merge_in_pieces(self, word: bytes) -> bytes:
+        """The ids of a huge word, from pieces that are merged side by side.
+
+        Tokens are the encoding of a word if each two neighbours are the encoding of their own
+        bytes. Cuts at which that fails are undone until it holds at all the remaining ones. In a
+        periodic word one bad cut spoils the next, so each pass undoes four times as many after it.
+        """
+        cuts, merged, reach = np.arange(_PIECE_BYTES, len(word), _PIECE_BYTES), {}, 1
+
+        def ids_of(pieces: list[bytes]) -> list[bytes]:
+            new = list(set(pieces).difference(merged))
+            merged.update(zip(new, self._merge(pa.array(new, pa.binary()), np.inf).to_pylist()))
+            return [merged[piece] for piece in pieces]
+
+        while True:
+            parts = ids_of([word[a:b] for a, b in pairwise([0, *cuts, len(word)])])
+            seams = [a[-TOKEN_ID.itemsize :] + b[: TOKEN_ID.itemsize] for a, b in pairwise(parts)]
+            again = ids_of(self.decode(pa.array(seams, pa.binary())).to_pylist())
+            if again == seams:
+                return b"".join(parts)
+            n_bad, places = offsets(list(map(bytes.__ne__, again, seams))), np.arange(len(cuts)) + 1
+            cuts, reach = cuts[n_bad[places] == n_bad[np.maximum(places - reach, 0)]], 4 * reach
+
+    def _run(self, query: str, words: pa.Array) -> pa.Array:
+        """The ids of each word, by a merging query over a row for each of its bytes."""
+        data, sizes = unpack(words, np.uint8)
         tokens = self._byte_tokens[data]
         next_tokens = np.roll(tokens, -1)
         next_tokens[offsets(sizes)[1:] - 1] = -1
@@ -212,11 +253,7 @@ class Codec:
         self._database.register("letters", pa.table(letters))
         merged = self._database.sql(query).to_arrow_table()
         counts = np.bincount(merged["word"].to_numpy(), minlength=len(words))
-        ids = pack(merged["token"].to_numpy().astype(TOKEN_ID), counts)
-        self._known.update(zip(words, ids.to_pylist(), strict=True))
-
-
-_ENCODED = "n_tokens bigint, token_ids binary"
+        return pack(merged["token"].to_numpy().astype(TOKEN_ID), counts)
 
 
 def _encoded(codec: Codec, texts: pa.Array) -> dict[str, pa.Array]:
@@ -240,4 +277,4 @@ def _in_tasks(
                 for part in slices(values, SLICE_BYTES):
                     yield pa.record_batch({"doc_id": doc_ids[part]} | convert(codec, values[part]))
 
-    return rows.mapInArrow(run, f"doc_id bigint, {schema}")
+    return over_all_cores(rows).mapInArrow(run, f"doc_id bigint, {schema}")

@@ -5,8 +5,22 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from linkmill.storage.workspace import estimated_bytes
+
 DOC_ID = "CAST(doc_id AS bigint) AS doc_id"
-TEXT = "CAST(text AS string) AS text"
+
+# Bytes that are no UTF-8 are read as U+FFFD.
+TEXT = "make_valid_utf8(CAST(text AS string)) AS text"
+
+_MEGABYTES_PER_CORE = 4
+
+
+def over_all_cores(rows: DataFrame) -> DataFrame:
+    """Spread a table that is too small to have a row group for each core; leave others in place."""
+    n_cores = rows.sparkSession.sparkContext.defaultParallelism
+    megabytes = estimated_bytes(rows) >> 20
+    is_small = 1 < megabytes < n_cores * _MEGABYTES_PER_CORE
+    return rows.repartition(min(n_cores, megabytes)) if is_small else rows
 
 
 def content_hash(content: Sequence[str] = ("text",)) -> str:

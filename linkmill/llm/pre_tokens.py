@@ -6,6 +6,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from linkmill.llm.arrays import offsets, pack, ranges, unpack
 
@@ -22,7 +23,7 @@ _ENDS_SPACE = np.isin(
 class PreTokens(NamedTuple):
     """Text ``t`` consists of the ``distinct`` strings at ``codes[bounds[t]:bounds[t + 1]]``."""
 
-    distinct: list[str]
+    distinct: pa.Array
     codes: np.ndarray
     bounds: np.ndarray
 
@@ -34,8 +35,9 @@ class PreTokens(NamedTuple):
 def pre_tokenize(texts: pa.Array, split: Callable[[str], list[str]]) -> PreTokens:
     """Apply ``split`` to every text; a null one has no pre-tokens.
 
-    ``split`` must start afresh at any space that follows something other than white space, as the
-    usual patterns do. The texts are cut at such spaces first, and equal stretches are split once.
+    Like the usual patterns, ``split`` must lose no character and start afresh at any space that
+    follows something other than white space. The texts are cut at such spaces first, and equal
+    stretches are split once.
     """
     data, sizes = unpack(texts, np.uint8)
     is_cut = np.zeros(len(data) + 1, bool)
@@ -44,12 +46,17 @@ def pre_tokenize(texts: pa.Array, split: Callable[[str], list[str]]) -> PreToken
     cuts = np.flatnonzero(is_cut)
     stretches = pack(data, np.diff(cuts)).view(pa.string()).dictionary_encode()
 
-    parts = list(map(split, stretches.dictionary.to_numpy(zero_copy_only=False)))
-    n_parts = np.fromiter(map(len, parts), np.int64, len(parts))
-    pieces = pa.array(list(chain.from_iterable(parts)), pa.string()).dictionary_encode()
-    used = stretches.indices.to_numpy()
+    found = map(split, stretches.dictionary.to_numpy(zero_copy_only=False))
+    parts = pa.array(list(chain.from_iterable(found)), pa.string())
+    first_parts = np.searchsorted(_starts(parts), _starts(stretches.dictionary))
+    used, parts = stretches.indices.to_numpy(), parts.dictionary_encode()
+    n_parts = np.diff(first_parts)[used]
     return PreTokens(
-        pieces.dictionary.to_numpy(zero_copy_only=False).tolist(),
-        pieces.indices.to_numpy()[ranges(offsets(n_parts)[used], n_parts[used])],
-        offsets(n_parts[used])[np.searchsorted(cuts, offsets(sizes))],
+        parts.dictionary,
+        parts.indices.to_numpy()[ranges(first_parts[used], n_parts)],
+        offsets(n_parts)[np.searchsorted(cuts, offsets(sizes))],
     )
+
+
+def _starts(strings: pa.Array) -> np.ndarray:
+    return offsets(pc.utf8_length(strings).to_numpy())

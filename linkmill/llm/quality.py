@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from linkmill.llm.arrays import factorize, offsets, owners, pack, scramble, slices, unpack
-from linkmill.llm.documents import DOC_ID, TEXT
+from linkmill.llm.documents import DOC_ID, TEXT, over_all_cores
 from linkmill.llm.hinge_loss import fit_hinge, fit_sigmoid, margins, sigmoid
 from linkmill.llm.scratch import Store, scratch_space
 from linkmill.llm.words import BASE, Words
@@ -31,7 +31,9 @@ _CALIBRATION_FOLDS = 3
 
 def _byte_class(byte: int) -> int:
     sign = chr(byte) if byte < 0x80 else "a"
-    return ord("a" if sign.islower() else "A" if sign.isupper() else "0" if sign.isdigit() else sign)
+    if sign.isalpha():
+        return ord("A" if sign.isupper() else "a")
+    return ord("0") if sign.isdigit() else byte
 
 
 _BYTE_CLASSES = np.array([_byte_class(byte) for byte in range(256)], np.uint64)
@@ -79,7 +81,7 @@ class QualityModel:
                     )
                     yield pa.array(sigmoid(dots / np.sqrt(np.where(norms, norms, 1.0)) + bias))
 
-        return quality(text.cast("string"))
+        return quality(F.make_valid_utf8(text.cast("string")))
 
 
 def train_quality_model(
@@ -107,7 +109,7 @@ def train_quality_model(
 
 def score_documents(docs: DataFrame, model: QualityModel) -> DataFrame:
     """``doc_id`` and ``score`` for each row; null and repeated ids pass through."""
-    rows = docs.selectExpr(DOC_ID, TEXT)
+    rows = over_all_cores(docs.selectExpr(DOC_ID, TEXT))
     return rows.select("doc_id", model.score(docs.sparkSession, F.col("text")).alias("score"))
 
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from linkmill.llm.arrays import slices
-from linkmill.llm.documents import DOC_ID, TEXT
+from linkmill.llm.documents import DOC_ID, TEXT, over_all_cores
 from linkmill.llm.pre_tokens import SPACE_SIGN, pre_tokenize
 
 # A task works on so many bytes at once, and remembers the counts of so many characters' pre-tokens.
@@ -29,8 +29,10 @@ UNKNOWN_PENALTY = 10.0
 
 _PRE_TOKEN = re.compile(f"{SPACE_SIGN}+[^{SPACE_SIGN}]*")
 
-# The trie is built and scored branch by branch, each for so many pre-tokens in sorted order.
+# The trie is built and scored branch by branch, each for so many pre-tokens in sorted order and at
+# most so deep. That bounds its memory even for a text without any space.
 _BRANCH_SIZE = 500
+_BRANCH_DEPTH = 256
 
 # A cost is one integer: the negated score in millionths, above this many bits that count tokens.
 # Sums are thus exact, and of equally likely segmentations the shortest is the cheapest.
@@ -67,7 +69,8 @@ def count_tokens(docs: DataFrame, pieces: Mapping[str, float]) -> DataFrame:
     Null and empty texts count 0, and long ones are counted whole. Rows are independent, so null and
     repeated ids pass through. An empty table gives no rows.
     """
-    return docs.selectExpr(DOC_ID, TEXT).select("doc_id", *_sizes(docs.sparkSession, pieces))
+    rows = over_all_cores(docs.selectExpr(DOC_ID, TEXT))
+    return rows.select("doc_id", *_sizes(docs.sparkSession, pieces))
 
 
 def token_totals(docs: DataFrame, pieces: Mapping[str, float], by: Sequence[str]) -> DataFrame:
@@ -98,7 +101,9 @@ class TokenCounter:
     """A task's pieces, and the counts of the pre-tokens that it has met."""
 
     def __init__(self, pieces: Mapping[str, float]):
-        self._pieces = _trie((piece, _cost(score) + 1) for piece, score in pieces.items())
+        self._pieces: dict = {}
+        for piece, score in pieces.items():
+            _insert(self._pieces, piece)[_TERMINAL] = _cost(score) + 1
         self._unknown = _cost(min(pieces.values(), default=0) - UNKNOWN_PENALTY)
         self._counts: dict[str, int] = {}
         self._n_remembered = 0
@@ -108,12 +113,12 @@ class TokenCounter:
         words = pre_tokenize(spaced, lambda text: _PRE_TOKEN.findall(text.replace(" ", SPACE_SIGN)))
         if self._n_remembered > REMEMBERED_CHARACTERS:
             self._counts, self._n_remembered = {}, 0
-        new = sorted(set(words.distinct).difference(self._counts))
+        distinct = words.distinct.to_numpy(zero_copy_only=False)
+        new = sorted(set(distinct).difference(self._counts))
         self._n_remembered += sum(map(len, new))
         for start in range(0, len(new), _BRANCH_SIZE):
-            branch = new[start : start + _BRANCH_SIZE]
-            self._counts.update(self._forward(_trie(zip(branch, branch))))
-        return words.sum_per_text(np.fromiter(map(self._counts.get, words.distinct), np.int64))
+            self._counts.update(self._forward(_branch(new[start : start + _BRANCH_SIZE], 0)))
+        return words.sum_per_text(np.fromiter(map(self._counts.get, distinct), np.int64))
 
     def _forward(self, pre_tokens: dict) -> Iterator[tuple[str, int]]:
         """Walk a trie of pre-tokens and give the count of each.
@@ -127,7 +132,11 @@ class TokenCounter:
             node, cost, under_way = stack.pop()
             for character, child in node.items():
                 if character == _TERMINAL:
-                    yield child, cost % (1 << _COUNT_BITS)
+                    for word, depth in child:
+                        if depth < len(word):
+                            stack.append((_branch([word], depth), cost, under_way))
+                        else:
+                            yield word, cost % (1 << _COUNT_BITS)
                     continue
                 best, continued = cost + unknown + len(character.encode()), []
                 for piece, before in under_way:
@@ -143,12 +152,16 @@ def _cost(score: float) -> int:
     return round(-score * 1e6) << _COUNT_BITS
 
 
-def _trie(entries: Iterable[tuple[str, object]]) -> dict:
-    """Nested dictionaries by character; the last node of each key holds its value."""
-    root: dict = {}
-    for key, value in entries:
-        node = root
-        for character in key:
-            node = node.get(character) or node.setdefault(character, {})
-        node[_TERMINAL] = value
+def _branch(words: Iterable[str], depth: int) -> dict:
+    """A trie of the words from ``depth`` on. Each is listed where it stops, with that depth."""
+    root, stop = {}, depth + _BRANCH_DEPTH
+    for word in words:
+        _insert(root, word[depth:stop]).setdefault(_TERMINAL, []).append((word, stop))
     return root
+
+
+def _insert(node: dict, key: str) -> dict:
+    """Add a path to a trie of nested dictionaries by character, and return its last node."""
+    for character in key:
+        node = node.get(character) or node.setdefault(character, {})
+    return node

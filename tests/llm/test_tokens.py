@@ -30,7 +30,8 @@ TRICKY = [*"  \n\t 　\u0085\x1caaé漢🙂17½!=.'", "'s", "'ll", SPACE_SIGN,
 def tricky_rows() -> list[tuple]:
     rng = random.Random(0)
     texts = ["".join(rng.choices(TRICKY, k=rng.randrange(60))) for _ in range(300)]
-    texts += ["".join(rng.choices(signs, k=300)) for signs in ("ab", "=-", "01", " \n", "thein")]
+    alphabets = "ab", "=====-", "01", " \n", "thein", "漢字の"
+    texts += ["".join(rng.choices(signs, k=k)) for signs in alphabets for k in (300, 3_000)]
     return [*ODD_DOCUMENTS, *enumerate(texts, 100)]
 
 
@@ -52,14 +53,14 @@ def tiktoken_rows(name: str, rows) -> list[tuple]:
 def test_splitting_distinct_stretches_equals_splitting_whole_texts(texts):
     split = regex.compile(SPLIT_PATTERN).findall
     distinct, codes, bounds = pre_tokenize(pa.array(texts, pa.string()), split)
-    found = [[distinct[code] for code in codes[a:b]] for a, b in zip(bounds, bounds[1:])]
+    found = [distinct.take(codes[a:b]).to_pylist() for a, b in zip(bounds, bounds[1:])]
     assert found == [split(text or "") for text in texts]
 
 
 @pytest.mark.parametrize("name", ["byte_bpe_50k.tiktoken", "byte_bpe_multi_50k.tiktoken"])
 def test_ids_equal_tiktoken_and_decode_to_the_text(spark, monkeypatch, name):
     monkeypatch.setattr(byte_bpe, "SLICE_BYTES", 4_000)
-    monkeypatch.setattr(byte_bpe, "REMEMBERED_CHARACTERS", 2_000)
+    monkeypatch.setattr(byte_bpe, "REMEMBERED_BYTES", 20_000)
     rows, vocabulary = tricky_rows(), Vocabulary.from_rank_file(tokenizer_file(name))
     encoded = spark.createDataFrame(encode(documents(spark, rows), vocabulary).toArrow())
     assert_same_rows(encoded, tiktoken_rows(name, rows))
