@@ -8,53 +8,66 @@ two of a source are rounded in the *landing*.
 """
 
 from collections.abc import Callable, Mapping, Sequence
-from fractions import Fraction
 from functools import reduce
-from itertools import cycle, product
+from itertools import product
 from random import Random
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkmill.llm.documents import DOC_ID, content_hash, take_documents
 from linkmill.llm.words import SPACE
-from linkmill.operators.frames import collect_small
+from linkmill.operators.frames import with_position
+from linkmill.operators.skew import look_up
 from linkmill.storage.workspace import materialize
 
-Source = str | None
-Weights = Mapping[Source, float] | Callable[[Sequence[Source]], Mapping[Source, float]]
+# Weights by source, or a function that adds a column ``weight`` to a table with a row per source.
+Weights = Mapping[str | None, float] | Callable[[DataFrame], DataFrame]
 
-# One row per source is collected and broadcast; more sources than this are an error.
-MAX_SOURCES = 500_000
 BLOCK_DOCUMENTS = 2_048
 
 _CONTENT = ("source", "text")
 _EPSILON = 1e-9
 
+# A join key under which the null source meets itself.
+_SOURCE_KEY = "nvl('=' || source, '') AS source_key"
+
 
 def repeating_weights(*pattern: float) -> Weights:
     """Weights that repeat ``pattern`` over the sources in order of code points, null last."""
 
-    def weigh(sources: Sequence[Source]) -> dict[Source, float]:
-        return dict(zip(sorted(sources, key=lambda name: (name is None, name)), cycle(pattern)))
+    def weigh(sources: DataFrame) -> DataFrame:
+        ranked = with_position(sources, [F.asc_nulls_last("source")], "place")
+        weight = F.get(F.lit(list(map(float, pattern))), F.expr(f"int(place % {len(pattern)})"))
+        return ranked.withColumn("weight", weight).drop("place")
 
     return weigh
 
 
 def source_targets(
-    sizes: Mapping[Source, int], weights: Mapping[Source, float], share: float, max_repeats: int
-) -> dict[Source, Fraction]:
-    """Divide ``share`` of all words by weight; what exceeds a source's limit goes to the others."""
-    targets = dict.fromkeys(sizes, Fraction(0))
-    weighted = {source: Fraction(weights[source]) for source in sizes if weights.get(source, 0) > 0}
-    words, weight = Fraction(share) * sum(sizes.values()), sum(weighted.values())
-    for source in sorted(weighted, key=lambda source: sizes[source] / weighted[source]):
-        limit = Fraction(max_repeats * sizes[source])
-        targets[source] = min(words * weighted[source] / weight, limit)
-        words, weight = words - targets[source], weight - weighted[source]
-    return targets
+    sources: DataFrame, weights: Weights, share: float, max_repeats: int
+) -> DataFrame:
+    """Add a ``target`` to each stored row of ``source`` and ``source_size``.
+
+    ``share`` of all words is divided by weight. What exceeds ``max_repeats`` times a source's size
+    is divided again among the other sources, until none is above.
+    """
+    weighted = weights(sources) if callable(weights) else _with_listed_weights(sources, weights)
+    weight, most = F.expr("greatest(weight, 0D)"), max_repeats * F.col("source_size")
+    words_per_weight = 0.0
+    while True:
+        is_full = most <= words_per_weight * weight
+        totals = weighted.agg(
+            share * F.sum("source_size") - F.sum(F.when(is_full, most).otherwise(0)),
+            F.sum(F.when(~is_full, weight)),
+        )
+        open_words, open_weight = totals.first()
+        if not open_weight or open_words / open_weight <= words_per_weight:
+            break
+        words_per_weight = open_words / open_weight
+    target = F.least(words_per_weight * weight, most.cast("double"))
+    return weighted.select(*sources.columns, target.alias("target"))
 
 
 def plan_mix(
@@ -80,21 +93,20 @@ def plan_mix(
             content_hash(_CONTENT),
         )
     )
-    quotas = _source_quotas(rows, weights, share, max_repeats)
-    sources = F.broadcast(docs.sparkSession.createDataFrame(quotas))
-    units = rows.join(sources, F.expr("source <=> name")).selectExpr(
-        "doc_id",
-        "content_hash",
-        "size",
-        "source_no",
-        "n_blocks",
-        "rate % 1 AS chance",
+    rows = rows.selectExpr("*", _SOURCE_KEY)
+    n_blocks = F.expr(f"1 + count(*) DIV {BLOCK_DOCUMENTS} AS n_blocks")
+    sources = rows.groupBy("source_key", "source").agg(F.sum("size").alias("source_size"), n_blocks)
+    sources = source_targets(materialize(sources), weights, share, max_repeats)
+    rate = "target / greatest(source_size, 1)"
+    units = look_up(rows.drop("source"), sources, "source_key").selectExpr(
+        "* EXCEPT (source_key)",
+        f"{rate} % 1 AS chance",
         f"xxhash64(doc_id, content_hash, {seed:d}) AS draw",
     )
-    drawn = _draw(units, max(quotas["n_blocks"].to_pylist(), default=1))
-    copies = "int(floor(rate) + chance) AS copies"
-    return drawn.join(sources, "source_no").selectExpr(
-        "doc_id", "name AS source", "size", "source_size", "target", copies, "content_hash"
+    drawn = _draw(units, sources.agg(F.max("n_blocks")).first()[0] or 1)
+    copies = f"int(floor({rate}) + chance) AS copies"
+    return drawn.selectExpr(
+        "doc_id", "source", "size", "source_size", "target", copies, "content_hash"
     )
 
 
@@ -105,22 +117,10 @@ def mix_documents(
     return take_documents(docs, plan_mix(docs, weights, share, max_repeats, seed), _CONTENT)
 
 
-def _source_quotas(rows: DataFrame, weights: Weights, share: float, max_repeats: int) -> pa.Table:
-    totals = rows.groupBy("source").agg(F.sum("size"), F.count("*"))
-    totals = collect_small(totals, MAX_SOURCES, "sources")
-    sizes = {source: size for source, size, _ in totals}
-    weights = weights(list(sizes)) if callable(weights) else weights
-    targets = source_targets(sizes, weights, share, max_repeats)
-    return pa.table(
-        {
-            "source_no": pa.array(range(len(sizes)), pa.int32()),
-            "name": pa.array(list(sizes), pa.string()),
-            "source_size": pa.array(sizes.values(), pa.int64()),
-            "target": np.array([targets[source] for source in sizes], float),
-            "rate": np.array([targets[source] / max(sizes[source], 1) for source in sizes], float),
-            "n_blocks": pa.array([1 + n // BLOCK_DOCUMENTS for _, _, n in totals], pa.int64()),
-        }
-    )
+def _with_listed_weights(sources: DataFrame, weights: Mapping[str | None, float]) -> DataFrame:
+    names, values = pa.array(list(weights), pa.string()), pa.array(weights.values(), pa.float64())
+    listed = sources.sparkSession.createDataFrame(pa.table({"name": names, "weight": values}))
+    return sources.join(listed, F.expr("source <=> name"), "left").drop("name")
 
 
 def _draw(units: DataFrame, most_blocks: int) -> DataFrame:
@@ -128,7 +128,7 @@ def _draw(units: DataFrame, most_blocks: int) -> DataFrame:
     decided = []
     while True:
         blocks = units.withColumn("block", F.expr("pmod(draw, n_blocks)"))
-        flown = blocks.groupBy("source_no", "block").applyInArrow(
+        flown = blocks.groupBy("source", "block").applyInArrow(
             _fly_block, units.schema.toNullable()
         )
         if most_blocks == 1:

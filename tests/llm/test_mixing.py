@@ -9,6 +9,7 @@ import pytest
 
 from linkmill.llm import mixing, queries
 from linkmill.llm.mixing import flight, mix_documents, plan_mix, repeating_weights, source_targets
+from tests.builders import frame
 from tests.compare import assert_same_rows, rows_of
 from tests.llm.corpora import ODD_DOCUMENTS, documents, sample_dir, words_of
 
@@ -28,16 +29,18 @@ def assert_balanced(plan) -> dict:
     return {source: rows[0].target for source, rows in by_source.items()}
 
 
-def test_weights_repeat_by_code_point_with_null_last():
-    weights = repeating_weights(5, 2, 1)([None, "b", "\U0001f642", "B", "￿"])
-    assert weights == {"B": 5, "b": 2, "￿": 1, "\U0001f642": 5, None: 2}
+def test_weights_repeat_by_code_point_with_null_last(spark):
+    sources = frame(spark, "source string", zip([None, "b", "\U0001f642", "B", "\uffff"]))
+    weights = dict(repeating_weights(5, 2, 1)(sources).collect())
+    assert weights == {"B": 5, "b": 2, "\uffff": 1, "\U0001f642": 5, None: 2}
 
 
-def test_excess_is_shared_again_until_no_source_is_above_its_limit():
-    sizes = {"tiny": 10, "small": 100, "empty": 0, "large": 880, "unwanted": 10}
-    weights = {"tiny": 5, "small": 2, "empty": 1, "large": 2}
-    targets = {"tiny": 30, "small": 300, "empty": 0, "large": 670, "unwanted": 0}
-    assert source_targets(sizes, weights, 1.0, 3) == targets
+def test_excess_is_shared_again_until_no_source_is_above_its_limit(spark):
+    sizes = {"tiny": 10, None: 100, "empty": 0, "large": 880, "unwanted": 10}
+    weights = {"tiny": 5, None: 2, "empty": 1, "large": 2}
+    sources = frame(spark, "source string, source_size bigint", sizes.items())
+    targets = dict(source_targets(sources, weights, 1.0, 3).drop("source_size").collect())
+    assert targets == {"tiny": 30, None: 300, "empty": 0, "large": 670, "unwanted": 0}
 
 
 def test_the_flight_keeps_both_totals_and_every_expectation():
@@ -49,7 +52,7 @@ def test_the_flight_keeps_both_totals_and_every_expectation():
     assert np.mean(ends, axis=0) == pytest.approx(start, abs=0.03)
 
 
-def test_several_levels_of_blocks_stay_balanced_and_ignore_the_layout(spark, monkeypatch):
+def test_levels_of_blocks_stay_balanced_and_ignore_the_layout(spark, monkeypatch, as_if_large):
     monkeypatch.setattr(mixing, "BLOCK_DOCUMENTS", 24)
     rng = Random(0)
     rows = [(i, "w " * int(rng.lognormvariate(3, 1)), rng.choice("aaaabc")) for i in range(900)]
