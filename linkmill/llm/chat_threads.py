@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from linkmill.llm.scratch import Store, scratch_space
 from linkmill.operators.frames import evaluate_once
 from linkmill.operators.skew import look_up
-from linkmill.storage.workspace import materialize
+from linkmill.storage.workspace import WorkTable, materialize
 
 MESSAGES_PER_ROW = 64
 
@@ -44,7 +44,7 @@ def build_conversations(
     """
     with scratch_space(messages.sparkSession) as store:
         parsed = materialize(_parse(messages))
-        places = materialize(_place(store(_link(parsed, store)), store))
+        places = _place(store(_link(parsed, store)), store)
     said = parsed.select("message", "conv_id", "turn", "role", "content")
     message = F.struct("position", "turn", "role", "content", "quote_depth")
     rendered = F.transform("messages", lambda m: F.format_string(template, m.role, m.content))
@@ -57,7 +57,7 @@ def build_conversations(
 
 
 def _parse(messages: DataFrame) -> DataFrame:
-    """An id for each ``message``, its own ``content``, and the hashed ``passages`` of all levels."""
+    """An id for each ``message``, its own ``content``, and all levels' hashed ``passages``."""
     rows = messages.selectExpr(
         "conv_id",
         "CAST(turn AS bigint) AS turn",
@@ -145,12 +145,18 @@ def _place(links: DataFrame, store: Store) -> DataFrame:
     openers = links.where("parent IS NULL").selectExpr(
         "message", "quote_depth", "NULL", "message AS branch", "0L", "true"
     )
-    state = store(chained.union(openers))
-    while not state.where("NOT is_placed").isEmpty():
-        earlier = state.selectExpr("message AS branch", "struct(branch, position, is_placed) AS up")
-        jumped = state.where("NOT is_placed").join(earlier, "branch").selectExpr(
-            *state.columns[:3], "up.branch", "position + up.position", "up.is_placed"
-        )
-        state = store(state.where("is_placed").union(jumped))
-    contexts = state.where("context IS NOT NULL").selectExpr("context", "branch", "0L", "NULL")
-    return state.select("message", "branch", "position", "quote_depth").union(contexts)
+    with WorkTable(links.sparkSession) as table:
+        state = table.store(chained.union(openers))
+        while not state.where("NOT is_placed").isEmpty():
+            state = table.store(state.where("is_placed").union(_jump(state)))
+        contexts = state.where("context IS NOT NULL").selectExpr("context", "branch", "0L", "NULL")
+        members = state.select("message", "branch", "position", "quote_depth")
+        return materialize(members.union(contexts))
+
+
+def _jump(state: DataFrame) -> DataFrame:
+    """Let each unplaced message point to where the message that it points at does."""
+    earlier = state.selectExpr("message AS branch", "struct(branch, position, is_placed) AS up")
+    further = "up.branch", "position + up.position", "up.is_placed"
+    unplaced = state.where("NOT is_placed").join(earlier, "branch")
+    return unplaced.selectExpr("message", "quote_depth", "context", *further)

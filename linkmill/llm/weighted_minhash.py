@@ -33,8 +33,8 @@ class Similarity:
     Two documents of similarity ``s`` share no band with chance ``(1 - s ** band_size) ** n_bands``:
     by default 5e-5 at the threshold and 2e-10 at 0.9.
 
-    Shingles in much less than the share ``smoothing`` of all documents weigh about the same. Without
-    that, the more copies a text had, the less it would weigh against the edits in each copy.
+    Shingles in much less than the share ``smoothing`` of all documents weigh about the same.
+    Otherwise the more copies a text had, the less it would weigh against the edits in each copy.
     """
 
     threshold: float = 0.8

@@ -32,7 +32,8 @@ def brute_force_classes(rows) -> list[tuple]:
 
     totals = {doc_id: weight(bag) for doc_id, bag in bags.items()}
     label = {doc_id: doc_id for doc_id in bags}
-    for a, b in {pair for ids in set(map(tuple, holders.values())) for pair in combinations(ids, 2)}:
+    groups = set(map(tuple, holders.values()))
+    for a, b in {pair for ids in groups for pair in combinations(ids, 2)}:
         common = weight({s: min(bags[a][s], bags[b][s]) for s in bags[a].keys() & bags[b].keys()})
         if label[a] != label[b] and common >= 0.8 * (totals[a] + totals[b] - common):
             low, high = sorted((label[a], label[b]))
@@ -97,7 +98,8 @@ def test_a_huge_class_is_settled_by_its_pivots(spark, monkeypatch, as_if_large):
 
 
 def test_odd_rows(spark):
-    docs = documents(spark, [*ODD_DOCUMENTS, (8, prose(4, 59_000).upper()), (9, "a b"), (10, "a c")])
+    more = [(8, prose(4, 59_000).upper()), (9, "a b"), (10, "a c")]
+    docs = documents(spark, ODD_DOCUMENTS + more)
     blank = [(-5, -5, True), (1, -5, False), (2, -5, False)]
     single = [(i, i, True) for i in (3, 4, 5, 6, 6, 7, 7, 9, 10, None, None, None)]
     found = near_duplicate_classes(docs).drop("content_hash")

@@ -37,8 +37,8 @@ def test_query_is_accurate_on_held_out_rows_and_blind_to_their_labels(spark, tmp
 
     held_out = F.col("doc_id").isin([row[0] for row in scored if row[1]])
     flipped = F.when(held_out, 1 - F.col("quality")).otherwise(F.col("quality"))
-    changed = {"labels": {"quality": flipped}, "documents": {"lang": F.lit(""), "source": F.lit("")}}
-    for name, columns in changed.items():
+    blanked = {"lang": F.lit(""), "source": F.lit("")}
+    for name, columns in ("labels", {"quality": flipped}), ("documents", blanked):
         table = queries.read_corpus_table(spark, sample_dir(), name).withColumns(columns)
         table.repartition(3).write.parquet(f"{tmp_path}/{name}.parquet")
     assert_same_rows(queries.quality_scores(spark, str(tmp_path)), scored)
@@ -77,6 +77,7 @@ def test_odd_rows_and_labels(spark):
 
 @pytest.mark.parametrize(("labels", "score"), [([], 0.5), ([(20, 1), (22, 1)], 0.75)])
 def test_without_both_classes_all_texts_score_alike(spark, labels, score):
-    model = train_quality_model(documents(spark, RATED), frame(spark, LABELS, labels))
-    assert_same_rows(score_documents(documents(spark, RATED), model), [(i, score) for i, _ in RATED])
+    docs = documents(spark, RATED)
+    model = train_quality_model(docs, frame(spark, LABELS, labels))
+    assert_same_rows(score_documents(docs, model), [(i, score) for i, _ in RATED])
     assert rows_of(score_documents(documents(spark, []), model)) == []

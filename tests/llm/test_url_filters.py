@@ -46,12 +46,10 @@ def test_entries_become_maximal_intervals(spark):
 def test_a_hot_host_is_judged_as_of_each_fetch_in_utc(spark, as_if_large):
     history = (2, "block"), (5, "remove"), (9, "block")
     listed = entries(spark, *(("x", "a.test", day, action) for day, action in history))
-    times = {at(1, 23, 59): False, at(2, 0): True, at(4, 23, 59): True, at(5, 0): False, at(30): True}
-    cases = [
-        (f"http://a.test/{page % 20 or ''}", time, *(("blocked", "x") if hit else ("unlisted", None)))
-        for time, hit in times.items()
-        for page in [*range(20), *[0] * 20]
-    ]
+    outcomes = [(time, "blocked", "x") for time in (at(2, 0), at(4, 23, 59), at(30))]
+    outcomes += [(time, "unlisted", None) for time in (at(1, 23, 59), at(5, 0))]
+    pages = [*range(20), *["hot"] * 20]
+    cases = [(f"http://a.test/{page}", *outcome) for outcome in outcomes for page in pages]
     assert_verdicts(spark, listed, cases)
 
 
@@ -80,7 +78,7 @@ def test_the_most_specific_entry_decides(spark):
 
 def test_invalid_captures_and_empty_tables(spark):
     invalid = [(None, at(1)), ("", at(1)), ("no url", at(1)), ("http://a.test/", None)]
-    cases = [*((*row, "invalid", None) for row in invalid), ("http://a.test", at(1), "unlisted", None)]
-    assert_verdicts(spark, entries(spark), cases)
+    cases = [(*row, "invalid", None) for row in invalid]
+    assert_verdicts(spark, entries(spark), [*cases, ("http://a.test", at(1), "unlisted", None)])
     listed = entries(spark, ("x", "a.test", 1, "block"))
     assert rows_of(judge_captures(captures(spark, []), listed)) == []

@@ -24,7 +24,8 @@ def brute_force(points: np.ndarray, query_ids, k: int) -> list[tuple]:
 
 
 def recall(found, exact) -> float:
-    return len({(row[0], row[2]) for row in found} & {(row[0], row[2]) for row in exact}) / len(exact)
+    pairs = {(row[0], row[2]) for row in found}
+    return np.mean([(row[0], row[2]) in pairs for row in exact])
 
 
 def clustered(n: int) -> np.ndarray:
@@ -75,5 +76,5 @@ def test_query_on_the_sample_reaches_its_recall(spark):
     exact = brute_force(points, range(0, len(points), 20), 20)
     found = rows_of(queries.nearest_vectors(spark, sample_dir("sf0.1")))
     assert [row[:2] for row in found] == [row[:2] for row in exact]
-    assert [row[3] for row in found] == pytest.approx([points[a] @ points[b] for a, _, b, _ in found])
+    assert all(score == pytest.approx(points[a] @ points[b]) for a, _, b, score in found)
     assert recall(found, exact) >= 0.9
