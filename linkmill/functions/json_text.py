@@ -65,7 +65,7 @@ def _read(marked: Column, kind: DataType) -> Column:
     if isinstance(kind, StructType):
 
         def build(raw: Column) -> Column:
-            fields = (_read(raw[_MARK + each.name], each.dataType).alias(each.name) for each in kind)
+            fields = (_read(raw[_MARK + f.name], f.dataType).alias(f.name) for f in kind)
             return F.when(raw.isNotNull(), F.struct(*fields))
 
         # The array of one element has the level parsed once for all its fields.

@@ -71,10 +71,8 @@ class SegmentFiles:
             listed = list_wat_files(self.spark, distinct).groupBy("folder")
             rows = collect_small(listed.agg(F.count("*"), misplaced), MAX_SEGMENTS, "segments")
             counts = {folder: figures for folder, *figures in rows}
-        return {
-            uri: FileCounts(*map(sum, zip(*(counts[folder] for folder in each if folder in counts))))
-            for uri, each in folders.items()
-        }
+        found = {uri: filter(None, map(counts.get, each)) for uri, each in folders.items()}
+        return {uri: FileCounts(*map(sum, zip(*figures))) for uri, figures in found.items()}
 
     def _files(self, wave: Wave) -> DataFrame:
         return read_wat_files(self.spark, sorted(set().union(*self._folders(wave).values())))

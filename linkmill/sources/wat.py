@@ -18,16 +18,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkmill.functions.paths import WAT_FILES, WAT_FOLDER, release_of_wat_path, segment_of_wat_path
-from linkmill.session import shuffle_partitions
 from linkmill.sources.warc import DamagedFile, record_blocks
 from linkmill.sources.wat_listing import HAS_HIDDEN_NAME, binary_wat_files, list_wat_files
 from linkmill.sources.watching import FILES_PER_BATCH, file_watcher
 from linkmill.storage.direct import arrow_location, can_read_directly, storage_settings
 from linkmill.storage.files import Files, join
+from linkmill.storage.workspace import materialize
 
 # The most that a task keeps of one file, compressed, while it checks the rest.
 MAX_HELD_BYTES = 128 << 20
 
+_BYTES_PER_TASK = 128 << 20
 _BINARY_FILES = "path string, modificationTime timestamp, length bigint, content binary"
 
 _PER_FILE = "file_path string, release_id string, segment_id string, landed_at timestamp"
@@ -38,7 +39,11 @@ _BLOCK = pa.schema({"header": pa.binary(), "body": pa.binary()})
 def read_wat_files(spark: SparkSession, segment_folders: Sequence[str]) -> DataFrame:
     """All WAT files in folders that ``wat_listing.find_segments`` gave, whatever their names."""
     if can_read_directly(spark, *segment_folders):
-        return _listed_files(spark, segment_folders, "true").repartition(shuffle_partitions(spark))
+        # A stored listing gives a repeated task the same files, whatever has landed meanwhile.
+        listed = materialize(list_wat_files(spark, segment_folders))
+        n_files, size = listed.selectExpr("count(*)", "nvl(sum(size_bytes), 0)").first()
+        wanted = max(spark.sparkContext.defaultParallelism, size // _BYTES_PER_TASK)
+        return _from_listing(listed.repartition(min(wanted, n_files) or 1), direct=True)
     found = _as_wat_files(binary_wat_files(spark, segment_folders), direct=False)
     return found.unionByName(overlooked_wat_files(spark, segment_folders))
 
@@ -48,7 +53,8 @@ def overlooked_wat_files(spark: SparkSession, segment_folders: Sequence[str]) ->
 
     Without direct reads nothing can open the latter, and they count as ``unreadable``.
     """
-    return _listed_files(spark, segment_folders, f"size_bytes = 0 OR {HAS_HIDDEN_NAME}")
+    listed = list_wat_files(spark, segment_folders).where(f"size_bytes = 0 OR {HAS_HIDDEN_NAME}")
+    return _from_listing(listed, can_read_directly(spark, *segment_folders))
 
 
 def watch_wat_files(
@@ -102,9 +108,8 @@ def audit_files(files: DataFrame) -> DataFrame:
     )
 
 
-def _listed_files(spark: SparkSession, segment_folders: Sequence[str], wanted: str) -> DataFrame:
-    stored_at = "file_path" if can_read_directly(spark, *segment_folders) else "string(NULL)"
-    listed = list_wat_files(spark, segment_folders).where(wanted)
+def _from_listing(listed: DataFrame, direct: bool) -> DataFrame:
+    stored_at = "file_path" if direct else "string(NULL)"
     return listed.selectExpr(
         "file_path",
         "landed_at",

@@ -190,10 +190,10 @@ def resolve(base: str, reference: str) -> str:
 
 def site_audit(live_pages) -> list[tuple]:
     """Host, path with query, inlinks and click depth from each live page's URL and links."""
-    valid = r"(?i:https?|ftp)://(?:[^/?#@]*@)?(\[[\da-fA-F:.]+]|[^/?#@:[]+)(?::\d*)?(?![^/?#])/?([^#]*)"
+    valid = r"(?i:https?|ftp)://(?:[^/?#@]*@)?(\[[\da-fA-F:.]+]|[^/?#@:[]+)(?::\d*)?(?![^/?#])"
 
     def address(url: str) -> tuple[str, str] | None:
-        found = re.match(valid, url.strip(PADDING))
+        found = re.match(valid + "/?([^#]*)", url.strip(PADDING))
         return found and (found[1].lower(), "/" + found[2])
 
     linkers = {address(url): set() for url, _ in live_pages}

@@ -4,6 +4,7 @@ import os
 
 import pytest
 
+from linkmill.graph import frontier
 from linkmill.operators import skew
 from linkmill.session import build_session
 from tests.odd_rows import write_odd_warehouse
@@ -39,6 +40,7 @@ def as_if_large(spark, monkeypatch):
     monkeypatch.setattr(skew, "MIN_SKEWED_BYTES", 0)
     monkeypatch.setattr(skew, "MIN_HOT_ROWS", 12)
     monkeypatch.setattr(skew, "TILE_SIZE", 4)
+    monkeypatch.setattr(frontier, "MIN_VERTICES_PER_BUCKET", 1)
     settings = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",

@@ -152,9 +152,10 @@ def test_workflow_publishes_nothing_until_every_segment_is_read(spark, tmp_path,
     put_manifest(tmp_path / "paths/0.gz", "1", "2", "late")
     put_page("1", "a")
     put_page("2", "b")
-    with monkeypatch.context() as patch, pytest.raises(UnfinishedSegmentsError, match="segments/2/"):
-        patch.setattr(SegmentFiles, "__call__", failing)
+    monkeypatch.setattr(SegmentFiles, "__call__", failing)
+    with pytest.raises(UnfinishedSegmentsError, match="segments/2/"):
         run()
+    monkeypatch.undo()
     assert visible_names(tmp_path / "work/anchor") == ["segments"]
 
     put_page("late", "c")

@@ -98,7 +98,8 @@ def test_hosts_that_are_spelled_alike_are_one_host(spark, tmp_path):
 
 def test_a_key_that_starts_like_a_byte_order_mark_survives_every_file(spark, tmp_path):
     texts = [f"\ufeff{i}" for i in range(20)]
-    fetches = [page("http://a.test/", links_to("b", text=t), segment=s) for t in texts for s in "123"]
+    found = [link("http://b.test/", text) for text in texts]
+    fetches = [page("http://a.test/", found, segment=segment) for segment in "123"]
     anchors, expected = AnchorOutput(f"{tmp_path}/a"), [(text, 3) for text in texts]
     extract(records_frame(spark, fetches), RULES, [anchors])
     aggregate_counts(spark, anchors.root, f"{tmp_path}/totals", num_files=3)

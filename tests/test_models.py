@@ -151,8 +151,9 @@ def test_nearest_neighbours_recall_those_of_brute_force(spark):
 def test_compared_pairs_grow_almost_linearly_even_among_equal_vectors(spark):
     def n_pairs(n: int) -> int:
         hot = F.expr("if(int(name) % 3 = 0, array_repeat(0.25D, 16), vector)")
-        blocks = neighbours.comparison_blocks(unit_vectors(spark, n)[1].withColumn("vector", hot), 64)
-        return sum(row["count"] ** 2 for row in blocks.groupBy("order_no", "block").count().collect())
+        vectors = unit_vectors(spark, n)[1].withColumn("vector", hot)
+        sizes = neighbours.comparison_blocks(vectors, 64).groupBy("order_no", "block").count()
+        return sum(row["count"] ** 2 for row in sizes.collect())
 
     assert n_pairs(8_192) < 11 * n_pairs(1_024)
 
