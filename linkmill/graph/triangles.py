@@ -24,8 +24,11 @@ def triangles(graph: Graph) -> DataFrame:
     """``name``, ``n_neighbours``, ``n_triangles`` and the local clustering ``coefficient``."""
     graph, spark = graph.undirected(), graph.edges.sparkSession
     degrees = materialize(graph.out_degrees())
+    n_ends, most = degrees.selectExpr("nvl(sum(out_degree), 0)", "nvl(max(out_degree), 0)").first()
+    n_tiles = max(n_ends // 2 // EDGES_PER_TILE, shuffle_partitions(spark))
+    # The edges to a hub all have its colour at the top, so they spread over fewer tiles.
+    n_colours = 1 + max(math.isqrt(n_tiles), most // EDGES_PER_TILE)
     edges = graph.edges.where("src < dst")
-    n_colours = 1 + math.isqrt(max(edges.count() // EDGES_PER_TILE, shuffle_partitions(spark)))
     for end in "src", "dst":
         edges = graph.attach(edges, degrees.toDF("id", f"{end}_degree"), end)
     upward = edges.selectExpr(

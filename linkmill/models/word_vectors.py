@@ -2,7 +2,6 @@
 
 from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from linkmill.models.neighbours import nearest_neighbours
 from linkmill.operators.frames import with_position
