@@ -84,6 +84,14 @@ def judge_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
     return judged.selectExpr("page_id", "url", "fetched_at", verdict, *reasons)
 
 
+def drop_blocked_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
+    """The rows, whole and with any repeats, that ``judge_captures`` does not find ``blocked``."""
+    blocked = judge_captures(captures, entries).where("verdict = 'blocked'")
+    fetches = materialize(blocked.select("url", "fetched_at").distinct())
+    is_same = [captures[name] == fetches[name] for name in fetches.columns]
+    return captures.join(fetches, is_same, "left_anti")
+
+
 def _address(url: Column | str) -> Column:
     """The host in lower case and the path, without query or closing slashes; null if malformed."""
     path = F.rtrim(F.substring_index(url_path_query(url), "?", 1), F.lit("/"))

@@ -2,7 +2,7 @@
 
 from datetime import UTC, date, datetime
 
-from linkmill.llm.url_filters import judge_captures, validity_intervals
+from linkmill.llm.url_filters import drop_blocked_captures, judge_captures, validity_intervals
 from tests.builders import frame
 from tests.compare import assert_same_rows, rows_of
 from tests.llm.corpora import with_clashing_columns
@@ -76,6 +76,13 @@ def test_the_most_specific_entry_decides(spark):
     assert_verdicts(spark, listed, [(url, at(3), *outcome) for url, *outcome in cases])
 
 
+def test_only_blocked_captures_are_dropped(spark):
+    kept = [(1, "http://a.test/", at(1)), (1, "http://a.test/", at(1)), (None, None, None)]
+    rows = captures(spark, [*kept, (1, "http://a.test/", at(2))])
+    found = drop_blocked_captures(rows, entries(spark, ("x", "a.test", 2, "block")))
+    assert_same_rows(found, rows_of(captures(spark, kept)))
+
+
 def test_invalid_captures_and_empty_tables(spark):
     invalid = [(None, at(1)), ("", at(1)), ("no url", at(1)), ("http://a.test/", None)]
     cases = [(*row, "invalid", None) for row in invalid]
