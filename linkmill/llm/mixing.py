@@ -12,6 +12,7 @@ from functools import reduce
 from itertools import product
 from random import Random
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -27,8 +28,12 @@ Weights = Mapping[str | None, float] | Callable[[DataFrame], DataFrame]
 
 BLOCK_DOCUMENTS = 2_048
 
+# A landing that misses a source's words by more than this share gives up the balance of documents.
+TOLERATED_MISS = 0.01
+
 _CONTENT = ("source", "text")
 _EPSILON = 1e-9
+_MAX_FLIGHTS = 50
 
 # A join key under which the null source meets itself.
 _SOURCE_KEY = "nvl('=' || source, '') AS source_key"
@@ -78,8 +83,8 @@ def plan_mix(
     Returns for each row ``doc_id``, ``source``, its ``size`` in words, the ``source_size``, the
     source's ``target``, the number of ``copies`` (``max_repeats`` at most) and ``content_hash``.
     Documents are taken whole. A source misses its target by at most half a document, mostly a
-    short one, and its expected number of documents by less than two. Reruns agree, however the
-    input is ordered or partitioned.
+    short one. It misses its expected number of documents by less than two, unless one is so large
+    that the words must come first. Reruns agree, however the input is ordered or partitioned.
 
     A null text has size 0, null is a source like any other, and a source without weight or words
     gives nothing. Rows with null or repeated ``doc_id`` are drawn one by one like all others. An
@@ -147,9 +152,11 @@ def _draw(units: DataFrame, most_blocks: int) -> DataFrame:
 def _fly_block(block: pa.Table) -> pa.Table:
     block = block.sort_by([(name, "ascending") for name in ("size", "draw", "chance")])
     sizes, chances = block["size"].to_pylist(), block["chance"].to_pylist()
-    undecided = flight(sizes, chances, Random(int(block["draw"].to_numpy().sum())))
+    random = Random(int(block["draw"].to_numpy().sum()))
     if block["n_blocks"][0].as_py() == 1:
-        _land(sizes, chances, undecided)
+        chances = fly_and_land(sizes, chances, random, TOLERATED_MISS * block["target"][0].as_py())
+    else:
+        flight(sizes, chances, random)
     return block.drop_columns(["block", "chance"]).append_column("chance", pa.array(chances))
 
 
@@ -178,6 +185,29 @@ def flight(sizes: Sequence[int], chances: list[float], random: Random) -> list[i
     return waiting
 
 
+def fly_and_land(
+    sizes: Sequence[int], chances: Sequence[float], random: Random, tolerance: float
+) -> list[float]:
+    """0 or 1 for each of ``chances``, keeping their expected words within ``tolerance`` if it can.
+
+    If not, some document is too large for the rest to make up for. The largest are then decided
+    beforehand, the chances of the rest shift to restore the words, and the flight is repeated.
+    """
+    words, start = np.array(sizes), np.array(chances)
+    wanted, outcomes = words @ start, []
+    for largest in range(len(sizes))[::-1][:_MAX_FLIGHTS]:
+        flown = start.tolist()
+        _land(sizes, flown, flight(sizes, flown, random))
+        outcomes.append((abs(words @ flown - wanted), flown))
+        if outcomes[-1][0] <= tolerance:
+            break
+        lacking, rest = wanted - words[largest + 1 :] @ start[largest + 1 :], words[:largest].sum()
+        misses = {0.0: max(lacking - rest, 0), 1.0: max(words[largest] - lacking, 0)}
+        start[largest] = min((flown[largest], 1 - flown[largest]), key=misses.get)
+        start[:largest] = np.clip(start[:largest] + (wanted - words @ start) / max(rest, 1), 0, 1)
+    return min(outcomes)[1]
+
+
 def _land(sizes: Sequence[int], chances: list[float], undecided: Sequence[int]) -> None:
     """Round the last chances in the way that keeps the words best, and then the documents."""
 

@@ -14,7 +14,7 @@ from tests.compare import assert_same_rows, rows_of
 from tests.llm.corpora import ODD_DOCUMENTS, documents, sample_dir, words_of
 
 
-def assert_balanced(plan) -> dict:
+def assert_balanced(plan, in_documents_too: bool = True) -> dict:
     """Check each source against its target and return the targets."""
     by_source = defaultdict(list)
     for row in plan.collect():
@@ -25,7 +25,8 @@ def assert_balanced(plan) -> dict:
         rate = target / max(sum(sizes), 1)
         assert {row.copies for row in rows} <= {math.floor(rate), math.ceil(rate)}
         assert abs(sum(row.copies * row.size for row in rows) - target) <= max(sizes) / 2 + 1e-6
-        assert abs(sum(row.copies for row in rows) - rate * len(rows)) < 2
+        if in_documents_too:
+            assert abs(sum(row.copies for row in rows) - rate * len(rows)) < 2
     return {source: rows[0].target for source, rows in by_source.items()}
 
 
@@ -52,6 +53,14 @@ def test_the_flight_keeps_both_totals_and_every_expectation():
     assert np.mean(ends, axis=0) == pytest.approx(start, abs=0.03)
 
 
+@pytest.mark.parametrize("chance", [0.1, 0.5, 0.9])
+def test_small_documents_make_up_for_a_dominant_one(chance):
+    sizes = [*range(10, 110, 2), 2_000]
+    for seed in range(20):
+        taken = mixing.fly_and_land(sizes, [chance] * len(sizes), Random(seed), tolerance=10)
+        assert set(taken) == {0, 1} and abs(np.dot(taken, sizes) - chance * sum(sizes)) <= 10
+
+
 def test_levels_of_blocks_stay_balanced_and_ignore_the_layout(spark, monkeypatch, as_if_large):
     monkeypatch.setattr(mixing, "BLOCK_DOCUMENTS", 24)
     rng = Random(0)
@@ -82,6 +91,7 @@ def test_empty_table(spark):
 
 def test_query_on_the_sample(spark):
     plan = queries.source_mix(spark, sample_dir())
-    targets = assert_balanced(plan)
-    size, taken = plan.selectExpr("sum(size)", "sum(taken)").first()
-    assert sum(targets.values()) == pytest.approx(size) and taken == pytest.approx(size, rel=0.01)
+    # Some of these small sources have a dominant document.
+    targets = assert_balanced(plan, in_documents_too=False)
+    assert sum(targets.values()) == pytest.approx(plan.selectExpr("sum(size)").first()[0])
+    assert dict(plan.groupBy("source").sum("taken").collect()) == pytest.approx(targets, rel=0.01)
