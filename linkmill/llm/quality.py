@@ -19,6 +19,8 @@ from linkmill.llm.documents import DOC_ID, TEXT, over_all_cores
 from linkmill.llm.hinge_loss import fit_hinge, fit_sigmoid, margins, sigmoid
 from linkmill.llm.scratch import Store, scratch_space
 from linkmill.llm.words import BASE, Words
+from linkmill.sinks.publish import new_output
+from linkmill.storage.files import Files, join
 
 WORD_ORDERS = (1, 2)
 SHAPE_ORDERS = (1, 3)
@@ -63,6 +65,18 @@ class QualityModel:
     weights: np.ndarray
     bias: float
 
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "QualityModel":
+        columns = (column.to_numpy() for column in spark.read.parquet(folder).toArrow().columns)
+        return cls(*columns, float(Files(spark, folder).read_text(join(folder, "_bias"))))
+
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Store the model in a new folder, to score later documents without training."""
+        table = pa.table({"ngram": self.ngrams, "ratio": self.ratios, "weight": self.weights})
+        with new_output(spark, folder) as staged:
+            spark.createDataFrame(table).write.parquet(staged)
+            Files(spark, staged).write_text(join(staged, "_bias"), repr(self.bias))
+
     def score(self, spark: SparkSession, text: Column) -> Column:
         """The chance that the whole text has label 1. Null and empty texts score by the bias."""
         parts = self.ngrams, self.ratios**2, self.ratios * self.weights, self.bias

@@ -5,6 +5,7 @@ several of its likeliest partitions, where all vectors are ranked exactly. How m
 depends on the data, so that number is measured against brute force.
 """
 
+import json
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -12,13 +13,15 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkmill.llm.arrays import places_in_runs
 from linkmill.llm.routing import balanced_parts, directions, likeliest_parts, train_router
 from linkmill.operators.frames import top_per_group
 from linkmill.session import shuffle_partitions
+from linkmill.sinks.publish import new_output
+from linkmill.storage.files import Files, join
 from linkmill.storage.workspace import WorkTable, materialize
 
 # A task compares about so many vectors with about so many queries, however large a partition is.
@@ -27,6 +30,7 @@ CALIBRATION_QUERIES = 200
 GRAPH_NEIGHBOURS = 10
 MIN_SAMPLE_PER_PARTITION = 16
 
+_NOTE = "_router.json"
 _SCORES_PER_STEP = 1 << 20
 _USABLE = "forall(embedding, x -> abs(x) < double('inf')) AND exists(embedding, x -> x != 0)"
 
@@ -60,6 +64,21 @@ class PartitionIndex:
         n_parts = len(router[-1]) if router else 1
         return cls(rows, [counts.get(part, 0) for part in range(n_parts)], router, n_dimensions)
 
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "PartitionIndex":
+        note = Files(spark, folder).read_text(join(folder, _NOTE))
+        sizes, layers, n_dimensions = json.loads(note)
+        router = [np.array(layer, np.float32) for layer in layers]
+        return cls(spark.read.parquet(folder), sizes, router, n_dimensions)
+
+    def save(self, folder: str) -> None:
+        """Keep the index beyond this application, in a new folder."""
+        spark, layers = self.rows.sparkSession, [layer.tolist() for layer in self.router]
+        with new_output(spark, folder) as staged:
+            self.rows.write.parquet(staged)
+            note = json.dumps([self.sizes, layers, self.n_dimensions])
+            Files(spark, staged).write_text(join(staged, _NOTE), note)
+
     def search(self, queries: DataFrame, k: int, recall: float = 0.95) -> DataFrame:
         """The ``k`` nearest found for each query, visiting enough partitions to reach ``recall``.
 

@@ -62,14 +62,15 @@ def test_ratios_count_all_labelled_rows_however_small_the_sample(spark, monkeypa
     assert sorted(model.ratios) == pytest.approx([bad, bad, good, good])
 
 
-def test_odd_rows_and_labels(spark):
+def test_odd_rows_and_labels(spark, tmp_path):
     docs = documents(spark, [*RATED, *ODD_DOCUMENTS])
     odd_labels = [(-5, 1), (4, 1), (6, 1), (6, 1), (7, 0), (7, 1), (3, None), (2, 9), (None, 0)]
     model = train_quality_model(docs, frame(spark, LABELS, RATINGS[:45] + odd_labels))
     scores = rows_of(score_documents(docs, model))
     assert len(scores) == docs.count() and all(0 <= score <= 1 for _, score in scores)
     assert dict(scores)[-5] == dict(scores)[1] == dict(scores)[2]
-    kept = keep_good_documents(docs, model, 0.3)
+    model.save(spark, f"{tmp_path}/model")
+    kept = keep_good_documents(docs, quality.QualityModel.load(spark, f"{tmp_path}/model"), 0.3)
     assert kept.columns == docs.columns
     assert_same_rows(kept.select("doc_id"), [(i,) for i, score in scores if score >= 0.3])
     assert [(i, round(dict(scores)[i])) for i, _ in RATINGS] == RATINGS

@@ -43,12 +43,13 @@ def test_parts_are_balanced_and_few_probes_find_the_neighbours():
     assert (routes[neighbours, :1] == routes[:, None]).any(axis=2).mean() > 0.95
 
 
-def test_unequal_lengths_and_a_hot_vector_over_many_tiles(spark, monkeypatch):
+def test_unequal_lengths_and_a_hot_vector_over_many_tiles(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(vector_search, "TILE_ROWS", 64)
     points = clustered(900) * np.random.default_rng(1).lognormal(size=(900, 1))
     points[::3] = points[0] * 5
     vectors = frame(spark, VECTORS, enumerate(points.tolist()))
-    index, asked = PartitionIndex.build(vectors, max_sample=300), vectors.where("vec_id % 10 = 0")
+    PartitionIndex.build(vectors, max_sample=300).save(f"{tmp_path}/index")
+    index, asked = PartitionIndex.load(spark, f"{tmp_path}/index"), vectors.where("vec_id % 10 = 0")
     assert sum(index.sizes) == 900
     exact = brute_force(points, range(0, 900, 10), 5)
     assert_same_rows(index.exact_search(asked, 5), exact)
