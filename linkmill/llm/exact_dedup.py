@@ -57,9 +57,10 @@ class DigestIndex:
                 "doc_id", "content_hash", text_digest(F.col("text")).alias("text_sha256")
             )
         )
-        groups = digests.groupBy("text_sha256").agg(
-            F.min("doc_id").alias("keep_id"), F.count("*").alias("group_size")
-        )
+        # Storing the groups keeps Spark from moving the anti-join before the aggregation, where
+        # all copies of a text would meet in one task.
+        totals = F.min("doc_id").alias("keep_id"), F.count("*").alias("group_size")
+        groups = materialize(digests.groupBy("text_sha256").agg(*totals))
         entries = self._buckets.append(self.unseen(groups.drop("group_size")), self._location)
         known = groups.drop("keep_id").join(entries.hint("merge"), "text_sha256")
         return look_up(digests, materialize(known), "text_sha256").selectExpr(
