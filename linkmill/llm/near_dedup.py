@@ -1,11 +1,14 @@
 """Near copies by weighted Jaccard similarity, in which boilerplate counts less than rare text.
 
 Distinct texts that share a band form a bucket. Its members are first verified against its pivot
-alone, which settles a group of near copies of any size in linear work. Where a bucket then still
-holds several classes, the pairs between these are verified too, so no link that matters is lost.
+alone, which settles a family of near copies of any size in linear work; crowded buckets get further
+pivots. Among the members that exact bounds cannot rule out by then, the pairs from different
+classes are verified in tiles, so no link that matters is lost.
 """
 
+import math
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -23,11 +26,16 @@ from linkmill.storage.workspace import materialize
 # Unsettled buckets are cut into chunks with about this many bytes of vectors; a task holds two.
 CHUNK_BYTES = 1 << 20
 
+# While buckets have more chunks than this, further pivots are tried as long as that shrinks them.
+_CROWDED_CHUNKS = 4
+_MIN_PROGRESS = 0.05
+
 _VECTOR = ("weight", "own_weight", "terms")
+_MEMBER = ("bucket", "id", "size", "weight", "own_weight")
 
 
 def near_duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """For each row of ``doc_id`` and ``text``: ``doc_id``, ``class_id``, ``kept``, ``content_hash``.
+    """``doc_id``, ``class_id``, ``kept`` and ``content_hash`` for each ``doc_id`` and ``text``.
 
     Documents are linked if the weighted Jaccard similarity of their TF-IDF shingles, in lower case,
     reaches the threshold. A class is all that links connect; its smallest ``doc_id`` names it and
@@ -41,7 +49,8 @@ def near_duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity(
     with scratch_space(docs.sparkSession) as store:
         sketches = store(sketch_documents(docs, similarity))
         texts = store(_distinct_texts(sketches))
-        labels = _label_texts(texts, similarity.threshold - TOLERANCE, store)
+        threshold = similarity.threshold - TOLERANCE
+        labels = _label_texts(texts, threshold / (1 + threshold), store)
         classes = texts.join(labels, "id", "left").selectExpr("digest", "nvl(label, id) AS label")
         rows = sketches.select("doc_id", "content_hash", "digest")
         linked = look_up(rows.where("digest IS NOT NULL"), store(classes), "digest")
@@ -67,37 +76,71 @@ def _distinct_texts(sketches: DataFrame) -> DataFrame:
     )
 
 
-def _label_texts(texts: DataFrame, threshold: float, store: Store) -> DataFrame:
+def _label_texts(texts: DataFrame, needed: float, store: Store) -> DataFrame:
+    """Two texts are linked if they have the share ``needed`` of their summed weights in common."""
+    vectors = texts.select("id", *_VECTOR)
+    members = texts.selectExpr("explode(bands) AS bucket", *_MEMBER[1:])
+    links, crowding = [], math.inf
+    while True:
+        others = store(_beside_pivots(members, needed))
+        candidates = store(others.select("id", "pivot").distinct())
+        pairs = store(_verify_pairs(candidates, vectors, needed))
+        links.append(pairs.where("is_linked").select("id", "pivot"))
+        members = store(_unsettled(store(others.join(pairs, ["id", "pivot"])), needed))
+        before, crowding = crowding, _bytes_in_crowded_buckets(members)
+        if not 0 < crowding < (1 - _MIN_PROGRESS) * before:
+            break
+    labels = link_classes(reduce(DataFrame.union, links), store)
+    tiles = store(_unsettled_tiles(members, labels, store))
+    further = store(_verify_tiles(tiles, vectors, needed))
+    return labels if further.isEmpty() else link_classes(labels.union(further), store)
+
+
+def _beside_pivots(members: DataFrame, needed: float) -> DataFrame:
+    """The members that may match another one, each with its bucket's ``pivot``."""
     # The text with the least of its own is the likeliest original of the others.
-    members = texts.selectExpr(
-        "id", "size", "own_weight / weight AS novelty", "explode(bands) AS bucket"
-    )
     pivots = members.groupBy("bucket").agg(
-        F.expr("min(struct(novelty, id)).id AS pivot"), F.count("*").alias("n_members")
+        F.expr("min(struct(own_weight / weight, id)).id AS pivot"),
+        F.min("weight").alias("lightest"),
+        F.count("*").alias("n_members"),
     )
-    others = look_up(members, pivots.where("n_members > 1"), "bucket").where("id != pivot")
-    others = store(others.select("bucket", "id", "size", "pivot"))
+    # A member that could not match even the lightest one, if they shared all it has, matches none.
+    within_reach = f"weight - own_weight >= (weight + lightest) * {needed!r}D"
+    placed = look_up(members, pivots.where("n_members > 1"), "bucket")
+    return placed.where(f"id != pivot AND {within_reach}").select(*_MEMBER, "pivot")
 
-    vectors = texts.select("id", *_VECTOR)
-    pairs = store(others.select("id", "pivot").distinct())
-    labels = link_classes(_verify_pairs(pairs, vectors, threshold), store)
-    tiles = store(_unsettled_tiles(others, labels, store))
-    further = store(_verify_tiles(tiles, vectors, threshold))
-    return labels if further.isEmpty() else link_classes(labels.union(further), store)
 
-
-def _verify_pairs(pairs: DataFrame, vectors: DataFrame, threshold: float) -> DataFrame:
-    """The pairs of ``id`` and ``pivot`` whose similarity reaches the threshold."""
+def _verify_pairs(pairs: DataFrame, vectors: DataFrame, needed: float) -> DataFrame:
+    """Add to each ``id`` and ``pivot`` their ``common`` weight, and whether it ``is_linked``."""
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             common = np.fromiter(map(_common_weight, batch["terms"], batch["pivot_terms"]), float)
-            union = batch["weight"].to_numpy() + batch["pivot_weight"].to_numpy() - common
-            yield batch.select(["id", "pivot"]).filter(pa.array(common >= threshold * union))
+            both = batch["weight"].to_numpy() + batch["pivot_weight"].to_numpy()
+            found = {"common": common, "is_linked": common >= needed * both}
+            yield pa.record_batch({"id": batch["id"], "pivot": batch["pivot"]} | found)
 
     of_pivots = vectors.selectExpr("id AS pivot", "weight AS pivot_weight", "terms AS pivot_terms")
-    both = look_up(pairs, of_pivots, "pivot").join(vectors, "id")
-    return both.mapInArrow(verify, "id bigint, pivot bigint")
+    sides = look_up(pairs, of_pivots, "pivot").join(vectors, "id")
+    return sides.mapInArrow(verify, "id bigint, pivot bigint, common double, is_linked boolean")
+
+
+def _unsettled(compared: DataFrame, needed: float) -> DataFrame:
+    """The strangers to each pivot, and those of its copies that could still match a stranger.
+
+    What a copy has in common with a stranger, the stranger either has in common with the pivot, or
+    it is part of the copy that lies outside the pivot and is not the copy's own.
+    """
+    strangers = compared.where("NOT is_linked").groupBy("bucket")
+    best = strangers.agg(F.expr(f"max(common - weight * {needed!r}D) AS lead"))
+    may_match = f"lead + (weight - own_weight - common) >= weight * {needed!r}D"
+    return look_up(compared, best, "bucket").where(f"NOT is_linked OR {may_match}").select(*_MEMBER)
+
+
+def _bytes_in_crowded_buckets(members: DataFrame) -> int:
+    sizes = members.groupBy("bucket").agg(F.sum("size").alias("size"))
+    crowded = sizes.where(F.col("size") > _CROWDED_CHUNKS * CHUNK_BYTES)
+    return crowded.agg(F.sum("size")).first()[0] or 0
 
 
 def _common_weight(left: pa.BinaryScalar, right: pa.BinaryScalar) -> float:
@@ -139,16 +182,16 @@ def _unsettled_tiles(members: DataFrame, labels: DataFrame, store: Store) -> Dat
     )
 
 
-def _verify_tiles(tiles: DataFrame, vectors: DataFrame, threshold: float) -> DataFrame:
+def _verify_tiles(tiles: DataFrame, vectors: DataFrame, needed: float) -> DataFrame:
     def verify(tile: pa.Table) -> pa.Table:
-        before, after = tile["label"].to_numpy(), _merge_labels(tile, threshold)
+        before, after = tile["label"].to_numpy(), _merge_labels(tile, needed)
         return pa.table({"id": before[before != after], "label": after[before != after]})
 
     grouped = look_up(tiles, vectors, "id").groupBy("bucket", "low", "high")
     return grouped.applyInArrow(verify, "id bigint, label bigint")
 
 
-def _merge_labels(tile: pa.Table, threshold: float) -> np.ndarray:
+def _merge_labels(tile: pa.Table, needed: float) -> np.ndarray:
     """The labels of a tile's rows after joining the classes that its similar pairs connect."""
     labels, chunks = tile["label"].to_numpy().copy(), tile["chunk"].to_numpy()
     weights = tile["weight"].to_numpy()
@@ -158,8 +201,8 @@ def _merge_labels(tile: pa.Table, threshold: float) -> np.ndarray:
     is_partner = chunks == tile["high"][0].as_py()
     for row in np.flatnonzero(chunks == tile["low"][0].as_py()):
         is_partner[row] = False
-        needed = (weights + weights[row]) * threshold / (1 + threshold)
-        within_reach = np.minimum(shared, shared[row]) >= needed
+        enough = (weights + weights[row]) * needed
+        within_reach = np.minimum(shared, shared[row]) >= enough
         others = np.flatnonzero(is_partner & within_reach & (labels != labels[row]))
         if not len(others):
             continue
@@ -168,5 +211,5 @@ def _merge_labels(tile: pa.Table, threshold: float) -> np.ndarray:
         theirs = ranges(starts[others], sizes[others])
         smaller = np.minimum(dense[codes[theirs]], terms["weight"][theirs])
         common = np.add.reduceat(smaller, offsets(sizes[others])[:-1])
-        labels[np.isin(labels, labels[others[common >= needed[others]]])] = labels[row]
+        labels[np.isin(labels, labels[others[common >= enough[others]]])] = labels[row]
     return labels

@@ -81,7 +81,7 @@ def test_families_around_the_threshold_equal_brute_force(spark, monkeypatch):
     assert_same_rows(found.drop("content_hash"), expected)
 
 
-def test_a_huge_class_is_settled_by_its_pivots(spark, monkeypatch, as_if_large):
+def test_large_families_that_share_buckets_are_settled_by_pivots(spark, monkeypatch, as_if_large):
     tile_rows, verify = [], near_dedup._verify_tiles
 
     def counted(tiles, *rest):
@@ -89,12 +89,13 @@ def test_a_huge_class_is_settled_by_its_pivots(spark, monkeypatch, as_if_large):
         return verify(tiles, *rest)
 
     monkeypatch.setattr(near_dedup, "_verify_tiles", counted)
-    rng, original = random.Random(2), prose(0, 300)
-    texts = [edited(original, i % 2, rng) for i in range(200)]
-    texts += [prose(i, 30) for i in range(1, 401)]
+    monkeypatch.setattr(near_dedup, "CHUNK_BYTES", 8_000)
+    rng, originals = random.Random(2), [f"{prose(0, 260)} {prose(i, 40)}" for i in (1, 2, 3)]
+    texts = [edited(original, i % 2, rng) for original in originals for i in range(100)]
+    texts += [prose(i, 30) for i in range(4, 304)]
     found = near_duplicate_classes(documents(spark, enumerate(texts))).select("doc_id", "class_id")
-    assert_same_rows(found, [(i, 0 if i < 200 else i) for i in range(600)])
-    assert sum(tile_rows) == 0
+    assert_same_rows(found, [(i, i - i % 100 if i < 300 else i) for i in range(600)])
+    assert tile_rows == [0]
 
 
 def test_odd_rows(spark):
