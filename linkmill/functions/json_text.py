@@ -1,6 +1,7 @@
 """Reading a whole JSON object against a schema, losing no more than its faulty values."""
 
 import secrets
+from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -15,43 +16,49 @@ _SEAL = "k" + secrets.token_hex(8)
 _STRING = r'"((?:[^"\\]++|\\.)*+)"'
 _MARK = "~"
 
-# The numbers that Spark would spell in its own way when it reads them as strings.
+# The values that Spark spells in its own way when it reads a number as a string, and how it does.
 _INEXACT_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++(?:[eE][+-]?\d++)?|[eE][+-]?\d++)|-0"
+_RESPELLED = r'^"?-?(?:0|\d++\.\d++(?:E-?\d++)?|Infinity)"?\z'
 
 
-def keep_number_spelling(text: Column, key: str) -> Column:
-    """Where a value of ``key`` may be such a number as ``1.50``, quote these numbers."""
-    escapes = "|".join(sorted({f"{ord(letter):04x}" for letter in key}))
-    may_have_one = text.rlike(rf'"{key}"\s*+:\s*+(?:-|\d++[.eE])')
-    may_hide_key = text.contains("\\u00") & text.rlike(rf"\\u(?i:{escapes})")
-    quoted = F.regexp_replace(text, rf'(\w"\s*+:\s*+)({_INEXACT_NUMBER})(?=\s*+[,}}])', '$1"$2"')
-    return F.when(may_have_one | may_hide_key, quoted).otherwise(text)
+def may_be_respelled(value: Column) -> Column:
+    """Whether a string from the typed parse may stand for a number written otherwise, as 1.50."""
+    return (F.octet_length(value) < 32) & (value < "J") & value.rlike(_RESPELLED)
 
 
 def parse_sealed(text: Column, schema: StructType) -> Column:
     """The fast, typed parse. Store it in a column and pass that to ``unseal``."""
     sealed = StructType([*schema, StructField(_SEAL, BooleanType())])
     wrapper = StructType().add(_SEAL, ArrayType(sealed)).add("unparsed", StringType())
-    wrapped = F.concat(F.lit(f'{{"{_SEAL}":['), text, F.lit(f',{{"{_SEAL}":true}}]}}'))
-    return F.from_json(wrapped, wrapper, _STANDARD_JSON | {"columnNameOfCorruptRecord": "unparsed"})
+    options = _STANDARD_JSON | {"columnNameOfCorruptRecord": "unparsed"}
+    return F.from_json(_wrap(text), wrapper, options)
 
 
-def unseal(parsed: Column, schema: StructType) -> Column:
-    """The object, or null unless the text was exactly one well-formed object.
+def unseal(
+    parsed: Column, text: Column, schema: StructType, is_doubtful: Callable[[Column], Column]
+) -> Column:
+    """The object, or null unless ``text`` is exactly one well-formed object.
 
-    The typed parser gives up at a value of an unexpected type. Those few texts are read again level
-    by level. In both ways the last of repeated keys counts.
+    The typed parser gives up at a value of an unexpected type. Those few texts, and any whose
+    object ``is_doubtful``, are read again level by level, with their numbers as written. In both
+    ways the last of repeated keys counts.
     """
-    typed, unparsed = parsed[_SEAL], parsed["unparsed"]
+    typed = parsed[_SEAL]
+    quoted = F.regexp_replace(text, rf'(\w"\s*+:\s*+)({_INEXACT_NUMBER})(?=\s*+[,}}])', '$1"$2"')
     # With a mark at the start of every string, no string can be taken for nested JSON.
-    marked = F.regexp_replace(unparsed, _STRING, f'"{_MARK}$1"')
+    marked = F.regexp_replace(_wrap(quoted), _STRING, f'"{_MARK}$1"')
     raw = F.from_json(_raw_fields(marked, [_SEAL])[_MARK + _SEAL], "array<string>")
     is_sealed = (F.size(raw) == 2) & (F.get(raw, 1) == f'{{"{_MARK}{_SEAL}":true}}')
-    return F.when(unparsed.isNotNull(), F.when(is_sealed, _read(F.get(raw, 0), schema))).when(
+    read_again = parsed["unparsed"].isNotNull() | is_doubtful(F.get(typed, 0))
+    return F.when(read_again, F.when(is_sealed, _read(F.get(raw, 0), schema))).when(
         (F.size(typed) == 2) & F.get(typed, 1)[_SEAL], F.get(typed, 0).dropFields(_SEAL)
     )
 
 
+def _wrap(text: Column) -> Column:
+    return F.concat(F.lit(f'{{"{_SEAL}":['), text, F.lit(f',{{"{_SEAL}":true}}]}}'))
+
+
 def _raw_fields(marked: Column, names: list[str]) -> Column:
     schema = StructType([StructField(_MARK + name, StringType()) for name in names])
     return F.from_json(F.when(marked.startswith("{"), marked), schema, _STANDARD_JSON)

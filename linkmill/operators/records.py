@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from linkmill.functions.json_text import keep_number_spelling, parse_sealed, unseal
+from linkmill.functions.json_text import may_be_respelled, parse_sealed, unseal
 from linkmill.functions.urls import url_host
 from linkmill.operators.frames import evaluate_once
 
@@ -61,13 +61,18 @@ def bad_records(records: DataFrame) -> DataFrame:
     return bad.select("record_id", "segment_id", "file_path", "reason", "body")
 
 
+def _may_have_numeric_text(document: Column) -> Column:
+    response = document["Envelope"]["Payload-Metadata"]["HTTP-Response-Metadata"]
+    return F.exists(response["HTML-Metadata"]["Links"], lambda link: may_be_respelled(link["text"]))
+
+
 @cache
 def _parse_steps() -> dict[str, Column]:
     schema = StructType.fromDDL(_DOCUMENT)
-    body = F.when(F.expr(_IS_METADATA), keep_number_spelling(F.col("body"), "text"))
+    body = F.when(F.expr(_IS_METADATA), F.col("body"))
     return {
         "sealed": parse_sealed(body, schema),
-        "document": unseal(F.col("document"), schema),
+        "document": unseal(F.col("document"), body, schema, _may_have_numeric_text),
         "host": F.when(
             F.lower(f"{_HEADER}.`WARC-Type`") == "response",
             url_host(f"{_HEADER}.`WARC-Target-URI`"),
