@@ -28,7 +28,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 TOKEN_ID = np.dtype("<u4")
 
 # A task works on so many bytes at once, and remembers so many bytes of words and their ids.
-SLICE_BYTES = 6 << 20
+SLICE_BYTES = 3 << 20
 DECODED_SLICE_BYTES = 1 << 19
 REMEMBERED_BYTES = 16 << 20
 

@@ -53,13 +53,15 @@ class Corpus:
     n_rows: int
 
     @classmethod
-    def of(cls, docs: DataFrame) -> "Corpus":
+    def of(cls, docs: DataFrame, block_scale: float = 1.0) -> "Corpus":
+        """``block_scale`` makes the blocks smaller for work that takes more memory per byte."""
         rows = docs.selectExpr(DOC_ID, TEXT, content_hash())
         n_rows, size = rows.selectExpr("count(*)", "nvl(sum(octet_length(text)), 0)").first()
         # Even an empty document takes memory.
         size += 32 * n_rows
         wanted = math.isqrt(size * TEXT_BYTES_PER_ROW)
-        n_blocks = 1 + size // min(max(wanted, MIN_BLOCK_BYTES), MAX_BLOCK_BYTES)
+        block_bytes = block_scale * min(max(wanted, MIN_BLOCK_BYTES), MAX_BLOCK_BYTES)
+        n_blocks = 1 + int(size / block_bytes)
         dealt = rows.selectExpr("*", f"pmod(hash(doc_id, content_hash), {n_blocks}) AS block")
         return cls(dealt.repartition("block").groupBy(*dealt.columns).count(), n_blocks, n_rows)
 

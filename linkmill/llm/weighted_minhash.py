@@ -56,7 +56,7 @@ def sketch_documents(docs: DataFrame, similarity: Similarity) -> DataFrame:
     """
     n_samples = similarity.n_bands * similarity.band_size
     pools = docs.sparkSession.sparkContext.broadcast(random_pools(n_samples, similarity.seed))
-    corpus = Corpus.of(docs)
+    corpus = Corpus.of(docs, block_scale=0.7)
     n_rows = corpus.n_rows
 
     def open_block(block: pa.Table) -> _Shingles:
