@@ -1,11 +1,15 @@
-"""Reading a whole JSON object against a schema, losing no more than its faulty values."""
+"""Reading a whole JSON object against a schema, losing no more than its faulty values.
+
+It takes three steps, each stored in a column for the next: ``parse_sealed``, ``mend``, ``unseal``.
+Of repeated keys, the last counts.
+"""
 
 import secrets
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BooleanType, DataType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, BooleanType, StringType, StructType
 
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
@@ -13,8 +17,7 @@ _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false
 # where anything that trails it is an error. No text can know this key, so none can forge the seal.
 _SEAL = "k" + secrets.token_hex(8)
 
-_STRING = r'"((?:[^"\\]++|\\.)*+)"'
-_MARK = "~"
+_REST_OF_STRING = r'(?:[^"\\]++|\\.)*+"'
 
 # The values that Spark spells in its own way when it reads a number as a string, and how it does.
 _INEXACT_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++(?:[eE][+-]?\d++)?|[eE][+-]?\d++)|-0"
@@ -27,55 +30,80 @@ def may_be_respelled(value: Column) -> Column:
 
 
 def parse_sealed(text: Column, schema: StructType) -> Column:
-    """The fast, typed parse. Store it in a column and pass that to ``unseal``."""
-    sealed = StructType([*schema, StructField(_SEAL, BooleanType())])
+    """The typed parse, which gives up at a value of an unexpected type."""
+    sealed = _with_raw_arrays(schema).add(_SEAL, BooleanType())
     wrapper = StructType().add(_SEAL, ArrayType(sealed)).add("unparsed", StringType())
-    options = _STANDARD_JSON | {"columnNameOfCorruptRecord": "unparsed"}
-    return F.from_json(_wrap(text), wrapper, options)
+    wrapped = F.concat(F.lit(f'{{"{_SEAL}":['), text, F.lit(f',{{"{_SEAL}":true}}]}}'))
+    return F.from_json(wrapped, wrapper, _STANDARD_JSON | {"columnNameOfCorruptRecord": "unparsed"})
 
 
-def unseal(
+def mend(
     parsed: Column, text: Column, schema: StructType, is_doubtful: Callable[[Column], Column]
 ) -> Column:
-    """The object, or null unless ``text`` is exactly one well-formed object.
+    """Parse again, made to fit, the few texts that failed or whose object ``is_doubtful``."""
+    read_again = parsed["unparsed"].isNotNull() | is_doubtful(F.get(parsed[_SEAL], 0))
+    return F.when(read_again, parse_sealed(_fitted(text, schema), schema)).otherwise(parsed)
+
+
+def unseal(parsed: Column) -> Column:
+    """The object, or null unless the text was exactly one well-formed object.
 
-    The typed parser gives up at a value of an unexpected type. Those few texts, and any whose
-    object ``is_doubtful``, are read again level by level, with their numbers as written. In both
-    ways the last of repeated keys counts.
+    Its arrays must be read with ``objects_in``.
     """
-    typed = parsed[_SEAL]
-    quoted = F.regexp_replace(text, rf'(\w"\s*+:\s*+)({_INEXACT_NUMBER})(?=\s*+[,}}])', '$1"$2"')
-    # With a mark at the start of every string, no string can be taken for nested JSON.
-    marked = F.regexp_replace(_wrap(quoted), _STRING, f'"{_MARK}$1"')
-    raw = F.from_json(_raw_fields(marked, [_SEAL])[_MARK + _SEAL], "array<string>")
-    is_sealed = (F.size(raw) == 2) & (F.get(raw, 1) == f'{{"{_MARK}{_SEAL}":true}}')
-    read_again = parsed["unparsed"].isNotNull() | is_doubtful(F.get(typed, 0))
-    return F.when(read_again, F.when(is_sealed, _read(F.get(raw, 0), schema))).when(
-        (F.size(typed) == 2) & F.get(typed, 1)[_SEAL], F.get(typed, 0).dropFields(_SEAL)
-    )
-
-
-def _wrap(text: Column) -> Column:
-    return F.concat(F.lit(f'{{"{_SEAL}":['), text, F.lit(f',{{"{_SEAL}":true}}]}}'))
-
-
-def _raw_fields(marked: Column, names: list[str]) -> Column:
-    schema = StructType([StructField(_MARK + name, StringType()) for name in names])
-    return F.from_json(F.when(marked.startswith("{"), marked), schema, _STANDARD_JSON)
-
-
-def _read(marked: Column, kind: DataType) -> Column:
-    """A value from its marked JSON text; null if it is no object or array where one is expected."""
-    if isinstance(kind, ArrayType):
-        elements = F.from_json(F.when(marked.startswith("["), marked), "array<string>")
-        return F.transform(elements, lambda element: _read(element, kind.elementType))
-    if isinstance(kind, StructType):
-
-        def build(raw: Column) -> Column:
-            fields = (_read(raw[_MARK + f.name], f.dataType).alias(f.name) for f in kind)
-            return F.when(raw.isNotNull(), F.struct(*fields))
-
-        # The array of one element has the level parsed once for all its fields.
-        return F.element_at(F.transform(F.array(_raw_fields(marked, kind.names)), build), 1)
-    unmarked = F.regexp_replace(marked, f'"{_MARK}{_STRING[1:]}', '"$1"')
-    return F.when(marked.startswith(_MARK), F.substr(marked, F.lit(2))).otherwise(unmarked)
+    values = parsed[_SEAL]
+    is_whole = parsed["unparsed"].isNull() & (F.size(values) == 2) & F.get(values, 1)[_SEAL]
+    return F.when(is_whole, F.get(values, 0))
+
+
+def objects_in(parent: Column, name: str, schema: str) -> Column:
+    """The array ``name`` in a part of an unsealed object. An element that is no object is null."""
+
+    def read(raw: Column) -> Column:
+        return F.from_json(F.when(raw.startswith("{"), raw), schema)
+
+    return F.coalesce(parent[name], F.transform(parent[name + _SEAL], read))
+
+
+def _with_raw_arrays(schema: StructType) -> StructType:
+    """Beside each array, a field that takes its elements as JSON text, whatever they are."""
+    wider = StructType()
+    for field in schema:
+        kind = field.dataType
+        wider.add(field.name, _with_raw_arrays(kind) if isinstance(kind, StructType) else kind)
+        if isinstance(kind, ArrayType):
+            wider.add(field.name + _SEAL, ArrayType(StringType()))
+    return wider
+
+
+def _fitted(text: Column, schema: StructType) -> Column:
+    """A text in which no value has an unexpected type. It is well-formed only if ``text`` is."""
+    objects, arrays = (_any_spelling(_names(schema, kind)) for kind in (StructType, ArrayType))
+    rewrites = {
+        # A number in quotes keeps its spelling.
+        rf'(\w"\s*+:\s*+)({_INEXACT_NUMBER})(?=\s*+[,}}])': '$1"$2"',
+        # A value that should be an object or an array, but is not, moves to a key that is skipped.
+        rf'"{objects}"\s*+:(?!\s*+\{{)|"{arrays}"\s*+:(?!\s*+\[)': '$0null,"":',
+        # Arrays go to their raw fields.
+        rf'"{arrays}(?="\s*+:)': f"$0{_SEAL}",
+        # Without its opening braces, a string in an array cannot be taken for an object.
+        rf'([\[,]\s*+")(?:\{{|\\u007[bB])++({_REST_OF_STRING})(?!\s*+:)|("{_REST_OF_STRING})': (
+            "$1$2$3"
+        ),
+    }
+    for pattern, replacement in rewrites.items():
+        text = F.regexp_replace(text, pattern, replacement)
+    return text
+
+
+def _names(schema: StructType, kind: type) -> Iterator[str]:
+    for field in schema:
+        if isinstance(field.dataType, kind):
+            yield field.name
+        if isinstance(field.dataType, StructType):
+            yield from _names(field.dataType, kind)
+
+
+def _any_spelling(names: Iterable[str]) -> str:
+    """A pattern for these keys, with any of their characters escaped."""
+    spelled = ("".join(rf"(?:[{c}]|\\u(?i:{ord(c):04x}))" for c in name) for name in names)
+    return f"(?:{'|'.join(spelled)})"

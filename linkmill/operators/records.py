@@ -6,12 +6,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from linkmill.functions.json_text import may_be_respelled, parse_sealed, unseal
+from linkmill.functions.json_text import may_be_respelled, mend, objects_in, parse_sealed, unseal
 from linkmill.functions.urls import url_host
 from linkmill.operators.frames import evaluate_once
 
 # The parts of a WAT document that are read; the parser skips the rest.
-_DOCUMENT = """struct<Envelope: struct<
+_LINK = "struct<path: string, url: string, text: string, rel: string>"
+_DOCUMENT = f"""struct<Envelope: struct<
     `WARC-Header-Metadata`: struct<
         `WARC-Type`: string, `WARC-Target-URI`: string, `WARC-IP-Address`: string>,
     `Payload-Metadata`: struct<`HTTP-Response-Metadata`: struct<
@@ -19,7 +20,7 @@ _DOCUMENT = """struct<Envelope: struct<
         Headers: struct<Location: string>,
         `HTML-Metadata`: struct<
             Head: struct<Title: string>,
-            Links: array<struct<path: string, url: string, text: string, rel: string>>>>>>>"""
+            Links: array<{_LINK}>>>>>>"""
 _HEADER = "document.Envelope.`WARC-Header-Metadata`"
 _RESPONSE = "document.Envelope.`Payload-Metadata`.`HTTP-Response-Metadata`"
 
@@ -43,8 +44,8 @@ def parse_records(records: DataFrame) -> DataFrame:
       ``bad_url``), else null. A record without a target URI is neither a page nor bad.
     """
     steps = _parse_steps()
-    parsed = records.withColumn("document", steps["sealed"])
-    parsed = evaluate_once(parsed, "document", steps["document"])
+    parsed = records.withColumn("document", steps["sealed"]).withColumn("document", steps["mended"])
+    parsed = parsed.withColumn("document", steps["document"]).withColumn("links", steps["links"])
     parsed = evaluate_once(parsed, "source_host", steps["host"])
     return parsed.withColumns(_record_columns()).drop("document")
 
@@ -61,9 +62,12 @@ def bad_records(records: DataFrame) -> DataFrame:
     return bad.select("record_id", "segment_id", "file_path", "reason", "body")
 
 
+def _html(document: Column) -> Column:
+    return document["Envelope"]["Payload-Metadata"]["HTTP-Response-Metadata"]["HTML-Metadata"]
+
+
 def _may_have_numeric_text(document: Column) -> Column:
-    response = document["Envelope"]["Payload-Metadata"]["HTTP-Response-Metadata"]
-    return F.exists(response["HTML-Metadata"]["Links"], lambda link: may_be_respelled(link["text"]))
+    return F.exists(_html(document)["Links"], lambda link: may_be_respelled(link["text"]))
 
 
 @cache
@@ -72,7 +76,9 @@ def _parse_steps() -> dict[str, Column]:
     body = F.when(F.expr(_IS_METADATA), F.col("body"))
     return {
         "sealed": parse_sealed(body, schema),
-        "document": unseal(F.col("document"), body, schema, _may_have_numeric_text),
+        "mended": mend(F.col("document"), body, schema, _may_have_numeric_text),
+        "document": unseal(F.col("document")),
+        "links": objects_in(_html(F.col("document")), "Links", _LINK),
         "host": F.when(
             F.lower(f"{_HEADER}.`WARC-Type`") == "response",
             url_host(f"{_HEADER}.`WARC-Target-URI`"),
@@ -93,7 +99,7 @@ def _record_columns() -> dict[str, Column]:
         "http_status": F.when(status.rlike(r"^[0-9]{3}\z"), status.try_cast("int")),
         "location": F.col(f"{_RESPONSE}.Headers.Location"),
         "title": F.col(f"{_RESPONSE}.`HTML-Metadata`.Head.Title"),
-        "links": F.col(f"{_RESPONSE}.`HTML-Metadata`.Links"),
+        "links": F.col("links"),
     }
     reason = (
         F.when(F.col("document").isNull(), "bad_json")

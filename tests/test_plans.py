@@ -15,8 +15,8 @@ from linkmill.queries.warehouse import Warehouse
 from linkmill.storage.workspace import materialize, shared_root
 from tests.builders import frame, lines_frame
 
-# What marks the parse that every body goes through. The others are for bodies that it gives up on.
-TYPED_PARSE = "columnNameOfCorruptRecord"
+# The parse that every body goes through. The others are under a condition, for those that fail it.
+PLAIN_PARSE = re.compile(r"(?<!THEN )(?<!lambdafunction\()from_json\(")
 
 
 @pytest.fixture
@@ -39,7 +39,7 @@ def operators(plan: str) -> list[str]:
 def test_the_crawl_is_scanned_and_parsed_once_in_the_jvm(spark, data_dir, plan_of, name):
     plan = plan_of(all_queries()[name](spark, data_dir))
     assert operators(plan).count("Scan") == 1
-    assert plan.count(TYPED_PARSE) == 1
+    assert len(PLAIN_PARSE.findall(plan)) == 1
     assert not [each for each in operators(plan) if re.search("Join|Python|Pandas|Arrow", each)]
     assert "EqualTo(record_type,metadata)" in plan
 
@@ -62,7 +62,7 @@ def test_extraction_reads_only_its_segments_and_combines_before_it_stores(spark,
     plan = plan_of(digest_records(records, warehouse.rules(), F.col("anchor"), LinkPageRule()))
     assert "In(segment_id, [1.4,1.40])" in plan
     steps = operators(plan)
-    assert plan.count(TYPED_PARSE) == steps.count("Exchange") == 1
+    assert len(PLAIN_PARSE.findall(plan)) == steps.count("Exchange") == 1
     assert steps[steps.index("Exchange") - 1] == "HashAggregate"
 
 

@@ -75,6 +75,21 @@ def test_repeated_keys_and_faulty_links_do_not_spoil_a_page(spark):
     assert_same_rows(found.select("link_pos", "link_text"), [(1, '~"é"\\'), (2, '["~x"]')])
 
 
+def test_a_value_of_the_wrong_type_is_lost_alone(spark):
+    disguised = json.dumps(link("/in-a-string"))
+    texts = [disguised, '"Links": 1, "Head": [,"{']
+    body = document("http://a.test/", [disguised, *(link("/a", text) for text in texts)])
+    bodies = [
+        variant.replace('"Links":', f'"{key}" : {value}, "Links":')
+        for variant in (body, body.replace('["{', '["\\u007B'))
+        for key in ("Head", "H\\u0065ad", "Lin\\u006Bs")
+        for value in ('""', '"text"', "7", "true", '[{"Title": "x"}, [1]]')
+    ]
+    broken = [body.replace('"Links":', f'"Head": {value}, "Links":') for value in ("", "[1", "x")]
+    found = links.hyperlinks(pages(records_frame(spark, map(record, bodies + broken))))
+    assert_same_rows(found.select("link_pos", "link_text"), [*enumerate(texts, 1)] * len(bodies))
+
+
 def test_numbers_keep_their_spelling(spark):
     numbers = ["1.50", "1e3", "12345678.5", "-0", "-7", "1E+400"]
     bodies = [
