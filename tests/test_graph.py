@@ -73,6 +73,13 @@ def test_a_step_reads_only_the_frontiers_edges_and_shuffles_none(spark, as_if_la
     assert all(plan.count("Exchange") == 1 and "SelectedBucketsCount: 1 " in plan for plan in steps)
 
 
+def test_the_state_also_stays_put_in_fewer_buckets_than_tasks(spark, stored_plans):
+    settings = spark.conf.getAll
+    distance.distance_from(graph_of(spark, [("a", "b")]), names_frame(spark, "a"))
+    assert [plan.count("Exchange") for plan in stored_plans if "offer" in plan] == [1, 1]
+    assert spark.conf.getAll == settings
+
+
 def test_a_stored_graph_spares_the_crawl(spark, tmp_path):
     edges = frame(spark, "source_domain string, target_domain string", [("a", "b")])
     edges.write.parquet(f"{tmp_path}/domain_link_graph.parquet")
