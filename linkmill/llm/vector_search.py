@@ -8,7 +8,7 @@ depends on the data, so that number is measured against brute force.
 import json
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -60,9 +60,7 @@ class PartitionIndex:
             sample = rows.orderBy(F.xxhash64("vec_id", F.lit(seed))).limit(max_sample)
             router = _learn(sample, n_dimensions, math.isqrt(n_rows) // 4, seed) if n_rows else []
             rows = materialize(rows.withColumn("part", _route(router, n_dimensions, 1)[0]))
-        counts = dict(rows.groupBy("part").count().collect())
-        n_parts = len(router[-1]) if router else 1
-        return cls(rows, [counts.get(part, 0) for part in range(n_parts)], router, n_dimensions)
+        return cls(rows, _part_sizes(rows, len(router[-1]) if router else 1), router, n_dimensions)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "PartitionIndex":
@@ -88,14 +86,28 @@ class PartitionIndex:
         and gets fewer than ``k`` rows only if there are no more.
         """
         queries = materialize(_one_per_id(queries, self.n_dimensions))
+        index = self._contenders(k)
         # Even the smallest partitions must together hold k rows besides the query's own.
-        enough_rows = int(np.searchsorted(np.cumsum(sorted(self.sizes)), k + 1)) + 1
-        enough_recall = int(np.searchsorted(self._recall_by_probes(queries, k), recall)) + 1
-        return self._probe(queries, k, max(enough_rows, enough_recall))
+        enough_rows = int(np.searchsorted(np.cumsum(sorted(index.sizes)), k + 1)) + 1
+        enough_recall = int(np.searchsorted(index._recall_by_probes(queries, k), recall)) + 1
+        return index._probe(queries, k, max(enough_rows, enough_recall))
 
     def exact_search(self, queries: DataFrame, k: int) -> DataFrame:
         """Like ``search``, by brute force: every query visits every partition."""
-        return self._probe(materialize(_one_per_id(queries, self.n_dimensions)), k, len(self.sizes))
+        queries = materialize(_one_per_id(queries, self.n_dimensions))
+        return self._contenders(k)._probe(queries, k, len(self.sizes))
+
+    def _contenders(self, k: int) -> "PartitionIndex":
+        """The index of the rows that can be among the ``k`` nearest of any query.
+
+        Equal vectors tie, and ties go to the smaller id. Beyond the first ``k + 1`` of them, one
+        of which may be the query, none can be found. Leaving those out changes no result, and
+        spares the queries near a very common vector from meeting all its copies.
+        """
+        hashed = self.rows.withColumn("hash", F.xxhash64("embedding"))
+        firsts = top_per_group(hashed, ["hash", "embedding"], ["vec_id"], k + 1)
+        rows = materialize(firsts.select(*self.rows.columns))
+        return replace(self, rows=rows, sizes=_part_sizes(rows, len(self.sizes)))
 
     def _recall_by_probes(self, queries: DataFrame, k: int) -> np.ndarray:
         """For some of the queries, the share of true neighbours in their first 1, 2, ... parts."""
@@ -115,9 +127,7 @@ class PartitionIndex:
     def _probe(self, queries: DataFrame, k: int, n_probes: int) -> DataFrame:
         parts = _route(self.router, self.n_dimensions, min(n_probes, len(self.sizes)))
         visits = queries.withColumn("part", F.explode(parts))
-        counts = dict(visits.groupBy("part").count().collect())
-        visitors = [counts.get(part, 0) for part in range(len(self.sizes))]
-        return self._rank(visits, visitors, k).drop("part")
+        return self._rank(visits, _part_sizes(visits, len(self.sizes)), k).drop("part")
 
     def _rank(self, visits: DataFrame, visitors: list[int], k: int) -> DataFrame:
         """Cut each partition's rows into shards and its visitors into waves, and let them meet."""
@@ -157,6 +167,11 @@ def _one_per_id(vectors: DataFrame, n_dimensions: int) -> DataFrame:
     return fitting.groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
 
 
+def _part_sizes(rows: DataFrame, n_parts: int) -> list[int]:
+    counts = dict(rows.groupBy("part").count().collect())
+    return [counts.get(part, 0) for part in range(n_parts)]
+
+
 def _matrix(column: pa.Array | pa.ChunkedArray, n_dimensions: int) -> np.ndarray:
     return np.asarray(pc.list_flatten(column), np.float64).reshape(len(column), n_dimensions)
 

@@ -56,6 +56,21 @@ def test_unequal_lengths_and_a_hot_vector_over_many_tiles(spark, tmp_path, monke
     assert recall(rows_of(index.search(asked, 5)), exact) >= 0.9
 
 
+def test_copies_that_lose_every_tie_are_compared_with_no_query(spark, monkeypatch):
+    compared, rank = [], PartitionIndex._rank
+
+    def note_and_rank(index, *arguments):
+        compared.append(sum(index.sizes))
+        return rank(index, *arguments)
+
+    monkeypatch.setattr(PartitionIndex, "_rank", note_and_rank)
+    points = np.tile(clustered(2), (100, 1))
+    vectors = frame(spark, VECTORS, enumerate(points.tolist()))
+    found = PartitionIndex.build(vectors).search(vectors, 3, recall=1.0)
+    assert_same_rows(found, brute_force(points, range(200), 3))
+    assert set(compared) == {2 * 4}
+
+
 def test_odd_rows(spark):
     usable = [(1, [1, 0]), (1, [1, 0]), (2, [2, 1]), (2, [9, 9]), (3, [2, -1]), (4, [-1e200, 1])]
     unusable = [None, [], [0, 0], [None, 1], [np.nan, 1], [np.inf, 1], [1, 1, 1]]
