@@ -1,26 +1,61 @@
-"""Approximate nearest neighbours of unit vectors, in work that grows as n log n.
+"""Approximate nearest neighbours of unit vectors, with a recall that is measured in every run.
 
 A vector's code tells on which side of some random planes it lies. Sorted by code, near vectors tend
-to stand close together, so each is compared only within its block of consecutive ones. That is
-repeated with other planes, about log2(n) times. Blocks have the same size however the vectors lie.
+to stand close together, so each is compared only within its block of consecutive ones. A sweep does
+that with about log2(n) sets of planes, in work that grows as n log n, since blocks have the same
+size however the vectors lie. Sweeps go on until a sample has enough of its true neighbours.
 """
 
+import logging
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkmill.operators.frames import top_per_group, with_position
+from linkmill.operators.frames import in_rank_order, top_per_group, with_position
+from linkmill.storage.workspace import WorkTable, materialize
 
 BLOCK_SIZE = 512
+MIN_RECALL = 0.95
+
+# So many vectors are compared with all others to measure the recall.
+RECALL_SAMPLE = 1_000
 
 _CODE_BITS = 48
+_TIE = 1e-11
+_PAIRS = "name string, neighbour string, similarity double"
+
+_log = logging.getLogger(__name__)
+
+
+def nearest_neighbours(vectors: DataFrame, k: int, min_recall: float = MIN_RECALL) -> DataFrame:
+    """``rank_no``, ``neighbour`` and ``similarity`` for each stored ``name`` and ``vector``.
 
+    The search ends when it has found ``min_recall`` of a sample's true neighbours. If the sweeps
+    fall short after as much work as all pairs take, or if ``min_recall`` is 1, all pairs are
+    compared and the result is exact.
+    """
+    n_vectors, block_size = vectors.count(), max(BLOCK_SIZE, 2 * k + 2)
+    n_blocks = max(math.ceil(n_vectors / block_size), 1)
+    if n_blocks > 1 and min_recall < 1:
+        truth, table = materialize(_true_similarities(vectors, k)), WorkTable(vectors.sparkSession)
+        best = None
+        for sweep in range(math.ceil(n_blocks / n_vectors.bit_length())):
+            found = _best_in_blocks(comparison_blocks(vectors, block_size, sweep), k)
+            best = table.store(_ranked(found.union(best.drop("rank_no")) if sweep else found, k))
+            recall = _recall(best, truth)
+            _log.info("recall %.4f after sweep %d of %d vectors", recall, sweep + 1, n_vectors)
+            if recall >= min_recall:
+                return best
+        table.free()
+    return _ranked(_best_in_blocks(_blocks_of_all_pairs(vectors, n_blocks), k), k)
 
-def nearest_neighbours(vectors: DataFrame, k: int) -> DataFrame:
-    """``rank_no``, ``neighbour`` and ``similarity`` for each stored ``name`` and ``vector``."""
+
+def _best_in_blocks(blocks: DataFrame, k: int) -> DataFrame:
+    """Each vector's ``k`` nearest within each of its blocks."""
 
     def best_in_block(block: pd.DataFrame) -> pd.DataFrame:
         block = block.sort_values("name")
@@ -37,26 +72,71 @@ def nearest_neighbours(vectors: DataFrame, k: int) -> DataFrame:
             }
         )
 
-    blocks = comparison_blocks(vectors, max(BLOCK_SIZE, 2 * k + 2)).groupBy("order_no", "block")
-    found = blocks.applyInPandas(best_in_block, "name string, neighbour string, similarity double")
+    return blocks.groupBy("order_no", "block").applyInPandas(best_in_block, _PAIRS)
+
+
+def _ranked(found: DataFrame, k: int) -> DataFrame:
     pairs = found.repartition("name").groupBy("name", "neighbour")
     distinct = pairs.agg(F.max("similarity").alias("similarity"))
     best = top_per_group(distinct, ["name"], [F.desc("similarity"), "neighbour"], k)
     return best.select("name", "rank_no", "neighbour", "similarity")
 
 
-def comparison_blocks(vectors: DataFrame, block_size: int) -> DataFrame:
-    """Each vector with its ``block`` in every ``order_no``."""
+def comparison_blocks(vectors: DataFrame, block_size: int, sweep: int = 0) -> DataFrame:
+    """Each vector with its ``block`` in every ``order_no``. Each ``sweep`` has other orders."""
     n_vectors = max(vectors.count(), 1)
     n_blocks, n_orders = math.ceil(n_vectors / block_size), n_vectors.bit_length()
 
     @F.pandas_udf("array<bigint>")
     def codes(vector: pd.Series) -> pd.Series:
         points = np.stack(vector)
-        planes = np.random.default_rng(0).normal(size=(n_orders, points.shape[1], _CODE_BITS))
+        planes = np.random.default_rng(sweep).normal(size=(n_orders, points.shape[1], _CODE_BITS))
         return pd.Series(list(((points @ planes > 0) @ (1 << np.arange(_CODE_BITS))).T))
 
     coded = vectors.select("*", F.posexplode(codes("vector")).alias("order_no", "code"))
-    placed = with_position(coded, ["order_no", "code", F.hash("order_no", "name"), "name"], "place")
+    shuffled = F.hash(F.col("order_no") + sweep * n_orders, "name")
+    placed = with_position(coded, ["order_no", "code", shuffled, "name"], "place")
     block = f"place % {n_vectors} * {n_blocks} DIV {n_vectors} AS block"
     return placed.selectExpr("name", "vector", "order_no", block)
+
+
+def _blocks_of_all_pairs(vectors: DataFrame, n_chunks: int) -> DataFrame:
+    """A block for every two chunks of the vectors, so that any two vectors share one."""
+    own, other = f"pmod(hash(name), {n_chunks})", f"explode(sequence(0, {n_chunks - 1}))"
+    return vectors.selectExpr("*", f"{own} AS own", f"{other} AS other").selectExpr(
+        "name", "vector", "least(own, other) AS order_no", "greatest(own, other) AS block"
+    )
+
+
+def _true_similarities(vectors: DataFrame, k: int) -> DataFrame:
+    """For a sample of names, the ``k`` greatest similarities to all other vectors, as ``exact``."""
+    sample = vectors.orderBy(F.xxhash64("name"), "name").limit(RECALL_SAMPLE).collect()
+    names = np.array([row["name"] for row in sample], object)
+    points, place = np.array([row["vector"] for row in sample]), pd.Index(names)
+
+    def best_in_task(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        best = np.full((len(names), k), -np.inf)
+        for batch in batches:
+            for start in range(0, len(batch), BLOCK_SIZE):
+                block = batch.iloc[start : start + BLOCK_SIZE]
+                cosines = (points @ np.stack(block["vector"]).T).round(12).clip(-1, 1)
+                own = place.get_indexer(block["name"])
+                cosines[own[own >= 0], np.flatnonzero(own >= 0)] = -np.inf
+                best = -np.partition(-np.hstack([best, cosines]), k, axis=1)[:, :k]
+        found = pd.DataFrame({"name": np.repeat(names, k), "similarity": best.ravel()})
+        yield found[found["similarity"] > -np.inf]
+
+    found = vectors.mapInPandas(best_in_task, "name string, similarity double")
+    best = top_per_group(found, ["name"], [F.desc("similarity")], k)
+    return best.groupBy("name").agg(in_rank_order("similarity").alias("exact"))
+
+
+def _recall(best: DataFrame, truth: DataFrame) -> float:
+    """The share of true neighbours in ``best``. Of those tied for the last places, any will do."""
+    sampled = best.join(F.broadcast(truth), "name").groupBy("name", "exact")
+    n_found = n_true = 0
+    for _, exact, found in sampled.agg(F.collect_list("similarity")).collect():
+        exact, found = np.array(exact) - exact[-1], np.array(found) - exact[-1]
+        n_found += (found > _TIE).sum() + min((abs(found) <= _TIE).sum(), (exact <= _TIE).sum())
+        n_true += len(exact)
+    return n_found / n_true if n_true else 1.0

@@ -148,6 +148,27 @@ def test_nearest_neighbours_recall_those_of_brute_force(spark):
     assert np.allclose([row[3] for row in found], [cosines[pair] for pair in pairs])
 
 
+def recall_of(found, points, n_asked: int, k: int) -> float:
+    """The share of the first ``n_asked`` points' true neighbours that were found."""
+    exact = {(i, j) for i in range(n_asked) for j in np.argsort(-(points @ points[i]))[1 : k + 1]}
+    asked = found.where(f"int(name) < {n_asked}").selectExpr("int(name)", "int(neighbour)")
+    return len(exact.intersection(map(tuple, asked.collect()))) / len(exact)
+
+
+def test_recall_holds_in_a_large_vocabulary(spark, record_property):
+    points, vectors = unit_vectors(spark, 100_000)
+    recall = recall_of(neighbours.nearest_neighbours(vectors, 10), points, 500, 10)
+    record_property("recall", recall)
+    assert recall >= 0.95
+
+
+@pytest.mark.parametrize("min_recall", [0.9999, 1])
+def test_all_pairs_are_compared_where_sweeps_are_not_enough(spark, monkeypatch, min_recall):
+    monkeypatch.setattr(neighbours, "BLOCK_SIZE", 32)
+    points, vectors = unit_vectors(spark, 250)
+    assert recall_of(neighbours.nearest_neighbours(vectors, 10, min_recall), points, 250, 10) == 1
+
+
 def test_compared_pairs_grow_almost_linearly_even_among_equal_vectors(spark):
     def n_pairs(n: int) -> int:
         hot = F.expr("if(int(name) % 3 = 0, array_repeat(0.25D, 16), vector)")
