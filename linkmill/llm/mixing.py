@@ -4,7 +4,8 @@ A source that must give 1.4 times its words gives every document once, and again
 Independent draws would miss the target by chance. In the *flight*, the chances instead walk at
 random in directions that change neither the expected words nor the expected documents, until all
 but two are 0 or 1. Blocks of documents fly side by side, their leftovers fly together, and the last
-two of a source are rounded in the *landing*.
+two of a source are rounded in the *landing*. A source that then misses its target is drawn again,
+with its long documents decided first, so that the others can make up for them in all its blocks.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -37,6 +38,7 @@ _MAX_FLIGHTS = 50
 
 # A join key under which the null source meets itself.
 _SOURCE_KEY = "nvl('=' || source, '') AS source_key"
+_SIZE_KEY = "size || source_key AS size_key"
 
 
 def repeating_weights(*pattern: float) -> Weights:
@@ -104,11 +106,18 @@ def plan_mix(
     sources = source_targets(materialize(sources), weights, share, max_repeats)
     rate = "target / greatest(source_size, 1)"
     units = look_up(rows.drop("source"), sources, "source_key").selectExpr(
-        "* EXCEPT (source_key)",
+        "*",
+        "0L AS stratum",
         f"{rate} % 1 AS chance",
         f"xxhash64(doc_id, content_hash, {seed:d}) AS draw",
     )
-    drawn = _draw(units, sources.agg(F.max("n_blocks")).first()[0] or 1)
+    drawn = materialize(_draw(units, sources.agg(F.max("n_blocks")).first()[0] or 1))
+    misses = drawn.groupBy("source_key", "source_size", "target").agg(
+        F.expr(f"abs(sum(size * bigint(chance)) - {rate} % 1 * source_size) AS miss")
+    )
+    missed = misses.where(f"miss > {TOLERATED_MISS} * target").select("source_key", "miss")
+    if not missed.isEmpty():
+        drawn = _draw_again(units, drawn, missed)
     copies = f"int(floor({rate}) + chance) AS copies"
     return drawn.selectExpr(
         "doc_id", "source", "size", "source_size", "target", copies, "content_hash"
@@ -128,12 +137,68 @@ def _with_listed_weights(sources: DataFrame, weights: Mapping[str | None, float]
     return sources.join(listed, F.expr("source <=> name"), "left").drop("name")
 
 
+def _draw_again(units: DataFrame, drawn: DataFrame, missed: DataFrame) -> DataFrame:
+    """``drawn`` with a new draw of each ``missed`` source that deciding by size brings closer.
+
+    A task sees a source as one row per distinct size: fewer than 1.5 million for a trillion words.
+    """
+    sizes = units.groupBy("source_key", "target", "chance", "size").agg(
+        F.count("*").alias("n_documents"), F.min("draw").alias("draw")
+    )
+    by_source = sizes.join(missed, "source_key").groupBy("source_key")
+    schema = "source_key string, size bigint, stratum bigint, chance double, n_blocks bigint"
+    chances = materialize(by_source.applyInArrow(_chances_by_size, schema))
+    most_blocks = chances.agg(F.max("n_blocks")).first()[0]
+    if not most_blocks:
+        return drawn
+    shifted = look_up(
+        drawn.drop("stratum", "chance").selectExpr("*", _SIZE_KEY),
+        chances.selectExpr(_SIZE_KEY, "stratum", "chance", "n_blocks"),
+        "size_key",
+    )
+    kept = look_up(drawn, chances.select("source_key").distinct(), "source_key", "left_anti")
+    return kept.unionByName(_draw(shifted.select(units.columns), most_blocks))
+
+
+def _chances_by_size(source: pa.Table) -> pa.Table:
+    """New chances for the sizes of one source, or no rows if they would not lessen its ``miss``.
+
+    From the largest down, each size above the tolerance gives a whole number of its documents, and
+    the chance of all smaller ones shifts by what that leaves over. Such a size is a ``stratum``
+    that flies by itself, so it gives just that number. The rest miss by half the tolerance at most.
+    """
+    source = source.sort_by("size")
+    sizes, counts = source["size"].to_numpy(), source["n_documents"].to_numpy()
+    target, chance, miss = (source[name][0].as_py() for name in ("target", "chance", "miss"))
+    random, is_long = Random(source["draw"][-1].as_py()), sizes > TOLERATED_MISS * target
+    rest = sizes @ counts
+    lacking, chances = chance * rest, np.full(len(sizes), chance)
+    for i in np.flatnonzero(is_long)[::-1]:
+        whole, fraction = divmod(counts[i] * min(max(lacking / rest, 0), 1), 1)
+        rest -= sizes[i] * counts[i]
+        options = whole, min(whole + 1, counts[i])
+        misses = {n: max(n * sizes[i] - lacking, lacking - n * sizes[i] - rest, 0) for n in options}
+        taken = min(options[::-1] if random.random() < fraction else options, key=misses.get)
+        chances[i], lacking = taken / counts[i], lacking - taken * sizes[i]
+    if rest:
+        chances[~is_long] = np.clip(lacking / rest, 0, 1)
+    columns = {
+        "source_key": source["source_key"],
+        "size": sizes,
+        "stratum": sizes * is_long,
+        "chance": chances,
+        "n_blocks": 1 + np.where(is_long, counts, counts[~is_long].sum()) // BLOCK_DOCUMENTS,
+    }
+    is_closer = max(-lacking, lacking - rest) < miss - _EPSILON * target
+    return pa.table(columns).slice(0, len(sizes) if is_closer else 0)
+
+
 def _draw(units: DataFrame, most_blocks: int) -> DataFrame:
     """Turn each ``chance`` into 0 or 1. Each level has about a thousandth of the rows before it."""
     decided = []
     while True:
         blocks = units.withColumn("block", F.expr("pmod(draw, n_blocks)"))
-        flown = blocks.groupBy("source", "block").applyInArrow(
+        flown = blocks.groupBy("source", "stratum", "block").applyInArrow(
             _fly_block, units.schema.toNullable()
         )
         if most_blocks == 1:

@@ -61,6 +61,32 @@ def test_small_documents_make_up_for_a_dominant_one(chance):
         assert set(taken) == {0, 1} and abs(np.dot(taken, sizes) - chance * sum(sizes)) <= 10
 
 
+def test_all_blocks_of_a_source_make_up_for_its_long_documents(spark, as_if_large, record_property):
+    rng = Random(0)
+    short = [rng.randrange(20, 60) for _ in range(5_000)]
+    sources = {
+        "one block": (0.4, [*short[:2_000], 30_000]),
+        "two blocks": (0.4, [*short[:2_100], 30_000]),
+        None: (1.6, [*short, 100_000]),
+        "no long one fits": (0.1, [*short[:2_100], *[100_000] * 6]),
+        "equal long ones": (0.5, [*short[:2_100], *[40_000] * 5]),
+        "all above the tolerance": (0.01, [*[40] * 5_000, 100_000]),
+    }
+    weights = {source: rate * sum(sizes) for source, (rate, sizes) in sources.items()}
+    sized = [(size, source) for source, (_, sizes) in sources.items() for size in sizes]
+    rows = [(i, "w " * size, source) for i, (size, source) in enumerate(sized)]
+    share = sum(weights.values()) / sum(size for size, _ in sized)
+    plan = plan_mix(documents(spark, rows), weights, share)
+    assert plan.count() == len(rows)
+    assert assert_balanced(plan, in_documents_too=False) == pytest.approx(weights)
+    taken = dict(plan.selectExpr("source", "copies * size AS n").groupBy("source").sum().collect())
+    misses = {source: abs(taken[source] / weights[source] - 1) for source in sources}
+    record_property("misses", misses)
+    assert max(misses.values()) <= 0.01
+    reordered = documents(spark, rows[::-1]).repartition(5)
+    assert_same_rows(plan_mix(reordered, weights, share), rows_of(plan))
+
+
 def test_levels_of_blocks_stay_balanced_and_ignore_the_layout(spark, monkeypatch, as_if_large):
     monkeypatch.setattr(mixing, "BLOCK_DOCUMENTS", 24)
     rng = Random(0)
