@@ -5,12 +5,12 @@ Messages have a ``conv_id`` (their thread), a ``turn`` (their place in it, in or
 expressions, and none gathers a thread, which may be of any length.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from linkmill.llm.scratch import Store, scratch_space
 from linkmill.operators.frames import evaluate_once
-from linkmill.operators.skew import look_up
+from linkmill.operators.skew import fan_out, look_up
 from linkmill.storage.workspace import WorkTable, materialize
 
 MESSAGES_PER_ROW = 64
@@ -22,6 +22,11 @@ _MARKERS = r"^[ \t]*+>[ \t>]*+"
 # A line such as "On Monday, Kim wrote:" just before a quote.
 _ATTRIBUTION = r"(?m)^.*\b(?:wrote|writes):[ \t]*+\n(?=\s*+>)"
 
+# A quote is all that a message quotes at one level.
+_QUOTE = ["message", "depth"]
+# A thread is searched in spans of 2 ** _SPAN_BITS turns, which different tasks take.
+_SPAN_BITS = 8
+
 
 def build_conversations(
     messages: DataFrame, template: str = CHAT_TEMPLATE, messages_per_row: int = MESSAGES_PER_ROW
@@ -100,18 +105,11 @@ def _link(parsed: DataFrame, store: Store) -> DataFrame:
     passages = threaded.selectExpr("message", "conv_id", "turn", "inline(passages)").withColumn(
         "passage", F.xxhash64("conv_id", "passage")
     )
-    originals = passages.where("depth = 0").groupBy("passage")
-    originals = store(originals.agg(F.min(F.struct("turn", "message", "conv_id")).alias("source")))
-    traced = look_up(passages.where("depth > 0"), originals, "passage", "left").withColumn(
-        "source", F.expr("if(source.turn < turn AND source.conv_id = conv_id, source, NULL)")
-    )
-    # Untraced text has a vote too, so that a stock phrase in it does not decide the link.
     quoted = (
-        traced.groupBy("message", "depth", "source.turn", F.col("source.message").alias("parent"))
-        .agg(F.sum("size").alias("size"))
+        _votes(passages, store)
         .repartition("message")
-        .groupBy("message", "depth")
-        .agg(F.expr("max(struct(size, turn, parent)).parent AS parent"))
+        .groupBy(*_QUOTE)
+        .agg(F.expr("max(struct(size, source)).source.message AS parent"))
         .where("parent IS NOT NULL")
         .groupBy("message")
         .agg(F.min_by("parent", "depth").alias("parent"), F.min("depth").alias("quote_depth"))
@@ -126,6 +124,88 @@ def _link(parsed: DataFrame, store: Store) -> DataFrame:
     )
 
 
+def _votes(passages: DataFrame, store: Store) -> DataFrame:
+    """For each quote, the ``size`` of its text in each earlier ``source`` that may hold the most.
+
+    Untraced text has a vote too, for null, so that a stock phrase in it does not decide the link.
+    """
+    own = passages.where("depth = 0").selectExpr(
+        "passage", "struct(turn, message, conv_id) AS source"
+    )
+    first, n_holders = F.min("source").alias("source"), F.count("*").alias("n_holders")
+    originals = store(own.groupBy("passage").agg(first, n_holders))
+    traced = store(
+        look_up(passages.where("depth > 0"), originals, "passage", "left")
+        .withColumn(
+            "source", F.expr("if(source.turn < turn AND source.conv_id = conv_id, source, NULL)")
+        )
+        # Only passages that several messages hold are still needed one by one.
+        .withColumn("passage", F.expr("if(source IS NOT NULL AND n_holders > 1, passage, NULL)"))
+        .groupBy(*_QUOTE, "conv_id", "turn", "source", "passage")
+        .agg(F.sum("size").alias("size"), F.max("n_holders").alias("n_holders"))
+    )
+    votes = traced.where("passage IS NULL").select(*_QUOTE, "source", "size")
+    repeated = traced.where("passage IS NOT NULL").drop("source")
+    if repeated.isEmpty():
+        return votes
+    holders = store(look_up(own, originals.where("n_holders > 1").select("passage"), "passage"))
+    return _add_repeated(votes, store(_with_latest_holder(repeated, holders)), holders, store)
+
+
+def _with_latest_holder(repeated: DataFrame, holders: DataFrame) -> DataFrame:
+    """Add to each quoted passage the ``source`` that held it last before the quote's turn."""
+    held = holders.select("*", "source.conv_id", "source.turn")
+    events = repeated.unionByName(held, allowMissingColumns=True).withColumn(
+        "span", F.shiftright("turn", _SPAN_BITS)
+    )
+    earlier, latest = Window.rowsBetween(Window.unboundedPreceding, -1), F.max("source")
+    spans = earlier.partitionBy("conv_id", "passage").orderBy("span")
+    carried = events.groupBy("conv_id", "passage", "span").agg(latest.alias("source"))
+    carried = carried.withColumn("source", latest.over(spans))
+    # What is carried into a span has no turn and sorts first. Within a turn, holders sort last.
+    turns = earlier.partitionBy("conv_id", "passage", "span").orderBy("turn", F.isnull("message"))
+    return (
+        events.unionByName(carried, allowMissingColumns=True)
+        .withColumn("source", latest.over(turns))
+        .where("message IS NOT NULL")
+        .drop("span")
+    )
+
+
+def _add_repeated(
+    votes: DataFrame, repeated: DataFrame, holders: DataFrame, store: Store
+) -> DataFrame:
+    """Credit ``repeated`` passages to all their holders that can win, without listing the others.
+
+    The latest holder of each quoted passage is scored first. Any other message has at most the
+    rarest quoted passage that it holds and all commoner ones. A passage's holders are listed only
+    if that much would beat the best so far, which a footer alone never does.
+    """
+    holding = F.expr("source.message || passage AS holding")
+
+    def shares(candidates: DataFrame) -> DataFrame:
+        pairs = candidates.distinct().join(repeated.drop("source"), _QUOTE)
+        pairs = store(pairs.select(*votes.columns, holding))
+        return look_up(pairs, holders.select(holding), "holding").select(votes.columns)
+
+    def total(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*_QUOTE, "source").agg(F.sum("size").alias("size"))
+
+    latest = repeated.select(*_QUOTE, "source").union(votes.drop("size").dropna())
+    scored = total(votes.union(shares(latest))).groupBy(*_QUOTE)
+    best = store(scored.agg(F.expr("max(struct(size, source)) AS best")))
+    reach = F.sum("size").over(Window.partitionBy(*_QUOTE).orderBy(F.desc("n_holders"), "passage"))
+    can_win = "struct(size, source) > best"
+    contested = store(repeated.withColumn("size", reach).join(best, _QUOTE).where(can_win))
+    leaders = best.select(*_QUOTE, "best.source", "best.size")
+    if contested.isEmpty():
+        return leaders
+    rivals = fan_out(contested.drop("source"), holders, "passage").where(
+        f"source.turn < turn AND source.conv_id = conv_id AND {can_win}"
+    )
+    return leaders.union(total(shares(rivals.select(*_QUOTE, "source"))))
+
+
 def _place(links: DataFrame, store: Store) -> DataFrame:
     """The ``branch`` and ``position`` of each ``message``, by pointer doubling along the replies.
 

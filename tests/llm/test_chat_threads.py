@@ -1,6 +1,7 @@
 """Rebuilding conversations from quotes. All messages here are made up."""
 
 from itertools import groupby
+from random import Random
 
 from linkmill.llm.chat_threads import build_conversations
 from tests.builders import frame
@@ -56,6 +57,41 @@ def test_replies_follow_their_quotes_and_later_ones_branch_off(spark):
     }
 
 
+def test_a_shared_footer_and_a_repost_do_not_hide_the_message_answered(spark):
+    footer = "You get this mail because you joined the list of home bakers."
+    texts = f"Rye? {footer}", f"Yes. {footer}", f"> Yes. {footer}\nGood."
+    reposted = thread("Any yeast?", "Hello.", "Any yeast?", "> Any yeast?\nNo.", conv_id=2)
+    assert branches(build(spark, thread(*texts) + reposted), "turn", "quote_depth") == {
+        ((0, None), (1, None), (2, 1)),
+        ((0, None), (1, None), (2, None), (3, 1)),
+    }
+
+
+def test_links_among_repeated_sentences_equal_brute_force(spark, as_if_large, record_property):
+    rng, rows, expected = Random(0), [], {}
+    stock = [f"Stock {'x' * (i // 2)}{i}." for i in range(10)]
+    for conv_id in range(4):
+        said = {}
+        for turn in range(-300, 900, 20):
+            known = sorted({*stock, *rng.choice([[], *said.values()]), "Never said by anyone."})
+            quote = set(rng.sample(known, rng.randint(1, 5)))
+            untraced = sum(map(len, quote.difference(*said.values())))
+            scores = [(sum(map(len, quote.intersection(own))), at) for at, own in said.items()]
+            size, parent = max(scores, default=(0, None))
+            if size >= untraced:
+                expected[conv_id, turn] = parent
+            said[turn] = [*rng.sample(stock, rng.randint(1, 4)), f"Note {turn}."]
+            text = f"> {' '.join(sorted(quote))}\n{' '.join(said[turn])}"
+            rows.append((conv_id, turn, "user", text))
+    found = {
+        (row.conv_id, reply.turn): answered.turn
+        for row in build(spark, rows)
+        for answered, reply in zip(row.messages, row.messages[1:])
+    }
+    record_property("wrong", sum(found.get(row[:2]) != expected.get(row[:2]) for row in rows))
+    assert found == expected
+
+
 def test_a_long_chain_and_a_message_that_everyone_answers(spark, as_if_large):
     chain = thread(*(f"> Note {i - 1}.\nNote {i}." for i in range(21)))
     star = thread("Vote now!", *(f"> Vote now!\nVote {i}." for i in range(30)), conv_id=2)
