@@ -3,21 +3,18 @@
 Both ignore the direction of edges.
 """
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pandas as pd
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from linkmill.graph.frontier import propagate
 from linkmill.graph.graph import Graph
 from linkmill.graph.iteration import repeat
 from linkmill.operators.frames import most_frequent
+from linkmill.storage.workspace import WorkTable, materialize
 
-_MOVED_COUNTS = """map_filter(
-    map_zip_with(counts, moves, (at, n, more) -> nvl(n, 0) + nvl(more, 0)), (at, n) -> n > 0)"""
-_H_INDEX = """aggregate(
-    sort_array(map_entries(counts), false),
-    struct(0L AS n, 0L AS h),
-    (above, at) -> struct(above.n + at.value AS n,
-                          greatest(above.h, least(at.key, above.n + at.value)) AS h)).h"""
+# A level with more vertices and inner edges than this is peeled in several blocks.
+MAX_BLOCK_ROWS = 2_000_000
 
 
 def core_numbers(graph: Graph) -> DataFrame:
@@ -25,36 +22,87 @@ def core_numbers(graph: Graph) -> DataFrame:
 
     Starting from the degrees, each vertex keeps taking the greatest ``k`` such that ``k`` of its
     neighbours stand at ``k`` or above. The values only fall, and where they stop they are exact
-    (Montresor, De Pellegrini and Miorandi, 2013). A vertex counts its neighbours per level, so only
-    those that move need to speak. With ``m`` edges there are fewer than 2 sqrt(m) distinct degrees.
+    (Montresor, De Pellegrini and Miorandi, 2013). A vertex that falls may pull others off its level
+    in a long cascade, so each pass also peels the levels to the end of their cascades. A level that
+    nothing has fallen below is final, and later passes leave out its vertices and their edges.
     """
-
-    def gather(moves: DataFrame) -> DataFrame:
-        signed = moves.selectExpr("id", "stack(2, level, 1, former, -1) AS (at, n)").dropna()
-        net = signed.groupBy("id", "at").agg(F.sum("n").alias("n"))
-        return net.groupBy("id").agg(F.expr("map_from_entries(collect_list((at, n))) AS moves"))
-
-    def update(met: DataFrame) -> DataFrame:
-        return (
-            met.withColumn("counts", F.expr(f"nvl({_MOVED_COUNTS}, counts)"))
-            .withColumn("former", F.col("level"))
-            .selectExpr("id", "counts", "former", f"if(moves IS NULL, former, {_H_INDEX}) AS level")
-            .selectExpr("*", "level < former AS changed")
-        )
-
-    graph = graph.undirected()
-    degrees = graph.out_degrees()
-    start = degrees.selectExpr(
-        "id",
-        "CAST(map() AS map<bigint, bigint>) AS counts",
-        "bigint(NULL) AS former",
-        "out_degree AS level",
+    spark = graph.edges.sparkSession
+    state_table = WorkTable(spark)
+    with WorkTable(spark) as edge_table:
+        pairs = graph.edges.selectExpr("least(src, dst) AS src", "greatest(src, dst) AS dst")
+        edges = edge_table.store(pairs.distinct())
+        ends = edges.selectExpr("explode(array(src, dst)) AS id")
+        degrees = materialize(ends.groupBy("id").agg(F.count("*").alias("n_neighbours")))
+        state, settled = degrees.toDF("id", "level"), 1
+        while True:
+            unsettled = state.where(f"level > {settled}").select("id", "level")
+            edges = edges.select("src", "dst")
+            for end in "src", "dst":
+                edges = graph.attach(edges, unsettled.toDF("id", f"{end}_level"), end)
+            edges = edge_table.store(edges)
+            final = state.where(f"level <= {settled}").select("id", "level", F.lit(False))
+            state = state_table.store(_lowered(graph, unsettled, edges, settled).union(final))
+            lowest = state.where("changed").orderBy("level").first()
+            if lowest is None:
+                break
+            settled = lowest.level
+    return graph.named(degrees.join(state.selectExpr("id", "int(level) AS core_number"), "id"))
+
+
+def _lowered(graph: Graph, vertices: DataFrame, edges: DataFrame, settled: int) -> DataFrame:
+    """One pass over ``vertices``, which are known to lie in the core of the ``settled`` level."""
+    seen = edges.selectExpr(
+        "stack(2, src, src_level, dst, dst_level) AS (id, level)",
+        "least(src_level, dst_level) AS at",
     )
-    cores = degrees.join(propagate(graph, start, ["level", "former"], gather, update), "id")
-    return graph.named(
-        cores.selectExpr("id", "out_degree AS n_neighbours", "int(level) AS core_number")
+    # The added row keeps a vertex whose neighbours are all settled.
+    counts = _tally(graph, seen.union(vertices.withColumn("at", F.lit(0))))
+    from_top = Window.partitionBy("id").orderBy(F.desc("at"))
+    reached = F.sum("count").over(from_top.rowsBetween(Window.unboundedPreceding, 0))
+    bounds = (
+        counts.withColumn("reached", reached)
+        .groupBy("id", "level")
+        .agg(
+            F.expr(f"greatest(max(least(at, reached)), {settled}) AS bound"),
+            F.expr("sum(if(at = level, count, 0)) - level AS spare"),
+        )
     )
 
+    inner = edges.where("src_level = dst_level").selectExpr("src", "dst", "src_level AS level")
+    n_blocks = _blocks_per_level(vertices.select("level").union(inner.select("level")))
+
+    def block(vertex: str) -> Column:
+        return F.pmod(F.xxhash64(vertex), n_blocks)
+
+    def peel(members: pd.DataFrame, links: pd.DataFrame) -> pd.DataFrame:
+        """A vertex falls when it has lost more neighbours on its level than it can spare."""
+        ends = pd.Index(members["id"]).get_indexer(np.concatenate([links["src"], links["dst"]]))
+        order = np.argsort(ends)
+        peers = np.roll(ends, len(links))[order]
+        starts = np.searchsorted(ends[order], np.arange(len(members) + 1))
+        spare, falling = members["spare"].tolist(), np.flatnonzero(members["spare"] < 0).tolist()
+        while falling:
+            vertex = falling.pop()
+            for peer in peers[starts[vertex] : starts[vertex + 1]].tolist():
+                spare[peer] -= 1
+                if spare[peer] == -1:
+                    falling.append(peer)
+        changed = np.array(spare) < 0
+        level = np.minimum(members["bound"], members["level"] - changed)
+        return pd.DataFrame({"id": members["id"], "level": level, "changed": changed})
+
+    members = bounds.withColumn("block", block("id")).groupBy("level", "block")
+    links = inner.where(block("src") == block("dst")).withColumn("block", block("src"))
+    blocks = members.cogroup(links.groupBy("level", "block"))
+    return blocks.applyInPandas(peel, "id bigint, level bigint, changed boolean")
+
+
+def _blocks_per_level(rows: DataFrame) -> Column:
+    """The number of blocks for a row's ``level``. Only levels that need several are collected."""
+    crowded = rows.groupBy("level").count().where(F.col("count") > MAX_BLOCK_ROWS).collect()
+    cases = (F.when(F.col("level") == level, n // MAX_BLOCK_ROWS + 1) for level, n in crowded)
+    return F.coalesce(*cases, F.lit(1))
+
 
 def communities(graph: Graph, iterations: int = 10) -> DataFrame:
     """``name``, ``community`` and ``community_size`` by synchronous label propagation.
@@ -66,15 +114,14 @@ def communities(graph: Graph, iterations: int = 10) -> DataFrame:
     winner = most_frequent("community", "count").alias("community")
 
     def step(labels: DataFrame) -> DataFrame:
-        return _tally(voters, labels, "community").groupBy("id").agg(winner)
+        return _tally(voters, voters.send(labels, "community")).groupBy("id").agg(winner)
 
     labels = repeat(graph.vertices.selectExpr("id", "id AS community"), step, iterations)
     return graph.describe_groups(labels, "community")
 
 
-def _tally(graph: Graph, state: DataFrame, *message: str) -> DataFrame:
-    """Per ``id``, the ``count`` of its neighbours that send each distinct ``message``."""
-    received = graph.send(state, *message)
+def _tally(graph: Graph, received: DataFrame) -> DataFrame:
+    """Per ``id``, the ``count`` of each distinct message that it has ``received``."""
     # Without hubs one shuffle serves this and the next step; a hub's values must be counted first.
     placed = received if graph.hubs else received.repartition("id")
     return placed.groupBy(*received.columns).count()

@@ -144,5 +144,26 @@ def test_core_numbers(graph):
     assert_same_rows(density.core_numbers(graph), brute_force.core_numbers(EDGES))
 
 
+def test_a_long_cascade_takes_no_more_passes_than_a_short_one(spark, stored_plans):
+    def n_tables(length: int) -> int:
+        edges = [*combinations("abcd", 2), *pairwise(["a", *map(str, range(length))])]
+        stored_plans.clear()
+        found = density.core_numbers(graph_of(spark, edges))
+        assert_same_rows(found, brute_force.core_numbers(edges))
+        return len(stored_plans)
+
+    assert n_tables(20) == n_tables(4)
+
+
+def test_core_numbers_stay_exact_when_levels_are_cut_into_blocks(graph, monkeypatch):
+    monkeypatch.setattr(density, "MAX_BLOCK_ROWS", 8)
+    assert_same_rows(density.core_numbers(graph), brute_force.core_numbers(EDGES))
+
+
+@pytest.mark.parametrize("edges", [[], [("a", "b"), ("b", "a")], [("hub", "a"), ("hub", "b")]])
+def test_core_numbers_without_any_cycle(spark, edges):
+    assert_same_rows(density.core_numbers(graph_of(spark, edges)), brute_force.core_numbers(edges))
+
+
 def test_communities(graph):
     assert_same_rows(density.communities(graph, 3), brute_force.communities(EDGES, iterations=3))
