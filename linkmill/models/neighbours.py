@@ -4,6 +4,9 @@ A vector's code tells on which side of some random planes it lies. Sorted by cod
 to stand close together, so each is compared only within its block of consecutive ones. A sweep does
 that with about log2(n) sets of planes, in work that grows as n log n, since blocks have the same
 size however the vectors lie. Sweeps go on until a sample has enough of its true neighbours.
+
+What a vector finds in a block travels as one row of numbers. Only the final neighbours get a row
+each, and their names.
 """
 
 import logging
@@ -12,10 +15,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkmill.operators.frames import in_rank_order, top_per_group, with_position
+from linkmill.operators.skew import hot_keys, look_up
 from linkmill.storage.workspace import WorkTable, materialize
 
 BLOCK_SIZE = 512
@@ -26,7 +32,8 @@ RECALL_SAMPLE = 1_000
 
 _CODE_BITS = 48
 _TIE = 1e-11
-_PAIRS = "name string, neighbour string, similarity double"
+_PAIRS_PER_MERGE = 100_000
+_LISTS = "id bigint, neighbours array<bigint>, similarities array<double>"
 
 _log = logging.getLogger(__name__)
 
@@ -40,46 +47,91 @@ def nearest_neighbours(vectors: DataFrame, k: int, min_recall: float = MIN_RECAL
     """
     n_vectors, block_size = vectors.count(), max(BLOCK_SIZE, 2 * k + 2)
     n_blocks = max(math.ceil(n_vectors / block_size), 1)
+    # Ids rise with the names, so they break ties as the names would.
+    vectors = with_position(vectors.select("name", "vector"), ["name"], "id")
+    table, n_orders = WorkTable(vectors.sparkSession), n_vectors.bit_length()
     if n_blocks > 1 and min_recall < 1:
-        truth, table = materialize(_true_similarities(vectors, k)), WorkTable(vectors.sparkSession)
-        best = None
-        for sweep in range(math.ceil(n_blocks / n_vectors.bit_length())):
+        truth, best = materialize(_true_similarities(vectors, k)), None
+        for sweep in range(math.ceil(n_blocks / n_orders)):
             found = _best_in_blocks(comparison_blocks(vectors, block_size, sweep), k)
-            best = table.store(_ranked(found.union(best.drop("rank_no")) if sweep else found, k))
+            best = table.store(_merged(found.union(best) if sweep else found, n_orders + 1, k))
             recall = _recall(best, truth)
             _log.info("recall %.4f after sweep %d of %d vectors", recall, sweep + 1, n_vectors)
             if recall >= min_recall:
-                return best
-        table.free()
-    return _ranked(_best_in_blocks(_blocks_of_all_pairs(vectors, n_blocks), k), k)
+                return _named(best, vectors)
+    found = _best_in_blocks(_blocks_of_all_pairs(vectors, n_blocks), k)
+    return _named(table.store(_merged(found, n_blocks, k)), vectors)
 
 
 def _best_in_blocks(blocks: DataFrame, k: int) -> DataFrame:
-    """Each vector's ``k`` nearest within each of its blocks."""
+    """Each vector's ``k`` nearest within each of its blocks, as one row of unordered lists."""
 
-    def best_in_block(block: pd.DataFrame) -> pd.DataFrame:
-        block = block.sort_values("name")
-        names, points = block["name"].to_numpy(), np.stack(block["vector"])
+    def best_in_block(block: pa.Table) -> pa.Table:
+        block, size = block.sort_by("id"), len(block)
+        ids, n_best = block["id"].to_numpy(), min(k, size - 1)
+        points = pc.list_flatten(block["vector"]).to_numpy().reshape(size, -1)
+        costs = points @ points.T
         # Rounding makes equal vectors tie wherever they stand in the product.
-        cosines = (points @ points.T).round(12).clip(-1, 1)
-        np.fill_diagonal(cosines, -np.inf)
-        best = np.argsort(-cosines, axis=1)[:, : min(k, len(block) - 1)]
-        return pd.DataFrame(
+        np.negative(costs, out=costs).round(12, out=costs).clip(-1, 1, out=costs)
+        np.fill_diagonal(costs, np.inf)
+        chosen = costs <= np.partition(costs, n_best - 1, axis=1)[:, [n_best - 1]]
+        # Only a tie for the last place makes it necessary to sort a row.
+        clear, best = chosen.sum(axis=1) == n_best, np.empty((size, n_best), int)
+        best[clear] = (np.flatnonzero(chosen[clear]) % size).reshape(clear.sum(), n_best)
+        best[~clear] = np.argsort(costs[~clear], axis=1)[:, :n_best]
+        starts = pa.array(np.arange(size + 1) * n_best, pa.int32())
+        cosines = -np.take_along_axis(costs, best, axis=1)
+        return pa.table(
+            {
+                "id": ids,
+                "neighbours": pa.ListArray.from_arrays(starts, ids[best].ravel()),
+                "similarities": pa.ListArray.from_arrays(starts, cosines.ravel()),
+            }
+        )
+
+    # Rows are sorted into groups far faster by one number than by two.
+    keyed = blocks.selectExpr("id", "vector", "shiftleft(bigint(order_no), 32) + block AS block")
+    return keyed.groupBy("block").applyInArrow(best_in_block, _LISTS)
+
+
+def _merged(found: DataFrame, n_lists: int, k: int) -> DataFrame:
+    """One row per ``id``: the ``k`` nearest in its up to ``n_lists`` rows, the nearest first."""
+
+    def merge(lists: pa.Table) -> pa.Table:
+        ids, owners = np.unique(lists["id"].to_numpy(), return_inverse=True)
+        owners = np.repeat(owners, pc.list_value_length(lists["neighbours"]).to_numpy())
+        others = pc.list_flatten(lists["neighbours"]).to_numpy()
+        cosines = pc.list_flatten(lists["similarities"]).to_numpy()
+        pairs = owners * (others.max(initial=0) + 1) + others
+        by_pair = np.argsort(pairs)
+        firsts = np.flatnonzero(np.diff(pairs[by_pair], prepend=-1))
+        owners, others = owners[by_pair[firsts]], others[by_pair[firsts]]
+        cosines = np.maximum.reduceat(cosines[by_pair], firsts)
+        places = np.arange(len(owners)) - np.searchsorted(owners, owners)
+        best = np.lexsort((-cosines, owners))[places < k]
+        starts = pa.array(np.searchsorted(owners[best], np.arange(len(ids) + 1)), pa.int32())
+        return pa.table(
             {
-                "name": np.repeat(names, best.shape[1]),
-                "neighbour": names[best].ravel(),
-                "similarity": np.take_along_axis(cosines, best, axis=1).ravel(),
+                "id": ids,
+                "neighbours": pa.ListArray.from_arrays(starts, others[best]),
+                "similarities": pa.ListArray.from_arrays(starts, cosines[best]),
             }
         )
 
-    return blocks.groupBy("order_no", "block").applyInPandas(best_in_block, _PAIRS)
+    n_ids = math.ceil(_PAIRS_PER_MERGE / max(n_lists * k, 1))
+    batches = found.selectExpr("*", f"id DIV {n_ids} AS batch")
+    return batches.groupBy("batch").applyInArrow(merge, _LISTS)
 
 
-def _ranked(found: DataFrame, k: int) -> DataFrame:
-    pairs = found.repartition("name").groupBy("name", "neighbour")
-    distinct = pairs.agg(F.max("similarity").alias("similarity"))
-    best = top_per_group(distinct, ["name"], [F.desc("similarity"), "neighbour"], k)
-    return best.select("name", "rank_no", "neighbour", "similarity")
+def _named(best: DataFrame, vectors: DataFrame) -> DataFrame:
+    """A row for each neighbour in the stored lists, with names in place of the ids."""
+    names = vectors.select("id", "name")
+    listed = "posexplode(arrays_zip(neighbours, similarities)) AS (place, pair)"
+    pairs = best.join(names, "id").selectExpr("name", listed).select("name", "place", "pair.*")
+    hot = hot_keys(best.selectExpr("explode(neighbours) AS neighbours"), "neighbours")
+    return look_up(pairs, names.toDF("neighbours", "neighbour"), "neighbours", hot=hot).selectExpr(
+        "name", "place + 1 AS rank_no", "neighbour", "similarities AS similarity"
+    )
 
 
 def comparison_blocks(vectors: DataFrame, block_size: int, sweep: int = 0) -> DataFrame:
@@ -93,49 +145,53 @@ def comparison_blocks(vectors: DataFrame, block_size: int, sweep: int = 0) -> Da
         planes = np.random.default_rng(sweep).normal(size=(n_orders, points.shape[1], _CODE_BITS))
         return pd.Series(list(((points @ planes > 0) @ (1 << np.arange(_CODE_BITS))).T))
 
-    coded = vectors.select("*", F.posexplode(codes("vector")).alias("order_no", "code"))
+    # The sort needs no vectors. They join the sorted names on their way to the blocks.
+    coded = vectors.select("name", F.posexplode(codes("vector")).alias("order_no", "code"))
+    leading = F.expr(f"shiftleft(bigint(order_no), {_CODE_BITS}) + code")
     shuffled = F.hash(F.col("order_no") + sweep * n_orders, "name")
-    placed = with_position(coded, ["order_no", "code", shuffled, "name"], "place")
+    placed = with_position(coded, [leading, shuffled, "name"], "place")
     block = f"place % {n_vectors} * {n_blocks} DIV {n_vectors} AS block"
-    return placed.selectExpr("name", "vector", "order_no", block)
+    return vectors.join(placed.selectExpr("name", "order_no", block).hint("merge"), "name")
 
 
 def _blocks_of_all_pairs(vectors: DataFrame, n_chunks: int) -> DataFrame:
     """A block for every two chunks of the vectors, so that any two vectors share one."""
     own, other = f"pmod(hash(name), {n_chunks})", f"explode(sequence(0, {n_chunks - 1}))"
     return vectors.selectExpr("*", f"{own} AS own", f"{other} AS other").selectExpr(
-        "name", "vector", "least(own, other) AS order_no", "greatest(own, other) AS block"
+        "id", "vector", "least(own, other) AS order_no", "greatest(own, other) AS block"
     )
 
 
 def _true_similarities(vectors: DataFrame, k: int) -> DataFrame:
-    """For a sample of names, the ``k`` greatest similarities to all other vectors, as ``exact``."""
+    """For a sample of ids, the ``k`` greatest similarities to all other vectors, as ``exact``."""
     sample = vectors.orderBy(F.xxhash64("name"), "name").limit(RECALL_SAMPLE).collect()
-    names = np.array([row["name"] for row in sample], object)
-    points, place = np.array([row["vector"] for row in sample]), pd.Index(names)
+    ids = np.array([row["id"] for row in sample])
+    points, place = np.array([row["vector"] for row in sample]), pd.Index(ids)
 
     def best_in_task(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        best = np.full((len(names), k), -np.inf)
+        best = np.full((len(ids), k), -np.inf)
         for batch in batches:
             for start in range(0, len(batch), BLOCK_SIZE):
                 block = batch.iloc[start : start + BLOCK_SIZE]
-                cosines = (points @ np.stack(block["vector"]).T).round(12).clip(-1, 1)
-                own = place.get_indexer(block["name"])
+                cosines = points @ np.stack(block["vector"]).T
+                own = place.get_indexer(block["id"])
                 cosines[own[own >= 0], np.flatnonzero(own >= 0)] = -np.inf
-                best = -np.partition(-np.hstack([best, cosines]), k, axis=1)[:, :k]
-        found = pd.DataFrame({"name": np.repeat(names, k), "similarity": best.ravel()})
-        yield found[found["similarity"] > -np.inf]
+                gains = cosines.max(axis=1) > best.min(axis=1, initial=np.inf)
+                rivals = np.hstack([best[gains], cosines[gains]])
+                best[gains] = -np.partition(-rivals, k, axis=1)[:, :k]
+        found = {"id": np.repeat(ids, k), "similarity": best.round(12).clip(-1, 1).ravel()}
+        yield pd.DataFrame(found)[best.ravel() > -np.inf]
 
-    found = vectors.mapInPandas(best_in_task, "name string, similarity double")
-    best = top_per_group(found, ["name"], [F.desc("similarity")], k)
-    return best.groupBy("name").agg(in_rank_order("similarity").alias("exact"))
+    found = vectors.drop("name").mapInPandas(best_in_task, "id bigint, similarity double")
+    best = top_per_group(found, ["id"], [F.desc("similarity")], k)
+    return best.groupBy("id").agg(in_rank_order("similarity").alias("exact"))
 
 
 def _recall(best: DataFrame, truth: DataFrame) -> float:
     """The share of true neighbours in ``best``. Of those tied for the last places, any will do."""
-    sampled = best.join(F.broadcast(truth), "name").groupBy("name", "exact")
+    sampled = best.join(F.broadcast(truth), "id").select("exact", "similarities")
     n_found = n_true = 0
-    for _, exact, found in sampled.agg(F.collect_list("similarity")).collect():
+    for exact, found in sampled.collect():
         exact, found = np.array(exact) - exact[-1], np.array(found) - exact[-1]
         n_found += (found > _TIE).sum() + min((abs(found) <= _TIE).sum(), (exact <= _TIE).sum())
         n_true += len(exact)

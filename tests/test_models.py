@@ -1,6 +1,7 @@
 """Models on made-up links with a planted pattern: quality, saving and odd training sets."""
 
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -10,6 +11,7 @@ from linkmill.models import neighbours, spam, suggestions, topics, url_paths, wo
 from linkmill.models.clustering import cluster_by_direction
 from linkmill.models.training import load_model, read_quality
 from linkmill.sources.tables import SCHEMAS
+from linkmill.storage.workspace import WorkTable
 from tests.builders import frame
 from tests.compare import assert_same_rows, rows_of
 
@@ -179,6 +181,32 @@ def test_compared_pairs_grow_almost_linearly_even_among_equal_vectors(spark):
     assert n_pairs(8_192) < 11 * n_pairs(1_024)
 
 
+def test_a_search_shuffles_no_row_per_candidate_and_stores_each_vector_once(spark, monkeypatch):
+    n_rows, best_in_blocks, store = Counter(), neighbours._best_in_blocks, WorkTable.store
+
+    def count_candidates(*args):
+        found = best_in_blocks(*args)
+        n_rows["candidates"] += found.count()
+        return found
+
+    def count_vectors(*args):
+        stored = store(*args)
+        n_rows["vectors"] += stored.count() if "vector" in stored.columns else 0
+        return stored
+
+    monkeypatch.setattr(neighbours, "_best_in_blocks", count_candidates)
+    monkeypatch.setattr(WorkTable, "store", count_vectors)
+    assert neighbours.nearest_neighbours(unit_vectors(spark, 1_000)[1], 10).count() == 10_000
+    assert n_rows == {"candidates": 1_000 * (1_000).bit_length(), "vectors": 1_000}
+
+
+@pytest.mark.parametrize("names", ["", "a", "éaZb"])
+def test_a_few_equal_vectors_list_each_other_by_name(spark, names):
+    vectors = frame(spark, "name string, vector array<double>", [(n, [0.0, 1.0]) for n in names])
+    expected = [(a, i, b, 1.0) for a in names for i, b in enumerate(sorted(set(names) - {a}), 1)]
+    assert_same_rows(neighbours.nearest_neighbours(vectors, 10), expected)
+
+
 def test_no_two_features_are_confused_however_many_there_are(spark):
     # Eight themes of 40,000 words each, and every word is used by two of its theme's ten sites.
     cells = spark.range(640_000).selectExpr(
